@@ -1,0 +1,278 @@
+"""The command line: one subcommand per job. A command reads its inputs, runs the job and prints its reports."""
+
+import argparse
+import inspect
+import sys
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillroll.errors import SettingsError, TillrollError
+from tillroll.operators import forecasting, history, rfm, search
+from tillroll.plans import cleaning, clustering, incremental, marketing, scoring, segmentation, snapshots
+from tillroll.queries import registry
+from tillroll.runtime.session import build_session
+from tillroll.settings import ClusteringSettings, ScoringSettings
+from tillroll.sources import landing, schemas
+from tillroll.sources.catalog import default_catalog
+from tillroll.sources.customer_table import read_customer_table
+from tillroll.sources.tables import read_table, small_table, write_table
+from tillroll.streaming import customers, feed
+from tillroll.streaming.baseline import Baseline
+from tillroll.streaming.connectors import Destination, RunningJob, read_stream
+
+Reports = Mapping[str, DataFrame]
+
+_PRINTED_ROWS = 60
+
+_OPTIONS = {
+    "raw": dict(help="Parquet table of raw invoice lines"),
+    "clean": dict(help="Parquet table of clean lines, as the clean command writes it"),
+    "customers": dict(nargs="+", help="the customer table, then any alternate locations"),
+    "catalog": dict(help="Parquet segment catalog; by default a built-in one"),
+    "feed": dict(help="Parquet table or folder of feed messages"),
+    "model": dict(help="the kmeans_model that the cluster command wrote"),
+    "tables": dict(help="folder with the shop's tables, each as <name>.parquet"),
+    "output": dict(help="folder to write to"),
+    "sources": dict(nargs="+", metavar="NAME=LOCATION", help="CSV exports, in order of preference"),
+    "force": dict(action="store_true", help="land again even if a complete table exists"),
+    "keep-rejected": dict(action="store_true", help="also write the removed lines, with reasons"),
+    "analysis-date": dict(type=datetime.fromisoformat, help="the moment that recency is measured from"),
+    "levels": dict(type=int, default=ScoringSettings.levels, help="the highest score"),
+    "k-range": dict(type=int, nargs=2, default=(2, 10), metavar=("LOW", "HIGH"), help="K-Means sizes to try"),
+    "seed": dict(type=int, default=ClusteringSettings.seed, help="seed for anything random"),
+    "eps": dict(type=float, nargs="+", default=ClusteringSettings.eps_values, help="DBSCAN radii to try"),
+    "min-samples": dict(
+        type=int, nargs="+", default=ClusteringSettings.min_samples_values, help="DBSCAN densities to try"
+    ),
+    "months": dict(nargs="+", type=date.fromisoformat, help="first days of the months to rebuild"),
+    "resume": dict(action="store_true", help="skip months that are complete"),
+    "horizon-days": dict(type=int, default=90, help="how far ahead to predict"),
+    "ids": dict(nargs="+", help="customer ids"),
+    "interval": dict(help="keep running, with a batch this often, e.g. '1 minute'; else stop when caught up"),
+    "files-per-batch": dict(type=int, default=1000, help="the most input files in one batch"),
+    "name": dict(choices=sorted(registry.all_queries()), metavar="QUERY", help="one of: %(choices)s"),
+}
+_SCORING = "analysis-date levels"
+_CLUSTERING = "k-range seed eps min-samples"
+_STREAMING = "interval files-per-batch"
+
+_PARSER = argparse.ArgumentParser(prog="tillroll", description="Customer segmentation for retail invoice lines.")
+_COMMANDS = _PARSER.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+
+def _command(required: str, optional: str = "") -> Callable:
+    """Offer a function as the subcommand of its name, with the listed entries of ``_OPTIONS``."""
+
+    def register(run: Callable[[SparkSession, argparse.Namespace], Reports]) -> Callable:
+        summary = inspect.getdoc(run)
+        parser = _COMMANDS.add_parser(run.__name__.replace("_", "-"), help=summary, description=summary)
+        for name in f"{required} {optional}".split():
+            parser.add_argument(f"--{name}", required=name in required.split(), **_OPTIONS[name])
+        parser.set_defaults(run=run)
+        return run
+
+    return register
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    options = _PARSER.parse_args(arguments)
+    try:
+        for title, report in options.run(build_session(f"tillroll {options.command}"), options).items():
+            print(title.replace("_", " ").capitalize())
+            report.show(_PRINTED_ROWS, truncate=False)
+    except TillrollError as error:
+        print(f"tillroll {options.command}: {error}", file=sys.stderr)
+        return 1
+    return 0
+
+
+@_command("sources output", "force")
+def land(spark: SparkSession, options: argparse.Namespace) -> Reports:
+    """Land the first available CSV source as raw_lines, unless that has been done."""
+    if not all("=" in source for source in options.sources):
+        raise SettingsError("Give each source as NAME=LOCATION.")
+    sources = dict(source.split("=", 1) for source in options.sources)
+    target, quarantine = f"{options.output}/raw_lines", f"{options.output}/quarantine"
+    return {"landed_lines": landing.load_or_land(spark, sources, target, quarantine, options.force).groupBy("origin").count()}
+
+
+@_command("raw output")
+def profile(spark: SparkSession, options: argparse.Namespace) -> Reports:
+    """Report the size, gaps and main countries of the raw lines."""
+    return cleaning.profile_raw(_raw(spark, options), options.output)
+
+
+@_command("raw output", "keep-rejected")
+def clean(spark: SparkSession, options: argparse.Namespace) -> Reports:
+    """Write clean_lines and report what was removed."""
+    raw = _raw(spark, options)
+    reports = cleaning.run_cleaning(raw, options.output).reports
+    if options.keep_rejected:
+        cleaning.save_rejected_lines(raw, options.output)
+    return reports
+
+
+@_command("clean output", _SCORING)
+def score(spark: SparkSession, options: argparse.Namespace) -> Reports:
+    """Write the customer table, as Parquet and as CSV."""
+    job = scoring.run_scoring(_lines(spark, options), options.output, _scoring(options))
+    scoring.export_customers(job.table, options.output)
+    return job.reports
+
+
+@_command("customers output", _CLUSTERING)
+def cluster(spark: SparkSession, options: argparse.Namespace) -> Reports:
+    """Choose the best K-Means and DBSCAN models, and label, compare and profile with them."""
+    table = read_customer_table(spark, options.customers)
+    return clustering.run_clustering(table, options.output, _clustering(options)).reports
+
+
+@_command("raw output", f"{_SCORING} {_CLUSTERING}")
+def run(spark: SparkSession, options: argparse.Namespace) -> Reports:
+    """Profile, clean, score and cluster in one go."""
+    settings = _scoring(options), _clustering(options)
+    return segmentation.run_full(_raw(spark, options), options.output, *settings).reports
+
+
+@_command("raw output", f"catalog {_SCORING} {_CLUSTERING}")
+def dashboard(spark: SparkSession, options: argparse.Namespace) -> Reports:
+    """Publish all tables behind the dashboard."""
+    inputs, settings = (_raw(spark, options), _catalog(spark, options)), (_scoring(options), _clustering(options))
+    return {"headline": segmentation.refresh_dashboard(*inputs, options.output, *settings).table}
+
+
+@_command("raw output", f"catalog {_SCORING} {_CLUSTERING}")
+def explore(spark: SparkSession, options: argparse.Namespace) -> Reports:
+    """Produce the full study, from data quality to marketing actions."""
+    inputs, settings = (_raw(spark, options), _catalog(spark, options)), (_scoring(options), _clustering(options))
+    return segmentation.explore(*inputs, options.output, *settings).reports
+
+
+@_command("ids customers clean")
+def lookup(spark: SparkSession, options: argparse.Namespace) -> Reports:
+    """Show some customers' scores and latest lines."""
+    requests = small_table(spark, enumerate(options.ids, 1), "request_id bigint, typed_id string")
+    return {
+        "customers": search.look_up_customers(requests, read_customer_table(spark, options.customers)).orderBy("request_id"),
+        "latest_lines": search.recent_lines(requests, _lines(spark, options)).orderBy("customer_id", "place"),
+    }
+
+
+@_command("clean output", "months resume")
+def backfill(spark: SparkSession, options: argparse.Namespace) -> Reports:
+    """Write month-end snapshots of the customer table, and each customer's segment history."""
+    saved = snapshots.backfill_snapshots(_lines(spark, options), options.output, options.months, options.resume)
+    snapshots.save_segment_history(saved, options.output)
+    return {"segment_trend": history.segment_trend(saved).orderBy(F.desc("month_start"), "segment")}
+
+
+@_command("feed output", "clean")
+def merge(spark: SparkSession, options: argparse.Namespace) -> Reports:
+    """Merge a batch of messages into the saved customer totals. The first run needs --clean, the history."""
+    ledger = incremental.CustomerLedger(spark, options.output)
+    if options.clean:
+        ledger.start(_lines(spark, options))
+    ledger.merge(read_table(spark, options.feed, "feed", schemas.LINE_FEED))
+    return {"customers": ledger.totals.read().groupBy("change_type").count()}
+
+
+@_command("clean output", _SCORING)
+def send_changes(spark: SparkSession, options: argparse.Namespace) -> Reports:
+    """Rescore everyone and write the segment changes since the last run."""
+    rescored = rfm.segment_customers(_lines(spark, options), _scoring(options))
+    changes = incremental.SegmentRegister(spark, options.output).publish_changes(rescored)
+    return {"changes": changes.groupBy("change_type").count()}
+
+
+@_command("clean customers output", "catalog seed")
+def campaign(spark: SparkSession, options: argparse.Namespace) -> Reports:
+    """Export the win-back audience, and split every segment into treatment and control."""
+    table = read_customer_table(spark, options.customers)
+    audience = marketing.export_winback_audience(_lines(spark, options), table, _catalog(spark, options), options.output)
+    arms = marketing.save_test_split(table, options.output, options.seed)
+    return {"audience": audience.groupBy("segment").count(), "test_arms": arms.groupBy("arm").count()}
+
+
+@_command("clean output", "horizon-days")
+def forecast(spark: SparkSession, options: argparse.Namespace) -> Reports:
+    """Train, test and save the spend and churn models."""
+    examples = forecasting.make_examples(_lines(spark, options), options.horizon_days)
+    return {
+        f"{name}_test_error": marketing.save_forecast(fit(examples), f"{options.output}/{name}").reports["test_error"]
+        for name, fit in (("spend", forecasting.forecast_spend), ("churn", forecasting.forecast_churn))
+    }
+
+
+@_command("feed output", _STREAMING)
+def stream_feed(spark: SparkSession, options: argparse.Namespace) -> Reports:
+    """Stream the feed into the clean table, the daily figures and the quality monitor."""
+    messages = read_stream(spark, options.feed, schemas.LINE_FEED, options.files_per_batch)
+    starters = {"clean_lines": feed.clean_continuously, "daily": feed.track_daily_figures, "quality": feed.monitor_quality}
+    return _await({name: start(messages, _destination(options, name)) for name, start in starters.items()})
+
+
+@_command("raw output", _STREAMING)
+def stream_metrics(spark: SparkSession, options: argparse.Namespace) -> Reports:
+    """Keep every customer's totals current as files of raw lines arrive."""
+    raw = read_stream(spark, options.raw, schemas.RAW_LINES, options.files_per_batch)
+    return _await({"metrics": customers.track_metrics(raw, _destination(options, "metrics"))})
+
+
+@_command("feed clean analysis-date output", f"model {_STREAMING}")
+def stream_buyers(spark: SparkSession, options: argparse.Namespace) -> Reports:
+    """Rescore buyers and flag comebacks as messages arrive; with --model, assign clusters too."""
+    messages, anchor = read_stream(spark, options.feed, schemas.LINE_FEED, options.files_per_batch), options.analysis_date
+    model = options.model and clustering.load_model(spark, options.model)
+    baseline = Baseline.freeze(_lines(spark, options), f"{options.output}/baseline")
+    jobs = {
+        "scores": customers.score_buyers(messages, baseline, anchor, _destination(options, "scores")),
+        "alerts": customers.alert_on_comebacks(messages, baseline, _destination(options, "alerts")),
+    }
+    if model:
+        jobs["clusters"] = customers.assign_buyers(messages, baseline, anchor, model, _destination(options, "clusters"))
+    return _await(jobs)
+
+
+@_command("name tables", "output")
+def query(spark: SparkSession, options: argparse.Namespace) -> Reports:
+    """Run one of the ready-made queries; with --output, save its result as Parquet."""
+    result = registry.all_queries()[options.name](spark, options.tables)
+    return {options.name: write_table(result, f"{options.output}/{options.name}") if options.output else result}
+
+
+def _raw(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return read_table(spark, options.raw, "raw invoice lines")
+
+
+def _lines(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return read_table(spark, options.clean, "clean lines", schemas.CLEAN_LINES)
+
+
+def _catalog(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.catalog is None:
+        return default_catalog(spark)
+    return read_table(spark, options.catalog, "segment catalog", schemas.SEGMENT_CATALOG)
+
+
+def _scoring(options: argparse.Namespace) -> ScoringSettings:
+    return ScoringSettings(options.analysis_date, options.levels)
+
+
+def _clustering(options: argparse.Namespace) -> ClusteringSettings:
+    low, high = options.k_range
+    return ClusteringSettings(tuple(range(low, high + 1)), options.seed, tuple(options.eps), tuple(options.min_samples))
+
+
+def _destination(options: argparse.Namespace, name: str) -> Destination:
+    return Destination(f"{options.output}/{name}", options.interval)
+
+
+def _await(jobs: Mapping[str, RunningJob]) -> Reports:
+    """Wait for all streams, failing as soon as one does, and report the size of their tables."""
+    while running := [job.query for job in jobs.values() if job.query.isActive or job.query.exception()]:
+        for stream in running:
+            stream.awaitTermination(1)
+    return {name: job.result().agg(F.count("*").alias("rows")) for name, job in jobs.items()}
