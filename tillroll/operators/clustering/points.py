@@ -1,5 +1,6 @@
 """Customers as points in a space where every feature weighs the same."""
 
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,8 +17,9 @@ from tillroll.sources.tables import small_table
 
 
 class Points(NamedTuple):
-    """Rows with a unique ``customer_id`` and finite coordinates, none beyond ``extent`` either way.
+    """Rows with a unique ``customer_id`` and finite coordinates.
 
+    No coordinate lies beyond ``extent`` either way; ``radius`` is the root-mean-square distance to the mean.
     Clustering reads ``table`` many times, so it should come straight from storage. Other columns ride along.
     """
 
@@ -25,13 +27,15 @@ class Points(NamedTuple):
     axes: tuple[str, ...]
     rows: int
     extent: float
+    radius: float
 
     @classmethod
     def of(cls, table: DataFrame, axes: Sequence[str]) -> "Points":
         """Materialize any table whose coordinates are already on a common scale."""
         farthest = F.greatest(F.lit(0.0), *(F.max(F.abs(axis)) for axis in axes))
-        saved, seen = materialize_observing(table, rows=F.count(F.lit(1)), extent=farthest)
-        return cls(saved, tuple(axes), seen.rows, seen.extent)
+        variance = sum(F.var_pop(axis) for axis in axes)
+        saved, seen = materialize_observing(table, rows=F.count(F.lit(1)), extent=farthest, variance=variance)
+        return cls(saved, tuple(axes), seen.rows, seen.extent, _steady(math.sqrt(seen.variance or 0)))
 
 
 @dataclass(frozen=True)
@@ -82,7 +86,8 @@ def standardize(customers: DataFrame, features: Sequence[str] = LOG_FEATURES) ->
         extent = max(extent, (high - low) / deviation if varies else 0.0)
 
     scaler = Scaler(tuple(features), tuple(means), tuple(scales))
-    points = Points(scaler.transform(usable), scaler.axes, rows, extent)
+    radius = math.sqrt(sum(low != high for low, high, *_ in statistics))
+    points = Points(scaler.transform(usable), scaler.axes, rows, extent, radius)
     return Standardized(scaler, points, customers.where(~is_usable))
 
 

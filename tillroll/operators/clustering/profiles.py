@@ -16,7 +16,8 @@ CLUSTER_NAMES = ("Champions", "Loyal Customers", "Need Attention", "At Risk", "H
 def cluster_profiles(customers: DataFrame, **label_columns: str) -> DataFrame:
     """Size, share and mean unscaled measures per named labelling and cluster. Noise is a cluster too."""
     labels = [F.col(column).alias(name) for name, column in label_columns.items()]
-    labelled = customers.unpivot(list(MEASURES), labels, "labelling", "cluster_id")
+    absent = {measure: F.lit(None).cast("double") for measure in MEASURES if measure not in customers.columns}
+    labelled = customers.withColumns(absent).unpivot(list(MEASURES), labels, "labelling", "cluster_id")
     return group_profiles(labelled.where(F.col("cluster_id").isNotNull()), "cluster_id", "labelling")
 
 

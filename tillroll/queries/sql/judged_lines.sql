@@ -2,7 +2,7 @@
 SELECT *,
     CASE WHEN regexp_full_match(invoice_date, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
         THEN try_strptime(invoice_date, '%Y-%m-%d %H:%M:%S') END AS bought_at,
-    CASE WHEN abs(price) < 1e14 THEN price::VARCHAR::DECIMAL(18, 4) END AS exact_price,
+    try_cast(price::VARCHAR AS DECIMAL(18, 4)) AS exact_price,
     try_cast(trunc(customer_id) AS BIGINT) AS buyer,
     CASE WHEN buyer IS NULL THEN 'anonymous'
         WHEN starts_with(invoice, 'C') THEN 'cancelled'

@@ -9,6 +9,7 @@ from tillroll.functions.parsing import TIMESTAMP_FORMAT
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": TIMESTAMP_FORMAT,
