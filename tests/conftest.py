@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from tests import shops
 from tillroll.runtime import limits
+from tillroll.runtime.session import SESSION_DEFAULTS
 
 
 @pytest.fixture(scope="session")
@@ -13,13 +14,11 @@ def spark():
     """A session in a zone with daylight saving, which no result may depend on."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_DEFAULTS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Europe/London")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

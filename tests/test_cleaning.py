@@ -1,6 +1,7 @@
 import math
+import random
 from datetime import datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
@@ -46,6 +47,16 @@ def test_line_totals_are_exact(spark):
     assert cleaned(spark, "total_price", raw) == [Decimal("0.3"), Decimal("1.0001"), (2**63 - 1) * 99 * 10**12]
 
 
+def test_line_totals_equal_decimal_arithmetic_at_every_magnitude(spark):
+    draw = random.Random(0)
+    pairs = [
+        (draw.randrange(1, 10 ** draw.randint(1, 12)), draw.randrange(1, 10 ** draw.randint(1, 13)) / 10 ** draw.randint(0, 6))
+        for _ in range(3000)
+    ]
+    expected = [quantity * Decimal(str(price)).quantize(Decimal("0.0001"), ROUND_HALF_UP) for quantity, price in pairs]
+    assert cleaned(spark, "total_price", [line(quantity=quantity, price=price) for quantity, price in pairs]) == expected
+
+
 def test_clean_and_rejected_lines_add_up_to_the_raw_lines(spark):
     raw = raw_table(spark, ODD_LINES)
     assert cleaning.clean_lines(raw).count() + cleaning.rejected_lines(raw).count() == len(ODD_LINES)

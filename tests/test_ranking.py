@@ -1,3 +1,4 @@
+import itertools
 import random
 from decimal import Decimal
 
@@ -5,9 +6,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, column, physical_plan
+from tests.helpers import assert_same_rows, column
 from tillroll.operators import buckets
+from tillroll.operators.order_statistics import values_at
 from tillroll.operators.ranking import ordinal_ranks, with_rank
+from tillroll.runtime import limits
 from tillroll.sources.tables import small_table
 
 
@@ -33,6 +36,24 @@ def test_one_value_shared_by_all_rows_is_still_spread_over_tasks(spark, configur
     assert ranked.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2000
 
 
+@pytest.mark.parametrize("window_rows", [100_000, 2000, 20], ids=["no sample", "fair sample", "tiny sample"])
+def test_values_at_positions_do_not_depend_on_the_sample(spark, configure, window_rows):
+    configure(limits.WINDOW_ROWS.key, window_rows)
+    table = spark.range(30_000).selectExpr(
+        "id AS customer_id",
+        "CASE WHEN id < 3 THEN 'few' WHEN id % 5 > 0 THEN 'hot' END AS name",
+        "id % 3 AS tied",
+        "nullif(pmod(hash(id), 5000), 7) AS spread",
+    )
+    rows, expected = table.collect(), []
+    for name, measure in itertools.product(("few", "hot", None), ("tied", "spread")):
+        ranking = sorted((row[measure], row.customer_id) for row in rows if row.name == name and row[measure] is not None)
+        size = len(ranking)
+        expected += [(name, measure, size, slot, *ranking[at]) for slot, at in enumerate((0, size // 3, size // 2, -1))]
+    positions = ["0", "group_size DIV 3", "group_size DIV 2", "group_size - 1"]
+    assert_same_rows(values_at(table, ["tied", "spread"], positions, ["name"]), expected)
+
+
 @pytest.mark.parametrize(("size", "expected"), [(1, [1]), (2, [1, 5]), (3, [1, 3, 5]), (7, [1, 1, 2, 3, 4, 5, 5])])
 def test_equal_values_are_split_by_id(spark, size, expected):
     tiers = buckets.with_tiers(spenders(spark, [Decimal(5)] * size), "monetary", "abcde", rows=size)

@@ -9,8 +9,6 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SECONDS_PER_DAY = 86_400
-
 
 def moment(value: datetime | date | str | None) -> Column:
     """A zone-less literal."""
@@ -24,7 +22,8 @@ def days(count: int) -> Column:
 
 def whole_days_between(start: Column, end: Column) -> Column:
     """Elapsed 24-hour periods, rounded down: minus one hour is -1, and calendar dates play no part."""
-    return F.floor((end - start).cast("decimal(20,6)") / _SECONDS_PER_DAY).cast("bigint")
+    truncated = (end - start).cast("interval day")
+    return truncated.cast("bigint") - (end - start < truncated).cast("bigint")
 
 
 def month_start(time: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-_TIMESTAMP_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_TIMESTAMP_SHAPE = r"\A\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _PADDED_NUMBER = r"\A[ \t\r\n]*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)[ \t\r\n]*+\z"
 _ID_BOUND = 2.0**63
 _PRICE_BOUND = 1e14
@@ -46,6 +46,15 @@ def to_money(price: Column) -> Column:
     return price.try_cast("decimal(18,4)")
 
 
+def line_total(quantity: Column, price: Column) -> Column:
+    """The exact product of a quantity and ``to_money(price)``."""
+    # A double becomes a decimal by way of text, which is slow. Ordinary lines multiply as integers instead.
+    units = F.rint(price * 1e4)
+    is_ordinary = (units / 1e4 == price) & (F.abs(units * quantity) < 1e15)
+    in_integers = (units * quantity).cast("bigint").cast("decimal(33,0)") * F.expr("0.0001BD")
+    return F.when(is_ordinary, in_integers).otherwise(quantity.cast("decimal(19,0)") * to_money(price))
+
+
 def without_nan(number: Column) -> Column:
     """The number, with NaN turned into null so that aggregates skip it."""
     return F.when(~F.isnan(number), number)

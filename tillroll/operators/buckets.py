@@ -5,6 +5,7 @@ which is not what ``ntile`` gives. Only the last customer of each bucket is look
 compared with these few cuts in a projection, so ranks are never joined back to the customer table.
 """
 
+import itertools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import join_lookup
-from tillroll.operators.ranking import pick_positions, rank_measures
+from tillroll.operators.order_statistics import values_at
 
 # An estimated quantile is off by at most one in this many positions.
 SKETCH_ACCURACY = 10_000
@@ -65,9 +66,8 @@ def cut_table(
     group_rows: int | None = None,
 ) -> DataFrame:
     """The ``value`` and ``customer_id`` that end bucket ``slot + 1``, per group and ``measure``."""
-    ranked = rank_measures(customers, measures, groups, group_rows=group_rows)
-    ends = pick_positions(ranked, lambda n: [f"{bucket} * ({n} - 1) DIV {levels}" for bucket in range(1, levels)])
-    return ends.select(*groups, "measure", "slot", "value", "customer_id")
+    ends = [f"{bucket} * (group_size - 1) DIV {levels}" for bucket in range(1, levels)]
+    return values_at(customers, measures, ends, groups, group_rows=group_rows)
 
 
 def exact_cuts(customers: DataFrame, measures: Sequence[str], levels: int, rows: int | None = None) -> Cuts:
@@ -89,20 +89,16 @@ def attach_group_cuts(
     customers: DataFrame, measures: Sequence[str], levels: int, group: str, group_rows: int | None = None
 ) -> tuple[DataFrame, Cuts]:
     """Add each group's own cuts to its rows as ``_cuts``, and return ``Cuts`` that read that column."""
-    slots = {f"{measure}_{slot}": (measure, slot) for measure in measures for slot in range(levels - 1)}
-    fields = ", ".join(
-        f"max({part}) FILTER (WHERE measure = '{measure}' AND slot = {slot}) AS {name}_{part}"
-        for name, (measure, slot) in slots.items()
-        for part in Cut._fields
-    )
+    types, fields, by_measure = dict(customers.dtypes), [], {measure: [] for measure in measures}
+    for measure, slot in itertools.product(measures, range(levels - 1)):
+        name, only = f"{measure}_{slot}", f"FILTER (WHERE measure = '{measure}' AND slot = {slot})"
+        fields.append(f"CAST(max(value) {only} AS {types[measure]}) AS {name}, max(customer_id) {only} AS {name}_id")
+        by_measure[measure].append(Cut(f"_cuts.{name}", f"_cuts.{name}_id"))
+
     # As a struct, a null group is a key like any other.
     key = F.struct(group).alias("_group")
     table = cut_table(customers, measures, levels, [group], group_rows)
-    per_group = table.groupBy(group).agg(F.expr(f"struct({fields})").alias("_cuts")).select(key, "_cuts")
-    by_measure = {
-        measure: [Cut(*(f"_cuts.{measure}_{slot}_{part}" for part in Cut._fields)) for slot in range(levels - 1)]
-        for measure in measures
-    }
+    per_group = table.groupBy(key).agg(F.expr(f"struct({', '.join(fields)})").alias("_cuts"))
     return join_lookup(customers.select("*", key), per_group, "_group").drop("_group"), Cuts(by_measure)
 
 

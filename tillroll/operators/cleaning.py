@@ -67,8 +67,8 @@ def keep_positive(lines: DataFrame) -> DataFrame:
 
 def add_line_total(lines: DataFrame) -> DataFrame:
     """Make ``price`` an exact decimal and add ``total_price``."""
-    price = parsing.to_money(F.col("price"))
-    return lines.withColumns({"price": price, "total_price": F.col("quantity").cast("decimal(19,0)") * price})
+    quantity, price = F.col("quantity").cast("bigint"), F.col("price")
+    return lines.withColumns({"price": parsing.to_money(price), "total_price": parsing.line_total(quantity, price)})
 
 
 def rejection_reason() -> Column:

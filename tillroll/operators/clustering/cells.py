@@ -9,14 +9,15 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.errors import SettingsError
 from tillroll.functions import geometry
 from tillroll.operators.clustering.points import Points
-from tillroll.operators.joins import join_lookup
+from tillroll.operators.joins import Lookup, join_lookup
 from tillroll.runtime.checkpoints import materialize, materialize_observing
+from tillroll.runtime.concurrency import across_cores
 
 # Cells are a shade smaller than they could be, so rounding cannot put points more than eps apart in one.
 _SHRINK = 1 - 1e-6
@@ -65,13 +66,31 @@ class CellGrid:
             if sum(max(0, abs(step) - 1) ** 2 for step in steps) <= dimensions
         ]
 
-    def summarize(self, placed: DataFrame, keys: list[str]) -> DataFrame:
-        """One ``box`` struct per key: ``size``, ``first_id``, ``low``, ``high`` and ``witnesses``."""
+    def pairs_in_reach(self, cells: Lookup) -> DataFrame:
+        """Each summarised cell with itself and every cell in reach: ``eps, cell, box, other_cell, other_box``."""
+        offsets = ", ".join(f"{offset}L" for offset in self.neighbour_offsets())
+        around = (
+            across_cores(cells.table, "cell")
+            .selectExpr("eps", "cell AS origin", "box AS origin_box", f"explode(array({offsets})) AS offset")
+            .withColumn("cell", F.col("origin") + F.col("offset"))
+        )
+        return (
+            cells.join_to(around, ["cell", "eps"])
+            .selectExpr("eps", "origin AS cell", "origin_box AS box", "cell AS other_cell", "box AS other_box")
+            .where(self.boxes_in_reach("box", "other_box"))
+        )
+
+    def bounds(self) -> list[Column]:
+        """The aggregates that describe a box: ``size``, ``first_id`` and the corners ``low`` and ``high``."""
         corners = [
-            F.expr(f"struct({', '.join(f'{extreme}({axis}) AS {axis}' for axis in self.axes)}) AS {corner}")
+            F.expr(f"struct({', '.join(f'{extreme}({axis}) AS {axis}' for axis in self.axes)})").alias(corner)
             for corner, extreme in (("low", "min"), ("high", "max"))
         ]
-        bounds = placed.groupBy(keys).agg(F.count("*").alias("size"), F.min("customer_id").alias("first_id"), *corners)
+        return [F.count("*").alias("size"), F.min("customer_id").alias("first_id"), *corners]
+
+    def summarize(self, placed: DataFrame, keys: list[str]) -> DataFrame:
+        """One ``box`` struct per key, with its ``bounds`` and its ``witnesses``."""
+        bounds = placed.groupBy(keys).agg(*self.bounds())
 
         # Spark applies the limit within each task before the shuffle, so a crowded box is never gathered.
         by_lot = Window.partitionBy(keys).orderBy(F.xxhash64("customer_id"))

@@ -1,7 +1,5 @@
 """Connected components of several graphs at once, by local contraction (Łącki et al. 2018)."""
 
-import itertools
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,21 +10,21 @@ from tillroll.runtime import limits
 from tillroll.runtime.checkpoints import materialize_counting
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, most_edges: int | None = None) -> DataFrame:
     """From ``(graph, source, target)`` to ``(graph, node, component)``, where a component is one of its nodes.
 
     While there are too many edges for one task, every node merges into a randomly preferred neighbour.
-    That shrinks even a long chain by a constant factor each time.
+    That shrinks even a long chain by a constant factor each time. A known bound, ``most_edges``, saves a count.
     """
     edge_limit = limits.GRAPH_EDGES.of(edges.sparkSession)
+    if most_edges is None or most_edges > edge_limit:
+        edges, most_edges = materialize_counting(edges)
+
     merges: list[DataFrame] = []
-    for step in itertools.count():
-        edges, edge_count = materialize_counting(edges)
-        if edge_count <= edge_limit:
-            break
-        merge = Lookup(_preferred_neighbours(edges, step))
+    while most_edges > edge_limit:
+        merge = Lookup(_preferred_neighbours(edges, len(merges)))
         merges.append(merge.table)
-        edges = _contract(edges, merge)
+        edges, most_edges = materialize_counting(_contract(edges, merge))
 
     components = _solve(edges)
     for merged in reversed(merges):

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.clustering.cells import CellGrid, settle_pairs
@@ -21,7 +21,6 @@ from tillroll.operators.clustering.points import Points
 from tillroll.operators.joins import Lookup, join_lookup
 from tillroll.operators.ranking import with_rank
 from tillroll.runtime.checkpoints import materialize, materialize_counting, materialize_observing
-from tillroll.runtime.concurrency import run_together
 
 NOISE = -1
 
@@ -71,125 +70,126 @@ def fit(points: Points, settings: Sequence[Setting] = (Setting(),)) -> DensityMo
 
 
 class _Search:
-    """The tables of one run. A cell counts as dense only if it is so under every setting."""
+    """The steps of one run.
+
+    A cell counts as dense only if it is so under every setting, and neighbour counts stop at that size.
+    A *contact* says that a point of ``cell`` with so many ``neighbours`` is within eps of a point of
+    ``other_cell`` with ``other_neighbours``. It names its ``customer_id`` only if that point may be non-core.
+    """
 
     def __init__(self, points: Points, settings: tuple[Setting, ...]) -> None:
         self.points, self.settings = points, settings
-        self.spark = points.table.sparkSession
         self.dense_size = max(setting.min_samples for setting in settings)
         eps_values = [float(setting.eps) for setting in settings]
+        self.settings_per_eps = max(map(eps_values.count, eps_values))
         self.grid = CellGrid.covering(points, eps_values, max(_MIN_WITNESSES, self.dense_size))
-
         per_eps = F.explode(F.lit(list(self.grid.eps_values))).alias("eps")
         self.placed = self.grid.with_cell(points.table.select("customer_id", *points.axes, per_eps))
-        self.cells = Lookup(self.grid.summarize(self.placed, ["cell", "eps"]))
 
     def run(self) -> DensityModel:
-        pairs = self._cell_pairs()
-        contacts, (dense_pairs, doubts) = run_together(
-            self.spark, [lambda: self._sparse_contacts(pairs), lambda: self._dense_pairs(pairs)]
+        cells = Lookup(self._count_neighbours(Lookup(self.grid.summarize(self.placed, ["cell", "eps"]))))
+        contacts, seen = materialize_observing(
+            self._contacts(cells), rows=F.count(F.lit(1)), doubts=F.count_if(F.isnull("other_neighbours"))
         )
-        links = self._sparse_links(contacts).unionByName(self._dense_links(dense_pairs.where("touch")))
-        core_cells = self._core_cells(contacts, links)
+        core_cells = self._core_cells(cells, contacts, seen.rows)
 
         # Most pairs that the witnesses left open are connected some other way, and need no answer.
-        if doubts:
-            doubtful, doubts = materialize_counting(_apart(dense_pairs.where(F.isnull("touch")), core_cells))
-        if doubts:
-            links = links.unionByName(self._dense_links(settle_pairs(self.grid, self.placed, doubtful)))
-            core_cells = self._core_cells(contacts, links)
+        if seen.doubts:
+            doubtful, apart = materialize_counting(_apart(contacts.where(F.isnull("other_neighbours")), core_cells))
+            if apart:
+                touching = self._as_contacts(settle_pairs(self.grid, self.placed, doubtful), "true")
+                core_cells = self._core_cells(cells, contacts.unionByName(touching), seen.rows)
 
-        cell_clusters = Lookup(self._number_clusters(core_cells))
+        cell_clusters = Lookup(_number_clusters(core_cells, cells.rows))
         non_core = Lookup(self._label_non_core(contacts, cell_clusters))
         return DensityModel(self.points, self.settings, self.grid, cell_clusters, non_core)
 
-    def _cell_pairs(self) -> DataFrame:
-        """Each cell with itself and every cell in reach: ``eps, cell, box, other_cell, other_box``."""
-        offsets = ", ".join(f"{offset}L" for offset in self.grid.neighbour_offsets())
-        around = (
-            self.cells.table.repartition(self.spark.sparkContext.defaultParallelism, "cell")
-            .selectExpr("eps", "cell AS origin", "box AS origin_box", f"explode(array({offsets})) AS offset")
-            .withColumn("cell", F.col("origin") + F.col("offset"))
+    def _count_neighbours(self, cells: Lookup) -> DataFrame:
+        """The cells again, each witness with its ``neighbours`` and, if sparse, the ``crowds`` it reaches.
+
+        A crowd is a cell with more points than witnesses; only those are searched in the points themselves.
+        """
+        grid, found = self.grid, ["eps", "cell", "point"]
+        reaching = self._sparse_points_reaching(grid.pairs_in_reach(cells))
+        is_crowd = F.col("other_box.size") > grid.witnesses
+        others = self.placed.select("eps", F.col("cell").alias("crowd"), F.struct(*grid.axes).alias("other"))
+        probes = reaching.where(is_crowd).selectExpr("other_cell AS crowd", "cell", "point")
+        in_crowds = join_lookup(others, probes, "crowd").where(grid.are_neighbours("point", "other"))
+        counted = (
+            self._neighbouring_witnesses(reaching)
+            .selectExpr(*found, "NULL AS crowd")
+            .unionByName(in_crowds.select(*found, "crowd"))
+            .select("eps", "cell", "point.*", "crowd")
+            .groupBy("eps", "cell", "customer_id", *grid.axes, "crowd")
+            .count()
+            .repartition("cell")
+            .groupBy("eps", "cell", "customer_id", *grid.axes)
+            .agg(F.least(F.sum("count"), F.lit(self.dense_size)).alias("neighbours"), F.collect_list("crowd").alias("crowds"))
         )
-        return (
-            self.cells.join_to(around, ["cell", "eps"])
-            .selectExpr("eps", "origin AS cell", "origin_box AS box", "cell AS other_cell", "box AS other_box")
-            .where(self.grid.boxes_in_reach("box", "other_box"))
+        sparse = counted.groupBy("cell", "eps").agg(
+            F.struct(*grid.bounds(), F.collect_list(F.struct(counted.columns[2:])).alias("witnesses")).alias("box")
         )
 
-    def _dense_pairs(self, pairs: DataFrame) -> tuple[DataFrame, int]:
-        """Whether pairs of dense cells ``touch``, and for how many the witnesses cannot tell."""
-        dense = pairs.where(f"cell < other_cell AND least(box.size, other_box.size) >= {self.dense_size}")
-        judged = dense.selectExpr("eps", "cell", "other_cell", f"{self.grid.touch('box', 'other_box')} AS touch")
-        saved, seen = materialize_observing(judged, doubts=F.count_if(F.isnull("touch")))
-        return saved, seen.doubts
+        def as_core(witness: Column) -> Column:
+            counted_out = witness.withField("neighbours", F.lit(self.dense_size).cast("bigint"))
+            return counted_out.withField("crowds", F.array().cast("array<bigint>"))
 
-    def _sparse_contacts(self, pairs: DataFrame) -> DataFrame:
-        """For each point of a sparse cell: its ``neighbours``, and a row for each neighbour or dense cell
-        that it reaches, with ``other_cell`` and the ``other_neighbours`` that decide if that one is core.
-        """
-        grid, contact = self.grid, ["eps", "cell", "point.customer_id", "other_cell"]
-        reaching = (
-            pairs.where(f"box.size < {self.dense_size}")
-            .withColumn("point", F.explode("box.witnesses"))
-            .where(grid.point_in_reach("point", "other_box"))
-        )
-        is_crowded = F.col("other_box.size") > grid.witnesses
+        all_core = F.col("box").withField("witnesses", F.transform("box.witnesses", as_core))
+        return sparse.unionByName(cells.table.where(f"box.size >= {self.dense_size}").withColumn("box", all_core))
+
+    def _contacts(self, cells: Lookup) -> DataFrame:
+        """All contacts. ``other_neighbours`` is null for dense cells whose witnesses cannot tell."""
+        pairs = self.grid.pairs_in_reach(cells)
+        named = f"if(point.neighbours < {self.dense_size}, point.customer_id, NULL) AS customer_id"
+        contact = ["eps", "cell", "other_cell", F.expr(named), "point.neighbours"]
         among_witnesses = (
-            reaching.where(~is_crowded)
-            .withColumn("other", F.explode("other_box.witnesses"))
-            .where(grid.are_neighbours("point", "other"))
-            .selectExpr(*contact, f"if(other_box.size < {self.dense_size}, other.customer_id, NULL) AS other_id")
+            self._neighbouring_witnesses(self._sparse_points_reaching(pairs))
+            .groupBy(contact)
+            .agg(F.max("other.neighbours").alias("other_neighbours"))
         )
-        others = self.placed.select("eps", F.col("cell").alias("other_cell"), F.struct(*grid.axes).alias("other"))
-        in_crowds = (
-            join_lookup(others, reaching.where(is_crowded).select("other_cell", "cell", "point"), "other_cell")
-            .where(grid.are_neighbours("point", "other"))
-            .selectExpr(*contact, "NULL AS other_id")
+        with_crowds = (
+            cells.table.withColumn("point", F.explode("box.witnesses"))
+            .withColumn("other_cell", F.explode("point.crowds"))
+            .select(*contact, F.lit(self.dense_size).alias("other_neighbours"))
         )
-        found = among_witnesses.unionByName(in_crowds)
-        total = F.sum("count").over(Window.partitionBy("cell", "customer_id"))
-        counted = materialize(found.groupBy(found.columns).count().withColumn("neighbours", total).drop("count"))
-
-        # Every point is its own neighbour, so those rows list the sparse points once each.
-        theirs = counted.where("customer_id = other_id").selectExpr("other_cell", "other_id", "neighbours AS other_neighbours")
-        of_sparse = counted.join(theirs, ["other_cell", "other_id"])
-        of_dense = counted.where(F.isnull("other_id")).withColumn("other_neighbours", F.lit(self.dense_size))
-        return of_sparse.unionByName(of_dense)
-
-    def _sparse_links(self, contacts: DataFrame) -> DataFrame:
-        """Cell pairs, with the highest ``min_samples`` at which they hold neighbouring core points."""
-        ends = {"cell": F.least("cell", "other_cell"), "other_cell": F.greatest("cell", "other_cell")}
-        between = contacts.where("cell != other_cell").withColumns(ends).groupBy("eps", *ends)
-        return between.agg(F.max(F.least("neighbours", "other_neighbours")).alias("strength"))
-
-    def _dense_links(self, touching: DataFrame) -> DataFrame:
-        return touching.select("eps", "cell", "other_cell", F.lit(self.dense_size).alias("strength"))
-
-    def _core_cells(self, contacts: DataFrame, links: DataFrame) -> DataFrame:
-        """Per setting, the cells with core points: their smallest core id and their ``component``."""
-        sparse = contacts.where("customer_id = other_id").select("eps", "cell", "customer_id", "neighbours")
-        dense = self.cells.table.where(f"box.size >= {self.dense_size}").selectExpr(
-            "eps", "cell", "box.first_id AS customer_id", "box.size AS neighbours"
+        dense = pairs.where(f"cell < other_cell AND least(box.size, other_box.size) >= {self.dense_size}")
+        between_dense = self._as_contacts(dense, self.grid.touch("box", "other_box"))
+        return among_witnesses.unionByName(with_crowds).unionByName(between_dense).hint("rebalance")
+
+    def _sparse_points_reaching(self, pairs: DataFrame) -> DataFrame:
+        sparse = pairs.where(f"box.size < {self.dense_size}").withColumn("point", F.explode("box.witnesses"))
+        return sparse.where(self.grid.point_in_reach("point", "other_box"))
+
+    def _neighbouring_witnesses(self, reaching: DataFrame) -> DataFrame:
+        all_listed = reaching.where(f"other_box.size <= {self.grid.witnesses}")
+        paired = all_listed.withColumn("other", F.explode("other_box.witnesses"))
+        return paired.where(self.grid.are_neighbours("point", "other"))
+
+    def _as_contacts(self, dense_pairs: DataFrame, touch: str) -> DataFrame:
+        return dense_pairs.selectExpr(
+            "eps",
+            "cell",
+            "other_cell",
+            "NULL AS customer_id",
+            f"{self.dense_size} AS neighbours",
+            f"{self.dense_size} * int({touch}) AS other_neighbours",
         )
-        cells = (
-            self._per_setting(sparse.unionByName(dense), "neighbours >= min_samples")
+
+    def _core_cells(self, cells: Lookup, contacts: DataFrame, contact_count: int) -> DataFrame:
+        """Per setting, the cells with core points: their smallest core id and their ``component``."""
+        witnesses = cells.table.withColumn("point", F.explode("box.witnesses"))
+        first_id = F.expr(f"min(if(box.size >= {self.dense_size}, box.first_id, point.customer_id))")
+        nodes = (
+            self._per_setting(witnesses, "point.neighbours >= min_samples")
             .groupBy("setting", "cell")
-            .agg(F.min("customer_id").alias("first_id"))
+            .agg(first_id.alias("first_id"))
         )
-        edges = self._per_setting(links, "strength >= min_samples").selectExpr(
-            "setting AS graph", "cell AS source", "other_cell AS target"
-        )
-        components = connected_components(edges).toDF("setting", "cell", "component")
-        linked = cells.join(components, ["setting", "cell"], "left")
+        links = self._per_setting(contacts, "neighbours >= min_samples AND other_neighbours >= min_samples")
+        edges = links.selectExpr("setting AS graph", "cell AS source", "other_cell AS target")
+        components = connected_components(edges, contact_count * self.settings_per_eps)
+        linked = nodes.join(components.toDF("setting", "cell", "component"), ["setting", "cell"], "left")
         return materialize(linked.withColumn("component", F.coalesce("component", "cell")))
 
-    def _number_clusters(self, core_cells: DataFrame) -> DataFrame:
-        clusters = core_cells.groupBy("setting", "component").agg(F.min("first_id").alias("first_id"))
-        ranked = with_rank(clusters, ["first_id"], ["setting"], self.cells.rows)
-        numbers = ranked.select("setting", "component", (F.col("rank") - 1).cast("int").alias("cell_cluster"))
-        return core_cells.join(numbers, ["setting", "component"]).select("setting", "cell", "cell_cluster")
-
     def _label_non_core(self, contacts: DataFrame, cell_clusters: Lookup) -> DataFrame:
         reached = self._per_setting(contacts, "neighbours < min_samples").withColumn("cell", F.col("other_cell"))
         of_core = F.when(F.col("other_neighbours") >= F.col("min_samples"), F.col("cell_cluster"))
@@ -206,6 +206,13 @@ class _Search:
         return paired.where(f"eps = setting_eps AND {condition}")
 
 
+def _number_clusters(core_cells: DataFrame, cell_count: int) -> DataFrame:
+    clusters = core_cells.groupBy("setting", "component").agg(F.min("first_id").alias("first_id"))
+    ranked = with_rank(clusters, ["first_id"], ["setting"], cell_count)
+    numbers = ranked.select("setting", "component", (F.col("rank") - 1).cast("int").alias("cell_cluster"))
+    return core_cells.join(numbers, ["setting", "component"]).select("setting", "cell", "cell_cluster")
+
+
 def _apart(pairs: DataFrame, core_cells: DataFrame) -> DataFrame:
     """The cell pairs that lie in different components under some setting."""
     near = core_cells.select("setting", "cell", "component")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import geometry
 from tillroll.operators.clustering import seeding
 from tillroll.operators.clustering.points import Points
-from tillroll.operators.ranking import pick_positions, rank_measures
+from tillroll.operators.order_statistics import values_at
 from tillroll.runtime import limits
 from tillroll.sources.tables import small_table
 
@@ -26,9 +26,6 @@ MAX_ITERATIONS = 300
 # A fit stops once the squared moves of its centres sum to no more than this.
 TOLERANCE = 1e-4
 
-# Seeded fits start close to their end, so they can afford to settle further.
-_SEEDED_TOLERANCE = 2e-5
-
 # Beyond this many decimals a mean depends on the order in which partial sums were merged.
 _STEADY_DECIMALS = 12
 
@@ -80,9 +77,9 @@ def assign(table: DataFrame, axes: Sequence[str], centres: np.ndarray) -> DataFr
 
 def spaced_start(points: Points, k: int, by: str = "monetary") -> np.ndarray:
     """The middle points of ``k`` equal slices of the customers, in order of a column and then of id."""
-    ranked = rank_measures(points.table, [by], carry=points.axes, group_rows=points.rows)
-    middles = pick_positions(ranked, lambda n: [f"{2 * slot + 1} * {n} DIV {2 * k}" for slot in range(k)])
-    rows = sorted(middles.select("slot", *points.axes).collect())
+    middles = [f"{2 * slot + 1} * group_size DIV {2 * k}" for slot in range(k)]
+    picked = values_at(points.table, [by], middles, keep=points.axes, group_rows=points.rows)
+    rows = sorted(picked.select("slot", *points.axes).collect())
     return np.array([row[1:] for row in rows]).reshape(-1, len(points.axes))
 
 
@@ -114,7 +111,7 @@ def fit_seeded(
             unsettled = {
                 key: fit.means if fit.sizes.all() else _refill(coordinates, fit)
                 for key, fit in latest.items()
-                if fit.move > _SEEDED_TOLERANCE or not fit.sizes.all()
+                if fit.move > TOLERANCE or not fit.sizes.all()
             }
     return fits
 

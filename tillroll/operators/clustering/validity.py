@@ -33,7 +33,8 @@ class Labellings:
     def with_moments(self) -> DataFrame:
         """Each labelled point with the moments of its cluster."""
         labelled = self.table.select("labelling", "cluster_id", "customer_id", *self.points.axes)
-        return self.moments.join_to(labelled, ["labelling", "cluster_id"])
+        # Every point has a match, but an inner join would compute each label again for a null check.
+        return self.moments.join_to(labelled, ["labelling", "cluster_id"], "left")
 
     def with_centroid_distance(self) -> DataFrame:
         """Each labelled point with its ``centre_distance`` to the mean of its cluster."""

@@ -1,9 +1,10 @@
 """How recency, frequency and spend are spread over customers.
 
-Spark's exact ``percentile`` gathers all distinct values in one task. Exact quantiles here come from the
-distributed ranking instead: only the two values around each quantile are picked out.
+Spark's exact ``percentile`` gathers all distinct values in one task. Exact quantiles here come from
+``order_statistics`` instead, which picks out only the two values around each.
 """
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,48 +12,62 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.arithmetic import mean, rounded_ratio
 from tillroll.operators import buckets
-from tillroll.operators.ranking import rank_measures
+from tillroll.operators.order_statistics import values_at
 from tillroll.sources.schemas import MEASURES
 from tillroll.sources.tables import small_table
 
 _QUARTILES = 4
 
 
+def exact_quantiles(customers: DataFrame, measures: Sequence[str], percents: Sequence[int], rows: int | None = None) -> DataFrame:
+    """``p<percent>`` for each ``metric`` that has values, interpolated linearly and without rounding."""
+    steps = [f"{percent} * (group_size - 1)" for percent in percents]
+    around = [f"({step} + {upward}) DIV 100" for step in steps for upward in (0, 99)]
+    quantiles = [
+        F.expr(f"sum(value * CASE slot - {2 * at} WHEN 0 THEN 100 - {step} % 100 WHEN 1 THEN {step} % 100 END) / 100 AS p{percent}")
+        for at, (percent, step) in enumerate(zip(percents, steps))
+    ]
+    return values_at(customers, measures, around, group_rows=rows).groupBy(F.col("measure").alias("metric")).agg(*quantiles)
+
+
 def describe(customers: DataFrame, measures: Sequence[str] = MEASURES, rows: int | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each measure, to two places."""
-    statistics = {
-        "mean_value": F.signum(F.sum("value")) * rounded_ratio(F.abs(F.sum("value")), F.count("*"), 2),
-        # The first rounding removes floating-point noise that would hide an exact tie from the second.
-        "std_value": F.bround(F.round(F.stddev_samp("value"), 9), 2),
-        "min_value": F.bround(F.min("value"), 2),
-        **{f"p{25 * quarter}": F.bround(_quantile(quarter, _QUARTILES), 2) for quarter in (1, 2, 3)},
-        "max_value": F.bround(F.max("value"), 2),
-    }
-    described = (
-        rank_measures(customers, measures, group_rows=rows)
-        .groupBy(F.col("measure").alias("metric"))
-        .agg(F.count("*").alias("value_count"), *(value.alias(name) for name, value in statistics.items()))
+    moments = (
+        _values(customers, measures)
+        .groupBy("metric")
+        .agg(
+            F.count("*").alias("n"),
+            F.sum("value").alias("total"),
+            F.stddev_samp("value").alias("deviation"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+        )
     )
+    quartiles = exact_quantiles(customers, measures, (25, 50, 75), rows)
     names = small_table(customers.sparkSession, [(name,) for name in measures], "metric string")
-    return names.join(F.broadcast(described), "metric", "left").fillna({"value_count": 0})
+    # Both sides have one row per measure.
+    described = names.join(F.broadcast(moments), "metric", "left").join(F.broadcast(quartiles), "metric", "left")
+    return described.select(
+        "metric",
+        F.coalesce("n", F.lit(0)).alias("value_count"),
+        (F.signum("total") * rounded_ratio(F.abs("total"), F.col("n"), 2)).alias("mean_value"),
+        # The first rounding removes floating-point noise that would hide an exact tie from the second.
+        F.bround(F.round("deviation", 9), 2).alias("std_value"),
+        *(F.bround(name, 2).alias(name) for name in ("min_value", "p25", "p50", "p75", "max_value")),
+    )
 
 
 def summarize(customers: DataFrame, rows: int | None = None) -> DataFrame:
     """One row: customers, segments, and the mean and exact median of each measure."""
-    per_measure = (
-        rank_measures(customers, MEASURES, group_rows=rows)
-        .groupBy("measure")
-        .agg(mean("value").alias("mean"), _quantile(1, 2).alias("median"))
-    )
-    wide = per_measure.agg(
-        *(
-            F.max(F.when(F.col("measure") == measure, F.col(statistic))).alias(f"{measure}_{statistic}")
-            for measure in MEASURES
-            for statistic in ("mean", "median")
-        )
+    medians = exact_quantiles(customers, MEASURES, (50,), rows)
+    by_measure = medians.select(F.map_from_entries(F.collect_list(F.struct("metric", "p50")))).scalar()
+    summary = customers.agg(
+        F.count("*").alias("customers"),
+        F.count_distinct("segment").alias("segments"),
+        *(mean(measure).alias(f"{measure}_mean") for measure in MEASURES),
     )
-    sizes = F.struct(F.count("*").alias("customers"), F.count_distinct("segment").alias("segments"))
-    return wide.withColumn("sizes", customers.select(sizes).scalar()).select("sizes.*", *wide.columns)
+    figures = [(f"{measure}_mean", F.col("medians")[measure].alias(f"{measure}_median")) for measure in MEASURES]
+    return summary.withColumn("medians", by_measure).select("customers", "segments", *itertools.chain(*figures))
 
 
 def estimated_quantiles(
@@ -121,10 +136,3 @@ def _cross_tabulate(customers: DataFrame, row: str, column: str, levels: int) ->
 
 def _values(customers: DataFrame, measures: Sequence[str]) -> DataFrame:
     return customers.unpivot([], list(measures), "metric", "value").where(F.col("value").isNotNull())
-
-
-def _quantile(part: int, parts: int) -> Column:
-    """Aggregate over ranked values: quantile ``part / parts``, interpolated without rounding."""
-    steps = f"{part} * (group_size - 1)"
-    weight = f"CASE rank - 1 - {steps} DIV {parts} WHEN 0 THEN {parts} - {steps} % {parts} WHEN 1 THEN {steps} % {parts} END"
-    return F.sum(F.col("value") * F.expr(weight)) / parts

@@ -30,11 +30,16 @@ class Lookup:
         self.rows = seen.rows
         self.is_small = (seen.size or 0) <= limits.BROADCAST_BYTES.of(table.sparkSession)
 
+    @property
+    def hinted(self) -> DataFrame:
+        """The table, marked for broadcast if it is small. Enough for a join in which no key is hot."""
+        return F.broadcast(self.table) if self.is_small else self.table
+
     def join_to(self, facts: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
         """``facts.join(table, on, how)`` for an inner, left, semi or anti join."""
         keys = [on] if isinstance(on, str) else list(on)
         if self.is_small:
-            return facts.join(F.broadcast(self.table), keys, how)
+            return facts.join(self.hinted, keys, how)
 
         hot = F.broadcast(_hot_keys(facts, keys))
 

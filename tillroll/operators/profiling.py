@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
+from tillroll.functions import clock
 from tillroll.functions.arithmetic import ratio, rounded_ratio
 from tillroll.functions.parsing import without_nan
 from tillroll.operators import cleaning
@@ -45,17 +46,15 @@ def estimated_overview(raw: DataFrame) -> DataFrame:
 
     Only fixed-size sketches are shuffled, and the overall row is merged from the monthly ones.
     """
-    month = F.date_format(F.col("invoice_date").cast("date"), "yyyy-MM")
     values = {name: _present(raw.schema[column]) for name, column in _COUNTED_COLUMNS.items()}
     # Hashing first lets the sketch take doubles, and count empty text, which it would skip.
-    sketches = [
-        F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_LOG_SIZE).alias(name)
-        for name, value in values.items()
-    ]
+    hashes = [F.when(value.isNotNull(), F.xxhash64(value)).alias(name) for name, value in values.items()]
     periods = (
         cleaning.parse_dates(raw)
-        .groupBy(F.coalesce(month, F.lit("undated")).alias("period_name"))
-        .agg(F.count("*").alias("row_count"), *sketches)
+        .select(clock.month_start(F.col("invoice_date")).alias("period_name"), *hashes)
+        .groupBy("period_name")
+        .agg(F.count("*").alias("row_count"), *(F.hll_sketch_agg(name, _SKETCH_LOG_SIZE).alias(name) for name in values))
+        .withColumn("period_name", F.coalesce(F.date_format("period_name", "yyyy-MM"), F.lit("undated")))
     )
     overall = periods.agg(
         F.lit("all").alias("period_name"),

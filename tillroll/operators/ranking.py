@@ -1,15 +1,18 @@
-"""Exact ranks and order statistics for groups of any size."""
+"""Exact ranks for groups of any size."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DataType, DecimalType
 
 from tillroll.operators.joins import join_lookup
 from tillroll.runtime import limits
 from tillroll.runtime.checkpoints import materialize
 
+# Ascending exact value, then ascending id, for the rows of ``sortable_values``.
+VALUE_ORDER = ("rough_value", "long_value", "customer_id")
+
 # Numbers with up to this many significant digits stay distinct as doubles.
 _DOUBLE_DIGITS = 15
 
@@ -55,42 +58,24 @@ def _rank_by_ranges(rows: DataFrame, order: Sequence[str], groups: Sequence[str]
     )
 
 
-def rank_measures(
-    customers: DataFrame,
-    measures: Sequence[str],
-    groups: Sequence[str] = (),
-    carry: Sequence[str] = (),
-    group_rows: int | None = None,
-) -> DataFrame:
-    """Rank customers on several measures in one sort, ties by ascending ``customer_id``.
+def sortable_values(customers: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per customer and ``measure`` that has a value, to be sorted by ``VALUE_ORDER``.
 
-    Gives one row per customer and ``measure`` with a non-null ``value``, with ``rank`` and ``group_size``.
+    Wide decimals are slow to sort, so a value travels as a double unless that would lose digits.
     """
-    values = customers.unpivot([*groups, "customer_id", *carry], list(measures), "measure", "value")
-    kind = values.schema["value"].dataType
-    places = kind.scale if isinstance(kind, DecimalType) else 0
-
-    # Wide decimals compare slowly, so they only break ties among values too long for a double.
-    rough = F.col("value").cast("double")
-    exact = F.when(F.abs(rough) >= 10.0 ** (_DOUBLE_DIGITS - places), F.col("value"))
-    sortable = values.where(F.col("value").isNotNull()).withColumns({"_rough": rough, "_exact": exact})
-    ranked = with_rank(sortable, ["_rough", "_exact", "customer_id"], [*groups, "measure"], group_rows)
-    return ranked.drop("_rough", "_exact")
-
+    kind = common_type(customers, measures)
+    too_long = 10 ** (_DOUBLE_DIGITS - (kind.scale if isinstance(kind, DecimalType) else 0))
+    forms = ", ".join(
+        f"struct('{name}' AS measure, double({name}) AS rough_value, "
+        f"if(abs(double({name})) >= {too_long}, CAST({name} AS {kind.simpleString()}), NULL) AS long_value)"
+        for name in measures
+    )
+    return customers.selectExpr(*keep, "customer_id", f"inline(array({forms}))").where("rough_value IS NOT NULL")
 
-def pick_positions(ranked: DataFrame, positions: Callable[[str], Sequence[str]]) -> DataFrame:
-    """Keep the ranked rows at chosen zero-based positions; ``slot`` says which choice a row answers.
 
-    ``positions`` takes the SQL for a group's size and returns the SQL for each position.
-    """
-    wanted = F.expr(f"array({', '.join(positions('group_size'))})")
-    position = F.col("rank") - 1
-    return (
-        ranked.where(F.array_contains(wanted, position))
-        .select("*", F.posexplode(wanted).alias("slot", "_position"))
-        .where(F.col("_position") == position)
-        .drop("_position")
-    )
+def common_type(customers: DataFrame, measures: Sequence[str]) -> DataType:
+    """The type that can hold a value of any of the measures."""
+    return customers.select(F.coalesce(*measures)).schema[0].dataType
 
 
 def ordinal_ranks(customers: DataFrame, measures: Sequence[str], group_rows: int | None = None) -> DataFrame:
@@ -100,7 +85,8 @@ def ordinal_ranks(customers: DataFrame, measures: Sequence[str], group_rows: int
         for measure in measures
         for direction, value in (("asc", F.col(measure)), ("desc", -F.col(measure)))
     }
-    ranked = rank_measures(customers.withColumns(directed), list(directed), group_rows=group_rows)
+    values = sortable_values(customers.withColumns(directed), list(directed))
+    ranked = with_rank(values, VALUE_ORDER, ["measure"], group_rows)
     return ranked.groupBy("customer_id").agg(
         *(F.max(F.when(F.col("measure") == name, F.col("rank"))).alias(name) for name in directed)
     )

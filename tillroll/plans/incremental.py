@@ -55,13 +55,15 @@ class CustomerLedger:
         if version is None:
             raise MissingInputError(f"No starting totals in {self.totals.folder}; give the history first.")
         messages = cleaning.clean_messages(batch).select("message_id", "customer_id", "invoice", "invoice_date", "total_price")
-        fresh, count = materialize_counting(_with_is_new(materialize(messages), self.messages, version).where("is_new"))
+        fresh, count = materialize_counting(_with_is_new(messages, self.messages, version).where("is_new"))
         if not count:
             return
 
         orders = materialize(_with_is_new(_order_totals(fresh), self.orders, version))
         additions = orders.withColumns({"frequency": F.col("is_new").cast("bigint"), "change_type": F.lit(INSERTED)})
-        before = self.totals.resolve(_saved_rows(self.totals, orders, version)).replace(UNCHANGED, UPDATED, "change_type")
+        buyers = Lookup(orders.select("customer_id").distinct())
+        saved = self.totals.history(version).join(buyers.hinted, "customer_id", "semi")
+        before = self.totals.resolve(saved).replace(UNCHANGED, UPDATED, "change_type")
         run_together(
             self.spark,
             [lambda: self.messages.upsert(fresh, version + 1), lambda: self.orders.upsert(orders.where("is_new"), version + 1)],
@@ -125,11 +127,8 @@ def _add_up(parts: DataFrame) -> DataFrame:
     )
 
 
-def _saved_rows(table: KeyedTable, batch: DataFrame, version: int) -> DataFrame:
-    """The stored rows for a batch's keys. The keys travel to the table, which is far larger."""
-    return Lookup(batch.select(*table.key).distinct()).join_to(table.history(version), table.key, "semi")
-
-
-def _with_is_new(batch: DataFrame, seen: KeyedTable, version: int) -> DataFrame:
-    known = _saved_rows(seen, batch, version)
-    return batch.join(known, list(seen.key), "left").withColumn("is_new", F.isnull("_version")).drop("_version")
+def _with_is_new(rows: DataFrame, seen: KeyedTable, version: int) -> DataFrame:
+    """Mark the rows whose key is not saved yet. Their keys travel to the table, which is far larger."""
+    batch, key = Lookup(rows), list(seen.key)
+    known = seen.history(version).join(batch.hinted, key, "semi")
+    return batch.table.join(known, key, "left").withColumn("is_new", F.isnull("_version")).drop("_version")

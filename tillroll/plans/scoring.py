@@ -23,7 +23,7 @@ def report_customers(customers: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Report the means, medians and segment counts of a saved customer table."""
     return publish(
         folder,
-        customer_summary=distributions.summarize(customers, customers.count()),
+        customer_summary=distributions.summarize(customers),
         segment_distribution=segments.segment_distribution(customers),
     )
 

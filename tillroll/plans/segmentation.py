@@ -117,7 +117,7 @@ def explore(
             lambda: clustering.run_clustering(customers, folder, clusters).reports,
             lambda: cleaning.profile_raw(raw, folder),
             lambda: cleaning.report_cleaning(raw, lines, folder),
-            lambda: publish(folder, measure_statistics=distributions.describe(customers, rows=customers.count())),
+            lambda: publish(folder, measure_statistics=distributions.describe(customers)),
             lambda: _report_segments(customers, catalog, folder, scores.levels),
         ],
     )

@@ -1,11 +1,11 @@
-"""Submitting independent Spark actions side by side, so that small ones don't leave the cluster idle."""
+"""Keeping all cores busy when a table or an action is small."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _THREADS = 6
 
@@ -15,3 +15,12 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
     with ThreadPoolExecutor(_THREADS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def across_cores(saved: DataFrame, key: str) -> DataFrame:
+    """Spread a materialized table over all cores if it has fewer partitions, ahead of heavy work per row.
+
+    Spark sizes partitions by their bytes, and cannot know that each row is about to become many.
+    """
+    cores = saved.sparkSession.sparkContext.defaultParallelism
+    return saved if saved.rdd.getNumPartitions() >= cores else saved.repartition(cores, key)

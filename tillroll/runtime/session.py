@@ -2,12 +2,18 @@
 
 from pyspark.sql import SparkSession
 
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Spark removes a checkpoint once nothing refers to it, which a long-running stream depends on.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Invoice lines compress to about ten bytes each, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": str(512 * 1024),
+    # A job runs hundreds of small plans: keep their compiled code, and don't record a call site per column.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str) -> SparkSession:
     """Start or join a session; the master, resources and checkpoint folder come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS).getOrCreate()

@@ -6,12 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.functions import clock
-from tillroll.functions.scoring import LAPSED_SEGMENTS
+from tillroll.functions import clock, scoring
 from tillroll.operators import buckets, cleaning, rfm
 from tillroll.operators.clustering.model import ClusterModel
-from tillroll.operators.joins import Lookup, join_lookup
-from tillroll.runtime.checkpoints import materialize
+from tillroll.operators.joins import Lookup
 from tillroll.sources.keyed_table import KeyedTable
 from tillroll.sources.schemas import MEASURES
 from tillroll.streaming.baseline import Baseline
@@ -64,7 +62,7 @@ def alert_on_comebacks(feed: DataFrame, baseline: Baseline, destination: Destina
     The earliest of some messages is the same however often each is delivered, so this job needs no state
     beyond its own table, and it writes only alerts that are new or have moved to an earlier date.
     """
-    is_lapsed = F.col("segment").isin(*LAPSED_SEGMENTS)
+    is_lapsed = F.col("segment").isin(*scoring.LAPSED_SEGMENTS)
     lapsed = Lookup(baseline.customers.where(is_lapsed).select(*_KEY, "segment", "last_purchase"))
     table = KeyedTable(feed.sparkSession, destination.table, StructType.fromDDL(_ALERTS), _KEY)
 
@@ -78,10 +76,10 @@ def alert_on_comebacks(feed: DataFrame, baseline: Baseline, destination: Destina
             .where(F.col("returned_at") > F.col("last_purchase"))
             .withColumn("days_away", rfm.recency(F.col("returned_at")))
         )
-        arrived = materialize(earliest(comebacks.select(*table.schema.names, F.lit(True).alias("is_new"))))
-        saved = join_lookup(table.history(), arrived.select(_KEY), _KEY, "semi")
+        arrived = Lookup(earliest(comebacks.select(*table.schema.names, F.lit(True).alias("is_new"))))
+        saved = table.history().join(arrived.hinted, _KEY, "semi")
         known = saved.select(*table.schema.names, F.lit(False).alias("is_new"))
-        return earliest(arrived.unionByName(known)).where("is_new")
+        return earliest(arrived.table.unionByName(known)).where("is_new")
 
     lines = cleaning.clean_lines(feed).select("message_id", *_ORDER, "invoice_date")
     return upsert_batches(lines, changed_alerts, table, destination)
@@ -112,11 +110,12 @@ def _buyer_metrics(feed: DataFrame, baseline: Baseline, anchor: datetime) -> Dat
     """
     lines = cleaning.clean_lines(feed)
     earlier_orders, earlier_customers = baseline.as_streams()
-    balances = earlier_customers.select(*_KEY, "last_purchase", "monetary", "segment")
+    balances = earlier_customers.select(*_KEY, "last_purchase", "monetary", "r_score", "fm_score")
+    earlier_segment = scoring.segment_name(F.max("r_score"), F.max("fm_score"))
     totals = _running_totals(
         stack(_amounts(lines).withColumn("in_feed", F.lit(True)), balances),
         stack(lines.select(_ORDER), earlier_orders.select(_ORDER)),
-        F.max("segment").alias("previous_segment"),
+        F.when(F.max("fm_score").isNotNull(), earlier_segment).alias("previous_segment"),
         F.bool_or("in_feed").alias("in_feed"),
     )
     return totals.where("in_feed").withColumn("recency", rfm.recency(clock.moment(anchor)))
