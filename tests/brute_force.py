@@ -11,7 +11,12 @@ def lloyd(points, centres):
     """The final centres and labels."""
     for _ in range(300):
         labels = distances(points, centres).argmin(axis=1)
-        moved = np.array([points[labels == j].mean(axis=0) if (labels == j).any() else centre for j, centre in enumerate(centres)])
+        moved = np.array(
+            [
+                points[labels == j].mean(axis=0) if (labels == j).any() else centre
+                for j, centre in enumerate(centres)
+            ]
+        )
         shift, centres = ((moved - centres) ** 2).sum(), moved
         if shift <= 1e-4:
             break
@@ -28,7 +33,10 @@ def centroids(points, labels):
 
 
 def inertia(points, labels):
-    return sum(((points[labels == label] - points[labels == label].mean(axis=0)) ** 2).sum() for label in np.unique(labels))
+    return sum(
+        ((points[labels == label] - points[labels == label].mean(axis=0)) ** 2).sum()
+        for label in np.unique(labels)
+    )
 
 
 def dbscan(points, eps, min_samples):
@@ -54,7 +62,9 @@ def silhouettes(points, labels):
     for row, cluster in zip(sums, own):
         inside = row[cluster] / max(1, sizes[cluster] - 1)
         outside = np.delete(row / sizes, cluster).min()
-        scores.append(0.0 if sizes[cluster] == 1 or inside == outside else (outside - inside) / max(inside, outside))
+        scores.append(
+            0.0 if sizes[cluster] == 1 or inside == outside else (outside - inside) / max(inside, outside)
+        )
     return np.array(scores)
 
 
@@ -66,7 +76,12 @@ def calinski_harabasz(points, labels):
 
 def davies_bouldin(points, labels):
     centres = centroids(points, labels)
-    scatter = np.array([distances(points[labels == label], centre[None]).mean() for label, centre in zip(np.unique(labels), centres)])
+    scatter = np.array(
+        [
+            distances(points[labels == label], centre[None]).mean()
+            for label, centre in zip(np.unique(labels), centres)
+        ]
+    )
     apart = distances(centres, centres)
     apart[apart == 0] = np.inf
     return ((scatter[:, None] + scatter) / apart).max(axis=1).mean()

@@ -6,15 +6,17 @@ from pyspark.sql import SparkSession
 
 from tests import shops
 from tillroll.runtime import limits
-from tillroll.runtime.session import SESSION_DEFAULTS
+from tillroll.runtime.session import SESSION_SETTINGS
 
 
 @pytest.fixture(scope="session")
 def spark():
     """A session in a zone with daylight saving, which no result may depend on."""
+    # Thousands of tiny jobs run faster without the optimizing compiler.
+    os.environ.setdefault("JDK_JAVA_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     session = (
         SparkSession.builder.master("local[*]")
-        .config(map=SESSION_DEFAULTS)
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Europe/London")
         .config("spark.ui.showConsoleProgress", "false")

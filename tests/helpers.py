@@ -54,5 +54,7 @@ def _sort_key(row):
 
 def _same(left, right):
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-10, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
+        return (
+            math.isclose(left, right, rel_tol=1e-10, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
+        )
     return left == right

@@ -22,9 +22,27 @@ TABLES = {
 }
 
 
-def line(customer=1, invoice="100", date="2024-06-01 10:00:00", quantity=1, price=2.5, code="A1", text="MUG", country="Norland"):
+def line(
+    customer=1,
+    invoice="100",
+    date="2024-06-01 10:00:00",
+    quantity=1,
+    price=2.5,
+    code="A1",
+    text="MUG",
+    country="Norland",
+):
     """A raw invoice line."""
-    return (invoice, code, text, quantity, date, price, None if customer is None else float(customer), country)
+    return (
+        invoice,
+        code,
+        text,
+        quantity,
+        date,
+        price,
+        None if customer is None else float(customer),
+        country,
+    )
 
 
 def message(number, sent_at, **fields):
@@ -63,7 +81,11 @@ def _regulars():
         line(
             customer,
             f"{customer}-{order}",
-            str(datetime(2024, 12, 20, 9) - timedelta(days=11 * (customer * 7 % 40) + 45 * order, hours=customer)),
+            str(
+                datetime(2024, 12, 20, 9) - timedelta(
+                    days=11 * (customer * 7 % 40) + 45 * order, hours=customer
+                )
+            ),
             quantity=1 + customer % 3,
             price=1.25 * (1 + customer % 5),
             code=f"P{(customer + order) % 14}",
@@ -76,24 +98,45 @@ def _regulars():
 
 ODD_LINES = [
     *_regulars(),
-    *[line(1, f"9{number % 30}", f"2024-12-{1 + number % 30:02} 12:00:00", code=f"P{number % 14}") for number in range(90)],
+    *[
+        line(1, f"9{number % 30}", f"2024-12-{1 + number % 30:02} 12:00:00", code=f"P{number % 14}")
+        for number in range(90)
+    ],
     *[line(2, price=0.1), line(2, price=0.2), line(3, price=0.3)],
-    *[line(4, None, date) for date in (None, "junk", "2023-02-29 10:15:00", "2024-05-06", " 2024-09-02 16:45:00")],
-    *[line(5.75, invoice, "2024-03-31 01:30:00", country=None) for invoice in ("c12", " C12", "", "nan", None)],
-    *[line(2**40, text=text, code=None) for text in ('9" PAN, "RED"', "a\\", "two\r\nlines", "\rx", " pad\t", "NA", "", None)],
+    *[
+        line(4, None, date)
+        for date in (None, "junk", "2023-02-29 10:15:00", "2024-05-06", " 2024-09-02 16:45:00")
+    ],
+    *[
+        line(5.75, invoice, "2024-03-31 01:30:00", country=None)
+        for invoice in ("c12", " C12", "", "nan", None)
+    ],
+    *[
+        line(2**40, text=text, code=None)
+        for text in ('9" PAN, "RED"', "a\\", "two\r\nlines", "\rx", " pad\t", "NA", "", None)
+    ],
     *[line(-6.5, country=country) for country in ("é", "é", "", "norland ")],
     line(7, quantity=10**12, price=9.99995),
     line(8, price=0.00004),
     *[line(customer) for customer in (None, math.nan, math.inf, 2.0**63)],
     *[line(price=price) for price in (None, math.nan, math.inf, 0.0, -1.0, 1e14)],
     *[line(quantity=quantity) for quantity in (None, 0, -3)],
-    *[line(customer, "C77", quantity=quantity, price=40.0) for customer, quantity in ((11, -2), (15, 1), (9, -1), (12, None))],
+    *[
+        line(customer, "C77", quantity=quantity, price=40.0)
+        for customer, quantity in ((11, -2), (15, 1), (9, -1), (12, None))
+    ],
     (None,) * 8,
 ]
 
 ODD_FEED = [
     *[
-        message(number, f"2025-01-{1 + number % 9:02} 12:{number:02}:00", customer=number, invoice=f"N{number % 25}", date=f"2025-01-{1 + number % 4:02} 12:20:00")
+        message(
+            number,
+            f"2025-01-{1 + number % 9:02} 12:{number:02}:00",
+            customer=number,
+            invoice=f"N{number % 25}",
+            date=f"2025-01-{1 + number % 4:02} 12:20:00",
+        )
         for number in (*range(8, 56), 11, 11, 23)
     ],
     message(60, "2025-01-20 08:00:00.250", customer=1, invoice="91", date="2024-12-02 12:00:00"),
@@ -129,10 +172,21 @@ TYPED_IDS = [
 ODD_TABLES = {
     "invoice_lines": ODD_LINES,
     "line_feed": ODD_FEED,
-    "export_records": [(number, "mirror", "a.csv", number + 1, text) for number, text in enumerate(ODD_RECORDS)],
+    "export_records": [
+        (number, "mirror", "a.csv", number + 1, text) for number, text in enumerate(ODD_RECORDS)
+    ],
     "lookup_requests": [(number, datetime(2025, 1, 1), typed) for number, typed in enumerate(TYPED_IDS)],
     "campaign_contacts": [
-        *[(number, "spring", float(number), ("treatment", "control")[number % 2], datetime(2025, 1, 2, 12, 20)) for number in range(5, 58)],
+        *[
+            (
+                number,
+                "spring",
+                float(number),
+                ("treatment", "control")[number % 2],
+                datetime(2025, 1, 2, 12, 20),
+            )
+            for number in range(5, 58)
+        ],
         (60, "spring", 10.0, "control", datetime(2025, 1, 2, 12, 20)),
         (61, "spring", 11.5, "treatment", datetime(2025, 1, 1)),
         (62, "spring", 12.0, "Treatment", datetime(2025, 1, 1)),

@@ -20,7 +20,15 @@ def cleaned(spark, name, raw_lines):
 
 
 def test_a_bad_date_becomes_null_and_the_line_stays(spark):
-    bad = [None, "", "junk", "2023-02-29 10:15:00", "2024-06-11 24:00:00", "2024-05-06", "2024-08-19T11:20:00"]
+    bad = [
+        None,
+        "",
+        "junk",
+        "2023-02-29 10:15:00",
+        "2024-06-11 24:00:00",
+        "2024-05-06",
+        "2024-08-19T11:20:00",
+    ]
     nearly = ["2024-01-01 1:2:3.45", "2024-01-01 10:10:1Z", "2024-01-01 10:10:10\n", "2024-01-01 10:10:60"]
     assert cleaned(spark, "invoice_date", [line(date=date) for date in bad + nearly]) == [None] * 11
 
@@ -28,7 +36,9 @@ def test_a_bad_date_becomes_null_and_the_line_stays(spark):
 def test_a_time_in_the_daylight_saving_gap_is_not_moved(spark):
     in_gap = datetime(2024, 3, 31, 1, 30)
     assert cleaned(spark, "invoice_date", [line(date=str(in_gap))]) == [in_gap]
-    other_format = cleaning.parse_dates(raw_table(spark, [line(date="3/31/2024 1:30"), line(date="junk")]), "M/d/yyyy H:mm")
+    other_format = cleaning.parse_dates(
+        raw_table(spark, [line(date="3/31/2024 1:30"), line(date="junk")]), "M/d/yyyy H:mm"
+    )
     assert rows_of(other_format.select("invoice_date")) == [(in_gap,), (None,)]
 
 
@@ -44,17 +54,28 @@ def test_only_a_leading_capital_c_marks_a_credit_note(spark):
 
 def test_line_totals_are_exact(spark):
     raw = [line(quantity=3, price=0.1), line(price=1.00005), line(quantity=2**63 - 1, price=9.9e13)]
-    assert cleaned(spark, "total_price", raw) == [Decimal("0.3"), Decimal("1.0001"), (2**63 - 1) * 99 * 10**12]
+    assert cleaned(spark, "total_price", raw) == [
+        Decimal("0.3"),
+        Decimal("1.0001"),
+        (2**63 - 1) * 99 * 10**12,
+    ]
 
 
 def test_line_totals_equal_decimal_arithmetic_at_every_magnitude(spark):
     draw = random.Random(0)
     pairs = [
-        (draw.randrange(1, 10 ** draw.randint(1, 12)), draw.randrange(1, 10 ** draw.randint(1, 13)) / 10 ** draw.randint(0, 6))
+        (
+            draw.randrange(1, 10 ** draw.randint(1, 12)),
+            draw.randrange(1, 10 ** draw.randint(1, 13)) / 10 ** draw.randint(0, 6),
+        )
         for _ in range(3000)
     ]
-    expected = [quantity * Decimal(str(price)).quantize(Decimal("0.0001"), ROUND_HALF_UP) for quantity, price in pairs]
-    assert cleaned(spark, "total_price", [line(quantity=quantity, price=price) for quantity, price in pairs]) == expected
+    expected = [
+        quantity * Decimal(str(price)).quantize(Decimal("0.0001"), ROUND_HALF_UP) for quantity, price in pairs
+    ]
+    assert cleaned(
+        spark, "total_price", [line(quantity=quantity, price=price) for quantity, price in pairs]
+    ) == expected
 
 
 def test_clean_and_rejected_lines_add_up_to_the_raw_lines(spark):
@@ -66,7 +87,9 @@ def test_clean_and_rejected_lines_add_up_to_the_raw_lines(spark):
 def test_typed_input_with_only_the_needed_columns(spark):
     schema = "invoice int, quantity int, invoice_date timestamp_ntz, price decimal(8,2), customer_id bigint"
     raw = small_table(spark, [(5, 2, datetime(2024, 1, 1), Decimal("1.10"), 2**53 + 1)], schema)
-    assert rows_of(cleaning.clean_lines(raw)) == [("5", 2, datetime(2024, 1, 1), Decimal("1.1"), 2**53 + 1, Decimal("2.2"))]
+    assert rows_of(cleaning.clean_lines(raw)) == [
+        ("5", 2, datetime(2024, 1, 1), Decimal("1.1"), 2**53 + 1, Decimal("2.2"))
+    ]
 
 
 def test_absent_columns_are_named(spark):

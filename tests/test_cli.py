@@ -7,7 +7,7 @@ from pyspark.ml import PipelineModel
 
 from tests.helpers import assert_same_rows
 from tests.shops import ODD_RECORDS, run_statement
-from tillroll.cli import main
+from tillroll.cli.main import main
 from tillroll.queries import jobs
 from tillroll.queries.common import as_doubles
 from tillroll.sources.schemas import CUSTOMERS
@@ -29,7 +29,9 @@ def command(spark, capsys):
 def staged(spark, odd_shop, tmp_path_factory):
     """A folder in which the cleaning and scoring stages have run."""
     folder = tmp_path_factory.mktemp("staged")
-    assert main(f"clean --raw {odd_shop}/invoice_lines.parquet --output {folder} --keep-rejected".split()) == 0
+    assert main(
+        f"clean --raw {odd_shop}/invoice_lines.parquet --output {folder} --keep-rejected".split()
+    ) == 0
     assert main(f"score --clean {folder}/clean_lines --output {folder}".split()) == 0
     return folder
 
@@ -43,11 +45,15 @@ def test_the_stages_save_their_tables_and_reports(spark, odd_shop, staged):
         "reports/cleaning_summary": "cleaning_summary",
         "reports/customer_summary": "rfm_summary",
     }.items():
-        assert_same_rows(as_doubles(spark.read.parquet(f"{staged}/{table}")), run_statement(statement, odd_shop))
+        assert_same_rows(
+            as_doubles(spark.read.parquet(f"{staged}/{table}")), run_statement(statement, odd_shop)
+        )
 
 
 def test_scoring_takes_a_date_and_levels(spark, odd_shop, staged, command, tmp_path):
-    printed = command(f"score --clean {staged}/clean_lines --output {tmp_path} --analysis-date 2024-12-01 --levels 4")
+    printed = command(
+        f"score --clean {staged}/clean_lines --output {tmp_path} --analysis-date 2024-12-01 --levels 4"
+    )
     assert "monetary_median" in printed
     saved = spark.read.parquet(f"{tmp_path}/customers")
     assert_same_rows(as_doubles(saved), run_statement("rfm_features_at_date", odd_shop))
@@ -56,7 +62,9 @@ def test_scoring_takes_a_date_and_levels(spark, odd_shop, staged, command, tmp_p
 def test_clustering_works_from_an_older_export_at_the_alternate_location(spark, staged, command, tmp_path):
     older = spark.read.parquet(f"{staged}/customers").select("customer_id", "recency", "monetary_log")
     older.write.csv(f"{tmp_path}/older.csv", header=True)
-    printed = command(f"cluster --customers {tmp_path}/none {tmp_path}/older.csv --output {tmp_path} {SMALL_SEARCH}")
+    printed = command(
+        f"cluster --customers {tmp_path}/none {tmp_path}/older.csv --output {tmp_path} {SMALL_SEARCH}"
+    )
     assert "monetary_log_z" in printed and "K-Means" in printed
     assert [row.customer_id for row in spark.read.parquet(f"{tmp_path}/set_aside").collect()] == [4]
 
@@ -65,7 +73,9 @@ def test_a_full_run_replaces_leftovers_and_needs_no_dbscan_winner(spark, sample_
     for leftover in ("clean_lines", "customers", "sample.csv"):
         (tmp_path / leftover / "_temporary").mkdir(parents=True)
         (tmp_path / leftover / "part-0.csv").write_text("half a file")
-    printed = command(f"run --raw {sample_shop}/invoice_lines.parquet --output {tmp_path} --k-range 2 3 --eps 9")
+    printed = command(
+        f"run --raw {sample_shop}/invoice_lines.parquet --output {tmp_path} --k-range 2 3 --eps 9"
+    )
     assert "K-Means" in printed and "DBSCAN" not in printed
 
     [sample] = (tmp_path / "sample.csv").glob("*.csv")
@@ -92,12 +102,16 @@ def test_the_study_lists_each_figure_once(spark, odd_shop):
 
 def test_landing_then_profiling(command, tmp_path):
     (tmp_path / "a.csv").write_text("\n".join(ODD_RECORDS))
-    assert "|mirror|4" in command(f"land --sources primary={tmp_path}/none mirror={tmp_path}/a.csv --output {tmp_path}/out")
+    assert "|mirror|4" in command(
+        f"land --sources primary={tmp_path}/none mirror={tmp_path}/a.csv --output {tmp_path}/out"
+    )
     assert "Norland" in command(f"profile --raw {tmp_path}/out/raw_lines --output {tmp_path}/out")
 
 
 def test_looking_customers_up(staged, command):
-    printed = command(f"lookup --ids 11.0 999 abc --customers {staged}/customers --clean {staged}/clean_lines")
+    printed = command(
+        f"lookup --ids 11.0 999 abc --customers {staged}/customers --clean {staged}/clean_lines"
+    )
     assert all(word in printed for word in ("|found", "|not_found", "|invalid", "|11-3"))
 
 
@@ -115,7 +129,11 @@ def test_forecast_models_can_be_loaded_again(staged, command, tmp_path):
         ("campaign --clean {staged}/clean_lines --customers {staged}/customers.csv", "control"),
         ("stream-feed --feed {shop}/line_feed.parquet", "Quality"),
         ("stream-metrics --raw {shop}/invoice_lines.parquet", "|49"),
-        ("stream-buyers --feed {shop}/line_feed.parquet --clean {staged}/clean_lines --analysis-date 2025-03-01", "Alerts"),
+        (
+            "stream-buyers --feed {shop}/line_feed.parquet --clean {staged}/clean_lines "
+            "--analysis-date 2025-03-01",
+            "Alerts",
+        ),
         ("query --name top_countries --tables {shop}", "Sudland"),
     ],
     ids=lambda value: value.split()[0],
@@ -127,6 +145,8 @@ def test_other_commands(odd_shop, staged, command, tmp_path, text, expected):
 def test_mistakes_end_with_a_message_not_a_stack_trace(odd_shop, staged, command, tmp_path):
     output = f"--output {tmp_path}"
     assert "Found no clean lines" in command(f"score --clean {tmp_path}/none {output}", status=1)
-    assert "Found no customer table" in command(f"cluster --customers {tmp_path}/a {tmp_path}/b {output}", status=1)
+    assert "Found no customer table" in command(
+        f"cluster --customers {tmp_path}/a {tmp_path}/b {output}", status=1
+    )
     assert "Columns missing" in command(f"clean --raw {odd_shop}/lookup_requests.parquet {output}", status=1)
     assert "at least 2 levels" in command(f"score --clean {staged}/clean_lines --levels 1 {output}", status=1)

@@ -37,7 +37,9 @@ class Truth:
         return (given - fitted.mean(axis=0)) / fitted.std(axis=0)
 
     def fixed_start(self, k):
-        return brute_force.lloyd(self.points, brute_force.spaced_start(self.points, self.dated.monetary.to_numpy(), k))
+        return brute_force.lloyd(
+            self.points, brute_force.spaced_start(self.points, self.dated.monetary.to_numpy(), k)
+        )
 
     def silhouette(self, labels):
         return float(brute_force.silhouettes(self.points, labels).mean())
@@ -58,9 +60,13 @@ class Truth:
 
     def assert_sound(self, labels, k):
         assert sorted(set(labels)) == list(range(k))
-        nearest = brute_force.distances(self.points, brute_force.centroids(self.points, labels)).argmin(axis=1)
+        nearest = brute_force.distances(
+            self.points, brute_force.centroids(self.points, labels)
+        ).argmin(axis=1)
         assert (nearest == labels).mean() >= 0.99
-        assert brute_force.inertia(self.points, labels) <= 1.2 * brute_force.inertia(self.points, self.fixed_start(k)[1])
+        assert brute_force.inertia(self.points, labels) <= 1.2 * brute_force.inertia(
+            self.points, self.fixed_start(k)[1]
+        )
 
 
 @pytest.fixture(scope="module")
@@ -90,7 +96,9 @@ def with_nulls(frame):
 def test_kmeans_fixed_start(spark, request, shop):
     truth = request.getfixturevalue(shop)
     distance = brute_force.distances(truth.points, truth.centres).min(axis=1)
-    assert_same_rows(clusters.kmeans_fixed_start(spark, truth.folder), rows(truth.ids, truth.kmeans, distance))
+    assert_same_rows(
+        clusters.kmeans_fixed_start(spark, truth.folder), rows(truth.ids, truth.kmeans, distance)
+    )
 
 
 def test_kmeans_clusters(spark, larger):
@@ -110,7 +118,11 @@ def test_kmeans_sweep(spark, larger):
         labels = distances.argmin(axis=1)
         larger.assert_sound(labels, k)
         assert fit.customers.tolist() == np.bincount(labels).tolist()
-        expected = (distances.min(axis=1) ** 2).sum(), larger.silhouette(labels), brute_force.calinski_harabasz(larger.points, labels)
+        expected = (
+            (distances.min(axis=1) ** 2).sum(),
+            larger.silhouette(labels),
+            brute_force.calinski_harabasz(larger.points, labels),
+        )
         assert tuple(fit[["inertia", "silhouette", "calinski_harabasz"]].iloc[0]) == pytest.approx(expected)
 
 
@@ -133,7 +145,10 @@ def test_stream_cluster_assignment(spark, odd):
 
 
 def test_dbscan_clusters(spark, larger):
-    assert_same_rows(clusters.dbscan_clusters(spark, larger.folder), rows(larger.ids, larger.dbscan, larger.neighbours >= 5))
+    assert_same_rows(
+        clusters.dbscan_clusters(spark, larger.folder),
+        rows(larger.ids, larger.dbscan, larger.neighbours >= 5),
+    )
 
 
 def test_dbscan_grid(spark, larger):
@@ -165,10 +180,18 @@ def test_neighbour_distances(spark, larger):
 def test_outlier_customers(spark, sample):
     noise = sample.dbscan == -1
     axis = np.abs(sample.points).argmax(axis=1)
-    columns = [sample.ids, sample.dated.recency.astype(int), sample.dated.frequency, sample.dated.monetary, sample.segments]
+    columns = [
+        sample.ids,
+        sample.dated.recency.astype(int),
+        sample.dated.frequency,
+        sample.dated.monetary,
+        sample.segments,
+    ]
     columns += [sample.neighbours, np.array(MEASURES)[axis], sample.points[np.arange(len(axis)), axis]]
     assert noise.any()
-    assert_same_rows(clusters.outlier_customers(spark, sample.folder), itertools.compress(rows(*columns), noise))
+    assert_same_rows(
+        clusters.outlier_customers(spark, sample.folder), itertools.compress(rows(*columns), noise)
+    )
 
 
 def test_cluster_profiles(spark, odd):
@@ -182,7 +205,10 @@ def test_cluster_profiles(spark, odd):
 
 def test_name_clusters(spark, sample):
     composite = sample.dated.groupby(sample.kmeans)[["r_score", "f_score", "m_score"]].mean().sum(axis=1)
-    names = pd.Series(["Champions", "Loyal Customers", "At Risk", "Hibernating"], composite.sort_values(ascending=False).index)
+    names = pd.Series(
+        ["Champions", "Loyal Customers", "At Risk", "Hibernating"],
+        composite.sort_values(ascending=False).index,
+    )
     expected = rows(sample.ids, sample.kmeans, composite[sample.kmeans], names[sample.kmeans])
     assert_same_rows(clusters.name_clusters(spark, sample.folder), expected)
 
@@ -198,7 +224,12 @@ def test_cluster_inertia(spark, odd):
 
 def test_cluster_validity_indices(spark, odd):
     expected = [
-        (name, len(set(labels)), brute_force.calinski_harabasz(odd.points, labels), brute_force.davies_bouldin(odd.points, labels))
+        (
+            name,
+            len(set(labels)),
+            brute_force.calinski_harabasz(odd.points, labels),
+            brute_force.davies_bouldin(odd.points, labels),
+        )
         for name, labels in (("segments", odd.segments), ("kmeans", odd.kmeans))
     ]
     assert_same_rows(clusters.cluster_validity_indices(spark, odd.folder), expected)
@@ -213,7 +244,11 @@ def test_silhouette_exact(spark, larger):
 def test_silhouette_estimate(spark, sample):
     expected = [
         (name, len(labels), len(set(labels)), sample.silhouette(labels))
-        for name, labels in (("segments", sample.segments), ("kmeans", sample.kmeans), ("dbscan", sample.dbscan))
+        for name, labels in (
+            ("segments", sample.segments),
+            ("kmeans", sample.kmeans),
+            ("dbscan", sample.dbscan),
+        )
     ]
     assert_same_rows(clusters.silhouette_estimate(spark, sample.folder), expected)
 

@@ -12,7 +12,10 @@ def scores(spark, positions, **labels):
     points = as_points(spark, positions, **labels)
     labellings = validity.Labellings.of(points, points.table, **{name: name for name in labels})
     found = selection.quality_scores(labellings).collect()
-    return {row.labelling: (row.inertia, row.calinski_harabasz, row.davies_bouldin, row.silhouette) for row in found}
+    return {
+        row.labelling: (row.inertia, row.calinski_harabasz, row.davies_bouldin, row.silhouette)
+        for row in found
+    }
 
 
 def test_scores_worked_out_by_hand(spark):
@@ -23,7 +26,9 @@ def test_scores_worked_out_by_hand(spark):
 
 
 def test_clusters_of_copies_and_clusters_in_the_same_place(spark):
-    found = scores(spark, [0.1] * 3 + [0.7] * 3 + [0.7], copies=[0, 0, 0, 1, 1, 1, 1], split=[0, 0, 0, 1, 1, 1, 2])
+    found = scores(
+        spark, [0.1] * 3 + [0.7] * 3 + [0.7], copies=[0, 0, 0, 1, 1, 1, 1], split=[0, 0, 0, 1, 1, 1, 2]
+    )
     assert found["copies"] == (0, 1, 0, 1)
     assert found["split"] == pytest.approx((0, 1, 0, 3 / 7))
 
@@ -56,12 +61,16 @@ def test_micro_clusters_come_close_to_the_exact_mean(spark):
         "lopsided": (np.arange(len(positions)) < 3).astype(int),
     }
     for name, (*_, estimate) in scores(spark, positions, **labels).items():
-        assert estimate == pytest.approx(brute_force.silhouettes(positions, labels[name]).mean(), abs=0.003), name
+        assert estimate == pytest.approx(
+            brute_force.silhouettes(positions, labels[name]).mean(), abs=0.003
+        ), name
 
 
 def test_cluster_names_are_spread_over_the_ranking(spark):
     rows = [(0, 7, 1, 1, 1), (1, -1, 5, 5, 5), (2, 3, 1, 1, 1), (3, 3, 1, 1, 1)]
-    table = small_table(spark, rows, "customer_id bigint, cluster_id int, r_score int, f_score int, m_score int")
+    table = small_table(
+        spark, rows, "customer_id bigint, cluster_id int, r_score int, f_score int, m_score int"
+    )
     named = profiles.with_cluster_names(table)
     assert column(named, "cluster_label") == ["Hibernating", "Champions", "Need Attention", "Need Attention"]
 

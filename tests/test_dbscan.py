@@ -75,10 +75,18 @@ def test_an_eps_too_small_for_the_grid_is_refused(spark):
 
 def test_long_chains_are_contracted_until_they_fit_one_task(spark, configure):
     configure(limits.GRAPH_EDGES.key, 150)
-    edges = [(graph, node, node + 1) for graph in (0, 1) for node in range(300) if graph == 0 or node % 100 != 99]
+    edges = [
+        (graph, node, node + 1) for graph in (0, 1) for node in range(300) if graph == 0 or node % 100 != 99
+    ]
     table = small_table(spark, [*edges, (1, 900, 901)], "graph int, source bigint, target bigint")
     found = connected_components(table).groupBy("graph", "component").count()
-    assert sorted(found.select("graph", "count").collect()) == [(0, 301), (1, 2), (1, 100), (1, 100), (1, 100)]
+    assert sorted(found.select("graph", "count").collect()) == [
+        (0, 301),
+        (1, 2),
+        (1, 100),
+        (1, 100),
+        (1, 100),
+    ]
 
 
 @settings(deadline=None)

@@ -41,7 +41,9 @@ class TestKeyedTable:
         table.compact(max_parts=1)
         table.upsert(small_table(spark, [(1, "z")], table.schema), 2)
         assert_same_rows(table.read(), [(1, "z"), (2, None), (3, "c")])
-        assert {name.split("/")[-2] for name in table.read().inputFiles()} == {"000000000001-snapshot", "000000000002-changes"}
+        assert {
+            name.split("/")[-2] for name in table.read().inputFiles()
+        } == {"000000000001-snapshot", "000000000002-changes"}
 
 
 def test_the_ledger_survives_a_stop_and_ignores_a_replay(spark, odd_shop, tmp_path, monkeypatch):
@@ -53,7 +55,11 @@ def test_the_ledger_survives_a_stop_and_ignores_a_replay(spark, odd_shop, tmp_pa
 
     upsert = KeyedTable.upsert
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(KeyedTable, "upsert", lambda table, *rest: 1 / 0 if table is ledger.totals else upsert(table, *rest))
+        patch.setattr(
+            KeyedTable,
+            "upsert",
+            lambda table, *rest: 1 / 0 if table is ledger.totals else upsert(table, *rest),
+        )
         ledger.merge(second)
     ledger.merge(first)
     ledger.merge(second)
@@ -75,19 +81,28 @@ def test_splitting_a_feed_loses_no_message(spark):
 def test_a_change_set_is_sent_once(spark, tmp_path):
     def table(*segments):
         schema = "customer_id bigint, recency bigint, frequency bigint, monetary double, segment string"
-        return small_table(spark, [(number, 1, 1, 1.0, segment) for number, segment in enumerate(segments)], schema)
+        return small_table(
+            spark, [(number, 1, 1, 1.0, segment) for number, segment in enumerate(segments)], schema
+        )
 
-    register, rescored = incremental.SegmentRegister(spark, str(tmp_path)), table("Lost", "Champions", "Other")
+    register, rescored = (
+        incremental.SegmentRegister(spark, str(tmp_path)), table("Lost", "Champions", "Other")
+    )
     register.start(table("Lost", "Promising"))
     changes = register.publish_changes(rescored).select("customer_id", "old_segment", "change_type")
     assert_same_rows(changes, [(1, "Promising", "updated"), (2, None, "inserted")])
+    written = data_files(tmp_path)
+    register.apply_change_sets()
+    assert data_files(tmp_path) == written
     assert register.publish_changes(rescored).isEmpty()
     assert_same_rows(register.segments.read(), rescored.select("customer_id", "segment"))
 
 
 def test_a_backfill_resumes_and_replaces_only_what_it_rebuilds(spark, odd_shop, tmp_path, monkeypatch):
     lines, folder, march = purchases(spark, odd_shop), str(tmp_path), date(2024, 3, 1)
-    assert rows_of(snapshots.backfill_snapshots(lines, folder, [march]).select("month_start").distinct()) == [(march,)]
+    assert rows_of(
+        snapshots.backfill_snapshots(lines, folder, [march]).select("month_start").distinct()
+    ) == [(march,)]
     first_march = data_files(tmp_path)
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
@@ -99,4 +114,6 @@ def test_a_backfill_resumes_and_replaces_only_what_it_rebuilds(spark, odd_shop,
 
     saved = snapshots.backfill_snapshots(lines, folder, [march])
     assert resumed - data_files(tmp_path) == first_march
-    assert_same_rows(as_doubles(history.segment_trend(saved)), run_statement("monthly_segment_snapshots", odd_shop))
+    assert_same_rows(
+        as_doubles(history.segment_trend(saved)), run_statement("monthly_segment_snapshots", odd_shop)
+    )

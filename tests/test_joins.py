@@ -9,7 +9,9 @@ from tillroll.runtime import limits
 @pytest.fixture
 def facts(spark):
     """A third of the rows have key 7 and a third have none."""
-    return spark.range(0, 30_000, numPartitions=32).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    return spark.range(0, 30_000, numPartitions=32).selectExpr(
+        "id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key"
+    )
 
 
 @pytest.fixture

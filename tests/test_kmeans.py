@@ -13,12 +13,23 @@ from tillroll.sources.tables import small_table
 
 def blobs(size=60):
     random = np.random.default_rng(3)
-    return np.vstack([random.normal(centre, 0.15, (size, 3)) for centre in ((-2, 0, 0), (0, 2, 1), (2, -1, 0))])
+    return np.vstack(
+        [random.normal(centre, 0.15, (size, 3)) for centre in ((-2, 0, 0), (0, 2, 1), (2, -1, 0))]
+    )
 
 
 def test_scaling_uses_the_population_deviation_and_sets_gaps_aside(spark):
-    rows = [(0, 0.0, 0.1), (1, 2.0, 0.1), (2, 6.0, 0.1), (3, 10.0, 0.1), (4, None, 9.0), (5, 99.0, float("nan"))]
-    scaler, points, set_aside = standardize(small_table(spark, rows, "customer_id bigint, a double, b double"), "ab")
+    rows = [
+        (0, 0.0, 0.1),
+        (1, 2.0, 0.1),
+        (2, 6.0, 0.1),
+        (3, 10.0, 0.1),
+        (4, None, 9.0),
+        (5, 99.0, float("nan")),
+    ]
+    scaler, points, set_aside = standardize(
+        small_table(spark, rows, "customer_id bigint, a double, b double"), "ab"
+    )
     assert scaler.means + scaler.scales == pytest.approx((4.5, 0.1, 3.840573, 1.0))
     assert column(points.table, "b_z") == [0.0] * 4
     assert [row.customer_id for row in set_aside.collect()] == [4, 5]
@@ -39,6 +50,12 @@ def test_ties_go_to_the_lowest_centre_and_an_empty_centre_stays(spark):
     assert column(kmeans.assign(points.table, points.axes, centres), "cluster_id") == [0, 0, 2, 2]
 
 
+def test_fewer_points_than_centres(spark):
+    points = as_points(spark, [1 / 3, 2 / 7], monetary=[1, 2])
+    centres = kmeans.fit_from(points, kmeans.spaced_start(points, 4))
+    assert column(kmeans.assign(points.table, points.axes, centres), "cluster_id") == [0, 2]
+
+
 def test_a_seeded_fit_gives_an_empty_centre_new_work(spark):
     fit = kmeans.fit_seeded(as_points(spark, [0, 1, 10, 11]), {2: np.array([[5.0], [99.0]])})[2]
     assert sorted(fit.centres.ravel()) == [0.5, 10.5]

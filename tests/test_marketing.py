@@ -27,7 +27,9 @@ def test_the_sample_is_even_and_weighted(spark, larger_shop, everyone):
         assert len(drawn) == segment.customer_id.isin(drawn.customer_id).sum() == min(200, len(segment))
         assert drawn.weight.sum() == pytest.approx(len(segment))
         for half in first_halves(segment):
-            assert drawn.customer_id.isin(half.customer_id).mean() == pytest.approx(len(half) / len(segment), abs=0.1)
+            assert drawn.customer_id.isin(half.customer_id).mean() == pytest.approx(
+                len(half) / len(segment), abs=0.1
+            )
 
 
 def test_the_split_halves_every_segment_evenly(spark, larger_shop, everyone):
@@ -49,17 +51,23 @@ def test_draws_depend_on_the_seed_but_not_on_the_layout(spark, everyone, draw):
 
 @pytest.mark.parametrize("query", [marketing.scatter_sample, customers.recent_transactions])
 def test_top_rows_are_cut_before_the_shuffle(spark, sample_shop, query):
-    limits = [step for step in physical_plan(query(spark, sample_shop)).splitlines() if "WindowGroupLimit" in step]
+    limits = [
+        step for step in physical_plan(query(spark, sample_shop)).splitlines() if "WindowGroupLimit" in step
+    ]
     assert any(step.endswith("Partial") for step in limits)
 
 
 def examples(shop, days_back):
     sql = f"""-- uses: purchases
-        SELECT customer_id, floor(epoch(cutoff - max(invoice_date) FILTER (before)) / 86400)::BIGINT AS recency,
-            count(DISTINCT invoice) FILTER (before) AS frequency, sum(total_price) FILTER (before)::DOUBLE AS monetary,
-            coalesce(sum(total_price) FILTER (after), 0)::DOUBLE AS actual_spend, NOT bool_or(after) AS churned
+        SELECT customer_id,
+            floor(epoch(cutoff - max(invoice_date) FILTER (before)) / 86400)::BIGINT AS recency,
+            count(DISTINCT invoice) FILTER (before) AS frequency,
+            sum(total_price) FILTER (before)::DOUBLE AS monetary,
+            coalesce(sum(total_price) FILTER (after), 0)::DOUBLE AS actual_spend,
+            NOT bool_or(after) AS churned
         FROM (
-            SELECT *, max(invoice_date) OVER () - INTERVAL {days_back - 1} DAY AS cutoff, invoice_date < cutoff AS before,
+            SELECT *, max(invoice_date) OVER () - INTERVAL {days_back - 1} DAY AS cutoff,
+                invoice_date < cutoff AS before,
                 NOT before AND invoice_date < cutoff + INTERVAL 90 DAY AS after
             FROM purchases
         )
@@ -79,13 +87,17 @@ def test_spend_forecasts_hold_up_on_the_test_period(spark, request, shop):
     folder = request.getfixturevalue(shop)
     training, test = examples(folder, 180), examples(folder, 90)
     result = marketing.future_spend_regression(spark, folder).orderBy("customer_id").toPandas()
-    assert_same_rows(result.iloc[:, :5].itertuples(index=False), test.drop(columns="churned").itertuples(index=False))
+    assert_same_rows(
+        result.iloc[:, :5].itertuples(index=False), test.drop(columns="churned").itertuples(index=False)
+    )
 
     def error(log_spend):
         return np.sqrt(np.mean((log_spend - np.log1p(test.actual_spend)) ** 2))
 
     assert result.predicted_spend.between(0, 1e30).all()
-    assert error(np.log1p(result.predicted_spend)) <= 1.001 * error(least_squares(training, np.log1p(training.actual_spend), test))
+    assert error(np.log1p(result.predicted_spend)) <= 1.001 * error(
+        least_squares(training, np.log1p(training.actual_spend), test)
+    )
 
 
 @pytest.mark.parametrize("shop", ["sample_shop", "larger_shop"])
@@ -93,26 +105,38 @@ def test_churn_forecasts_hold_up_on_the_test_period(spark, request, shop):
     folder = request.getfixturevalue(shop)
     training, test = examples(folder, 180), examples(folder, 90)
     result = marketing.churn_prediction(spark, folder).orderBy("customer_id").toPandas()
-    assert_same_rows(result.iloc[:, :5].itertuples(index=False), test.drop(columns="actual_spend").itertuples(index=False))
+    assert_same_rows(
+        result.iloc[:, :5].itertuples(index=False), test.drop(columns="actual_spend").itertuples(index=False)
+    )
     baseline = least_squares(training, training.churned, test).clip(0, 1)
     assert result.churn_probability.between(0, 1).all()
-    assert np.mean((result.churn_probability - test.churned) ** 2) <= np.mean((baseline - test.churned) ** 2) + 0.01
+    assert np.mean(
+        (result.churn_probability - test.churned) ** 2
+    ) <= np.mean((baseline - test.churned) ** 2) + 0.01
 
 
 @pytest.mark.parametrize("forecast", [forecasting.forecast_spend, forecasting.forecast_churn])
 class TestForecastEdges:
     @staticmethod
     def predict(spark, forecast, raw_lines):
-        predictions = forecast(forecasting.make_examples(cleaning.clean_lines(raw_table(spark, raw_lines)))).predictions
+        predictions = forecast(
+            forecasting.make_examples(cleaning.clean_lines(raw_table(spark, raw_lines)))
+        ).predictions
         return [row[-1] for row in sorted(predictions.collect())]
 
     def test_the_test_period_does_not_leak(self, spark, forecast):
         more = [line(customer, "late", "2024-12-15 10:00:00", quantity=500) for customer in range(10, 30)]
-        assert self.predict(spark, forecast, ODD_LINES + more) == pytest.approx(self.predict(spark, forecast, ODD_LINES))
+        assert self.predict(spark, forecast, ODD_LINES + more) == pytest.approx(
+            self.predict(spark, forecast, ODD_LINES)
+        )
 
     def test_no_training_examples_give_no_predictions(self, spark, forecast):
-        assert self.predict(spark, forecast, [line(date="2024-08-01 10:00:00"), line(date="2024-12-01 10:00:00")]) == [None]
+        assert self.predict(
+            spark, forecast, [line(date="2024-08-01 10:00:00"), line(date="2024-12-01 10:00:00")]
+        ) == [None]
 
     def test_one_training_example_is_enough(self, spark, forecast):
         expected = 1.0 if forecast is forecasting.forecast_churn else 0.0
-        assert self.predict(spark, forecast, [line(date="2024-01-01 10:00:00"), line(date="2024-12-01 10:00:00")]) == [expected]
+        assert self.predict(
+            spark, forecast, [line(date="2024-01-01 10:00:00"), line(date="2024-12-01 10:00:00")]
+        ) == [expected]

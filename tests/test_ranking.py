@@ -47,14 +47,20 @@ def test_values_at_positions_do_not_depend_on_the_sample(spark, configure, windo
     )
     rows, expected = table.collect(), []
     for name, measure in itertools.product(("few", "hot", None), ("tied", "spread")):
-        ranking = sorted((row[measure], row.customer_id) for row in rows if row.name == name and row[measure] is not None)
+        ranking = sorted(
+            (row[measure], row.customer_id) for row in rows if row.name == name and row[measure] is not None
+        )
         size = len(ranking)
-        expected += [(name, measure, size, slot, *ranking[at]) for slot, at in enumerate((0, size // 3, size // 2, -1))]
+        expected += [
+            (name, measure, size, slot, *ranking[at]) for slot, at in enumerate((0, size // 3, size // 2, -1))
+        ]
     positions = ["0", "group_size DIV 3", "group_size DIV 2", "group_size - 1"]
     assert_same_rows(values_at(table, ["tied", "spread"], positions, ["name"]), expected)
 
 
-@pytest.mark.parametrize(("size", "expected"), [(1, [1]), (2, [1, 5]), (3, [1, 3, 5]), (7, [1, 1, 2, 3, 4, 5, 5])])
+@pytest.mark.parametrize(
+    ("size", "expected"), [(1, [1]), (2, [1, 5]), (3, [1, 3, 5]), (7, [1, 1, 2, 3, 4, 5, 5])]
+)
 def test_equal_values_are_split_by_id(spark, size, expected):
     tiers = buckets.with_tiers(spenders(spark, [Decimal(5)] * size), "monetary", "abcde", rows=size)
     assert column(tiers, "bucket_no") == expected

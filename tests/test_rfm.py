@@ -20,7 +20,9 @@ from tillroll.sources.tables import small_table
 
 
 def segmented(spark, raw_lines, **settings):
-    return rfm.segment_customers(cleaning.clean_lines(raw_table(spark, raw_lines)), ScoringSettings(**settings))
+    return rfm.segment_customers(
+        cleaning.clean_lines(raw_table(spark, raw_lines)), ScoringSettings(**settings)
+    )
 
 
 def amounts(spark, *values):
@@ -29,7 +31,11 @@ def amounts(spark, *values):
 
 def test_recency_counts_elapsed_days_not_calendar_dates(spark):
     dates = ["2024-12-08 09:00:00", "2024-12-10 09:00:00", "2024-10-26 08:00:00", None]
-    table = segmented(spark, [line(number, date=date) for number, date in enumerate(dates)], analysis_date=datetime(2024, 12, 10, 8))
+    table = segmented(
+        spark,
+        [line(number, date=date) for number, date in enumerate(dates)],
+        analysis_date=datetime(2024, 12, 10, 8),
+    )
     assert column(table, "recency") == [1, -1, 45, None]
     assert column(table, "recency_log") == pytest.approx([math.log(2), None, math.log(46), None])
     assert column(table, "segment")[3] == "Other"
@@ -37,7 +43,9 @@ def test_recency_counts_elapsed_days_not_calendar_dates(spark):
 
 def test_a_lone_customer(spark):
     table = segmented(spark, [line(), line(invoice=None), line(invoice="nan")])
-    assert rows_of(table.select(*MEASURES, "rfm_score", "segment")) == [(1, 2, 7.5, "511", "Recent Customers")]
+    assert rows_of(
+        table.select(*MEASURES, "rfm_score", "segment")
+    ) == [(1, 2, 7.5, "511", "Recent Customers")]
     assert [row.mean_z for row in segments.segment_zscores(table).collect()] == [0.0] * 3
 
 

@@ -45,8 +45,12 @@ def test_a_very_long_quoted_field(spark):
 
 def test_exported_text_reads_back_unchanged(spark, tmp_path):
     pieces = ["", "a", " ", "\t", ",", '"', "\\", "\r", "\n", "#", "é", "﻿", "\0"]
-    texts = sorted({"".join(three) for three in itertools.product(pieces, repeat=3)}) + ["NA", "null", "x" * 50_000]
-    table = small_table(spark, [(text, number, text) for number, text in enumerate(texts)], "a string, n int, z string")
+    texts = sorted(
+        {"".join(three) for three in itertools.product(pieces, repeat=3)}
+    ) + ["NA", "null", "x" * 50_000]
+    table = small_table(
+        spark, [(text, number, text) for number, text in enumerate(texts)], "a string, n int, z string"
+    )
     expected = [(text or None, number, text or None) for number, text in enumerate(texts)]
     assert_same_rows(write_csv(table, str(tmp_path / "texts")), expected)
 
@@ -66,7 +70,9 @@ class TestLanding:
         sources = {name: str(tmp_path / name) for name in ("primary", "mirror", "archive")}
 
         def run(force=False):
-            landed = load_or_land(spark, sources, str(tmp_path / "landed"), str(tmp_path / "quarantine"), force)
+            landed = load_or_land(
+                spark, sources, str(tmp_path / "landed"), str(tmp_path / "quarantine"), force
+            )
             return sorted(rows_of(landed.select("origin", "invoice")))
 
         return run
@@ -75,14 +81,18 @@ class TestLanding:
     def deliver(folder, *invoices):
         folder.mkdir(exist_ok=True)
         for invoice in invoices:
-            (folder / f"{invoice}.csv").write_text(f"{csv_records.HEADER}\r\n{invoice},A,MUG,1,,2,3,X\r\ncut short\r\n")
+            (folder / f"{invoice}.csv").write_text(
+                f"{csv_records.HEADER}\r\n{invoice},A,MUG,1,,2,3,X\r\ncut short\r\n"
+            )
 
     def test_only_the_first_available_source_is_landed(self, spark, land, tmp_path):
         self.deliver(tmp_path / "primary")
         self.deliver(tmp_path / "mirror", "1", "2")
         self.deliver(tmp_path / "archive", "3")
         assert land() == [("mirror", "1"), ("mirror", "2")]
-        assert rows_of(spark.read.parquet(str(tmp_path / "quarantine")).select("line_text")) == [("cut short",)] * 2
+        assert rows_of(
+            spark.read.parquet(str(tmp_path / "quarantine")).select("line_text")
+        ) == [("cut short",)] * 2
 
     def test_the_table_is_reused_until_a_run_is_forced(self, land, tmp_path):
         self.deliver(tmp_path / "mirror", "1")
@@ -107,7 +117,9 @@ def test_the_alternate_table_is_read_only_without_a_primary_one(spark, tmp_path)
     with pytest.raises(MissingInputError):
         read_customer_table(spark, locations)
     (tmp_path / "older.csv").write_text("Customer ID,Recency,Segment,Spend_LOG\n7,,Lost,1.5\n")
-    assert rows_of(feature_values(read_customer_table(spark, locations))) == [(7, "recency", None), (7, "spend_log", 1.5)]
+    assert rows_of(
+        feature_values(read_customer_table(spark, locations))
+    ) == [(7, "recency", None), (7, "spend_log", 1.5)]
     write_table(small_table(spark, [(8, 3)], "customer_id bigint, frequency bigint"), locations[0])
     assert rows_of(feature_values(read_customer_table(spark, locations))) == [(8, "frequency", 3.0)]
 
@@ -125,4 +137,6 @@ def test_a_declared_schema_does_not_hide_an_absent_column(spark, odd_shop):
 
 
 def test_the_starter_catalog_covers_every_named_segment(spark):
-    assert sorted(row.segment for row in default_catalog(spark).collect()) == sorted(set(sum(SEGMENT_GRID, ())))
+    assert sorted(
+        row.segment for row in default_catalog(spark).collect()
+    ) == sorted(set(sum(SEGMENT_GRID, ())))

@@ -46,7 +46,9 @@ def run_with_a_crash(monkeypatch):
     def run(inbox, rows, start, redelivered=0):
         shuffled, half = random.Random(4).sample(rows, len(rows)), len(rows) // 2
         inbox.deliver(shuffled[:half])
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        with monkeypatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="ZeroDivisionError"
+        ):
             patch.setattr(KeyedTable, "compact", lambda table: 1 / 0)
             start(inbox.stream, inbox.destination).result()
         inbox.deliver(shuffled[half - redelivered :])
@@ -56,7 +58,8 @@ def run_with_a_crash(monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("name", "start"), [("stream_daily_kpis", feed.track_daily_figures), ("stream_cleaning_monitor", feed.monitor_quality)]
+    ("name", "start"),
+    [("stream_daily_kpis", feed.track_daily_figures), ("stream_cleaning_monitor", feed.monitor_quality)],
 )
 def test_feed_figures(spark, tmp_path, odd_shop, run_with_a_crash, name, start):
     result = run_with_a_crash(Inbox(spark, tmp_path), ODD_FEED, start)
@@ -86,7 +89,11 @@ def test_alerts(spark, tmp_path, odd_shop, baseline, run_with_a_crash):
 
 def test_a_late_message_with_an_earlier_date_replaces_the_alert(spark, tmp_path, baseline):
     inbox, lapsed = Inbox(spark, tmp_path), baseline.customers.where("segment = 'Lost'").first()
-    for number, date in ((5, "2025-01-09 10:00:00"), (6, "2025-01-02 10:00:00"), (1, str(lapsed.last_purchase))):
+    for number, date in (
+        (5, "2025-01-09 10:00:00"),
+        (6, "2025-01-02 10:00:00"),
+        (1, str(lapsed.last_purchase)),
+    ):
         inbox.deliver([message(number, "2025-02-01", customer=lapsed.customer_id, date=date)])
     alerts = customers.alert_on_comebacks(inbox.stream, baseline, inbox.destination).result()
     assert rows_of(alerts.select("customer_id", "message_id")) == [(lapsed.customer_id, 6)]

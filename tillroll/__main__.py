@@ -2,7 +2,7 @@
 
 import sys
 
-from tillroll.cli import main
+from tillroll.cli.main import main
 
 if __name__ == "__main__":
     sys.exit(main())

@@ -92,7 +92,9 @@ def attach_group_cuts(
     types, fields, by_measure = dict(customers.dtypes), [], {measure: [] for measure in measures}
     for measure, slot in itertools.product(measures, range(levels - 1)):
         name, only = f"{measure}_{slot}", f"FILTER (WHERE measure = '{measure}' AND slot = {slot})"
-        fields.append(f"CAST(max(value) {only} AS {types[measure]}) AS {name}, max(customer_id) {only} AS {name}_id")
+        fields.append(
+            f"CAST(max(value) {only} AS {types[measure]}) AS {name}, max(customer_id) {only} AS {name}_id"
+        )
         by_measure[measure].append(Cut(f"_cuts.{name}", f"_cuts.{name}_id"))
 
     # As a struct, a null group is a key like any other.

@@ -30,7 +30,9 @@ def winback_audience(lines: DataFrame, customers: DataFrame, catalog: DataFrame)
     return (
         segments.with_recommended_action(audience.join(favourites, "customer_id", "left"), catalog)
         .withColumnRenamed("rank", "place")
-        .select("customer_id", "segment", "recency", "monetary", "recommended_action", "top_stock_code", "place")
+        .select(
+            "customer_id", "segment", "recency", "monetary", "recommended_action", "top_stock_code", "place"
+        )
     )
 
 
@@ -53,7 +55,9 @@ def split_arms(customers: DataFrame, seed: int = 42, rows: int | None = None) ->
 
 def first_enrolments(contacts: DataFrame) -> DataFrame:
     """The earliest valid enrolment per campaign and customer, with ``enrolled_at`` and ``arm``."""
-    valid = contacts.where(F.col("arm").isin(TREATMENT, CONTROL) & parsing.is_customer_id(F.col("customer_id")))
+    valid = contacts.where(
+        F.col("arm").isin(TREATMENT, CONTROL) & parsing.is_customer_id(F.col("customer_id"))
+    )
     return (
         valid.groupBy("campaign", parsing.to_customer_id(F.col("customer_id")).alias("customer_id"))
         .agg(F.min(F.struct("enrolled_at", "contact_id", "arm")).alias("first"))
@@ -61,7 +65,9 @@ def first_enrolments(contacts: DataFrame) -> DataFrame:
     )
 
 
-def campaign_lift(contacts: DataFrame, purchases: DataFrame, customers: DataFrame, window_days: int = 30) -> DataFrame:
+def campaign_lift(
+    contacts: DataFrame, purchases: DataFrame, customers: DataFrame, window_days: int = 30
+) -> DataFrame:
     """Buying rate and spend per enrolment of both arms, and their difference, per campaign and segment."""
     sales = purchases.groupBy("customer_id", "invoice_date").agg(F.sum("total_price").alias("amount"))
     enrolments = first_enrolments(contacts)
@@ -80,14 +86,21 @@ def campaign_lift(contacts: DataFrame, purchases: DataFrame, customers: DataFram
     figures = {arm: _arm_figures(arm) for arm in (TREATMENT, CONTROL)}
     return outcomes.groupBy("campaign", "segment").agg(
         *(figures[arm][name].alias(f"{arm}_{name}") for name in ("size", "rate", "spend") for arm in figures),
-        *((figures[TREATMENT][name] - figures[CONTROL][name]).alias(f"{name}_lift") for name in ("rate", "spend")),
+        *(
+            (figures[TREATMENT][name] - figures[CONTROL][name]).alias(f"{name}_lift")
+            for name in ("rate", "spend")
+        ),
     )
 
 
 def _arm_figures(arm: str) -> dict[str, Column]:
     size = F.count_if(F.col("arm") == arm)
     spend = F.when(F.col("arm") == arm, F.col("spend"))
-    return {"size": size, "rate": ratio(F.count(spend), size), "spend": ratio(F.coalesce(F.sum(spend), F.lit(0)), size)}
+    return {
+        "size": size,
+        "rate": ratio(F.count(spend), size),
+        "spend": ratio(F.coalesce(F.sum(spend), F.lit(0)), size),
+    }
 
 
 def _lot(purpose: str, seed: int) -> Column:

@@ -68,7 +68,9 @@ def keep_positive(lines: DataFrame) -> DataFrame:
 def add_line_total(lines: DataFrame) -> DataFrame:
     """Make ``price`` an exact decimal and add ``total_price``."""
     quantity, price = F.col("quantity").cast("bigint"), F.col("price")
-    return lines.withColumns({"price": parsing.to_money(price), "total_price": parsing.line_total(quantity, price)})
+    return lines.withColumns(
+        {"price": parsing.to_money(price), "total_price": parsing.line_total(quantity, price)}
+    )
 
 
 def rejection_reason() -> Column:

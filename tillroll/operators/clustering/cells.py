@@ -67,7 +67,7 @@ class CellGrid:
         ]
 
     def pairs_in_reach(self, cells: Lookup) -> DataFrame:
-        """Each summarised cell with itself and every cell in reach: ``eps, cell, box, other_cell, other_box``."""
+        """Each cell with itself and every cell in reach: ``eps, cell, box, other_cell, other_box``."""
         offsets = ", ".join(f"{offset}L" for offset in self.neighbour_offsets())
         around = (
             across_cores(cells.table, "cell")
@@ -76,7 +76,9 @@ class CellGrid:
         )
         return (
             cells.join_to(around, ["cell", "eps"])
-            .selectExpr("eps", "origin AS cell", "origin_box AS box", "cell AS other_cell", "box AS other_box")
+            .selectExpr(
+                "eps", "origin AS cell", "origin_box AS box", "cell AS other_cell", "box AS other_box"
+            )
             .where(self.boxes_in_reach("box", "other_box"))
         )
 
@@ -114,7 +116,8 @@ class CellGrid:
 
     def are_neighbours(self, left: str, right: str) -> str:
         """SQL: whether two points are within eps."""
-        return f"{geometry.distance(geometry.fields(left, self.axes), geometry.fields(right, self.axes))} <= eps"
+        distance = geometry.distance(geometry.fields(left, self.axes), geometry.fields(right, self.axes))
+        return f"{distance} <= eps"
 
     def touch(self, left: str, right: str) -> str:
         """SQL: whether two boxes hold a pair of neighbours; null if the witnesses cannot tell."""
@@ -122,7 +125,9 @@ class CellGrid:
             f"exists({left}.witnesses, p -> {self.point_in_reach('p', right)} "
             f"AND exists({right}.witnesses, q -> {self.are_neighbours('p', 'q')}))"
         )
-        all_seen = " AND ".join(f"({box}.size <= {self.witnesses} OR {box}.low = {box}.high)" for box in (left, right))
+        all_seen = " AND ".join(
+            f"({box}.size <= {self.witnesses} OR {box}.low = {box}.high)" for box in (left, right)
+        )
         return f"CASE WHEN {pair_found} THEN true WHEN {all_seen} THEN false END"
 
 
@@ -152,7 +157,7 @@ def settle_pairs(grid: CellGrid, placed: DataFrame, doubtful: DataFrame) -> Data
 
 
 def _halve(grid: CellGrid, members: DataFrame, open_parts: DataFrame, halvings: int) -> DataFrame:
-    """Replace each open pair of parts by the pairs of their halves that are in reach, with their ``touch``."""
+    """Replace each open pair of parts by the pairs of their halves in reach, and say if they ``touch``."""
     within_cell = [f"{grid.in_cells(axis)} - floor({grid.in_cells(axis)})" for axis in grid.axes]
     half = F.expr(f"array({', '.join(f'floor(({share}) * {2**halvings})' for share in within_cell)})")
     halves = materialize(grid.summarize(members.withColumn("half", half), ["cell", "half"]))
@@ -163,6 +168,11 @@ def _halve(grid: CellGrid, members: DataFrame, open_parts: DataFrame, halvings:
         .join(far, ["other_cell", "other_part"])
         .where(grid.boxes_in_reach("box", "other_box"))
         .selectExpr(
-            "eps", "cell", "other_cell", "half AS part", "other_half AS other_part", f"{grid.touch('box', 'other_box')} AS touch"
+            "eps",
+            "cell",
+            "other_cell",
+            "half AS part",
+            "other_half AS other_part",
+            f"{grid.touch('box', 'other_box')} AS touch",
         )
     )

@@ -7,29 +7,30 @@ from pyspark.sql import functions as F
 from tillroll.operators.clustering.kernels import component_roots
 from tillroll.operators.joins import Lookup, join_lookup
 from tillroll.runtime import limits
-from tillroll.runtime.checkpoints import materialize_counting
+from tillroll.runtime.checkpoints import scratch_folder
+from tillroll.sources.tables import write_table
 
 
 def connected_components(edges: DataFrame, most_edges: int | None = None) -> DataFrame:
-    """From ``(graph, source, target)`` to ``(graph, node, component)``, where a component is one of its nodes.
+    """From ``(graph, source, target)`` to ``(graph, node, component)``; a component is named after a node.
 
-    While there are too many edges for one task, every node merges into a randomly preferred neighbour.
-    That shrinks even a long chain by a constant factor each time. A known bound, ``most_edges``, saves a count.
+    While there are too many edges for one task, every node merges into a randomly preferred neighbour,
+    which shrinks even a long chain by a constant factor. ``most_edges`` is a known bound on their number.
     """
-    edge_limit = limits.GRAPH_EDGES.of(edges.sparkSession)
-    if most_edges is None or most_edges > edge_limit:
-        edges, most_edges = materialize_counting(edges)
-
+    spark = edges.sparkSession
+    edge_count = edges.count() if most_edges is None else most_edges
     merges: list[DataFrame] = []
-    while most_edges > edge_limit:
+    while edge_count > limits.GRAPH_EDGES.of(spark):
         merge = Lookup(_preferred_neighbours(edges, len(merges)))
         merges.append(merge.table)
-        edges, most_edges = materialize_counting(_contract(edges, merge))
+        # A checkpoint would keep the planner's size estimate, which the joins cube at every step.
+        edges = write_table(_contract(edges, merge), scratch_folder(spark, "edges"))
+        edge_count = edges.count()
 
     components = _solve(edges)
     for merged in reversed(merges):
-        of_target = join_lookup(merged, components.withColumnRenamed("node", "into"), ["graph", "into"], "left")
-        components = of_target.select("graph", "node", F.coalesce("component", "into").alias("component"))
+        found = join_lookup(merged, components.withColumnRenamed("node", "into"), ["graph", "into"], "left")
+        components = found.select("graph", "node", F.coalesce("component", "into").alias("component"))
     return components
 
 
@@ -51,6 +52,8 @@ def _contract(edges: DataFrame, merge: Lookup) -> DataFrame:
 def _solve(edges: DataFrame) -> DataFrame:
     def label(graph: pa.Table) -> pa.Table:
         nodes, roots = component_roots(graph["source"].to_numpy(), graph["target"].to_numpy())
-        return pa.table({"graph": pa.repeat(graph["graph"][0], len(nodes)), "node": nodes, "component": roots})
+        return pa.table(
+            {"graph": pa.repeat(graph["graph"][0], len(nodes)), "node": nodes, "component": roots}
+        )
 
     return edges.groupBy("graph").applyInArrow(label, "graph int, node bigint, component bigint")

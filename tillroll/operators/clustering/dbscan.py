@@ -34,7 +34,7 @@ class Setting(NamedTuple):
 
 @dataclass(frozen=True)
 class DensityModel:
-    """The outcome of DBSCAN, kept per cell rather than per point. Settings are numbered as they were given."""
+    """The outcome of DBSCAN, kept per cell rather than per point. Settings are numbered as given."""
 
     points: Points
     settings: tuple[Setting, ...]
@@ -43,7 +43,7 @@ class DensityModel:
     non_core: Lookup
 
     def labels(self, numbers: Sequence[int] = (0,)) -> DataFrame:
-        """The points once per chosen ``setting``, with ``cluster_id``, ``is_core`` and, if not, ``neighbours``.
+        """The points once per ``setting``, with ``cluster_id``, ``is_core`` and, if not, ``neighbours``.
 
         Clusters are numbered by their smallest core customer id. A border point joins the lowest in reach.
         """
@@ -51,7 +51,9 @@ class DensityModel:
         by_cell = self.cell_clusters.join_to(self.grid.with_cell(per_setting), ["setting", "cell"], "left")
         return (
             self.non_core.join_to(by_cell, ["setting", "customer_id"], "left")
-            .withColumns({"cluster_id": F.coalesce("own_cluster", "cell_cluster"), "is_core": F.isnull("own_cluster")})
+            .withColumns(
+                {"cluster_id": F.coalesce("own_cluster", "cell_cluster"), "is_core": F.isnull("own_cluster")}
+            )
             .drop("cell", "own_cluster", "cell_cluster")
         )
 
@@ -87,7 +89,7 @@ class _Search:
         self.placed = self.grid.with_cell(points.table.select("customer_id", *points.axes, per_eps))
 
     def run(self) -> DensityModel:
-        cells = Lookup(self._count_neighbours(Lookup(self.grid.summarize(self.placed, ["cell", "eps"]))))
+        cells = self._cells()
         contacts, seen = materialize_observing(
             self._contacts(cells), rows=F.count(F.lit(1)), doubts=F.count_if(F.isnull("other_neighbours"))
         )
@@ -95,7 +97,8 @@ class _Search:
 
         # Most pairs that the witnesses left open are connected some other way, and need no answer.
         if seen.doubts:
-            doubtful, apart = materialize_counting(_apart(contacts.where(F.isnull("other_neighbours")), core_cells))
+            left_open = contacts.where(F.isnull("other_neighbours"))
+            doubtful, apart = materialize_counting(_apart(left_open, core_cells))
             if apart:
                 touching = self._as_contacts(settle_pairs(self.grid, self.placed, doubtful), "true")
                 core_cells = self._core_cells(cells, contacts.unionByName(touching), seen.rows)
@@ -104,38 +107,42 @@ class _Search:
         non_core = Lookup(self._label_non_core(contacts, cell_clusters))
         return DensityModel(self.points, self.settings, self.grid, cell_clusters, non_core)
 
+    def _cells(self) -> Lookup:
+        """The summarised cells, each witness with its ``neighbours`` and the ``crowds`` that it reaches."""
+        plain = Lookup(self.grid.summarize(self.placed, ["cell", "eps"]))
+        witness = F.struct("customer_id", *self.grid.axes, "neighbours", "crowds")
+        box = F.struct(*self.grid.bounds(), F.collect_list(witness).alias("witnesses"))
+        sparse = self._count_neighbours(plain).groupBy("cell", "eps").agg(box.alias("box"))
+
+        def as_core(point: Column) -> Column:
+            counted_out = point.withField("neighbours", F.lit(self.dense_size).cast("bigint"))
+            return counted_out.withField("crowds", F.array().cast("array<bigint>"))
+
+        all_core = F.col("box").withField("witnesses", F.transform("box.witnesses", as_core))
+        dense = plain.table.where(f"box.size >= {self.dense_size}").withColumn("box", all_core)
+        return Lookup(sparse.unionByName(dense))
+
     def _count_neighbours(self, cells: Lookup) -> DataFrame:
-        """The cells again, each witness with its ``neighbours`` and, if sparse, the ``crowds`` it reaches.
+        """One row per point of a sparse cell, with its ``neighbours`` and the ``crowds`` that hold some.
 
-        A crowd is a cell with more points than witnesses; only those are searched in the points themselves.
+        A crowd is a cell with more points than witnesses; only for those are the points themselves read.
         """
-        grid, found = self.grid, ["eps", "cell", "point"]
+        grid = self.grid
         reaching = self._sparse_points_reaching(grid.pairs_in_reach(cells))
-        is_crowd = F.col("other_box.size") > grid.witnesses
+        among_witnesses = self._neighbouring_witnesses(reaching).withColumn("crowd", F.lit(None))
+
+        probes = reaching.where(f"other_box.size > {grid.witnesses}")
+        probes = probes.selectExpr("other_cell AS crowd", "cell", "point")
         others = self.placed.select("eps", F.col("cell").alias("crowd"), F.struct(*grid.axes).alias("other"))
-        probes = reaching.where(is_crowd).selectExpr("other_cell AS crowd", "cell", "point")
         in_crowds = join_lookup(others, probes, "crowd").where(grid.are_neighbours("point", "other"))
-        counted = (
-            self._neighbouring_witnesses(reaching)
-            .selectExpr(*found, "NULL AS crowd")
-            .unionByName(in_crowds.select(*found, "crowd"))
-            .select("eps", "cell", "point.*", "crowd")
-            .groupBy("eps", "cell", "customer_id", *grid.axes, "crowd")
-            .count()
-            .repartition("cell")
-            .groupBy("eps", "cell", "customer_id", *grid.axes)
-            .agg(F.least(F.sum("count"), F.lit(self.dense_size)).alias("neighbours"), F.collect_list("crowd").alias("crowds"))
-        )
-        sparse = counted.groupBy("cell", "eps").agg(
-            F.struct(*grid.bounds(), F.collect_list(F.struct(counted.columns[2:])).alias("witnesses")).alias("box")
-        )
-
-        def as_core(witness: Column) -> Column:
-            counted_out = witness.withField("neighbours", F.lit(self.dense_size).cast("bigint"))
-            return counted_out.withField("crowds", F.array().cast("array<bigint>"))
 
-        all_core = F.col("box").withField("witnesses", F.transform("box.witnesses", as_core))
-        return sparse.unionByName(cells.table.where(f"box.size >= {self.dense_size}").withColumn("box", all_core))
+        pair, point = ["eps", "cell", "point.*", "crowd"], ["eps", "cell", "customer_id", *grid.axes]
+        pairs = among_witnesses.select(pair).unionByName(in_crowds.select(pair))
+        per_crowd = pairs.groupBy(*point, "crowd").count().repartition("cell")
+        return per_crowd.groupBy(point).agg(
+            F.least(F.sum("count"), F.lit(self.dense_size)).alias("neighbours"),
+            F.collect_list("crowd").alias("crowds"),
+        )
 
     def _contacts(self, cells: Lookup) -> DataFrame:
         """All contacts. ``other_neighbours`` is null for dense cells whose witnesses cannot tell."""
@@ -191,7 +198,9 @@ class _Search:
         return materialize(linked.withColumn("component", F.coalesce("component", "cell")))
 
     def _label_non_core(self, contacts: DataFrame, cell_clusters: Lookup) -> DataFrame:
-        reached = self._per_setting(contacts, "neighbours < min_samples").withColumn("cell", F.col("other_cell"))
+        """Each non-core point's lowest cluster among its core neighbours, or noise."""
+        non_core = self._per_setting(contacts, "neighbours < min_samples")
+        reached = non_core.withColumn("cell", F.col("other_cell"))
         of_core = F.when(F.col("other_neighbours") >= F.col("min_samples"), F.col("cell_cluster"))
         return (
             cell_clusters.join_to(reached, ["setting", "cell"], "left")
@@ -222,8 +231,5 @@ def _apart(pairs: DataFrame, core_cells: DataFrame) -> DataFrame:
 
 
 def _settings_sql(settings: Sequence[Setting], numbers: Sequence[int]) -> str:
-    entries = [
-        f"struct({number} AS setting, {float(settings[number].eps)!r}D AS eps, {settings[number].min_samples} AS min_samples)"
-        for number in numbers
-    ]
-    return f"array({', '.join(entries)})"
+    entry = "struct({} AS setting, double({}) AS eps, {} AS min_samples)"
+    return f"array({', '.join(entry.format(number, *settings[number]) for number in numbers)})"

@@ -22,8 +22,8 @@ def coordinates(table: pa.Table | pa.RecordBatch, axes: Sequence[str]) -> np.nda
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """From differences, not dot products, so that equal points are exactly zero apart."""
-    total = np.zeros((len(left), len(right)))
-    for axis in range(left.shape[1]):
+    total = np.square(left[:, 0, None] - right[:, 0])
+    for axis in range(1, left.shape[1]):
         difference = left[:, axis, None] - right[:, axis]
         total += np.square(difference, out=difference)
     return total
@@ -66,7 +66,8 @@ def distance_sums(left: Masses, right: Masses) -> tuple[np.ndarray, np.ndarray]:
                 distances += left.blur[rows, None] + right.blur
             np.sqrt(distances, out=distances)
             to_left[cluster] += left.weights[rows] @ distances
-            to_right[rows] = np.add.reduceat(distances * right.weights, right.starts, axis=1)
+            distances *= right.weights
+            to_right[rows] = np.add.reduceat(distances, right.starts, axis=1)
     return to_right, to_left.T
 
 
@@ -89,10 +90,14 @@ def split_space(points: np.ndarray, leaf_points: int, numbers: Iterator[int] | N
     above = max(1, np.searchsorted(values, np.median(points[:, axis])))
     value = float(max(values[above - 1 : above + 1].mean(), np.nextafter(values[above - 1], np.inf)))
     is_below = points[:, axis] < value
-    return Split(axis, value, *(split_space(points[side], leaf_points, numbers) for side in (is_below, ~is_below)))
+    return Split(
+        axis, value, *(split_space(points[side], leaf_points, numbers) for side in (is_below, ~is_below))
+    )
 
 
-def leaves_reached(tree: Split | int, centres: np.ndarray, radii: np.ndarray | float) -> Iterator[tuple[int, np.ndarray]]:
+def leaves_reached(
+    tree: Split | int, centres: np.ndarray, radii: np.ndarray | float
+) -> Iterator[tuple[int, np.ndarray]]:
     """Each leaf with the rows whose ball reaches into it. A ball of radius zero lies in exactly one."""
     radii = np.broadcast_to(radii, len(centres))
     pending = [(tree, np.arange(len(centres)))]
@@ -108,7 +113,9 @@ def leaves_reached(tree: Split | int, centres: np.ndarray, radii: np.ndarray | f
             pending.append((node.above, rows[along + radii[rows] >= node.value]))
 
 
-def nearest_distances(queries: np.ndarray, points: np.ndarray, count: int, radii: np.ndarray | float) -> np.ndarray:
+def nearest_distances(
+    queries: np.ndarray, points: np.ndarray, count: int, radii: np.ndarray | float
+) -> np.ndarray:
     """Each query's ``count`` least distances, ascending and padded with infinity; exact up to its radius."""
     tree = split_space(points, max(_LEAF_POINTS, 4 * count))
     leaves = {leaf: points[rows] for leaf, rows in leaves_reached(tree, points, 0.0)}
@@ -121,3 +128,12 @@ def nearest_distances(queries: np.ndarray, points: np.ndarray, count: int, radii
         return np.sqrt(np.sort(best, axis=1))
 
     return search(np.minimum(radii, search(0.0)[:, -1]))
+
+
+def nearest_lists(
+    queries: pa.Table, sites: pa.Table, axes: Sequence[str], count: int, radii: np.ndarray | float
+) -> pa.ListArray:
+    """``nearest_distances`` between Arrow tables, where each site stands for ``copies`` points."""
+    points = coordinates(sites, axes).repeat(sites["copies"].to_numpy(), axis=0)
+    found = nearest_distances(coordinates(queries, axes), points, count, radii)
+    return pa.ListArray.from_arrays(np.arange(len(found) + 1) * count, found.ravel())

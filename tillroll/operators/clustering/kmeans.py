@@ -36,7 +36,11 @@ class Fit(NamedTuple):
     centres: np.ndarray
     sizes: np.ndarray
     means: np.ndarray
-    inertia: float
+    inertias: np.ndarray
+
+    @property
+    def inertia(self) -> float:
+        return float(self.inertias.sum())
 
     @property
     def move(self) -> float:
@@ -50,7 +54,9 @@ def assign_all(table: DataFrame, axes: Sequence[str], models: Mapping[int, np.nd
     """
     # The centres enter as data, so the generated code is the same in every iteration and compiles once.
     slots = range(max(2, *map(len, models.values())))
-    payload = json.dumps([{"model": key, "_centres": centres.ravel().tolist()} for key, centres in models.items()])
+    payload = json.dumps(
+        [{"model": key, "_centres": centres.ravel().tolist()} for key, centres in models.items()]
+    )
     with_centres = table.selectExpr(
         "*", f"inline(from_json('{payload}', 'array<struct<model: int, _centres: array<double>>>'))"
     )
@@ -65,7 +71,10 @@ def assign_all(table: DataFrame, axes: Sequence[str], models: Mapping[int, np.nd
     return (
         with_centres.selectExpr("*", *(f"{value} AS {name}" for name, value in to_centre.items()))
         .selectExpr("*", f"{least} AS squared_distance")
-        .selectExpr(f"* EXCEPT (_centres, {', '.join(to_centre)})", f"CASE squared_distance {nearest} END AS cluster_id")
+        .selectExpr(
+            f"* EXCEPT (_centres, {', '.join(to_centre)})",
+            f"CASE squared_distance {nearest} END AS cluster_id",
+        )
     )
 
 
@@ -146,11 +155,16 @@ def _iterate(coordinates: DataFrame, models: Mapping[int, np.ndarray]) -> dict[i
         .agg(F.expr(f"struct(count(*), array({means}), sum(squared_distance))"))
         .collect()
     )
-    fits = {key: Fit(centres, np.zeros(len(centres), int), centres.copy(), 0.0) for key, centres in models.items()}
-    for key, cluster, (size, mean, inertia) in sorted(clusters):
+    fits = {
+        key: Fit(centres, np.zeros(len(centres), int), centres.copy(), np.zeros(len(centres)))
+        for key, centres in models.items()
+    }
+    for key, cluster, (size, mean, inertia) in clusters:
         fits[key].sizes[cluster] = size
-        fits[key].means[cluster] = np.round(mean, _STEADY_DECIMALS)
-        fits[key] = fits[key]._replace(inertia=fits[key].inertia + inertia)
+        fits[key].inertias[cluster] = inertia
+        # A centre that all its points lie on must stay exactly, or an idle twin would take them over.
+        if inertia > 0:
+            fits[key].means[cluster] = np.round(mean, _STEADY_DECIMALS)
     return fits
 
 

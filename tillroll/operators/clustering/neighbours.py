@@ -13,7 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.clustering.kernels import Split, coordinates, leaves_reached, nearest_distances, split_space
+from tillroll.operators.clustering.kernels import (
+    Split,
+    coordinates,
+    leaves_reached,
+    nearest_lists,
+    split_space,
+)
 from tillroll.operators.clustering.points import Points
 from tillroll.operators.joins import join_lookup
 from tillroll.runtime import limits
@@ -25,28 +31,34 @@ _MAX_REGIONS = 2**16
 
 def core_distances(points: Points, counts: Sequence[int] = (3, 5, 10, 15)) -> DataFrame:
     """``eps_<count>`` per customer: the least eps at which it has that many neighbours, itself included."""
-    spark, axes, most = points.table.sparkSession, list(points.axes), max(counts)
+    axes, most = list(points.axes), max(counts)
+    customers = points.table.select("customer_id", *axes)
 
     # Copies of a point are searched once, and more than ``most`` of them change nobody's answer.
     copies = F.least(F.count("*"), F.lit(most)).alias("copies")
-    sites, site_count = materialize_counting(points.table.groupBy(axes).agg(copies))
-    regions = max(math.ceil(site_count / limits.REGION_POINTS.of(spark)), spark.sparkContext.defaultParallelism)
-    regions = min(regions, _MAX_REGIONS)
-    share = min(1.0, regions * _SAMPLES_PER_REGION / max(1, site_count))
-    tree = split_space(coordinates(sites.sample(share, seed=0).toArrow(), axes), _SAMPLES_PER_REGION)
+    sites, site_count = materialize_counting(customers.groupBy(axes).agg(copies))
+    tree, regions = _draw_regions(sites, site_count, axes)
 
     located = _spread(sites.withColumn("radius", F.lit(0.0)), axes, tree).repartition(regions, "region")
     at_home = materialize(_search_own_region(located, axes, most))
-    bounded = at_home.select(*axes, F.col("region").alias("home"), F.element_at("nearest", most).alias("radius"))
+    bounded = at_home.selectExpr(*axes, "region AS home", "array_max(nearest) AS radius")
     visitors = _spread(bounded, axes, tree).where("region != home")
     abroad = _search_other_region(visitors, at_home.select("region", "copies", *axes), axes, most)
 
     # A site has one list of bounded length for each region that it reached.
-    nearest = at_home.select(abroad.columns).unionByName(abroad).groupBy(axes)
-    nearest = nearest.agg(F.sort_array(F.flatten(F.collect_list("nearest"))).alias("nearest"))
+    lists = at_home.select(abroad.columns).unionByName(abroad)
+    merged = lists.groupBy(axes).agg(F.sort_array(F.flatten(F.collect_list("nearest"))).alias("nearest"))
     answers = {f"eps_{count}": F.nullif(F.element_at("nearest", count), F.lit(math.inf)) for count in counts}
-    per_site = nearest.withColumns(answers).drop("nearest")
-    return join_lookup(points.table.select("customer_id", *axes), per_site, axes).select("customer_id", *answers)
+    return join_lookup(customers, merged.withColumns(answers).drop("nearest"), axes).drop(*axes)
+
+
+def _draw_regions(sites: DataFrame, site_count: int, axes: list[str]) -> tuple[Split | int, int]:
+    """A tree of borders, and about how many regions it has. Both it and its sample are of bounded size."""
+    spark = sites.sparkSession
+    needed = math.ceil(site_count / limits.REGION_POINTS.of(spark))
+    regions = min(_MAX_REGIONS, max(needed, spark.sparkContext.defaultParallelism))
+    sample = sites.sample(min(1.0, regions * _SAMPLES_PER_REGION / max(1, site_count)), seed=0)
+    return split_space(coordinates(sample.toArrow(), axes), _SAMPLES_PER_REGION), regions
 
 
 def _spread(balls: DataFrame, axes: list[str], tree: Split | int) -> DataFrame:
@@ -54,28 +66,24 @@ def _spread(balls: DataFrame, axes: list[str], tree: Split | int) -> DataFrame:
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            reached = dict(leaves_reached(tree, coordinates(batch, axes), batch["radius"].to_numpy()))
-            regions = np.repeat(list(reached), [len(rows) for rows in reached.values()]).astype(np.int32)
-            yield batch.take(np.concatenate(list(reached.values()))).append_column("region", pa.array(regions))
+            regions, rows = zip(*leaves_reached(tree, coordinates(batch, axes), batch["radius"].to_numpy()))
+            region = pa.array(np.repeat(regions, list(map(len, rows))), pa.int32())
+            yield batch.take(np.concatenate(rows)).append_column("region", region)
 
     return balls.mapInArrow(spread, f"{balls.schema.toDDL()}, region int")
 
 
 def _search_own_region(located: DataFrame, axes: list[str], count: int) -> DataFrame:
     def search(sites: pa.Table) -> pa.Table:
-        positions = coordinates(sites, axes)
-        found = nearest_distances(positions, positions.repeat(sites["copies"].to_numpy(), axis=0), count, np.inf)
-        return sites.append_column("nearest", pa.ListArray.from_arrays(np.arange(len(found) + 1) * count, found.ravel()))
+        return sites.append_column("nearest", nearest_lists(sites, sites, axes, count, np.inf))
 
     return located.groupBy("region").applyInArrow(search, f"{located.schema.toDDL()}, nearest array<double>")
 
 
 def _search_other_region(visitors: DataFrame, hosts: DataFrame, axes: list[str], count: int) -> DataFrame:
     def search(guests: pa.Table, sites: pa.Table) -> pa.Table:
-        positions = coordinates(sites, axes).repeat(sites["copies"].to_numpy(), axis=0)
-        found = nearest_distances(coordinates(guests, axes), positions, count, guests["radius"].to_numpy())
-        lists = pa.ListArray.from_arrays(np.arange(len(found) + 1) * count, found.ravel())
-        return guests.select(axes).append_column("nearest", lists)
+        found = nearest_lists(guests, sites, axes, count, guests["radius"].to_numpy())
+        return guests.select(axes).append_column("nearest", found)
 
     schema = f"{visitors.select(axes).schema.toDDL()}, nearest array<double>"
     return visitors.groupBy("region").cogroup(hosts.groupBy("region")).applyInArrow(search, schema)

@@ -54,7 +54,9 @@ class Scaler:
     def transform(self, customers: DataFrame) -> DataFrame:
         """Add the scaled features; a missing feature gives a null coordinate."""
         scaled = zip(self.axes, self.features, self.means, self.scales)
-        return customers.withColumns({axis: (_number(name) - mean) / scale for axis, name, mean, scale in scaled})
+        return customers.withColumns(
+            {axis: (_number(name) - mean) / scale for axis, name, mean, scale in scaled}
+        )
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         rows = zip(self.features, self.means, self.scales)
@@ -75,7 +77,9 @@ def standardize(customers: DataFrame, features: Sequence[str] = LOG_FEATURES) ->
     """
     is_usable = reduce(and_, ((F.abs(_number(name)) < float("inf")).eqNullSafe(True) for name in features))
     usable = customers.where(is_usable)
-    summaries = [F.array(*(of(_number(name)) for of in (F.min, F.max, F.avg, F.stddev_pop))) for name in features]
+    summaries = [
+        F.array(*(of(_number(name)) for of in (F.min, F.max, F.avg, F.stddev_pop))) for name in features
+    ]
     rows, *statistics = usable.agg(F.count("*"), *summaries).first()
 
     means, scales, extent = [], [], 0.0

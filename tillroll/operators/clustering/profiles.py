@@ -12,6 +12,9 @@ from tillroll.sources.schemas import MEASURES
 # Cluster names, from the best-scoring cluster to the worst.
 CLUSTER_NAMES = ("Champions", "Loyal Customers", "Need Attention", "At Risk", "Hibernating", "Lost")
 
+# Coordinates that agree to this many decimals differ only by rounding, and tie.
+_TIE_DECIMALS = 9
+
 
 def cluster_profiles(customers: DataFrame, **label_columns: str) -> DataFrame:
     """Size, share and mean unscaled measures per named labelling and cluster. Noise is a cluster too."""
@@ -30,19 +33,25 @@ def with_cluster_names(scored: DataFrame) -> DataFrame:
     clusters = scored.groupBy("cluster_id").agg(ratio(F.sum(total), F.count(total)).alias("composite_score"))
     position = F.row_number().over(Window.orderBy(F.desc("composite_score"), "cluster_id")) - 1
     entry = (position * len(CLUSTER_NAMES) / F.count("*").over(Window.partitionBy())).cast("int")
-    return join_lookup(scored, clusters.withColumn("cluster_label", F.lit(list(CLUSTER_NAMES))[entry]), "cluster_id")
+    return join_lookup(
+        scored, clusters.withColumn("cluster_label", F.lit(list(CLUSTER_NAMES))[entry]), "cluster_id"
+    )
 
 
 def outliers(labelled: DataFrame, axes: tuple[str, ...]) -> DataFrame:
     """The noise among DBSCAN's labelled points, each with the coordinate that is farthest from the mean."""
     candidates = [
         F.struct(
-            F.abs(axis).alias("size"),
+            F.round(F.abs(axis), _TIE_DECIMALS).alias("size"),
             F.lit(-position).alias("precedence"),
             F.lit(axis.removesuffix("_z")).alias("extreme_metric"),
             F.col(axis).alias("extreme_z"),
         )
         for position, axis in enumerate(axes)
     ]
-    noise = labelled.where(F.col("cluster_id") == NOISE).withColumn("extreme", F.array_max(F.array(*candidates)))
-    return noise.select("customer_id", *MEASURES, "segment", "neighbours", "extreme.extreme_metric", "extreme.extreme_z")
+    noise = labelled.where(F.col("cluster_id") == NOISE).withColumn(
+        "extreme", F.array_max(F.array(*candidates))
+    )
+    return noise.select(
+        "customer_id", *MEASURES, "segment", "neighbours", "extreme.extreme_metric", "extreme.extreme_z"
+    )

@@ -32,9 +32,14 @@ class Outline(NamedTuple):
 def outline(points: Points, k: int) -> Outline:
     """An outline with more than ``k`` positions, unless there are no more distinct points than that."""
     steps = int(_GRID_CELLS ** (1 / len(points.axes)))
-    cells = [F.expr(f"width_bucket({axis}, -{_GRID_REACH}, {_GRID_REACH}, {max(1, steps - 2)})") for axis in points.axes]
+    cells = [
+        F.expr(f"width_bucket({axis}, -{_GRID_REACH}, {_GRID_REACH}, {max(1, steps - 2)})")
+        for axis in points.axes
+    ]
     means = [F.round(F.avg(axis), 9).alias(axis) for axis in points.axes]
-    gridded = _load(points.table.groupBy(*cells).agg(*means, F.count("*").alias("count")), points.axes, _GRID_CELLS)
+    gridded = _load(
+        points.table.groupBy(*cells).agg(*means, F.count("*").alias("count")), points.axes, _GRID_CELLS
+    )
     if len(gridded.weights) > k:
         return gridded
     return _load(points.table.groupBy(*points.axes).count(), points.axes, 100 * k)
@@ -45,7 +50,9 @@ def choose_centres(shape: Outline, k: int, seed: int) -> np.ndarray:
     if len(shape.weights) <= k:
         return shape.positions
     random = np.random.default_rng([seed % 2**64, k])
-    _, centres = min((_settle(shape, _spread(shape, k, random)) for _ in range(_TRIES)), key=lambda fit: fit[0])
+    _, centres = min(
+        (_settle(shape, _spread(shape, k, random)) for _ in range(_TRIES)), key=lambda fit: fit[0]
+    )
     return centres[np.lexsort(centres.T)]
 
 

@@ -47,13 +47,16 @@ class KMeansSweep:
 
     def to_table(self) -> DataFrame:
         """One row per k and cluster: its size and centre, and the figures of the elbow chart."""
-        rows = [
-            (k, number, size, *centre, fit.inertia, self.silhouettes[k], self.variance_ratios[k], k == self.best_k)
-            for k, fit in sorted(self.fits.items())
-            for number, (size, centre) in enumerate(zip(fit.sizes.tolist(), fit.centres.tolist()))
-        ]
-        figures = ", ".join(f"{name} double" for name in (*self.points.axes, "inertia", "silhouette", "calinski_harabasz"))
-        schema = f"k int, cluster_id int, customers bigint, {figures}, is_best boolean"
+        rows = []
+        for k, fit in sorted(self.fits.items()):
+            figures = (fit.inertia, self.silhouettes[k], self.variance_ratios[k], k == self.best_k)
+            for number, centre in enumerate(fit.centres.tolist()):
+                rows.append((k, number, int(fit.sizes[number]), *centre, *figures))
+        centre_columns = ", ".join(f"{axis} double" for axis in self.points.axes)
+        schema = (
+            f"k int, cluster_id int, customers bigint, {centre_columns}, "
+            "inertia double, silhouette double, calinski_harabasz double, is_best boolean"
+        )
         return small_table(self.points.table.sparkSession, rows, schema)
 
 
@@ -68,7 +71,7 @@ def sweep_kmeans(points: Points, settings: ClusteringSettings = ClusteringSettin
     assigned = kmeans.assign_all(points.table, points.axes, {k: fit.centres for k, fit in fits.items()})
     labellings = validity.Labellings(assigned.withColumnRenamed("model", "labelling"), points)
     ratios = validity.calinski_harabasz(labellings).select("labelling", "calinski_harabasz")
-    scores = run_together(assigned.sparkSession, [lambda: silhouette.mean_silhouettes(labellings).collect(), ratios.collect])
+    scores = run_together(lambda: silhouette.mean_silhouettes(labellings).collect(), ratios.collect)
     return KMeansSweep(points, fits, *map(dict, scores))
 
 
@@ -91,23 +94,29 @@ class DbscanGrid:
     @property
     def best(self) -> GridEntry | None:
         """The entry with the highest silhouette, the first on ties; none if the grid is empty."""
-        return max(self.entries, key=lambda entry: -2 if entry.silhouette is None else entry.silhouette, default=None)
+        scored = [entry for entry in self.entries if entry.silhouette is not None]
+        return max(scored, key=lambda entry: entry.silhouette, default=next(iter(self.entries), None))
 
     def labels(self) -> DataFrame:
         """Every customer's ``cluster_id`` under each kept setting."""
-        labelled = self.model.labels([entry.number for entry in self.entries]) if self.entries else self.model.labels().limit(0)
+        kept = [entry.number for entry in self.entries]
+        labelled = self.model.labels(kept) if kept else self.model.labels().limit(0)
         return labelled.select("eps", "min_samples", "customer_id", "cluster_id")
 
     def with_best_labels(self, customers: DataFrame) -> DataFrame:
         """Add ``dbscan_cluster``; it is null for customers who are no point."""
         if self.best is None:
             return customers.withColumn("dbscan_cluster", F.lit(None).cast("int"))
-        labels = self.model.labels([self.best.number]).select("customer_id", F.col("cluster_id").alias("dbscan_cluster"))
-        return customers.join(labels, "customer_id", "left")
+        labels = self.model.labels([self.best.number]).select("customer_id", "cluster_id")
+        return customers.join(labels.toDF("customer_id", "dbscan_cluster"), "customer_id", "left")
 
     def to_table(self) -> DataFrame:
+        """One row per kept setting."""
         rows = [(*entry[1:], entry == self.best) for entry in self.entries]
-        schema = "eps double, min_samples int, n_clusters bigint, n_noise bigint, silhouette double, is_best boolean"
+        schema = (
+            "eps double, min_samples int, n_clusters bigint, n_noise bigint, "
+            "silhouette double, is_best boolean"
+        )
         return small_table(self.model.points.table.sparkSession, rows, schema)
 
 
@@ -125,10 +134,13 @@ def search_dbscan(points: Points, settings: ClusteringSettings = ClusteringSetti
     return DbscanGrid(model, entries)
 
 
-def search_both(points: Points, settings: ClusteringSettings = ClusteringSettings()) -> tuple[KMeansSweep, DbscanGrid]:
+def search_both(
+    points: Points, settings: ClusteringSettings = ClusteringSettings()
+) -> tuple[KMeansSweep, DbscanGrid]:
     """Run the two searches side by side."""
-    searches = [lambda: sweep_kmeans(points, settings), lambda: search_dbscan(points, settings)]
-    sweep, grid = run_together(points.table.sparkSession, searches)
+    sweep, grid = run_together(
+        lambda: sweep_kmeans(points, settings), lambda: search_dbscan(points, settings)
+    )
     return sweep, grid
 
 

@@ -45,7 +45,9 @@ class Labellings:
 def cluster_moments(labelled: DataFrame, axes: tuple[str, ...], *within: str) -> DataFrame:
     """Each cluster's size, ``centroid`` struct and sum of squared distances to that centroid."""
     # Running moments leave a trace of rounding even on equal values, and the scores test for exact zeros.
-    centroid = ", ".join(f"if(min({axis}) = max({axis}), min({axis}), avg({axis})) AS {axis}" for axis in axes)
+    centroid = ", ".join(
+        f"if(min({axis}) = max({axis}), min({axis}), avg({axis})) AS {axis}" for axis in axes
+    )
     variance = " + ".join(f"if(min({axis}) = max({axis}), 0, var_pop({axis}))" for axis in axes)
     return labelled.groupBy(*within, "cluster_id").agg(
         F.count("*").alias("customers"),
@@ -74,7 +76,10 @@ def calinski_harabasz(labellings: Labellings) -> DataFrame:
     n, k, within = F.sum("customers"), F.count("*"), F.sum("inertia")
     score = F.when(within == 0, 1.0).otherwise(ratio(F.expr(between) * (n - k), within * (k - 1)))
     return labellings.moments.table.groupBy("labelling").agg(
-        n.alias("n_points"), k.alias("n_clusters"), within.alias("inertia"), F.when(is_scorable(k, n), score).alias("calinski_harabasz")
+        n.alias("n_points"),
+        k.alias("n_clusters"),
+        within.alias("inertia"),
+        F.when(is_scorable(k, n), score).alias("calinski_harabasz"),
     )
 
 
@@ -92,7 +97,9 @@ def davies_bouldin(labellings: Labellings) -> DataFrame:
     apart = geometry.distance(geometry.fields("a.centroid", axes), geometry.fields("b.centroid", axes))
     worst = f"array_max(transform(clusters, b -> coalesce(try_divide(a.scatter + b.scatter, {apart}), 0)))"
     score = F.expr(f"aggregate(clusters, 0D, (total, a) -> total + {worst}) / size(clusters)")
-    return clusters.select("labelling", F.when(is_scorable(F.size("clusters"), F.col("n")), score).alias("davies_bouldin"))
+    return clusters.select(
+        "labelling", F.when(is_scorable(F.size("clusters"), F.col("n")), score).alias("davies_bouldin")
+    )
 
 
 def indices(labellings: Labellings) -> DataFrame:

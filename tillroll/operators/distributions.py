@@ -7,27 +7,34 @@ Spark's exact ``percentile`` gathers all distinct values in one task. Exact quan
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.arithmetic import mean, rounded_ratio
+from tillroll.functions.arithmetic import mean, percent_of_total, rounded_ratio
+from tillroll.functions.scoring import log_feature
 from tillroll.operators import buckets
 from tillroll.operators.order_statistics import values_at
+from tillroll.operators.ranking import VALUE_ORDER, sortable_values, with_rank
 from tillroll.sources.schemas import MEASURES
 from tillroll.sources.tables import small_table
 
 _QUARTILES = 4
 
 
-def exact_quantiles(customers: DataFrame, measures: Sequence[str], percents: Sequence[int], rows: int | None = None) -> DataFrame:
+def exact_quantiles(
+    customers: DataFrame, measures: Sequence[str], percents: Sequence[int], rows: int | None = None
+) -> DataFrame:
     """``p<percent>`` for each ``metric`` that has values, interpolated linearly and without rounding."""
-    steps = [f"{percent} * (group_size - 1)" for percent in percents]
-    around = [f"({step} + {upward}) DIV 100" for step in steps for upward in (0, 99)]
-    quantiles = [
-        F.expr(f"sum(value * CASE slot - {2 * at} WHEN 0 THEN 100 - {step} % 100 WHEN 1 THEN {step} % 100 END) / 100 AS p{percent}")
-        for at, (percent, step) in enumerate(zip(percents, steps))
-    ]
-    return values_at(customers, measures, around, group_rows=rows).groupBy(F.col("measure").alias("metric")).agg(*quantiles)
+    positions, quantiles = [], []
+    for percent in percents:
+        hundredths = f"{percent} * (group_size - 1)"
+        below, above = len(positions), len(positions) + 1
+        positions += [f"{hundredths} DIV 100", f"({hundredths} + 99) DIV 100"]
+        past = f"{hundredths} % 100"
+        weight = f"CASE slot WHEN {below} THEN 100 - {past} WHEN {above} THEN {past} END"
+        quantiles.append(F.expr(f"sum(value * {weight}) / 100 AS p{percent}"))
+    picked = values_at(customers, measures, positions, group_rows=rows)
+    return picked.groupBy(F.col("measure").alias("metric")).agg(*quantiles)
 
 
 def describe(customers: DataFrame, measures: Sequence[str] = MEASURES, rows: int | None = None) -> DataFrame:
@@ -45,8 +52,8 @@ def describe(customers: DataFrame, measures: Sequence[str] = MEASURES, rows: int
     )
     quartiles = exact_quantiles(customers, measures, (25, 50, 75), rows)
     names = small_table(customers.sparkSession, [(name,) for name in measures], "metric string")
-    # Both sides have one row per measure.
-    described = names.join(F.broadcast(moments), "metric", "left").join(F.broadcast(quartiles), "metric", "left")
+    # All three tables have at most one row per measure.
+    described = names.join(F.broadcast(moments.join(quartiles, "metric")), "metric", "left")
     return described.select(
         "metric",
         F.coalesce("n", F.lit(0)).alias("value_count"),
@@ -66,12 +73,18 @@ def summarize(customers: DataFrame, rows: int | None = None) -> DataFrame:
         F.count_distinct("segment").alias("segments"),
         *(mean(measure).alias(f"{measure}_mean") for measure in MEASURES),
     )
-    figures = [(f"{measure}_mean", F.col("medians")[measure].alias(f"{measure}_median")) for measure in MEASURES]
-    return summary.withColumn("medians", by_measure).select("customers", "segments", *itertools.chain(*figures))
+    figures = [
+        (f"{measure}_mean", F.col("medians")[measure].alias(f"{measure}_median")) for measure in MEASURES
+    ]
+    return summary.withColumn("medians", by_measure).select(
+        "customers", "segments", *itertools.chain(*figures)
+    )
 
 
 def estimated_quantiles(
-    customers: DataFrame, percents: Sequence[int] = (20, 25, 40, 50, 60, 75, 80), measures: Sequence[str] = MEASURES
+    customers: DataFrame,
+    percents: Sequence[int] = (20, 25, 40, 50, 60, 75, 80),
+    measures: Sequence[str] = MEASURES,
 ) -> DataFrame:
     """Quantiles from a mergeable sketch, in one pass. Each estimate is a value that occurs in the data."""
     shares = [percent / 100 for percent in percents]
@@ -114,6 +127,56 @@ def histograms(customers: DataFrame, measures: Sequence[str] = MEASURES, bins: i
     )
 
 
+def skewness(customers: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """How lopsided and heavy-tailed each measure is, before and after the log that clustering relies on."""
+    value = F.col("value").cast("double")
+    return (
+        _values(customers, measures)
+        .groupBy("metric")
+        .agg(
+            F.skewness(value).alias("skewness"),
+            F.skewness(log_feature(value)).alias("log_skewness"),
+            F.kurtosis(value).alias("excess_kurtosis"),
+            F.kurtosis(log_feature(value)).alias("log_excess_kurtosis"),
+        )
+    )
+
+
+def revenue_concentration(customers: DataFrame) -> DataFrame:
+    """The revenue of each percent of customers, best first, and the share that the top so many bring."""
+    spenders = customers.select("customer_id", "monetary", (-F.col("monetary")).alias("highest_first"))
+    ranked = with_rank(sortable_values(spenders, ["highest_first"], keep=["monetary"]), VALUE_ORDER)
+    percents = ranked.groupBy(F.expr("int((100 * rank - 1) DIV group_size + 1) AS top_pct")).agg(
+        F.count("*").alias("customers"),
+        F.min("monetary").alias("least_spend"),
+        F.sum("monetary").alias("revenue"),
+    )
+    shares = percents.withColumn("revenue_pct", percent_of_total("revenue"))
+    return shares.withColumn("cumulative_pct", F.sum("revenue_pct").over(Window.orderBy("top_pct")))
+
+
+def score_drift(earlier: DataFrame, later: DataFrame, thresholds: buckets.Cuts) -> DataFrame:
+    """The share of customers in each bucket of frozen thresholds, then and now.
+
+    ``moved_pct`` is the share that would have to change bucket to restore a measure's earlier spread.
+    When it grows, scores against those thresholds have stopped meaning what they did.
+    """
+    bucketed = [thresholds.bucket_by_value(measure).alias(measure) for measure in MEASURES]
+    both = earlier.select(
+        F.lit(False).alias("is_later"), *bucketed
+    ).union(later.select(F.lit(True), *bucketed))
+    change = F.abs(F.col("later_pct") - F.col("earlier_pct"))
+    return (
+        both.unpivot("is_later", list(MEASURES), "metric", "bucket_no")
+        .dropna()
+        .groupBy("metric", "bucket_no")
+        .agg(F.count_if(~F.col("is_later")).alias("earlier"), F.count_if("is_later").alias("later"))
+        .withColumns({f"{time}_pct": percent_of_total(time, "metric") for time in ("earlier", "later")})
+        .withColumn("moved_pct", F.sum(change).over(Window.partitionBy("metric")) / 2)
+        .drop("earlier", "later")
+    )
+
+
 def score_matrix(scored: DataFrame, levels: int = 5) -> DataFrame:
     """Customers by recency score (rows) and frequency-spend score (columns)."""
     return _cross_tabulate(scored, "r_score", "fm_score", levels)

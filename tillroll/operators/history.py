@@ -29,12 +29,12 @@ class Timeline(NamedTuple):
 
     def metrics_at(self, cutoffs: Sequence[datetime]) -> DataFrame:
         """Recency, frequency and spend per cutoff and customer who had bought by then."""
-        unchanged = F.filter(
-            _moments(cutoffs), lambda cutoff: (cutoff >= F.col("cutoff")) & ~(cutoff >= F.col("until")).eqNullSafe(True)
-        )
-        return self.changes.select(
-            F.explode(unchanged).alias("cutoff"), "customer_id", "last_purchase", "frequency", "monetary"
-        ).withColumn("recency", rfm.recency(F.col("cutoff")))
+
+        def is_current(cutoff: Column) -> Column:
+            return (cutoff >= F.col("cutoff")) & (F.isnull("until") | (cutoff < F.col("until")))
+
+        repeated = self.changes.withColumn("cutoff", F.explode(F.filter(_moments(cutoffs), is_current)))
+        return repeated.drop("until").withColumn("recency", rfm.recency(F.col("cutoff")))
 
     def snapshots_at(self, cutoffs: Sequence[datetime]) -> DataFrame:
         """``metrics_at`` with scores and segments, ranked afresh within each snapshot."""
@@ -50,7 +50,8 @@ def timeline(lines: DataFrame, cutoffs: Sequence[datetime]) -> Timeline:
 
 def monthly_timeline(lines: DataFrame) -> Timeline:
     """The timeline with a cutoff at the end of every month that has a dated line."""
-    return _timeline(lines, F.date_add(F.last_day(F.col("invoice_date").cast("date")), 1).cast("timestamp_ntz"))
+    next_month = F.date_add(F.last_day(F.col("invoice_date").cast("date")), 1)
+    return _timeline(lines, next_month.cast("timestamp_ntz"))
 
 
 def _timeline(lines: DataFrame, following_cutoff: Column) -> Timeline:
@@ -63,7 +64,11 @@ def _timeline(lines: DataFrame, following_cutoff: Column) -> Timeline:
         .withColumn("is_new", F.col("cutoff") == F.min("cutoff").over(invoice))
         .where(F.col("is_new").isNotNull())
         .groupBy("customer_id", "cutoff")
-        .agg(F.max("last_purchase").alias("last_purchase"), F.count_if("is_new").alias("orders"), F.sum("spend").alias("spend"))
+        .agg(
+            F.max("last_purchase").alias("last_purchase"),
+            F.count_if("is_new").alias("orders"),
+            F.sum("spend").alias("spend"),
+        )
         .select(
             "customer_id",
             "cutoff",
@@ -74,7 +79,9 @@ def _timeline(lines: DataFrame, following_cutoff: Column) -> Timeline:
         )
     )
     saved, seen = materialize_observing(
-        changes, cutoffs=F.collect_set("cutoff").cast("array<string>"), customers=F.count_if(F.isnull("until"))
+        changes,
+        cutoffs=F.collect_set("cutoff").cast("array<string>"),
+        customers=F.count_if(F.isnull("until")),
     )
     return Timeline(saved, sorted(map(datetime.fromisoformat, seen.cutoffs)), seen.customers)
 
@@ -122,5 +129,21 @@ def segment_spells(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(lines: DataFrame) -> DataFrame:
+    """For the customers who first bought in each month: how many bought in each later one, and for what."""
+    months = (
+        lines.groupBy("customer_id", clock.month_start(F.col("invoice_date")).alias("month_start"))
+        .agg(F.sum("total_price").alias("revenue"), F.count("invoice_date").alias("dated_lines"))
+        .where(F.col("dated_lines") > 0)
+    )
+    cohort_size = F.max("buyers").over(Window.partitionBy("cohort_start"))
+    return (
+        months.withColumn("cohort_start", F.min("month_start").over(Window.partitionBy("customer_id")))
+        .groupBy("cohort_start", "month_start")
+        .agg(F.count("*").alias("buyers"), F.sum("revenue").alias("revenue"))
+        .withColumn("retention_pct", 100 * F.col("buyers") / cohort_size)
+    )
+
+
 def _moments(values: Sequence[datetime]) -> Column:
     return F.lit([str(value) for value in values]).cast("array<timestamp_ntz>")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import Lookup
+from tillroll.operators.joins import Lookup, join_lookup
 from tillroll.operators.ranking import VALUE_ORDER, common_type, sortable_values, with_rank
 from tillroll.runtime import limits
 
@@ -32,32 +32,39 @@ def values_at(
     """
     rows = customers.count() if group_rows is None else group_rows
     window_rows = limits.WINDOW_ROWS.of(customers.sparkSession)
-    ranking, values = [*groups, "measure"], sortable_values(customers, measures, [*groups, *keep])
+    ranking = [*groups, "measure"]
+    values = sortable_values(customers, measures, [*groups, *keep])
     if rows <= window_rows:
         ranked = with_rank(values, VALUE_ORDER, ranking, rows)
     else:
-        share = min(_MAX_SAMPLE_SHARE, window_rows / rows)
-        sample = customers.where(F.abs(F.xxhash64("customer_id") / 2.0**63) < share)
-        ranked_sample = with_rank(sortable_values(sample, measures, groups), VALUE_ORDER, ranking, window_rows)
-        ranked = _rank_near(_with_stretch(values, ranked_sample, ranking, positions), positions)
+        is_drawn = F.abs(F.xxhash64("customer_id") / 2.0**63) < min(_MAX_SAMPLE_SHARE, window_rows / rows)
+        sample = with_rank(values.where(is_drawn), VALUE_ORDER, ranking, window_rows)
+        ranked = _rank_near(_with_stretch(values, sample, ranking, positions), positions)
 
-    wanted = f"array({', '.join(positions)})"
-    value = f"coalesce(long_value, CAST(rough_value AS {common_type(customers, measures).simpleString()})) AS value"
+    wanted = ", ".join(positions)
+    value = F.coalesce("long_value", F.col("rough_value").cast(common_type(customers, measures)))
     return (
-        ranked.where(f"rank - 1 IN ({', '.join(positions)})")
-        .selectExpr("*", f"posexplode({wanted}) AS (slot, position)")
+        ranked.where(f"rank - 1 IN ({wanted})")
+        .selectExpr("*", f"posexplode(array({wanted})) AS (slot, position)")
         .where("position = rank - 1")
-        .selectExpr(*ranking, "group_size", "slot", value, "customer_id", *keep)
+        .select(*ranking, "group_size", "slot", value.alias("value"), "customer_id", *keep)
     )
 
 
-def _with_stretch(values: DataFrame, ranked_sample: DataFrame, ranking: list[str], positions: Sequence[str]) -> DataFrame:
+def _with_stretch(
+    values: DataFrame, sample: DataFrame, ranking: list[str], positions: Sequence[str]
+) -> DataFrame:
     """Add ``ranking``, a key under which a null group joins itself, and ``stretch``, the fences passed."""
     # A quantile's place in a sample of n has a deviation of at most sqrt(n) / 2; fences stand four away.
-    at_fences = [f"({position}) {side} bigint(2 * sqrt(group_size))" for position in positions for side in "-+"]
+    margin = "bigint(2 * sqrt(group_size))"
+    at_fences = [f"({position}) {side} {margin}" for position in positions for side in "-+"]
     key, place = F.struct(ranking).alias("ranking"), F.struct(*VALUE_ORDER).alias("place")
-    fences = ranked_sample.where(f"rank - 1 IN ({', '.join(at_fences)})").groupBy(key)
-    fenced = Lookup(fences.agg(F.collect_list(place).alias("fences"))).join_to(values.select("*", key, place), "ranking", "left")
+    fences = (
+        sample.where(f"rank - 1 IN ({', '.join(at_fences)})")
+        .groupBy(key)
+        .agg(F.collect_list(place).alias("fences"))
+    )
+    fenced = join_lookup(values.select("*", key, place), fences, "ranking", "left")
     passed = " + ".join(f"if(get(fences, {number}) < place, 1, 0)" for number in range(len(at_fences)))
     return fenced.selectExpr(*values.columns, "ranking", f"{passed} AS stretch")
 

@@ -53,7 +53,10 @@ def estimated_overview(raw: DataFrame) -> DataFrame:
         cleaning.parse_dates(raw)
         .select(clock.month_start(F.col("invoice_date")).alias("period_name"), *hashes)
         .groupBy("period_name")
-        .agg(F.count("*").alias("row_count"), *(F.hll_sketch_agg(name, _SKETCH_LOG_SIZE).alias(name) for name in values))
+        .agg(
+            F.count("*").alias("row_count"),
+            *(F.hll_sketch_agg(name, _SKETCH_LOG_SIZE).alias(name) for name in values),
+        )
         .withColumn("period_name", F.coalesce(F.date_format("period_name", "yyyy-MM"), F.lit("undated")))
     )
     overall = periods.agg(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
@@ -45,7 +45,9 @@ def _rank_by_ranges(rows: DataFrame, order: Sequence[str], groups: Sequence[str]
         .sortWithinPartitions(*groups, *order)
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    runs = numbered.groupBy(*groups, "_range").agg(F.count("*").alias("rows"), F.min("_serial").alias("first"))
+    runs = numbered.groupBy(*groups, "_range").agg(
+        F.count("*").alias("rows"), F.min("_serial").alias("first")
+    )
 
     # These windows see one row per range of a group. The struct key lets a null group join itself.
     group, run = Window.partitionBy(*groups), F.struct(*groups, "_range").alias("_run")
@@ -70,7 +72,8 @@ def sortable_values(customers: DataFrame, measures: Sequence[str], keep: Sequenc
         f"if(abs(double({name})) >= {too_long}, CAST({name} AS {kind.simpleString()}), NULL) AS long_value)"
         for name in measures
     )
-    return customers.selectExpr(*keep, "customer_id", f"inline(array({forms}))").where("rough_value IS NOT NULL")
+    values = customers.selectExpr(*keep, "customer_id", f"inline(array({forms}))")
+    return values.where("rough_value IS NOT NULL")
 
 
 def common_type(customers: DataFrame, measures: Sequence[str]) -> DataType:

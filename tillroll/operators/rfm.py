@@ -15,6 +15,9 @@ from tillroll.sources.schemas import CUSTOMERS, LOG_FEATURES, MEASURES
 
 DEFAULT_LEVELS = ScoringSettings.levels
 
+# All that the measures need of a clean line.
+MEASURED_COLUMNS = ("customer_id", "invoice", "invoice_date", "total_price")
+
 
 class Metrics(NamedTuple):
     """A materialized table with one row per customer, and its size, which later steps plan by."""
@@ -68,10 +71,16 @@ def measure_customers(lines: DataFrame, analysis_date: datetime | None = None) -
     return measure_totals(customer_totals(lines), analysis_date)
 
 
-def with_scores(customers: DataFrame, bucket: Callable[[str], Column], levels: int = DEFAULT_LEVELS) -> DataFrame:
+def with_scores(
+    customers: DataFrame, bucket: Callable[[str], Column], levels: int = DEFAULT_LEVELS
+) -> DataFrame:
     """Add the five score columns and ``segment``, given each measure's bucket. Low recency scores high."""
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
-    scores = {"r_score": levels + 1 - bucket("recency"), "f_score": bucket("frequency"), "m_score": bucket("monetary")}
+    scores = {
+        "r_score": levels + 1 - bucket("recency"),
+        "f_score": bucket("frequency"),
+        "m_score": bucket("monetary"),
+    }
     return (
         customers.withColumns(scores)
         .withColumns({"rfm_score": scoring.rfm_code(r, f, m), "fm_score": scoring.fm_score(f, m)})

@@ -22,7 +22,9 @@ def segments_within_country(lines: DataFrame) -> DataFrame:
     overall = rfm.score(metrics).select("customer_id", *MEASURES, F.col("segment").alias("global_segment"))
     located = materialize(overall.join(home_countries(lines), "customer_id", "left"))
     local = rfm.score_within(located, "country", metrics.rows).withColumnRenamed("segment", "local_segment")
-    return local.select("customer_id", "country", "r_score", "f_score", "m_score", "local_segment", "global_segment")
+    return local.select(
+        "customer_id", "country", "r_score", "f_score", "m_score", "local_segment", "global_segment"
+    )
 
 
 def net_of_returns(lines: DataFrame, returns: DataFrame) -> DataFrame:
@@ -50,7 +52,9 @@ def repeated_lines_impact(lines: DataFrame) -> DataFrame:
     """The customers whose spend or segment changes if lines that are equal in every column count once."""
     copies = lines.groupBy(lines.columns).count()
     totals = (
-        copies.withColumns({"price_once": F.col("total_price"), "total_price": F.col("total_price") * F.col("count")})
+        copies.withColumns(
+            {"price_once": F.col("total_price"), "total_price": F.col("total_price") * F.col("count")}
+        )
         .groupBy("customer_id")
         .agg(
             *rfm.total_columns(),

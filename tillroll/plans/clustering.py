@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.clustering import kmeans, profiles, selection, validity
 from tillroll.operators.clustering.model import ClusterModel
-from tillroll.operators.clustering.points import Points, Standardized, standardize
+from tillroll.operators.clustering.points import Points, Scaler, Standardized, standardize
 from tillroll.plans.outputs import JobResult, publish
 from tillroll.runtime.concurrency import run_together
 from tillroll.settings import ClusteringSettings
@@ -34,82 +34,87 @@ def report_scaling(standardized: Standardized, folder: str) -> dict[str, DataFra
     )
 
 
-def run_kmeans(standardized: Standardized, folder: str, k: int, seed: int = ClusteringSettings.seed) -> JobResult:
-    """Fit one K-Means model, save it, and report its centres and quality."""
-    points, spark = standardized.points, standardized.points.table.sparkSession
+def run_kmeans(
+    standardized: Standardized, folder: str, k: int, seed: int = ClusteringSettings.seed
+) -> JobResult:
+    """Fit one K-Means model, save it with its ``kmeans_labels``, and report its centres and quality."""
+    points = standardized.points
+    spark = points.table.sparkSession
     model = ClusterModel(standardized.scaler, kmeans.fit(points, k, seed))
     assigned = kmeans.assign(points.table, points.axes, model.centres)
     labellings = validity.Labellings(assigned.withColumn("labelling", F.lit("kmeans")), points)
     labels = labellings.with_centroid_distance().select("customer_id", "cluster_id", "centre_distance")
-
-    def report() -> dict[str, DataFrame]:
-        centres = kmeans.centres_table(spark, model.centres, points.axes)
-        return publish(folder, kmeans_centres=centres, kmeans_quality=selection.quality_scores(labellings))
-
+    centres = kmeans.centres_table(spark, model.centres, points.axes)
     saved, reports, _ = run_together(
-        spark, [lambda: write_table(labels, f"{folder}/kmeans_labels"), report, lambda: save_model(spark, model, folder)]
+        lambda: write_table(labels, f"{folder}/kmeans_labels"),
+        lambda: publish(folder, kmeans_centres=centres, kmeans_quality=selection.quality_scores(labellings)),
+        lambda: save_model(spark, model, folder),
     )
     return JobResult(saved, reports)
 
 
-def run_dbscan_grid(points: Points, folder: str, settings: ClusteringSettings = ClusteringSettings()) -> JobResult:
+def run_dbscan_grid(
+    points: Points, folder: str, settings: ClusteringSettings = ClusteringSettings()
+) -> JobResult:
     """Search the DBSCAN grid, and write the labels of every kept setting to ``dbscan_labels``."""
     grid = selection.search_dbscan(points, settings)
-    return JobResult(write_table(grid.labels(), f"{folder}/dbscan_labels"), publish(folder, dbscan_grid=grid.to_table()))
+    labels = write_table(grid.labels(), f"{folder}/dbscan_labels")
+    return JobResult(labels, publish(folder, dbscan_grid=grid.to_table()))
 
 
-def run_clustering(customers: DataFrame, folder: str, settings: ClusteringSettings = ClusteringSettings()) -> JobResult:
+def run_clustering(
+    customers: DataFrame, folder: str, settings: ClusteringSettings = ClusteringSettings()
+) -> JobResult:
     """The clustering stage: choose the best model of each method, label customers, compare and profile.
 
     Writes ``clustered_customers``, the customer table with both labels and the winning settings.
     """
-    spark = customers.sparkSession
     standardized = standardize(customers, feature_columns(customers.columns))
-    (sweep, grid), scaling = run_together(
-        spark, [lambda: selection.search_both(standardized.points, settings), lambda: report_scaling(standardized, folder)]
+    (sweep, kmeans_reports), grid, scaling_reports = run_together(
+        lambda: _choose_kmeans(standardized, folder, settings),
+        lambda: selection.search_dbscan(standardized.points, settings),
+        lambda: report_scaling(standardized, folder),
     )
-
-    def label() -> JobResult:
-        clustered = write_table(_with_winners(customers, standardized, sweep, grid), f"{folder}/clustered_customers")
-        described = profiles.cluster_profiles(clustered, kmeans="kmeans_cluster", dbscan="dbscan_cluster")
-        return JobResult(clustered, publish(folder, cluster_profiles=described))
-
-    labelled, choices = run_together(spark, [label, lambda: _report_choices(standardized, sweep, grid, folder)])
-    return JobResult(labelled.table, {**scaling, **choices, **labelled.reports})
+    labelled = _with_winners(customers, standardized.scaler, sweep, grid)
+    saved = write_table(labelled, f"{folder}/clustered_customers")
+    reports = publish(
+        folder,
+        dbscan_grid=grid.to_table(),
+        method_comparison=selection.compare_methods(sweep, grid),
+        cluster_profiles=profiles.cluster_profiles(saved, kmeans="kmeans_cluster", dbscan="dbscan_cluster"),
+    )
+    return JobResult(saved, scaling_reports | kmeans_reports | reports)
 
 
-def refresh_clusters(customers: DataFrame, earlier_labels: DataFrame, earlier_model: str, folder: str) -> DataFrame:
+def refresh_clusters(
+    customers: DataFrame, earlier_labels: DataFrame, earlier_model: str, folder: str
+) -> DataFrame:
     """Refit a saved model to newer customers, save it, and give each their earlier and present cluster."""
     spark = customers.sparkSession
     model = load_model(spark, earlier_model).refit(customers)
     save_model(spark, model, folder)
+    placed = customers.dropna(subset=model.scaler.features) if len(model.centres) else customers.limit(0)
     before = earlier_labels.select("customer_id", F.col("cluster_id").alias("previous_cluster_id"))
-    now = model.assign(customers.dropna(subset=list(model.scaler.features)) if len(model.centres) else customers.limit(0))
-    return now.join(before, "customer_id", "left").select("customer_id", "previous_cluster_id", "cluster_id")
+    both = model.assign(placed).join(before, "customer_id", "left")
+    return both.select("customer_id", "previous_cluster_id", "cluster_id")
 
 
-def _with_winners(
-    customers: DataFrame, standardized: Standardized, sweep: selection.KMeansSweep, grid: selection.DbscanGrid
-) -> DataFrame:
-    scaler, best = standardized.scaler, grid.best
-    labelled = grid.with_best_labels(sweep.with_best_labels(scaler.transform(customers)).drop(*scaler.axes))
-    return labelled.withColumns(
-        {
-            "best_k": F.lit(sweep.best_k).cast("int"),
-            "eps": F.lit(best and best.eps).cast("double"),
-            "min_samples": F.lit(best and best.min_samples).cast("int"),
-        }
-    )
+def _choose_kmeans(
+    standardized: Standardized, folder: str, settings: ClusteringSettings
+) -> tuple[selection.KMeansSweep, dict[str, DataFrame]]:
+    scaler, points, _ = standardized
+    sweep = selection.sweep_kmeans(points, settings)
+    save_model(points.table.sparkSession, ClusterModel(scaler, sweep.best_centres), folder)
+    return sweep, publish(folder, kmeans_sweep=sweep.to_table(), kmeans_quality=sweep.best_quality())
 
 
-def _report_choices(
-    standardized: Standardized, sweep: selection.KMeansSweep, grid: selection.DbscanGrid, folder: str
-) -> dict[str, DataFrame]:
-    save_model(standardized.points.table.sparkSession, ClusterModel(standardized.scaler, sweep.best_centres), folder)
-    return publish(
-        folder,
-        kmeans_sweep=sweep.to_table(),
-        kmeans_quality=sweep.best_quality(),
-        dbscan_grid=grid.to_table(),
-        method_comparison=selection.compare_methods(sweep, grid),
-    )
+def _with_winners(
+    customers: DataFrame, scaler: Scaler, sweep: selection.KMeansSweep, grid: selection.DbscanGrid
+) -> DataFrame:
+    winners = {
+        "best_k": F.lit(sweep.best_k).cast("int"),
+        "eps": F.lit(grid.best and grid.best.eps).cast("double"),
+        "min_samples": F.lit(grid.best and grid.best.min_samples).cast("int"),
+    }
+    with_kmeans = sweep.with_best_labels(scaler.transform(customers)).drop(*scaler.axes)
+    return grid.with_best_labels(with_kmeans).withColumns(winners)

@@ -12,6 +12,7 @@ from tillroll.operators import cleaning, rfm
 from tillroll.operators.joins import Lookup
 from tillroll.runtime.checkpoints import materialize, materialize_counting
 from tillroll.runtime.concurrency import run_together
+from tillroll.sources import files
 from tillroll.sources.keyed_table import KeyedTable
 from tillroll.sources.schemas import MEASURES
 from tillroll.sources.tables import write_table
@@ -54,19 +55,21 @@ class CustomerLedger:
         version = self.totals.latest_version()
         if version is None:
             raise MissingInputError(f"No starting totals in {self.totals.folder}; give the history first.")
-        messages = cleaning.clean_messages(batch).select("message_id", "customer_id", "invoice", "invoice_date", "total_price")
+        messages = cleaning.clean_messages(batch).select("message_id", *rfm.MEASURED_COLUMNS)
         fresh, count = materialize_counting(_with_is_new(messages, self.messages, version).where("is_new"))
         if not count:
             return
 
         orders = materialize(_with_is_new(_order_totals(fresh), self.orders, version))
-        additions = orders.withColumns({"frequency": F.col("is_new").cast("bigint"), "change_type": F.lit(INSERTED)})
+        additions = orders.withColumns(
+            {"frequency": F.col("is_new").cast("bigint"), "change_type": F.lit(INSERTED)}
+        )
         buyers = Lookup(orders.select("customer_id").distinct())
         saved = self.totals.history(version).join(buyers.hinted, "customer_id", "semi")
         before = self.totals.resolve(saved).replace(UNCHANGED, UPDATED, "change_type")
         run_together(
-            self.spark,
-            [lambda: self.messages.upsert(fresh, version + 1), lambda: self.orders.upsert(orders.where("is_new"), version + 1)],
+            lambda: self.messages.upsert(fresh, version + 1),
+            lambda: self.orders.upsert(orders.where("is_new"), version + 1),
         )
         self.totals.upsert(_add_up(before.unionByName(additions.select(before.columns))), version + 1)
         for table in (self.messages, self.orders, self.totals):
@@ -78,7 +81,9 @@ def split_by_time(feed: DataFrame, batches: int) -> list[DataFrame]:
     first, last = feed.agg(F.min("sent_at"), F.max("sent_at")).first()
     if first is None:
         return []
-    reached = [F.col("sent_at") >= clock.moment(first + (last - first) * step / batches) for step in range(batches)]
+    reached = [
+        F.col("sent_at") >= clock.moment(first + (last - first) * step / batches) for step in range(batches)
+    ]
     return [feed.where(start & ~end) for start, end in itertools.pairwise([*reached, F.lit(False)])]
 
 
@@ -87,7 +92,8 @@ class SegmentRegister:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = StructType.fromDDL("customer_id bigint, segment string")
-        self.folder = folder
+        self.spark = spark
+        self.change_sets = f"{folder}/change_sets"
         self.segments = KeyedTable(spark, f"{folder}/customer_segments", schema, ["customer_id"])
 
     def start(self, customers: DataFrame) -> None:
@@ -97,6 +103,8 @@ class SegmentRegister:
 
     def publish_changes(self, rescored: DataFrame) -> DataFrame:
         """Write the next set under ``change_sets``, apply it and return it. Repeating it finds no changes."""
+        # A set that was written before a stop may have been picked up, so it stands.
+        self.apply_change_sets()
         version = (self.segments.latest_version() or 0) + 1
         known = self.segments.read().withColumnRenamed("segment", "old_segment")
         changes = (
@@ -106,11 +114,19 @@ class SegmentRegister:
             .withColumn("change_type", F.when(F.isnull("old_segment"), INSERTED).otherwise(UPDATED))
             .select("customer_id", *MEASURES, "old_segment", "new_segment", "change_type")
         )
-        saved = write_table(changes, f"{self.folder}/change_sets/{version:012d}")
-        self.segments.upsert(saved.withColumnRenamed("new_segment", "segment"), version)
-        self.segments.compact()
+        saved = write_table(changes, f"{self.change_sets}/{version:012d}")
+        self.apply_change_sets()
         return saved
 
+    def apply_change_sets(self) -> None:
+        """Upsert the written sets in order. A set's number is its version, so none is applied twice."""
+        applied = self.segments.latest_version() or 0
+        for name in files.complete_children(self.spark, self.change_sets):
+            if int(name) > applied:
+                changes = self.spark.read.parquet(f"{self.change_sets}/{name}")
+                self.segments.upsert(changes.withColumnRenamed("new_segment", "segment"), int(name))
+        self.segments.compact()
+
 
 def _order_totals(lines: DataFrame) -> DataFrame:
     names = {"invoice_date": "last_purchase", "total_price": "monetary"}

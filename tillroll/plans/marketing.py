@@ -10,9 +10,13 @@ from tillroll.sources.csv_tables import write_csv
 from tillroll.sources.tables import write_table
 
 
-def export_winback_audience(lines: DataFrame, customers: DataFrame, catalog: DataFrame, folder: str) -> DataFrame:
+def export_winback_audience(
+    lines: DataFrame, customers: DataFrame, catalog: DataFrame, folder: str
+) -> DataFrame:
     """Write ``winback_audience``, and the same as CSV for the mailing tool."""
-    audience = write_table(campaigns.winback_audience(lines, customers, catalog), f"{folder}/winback_audience")
+    audience = write_table(
+        campaigns.winback_audience(lines, customers, catalog), f"{folder}/winback_audience"
+    )
     write_csv(audience, f"{folder}/winback_audience.csv")
     return audience
 
@@ -30,5 +34,5 @@ def save_forecast(forecast: Forecast, folder: str) -> JobResult:
     ]
     if forecast.model is not None:
         actions.append(lambda: forecast.model.write().overwrite().save(f"{folder}/model"))
-    predictions, reports, *_ = run_together(forecast.predictions.sparkSession, actions)
+    predictions, reports, *_ = run_together(*actions)
     return JobResult(predictions, reports)

@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import rfm, segments
-from tillroll.operators.clustering import dbscan, kmeans, neighbours, profiles, selection, silhouette, validity
+from tillroll.operators.clustering import (
+    dbscan,
+    kmeans,
+    neighbours,
+    profiles,
+    selection,
+    silhouette,
+    validity,
+)
 from tillroll.operators.clustering.model import ClusterModel
 from tillroll.operators.clustering.points import Standardized, standardize
 from tillroll.plans import clustering
@@ -45,7 +53,8 @@ def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_warm_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's cluster before and after refitting the model to history and feed together."""
     earlier, latest = run_together(
-        spark, [lambda: _unscored(spark, data_dir), lambda: rfm.measure_customers(purchases_with_feed(spark, data_dir))]
+        lambda: _unscored(spark, data_dir),
+        lambda: rfm.measure_customers(purchases_with_feed(spark, data_dir)),
     )
     model = ClusterModel.from_fixed_start(earlier)
     saved = clustering.save_model(spark, model, scratch_folder(spark, "kmeans"))
@@ -55,7 +64,9 @@ def kmeans_warm_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dbscan_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense groups of customers; the rest are noise, cluster -1."""
-    return dbscan.fit(_unscored(spark, data_dir).points).labels().select("customer_id", "cluster_id", "is_core")
+    return (
+        dbscan.fit(_unscored(spark, data_dir).points).labels().select("customer_id", "cluster_id", "is_core")
+    )
 
 
 def dbscan_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +113,12 @@ def cluster_validity_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Calinski-Harabasz and Davies-Bouldin indices of the segments and of the K-Means clusters."""
     standardized = _scored(spark, data_dir)
     labelled = _with_kmeans_labels(standardized)
-    labellings = validity.Labellings.of(standardized.points, labelled, segments="segment", kmeans="cluster_id")
-    return validity.indices(labellings).select("labelling", "n_clusters", "calinski_harabasz", "davies_bouldin")
+    labellings = validity.Labellings.of(
+        standardized.points, labelled, segments="segment", kmeans="cluster_id"
+    )
+    return validity.indices(labellings).select(
+        "labelling", "n_clusters", "calinski_harabasz", "davies_bouldin"
+    )
 
 
 def silhouette_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +149,9 @@ def rfm_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_axes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of each measure per segment and per K-Means cluster, for radar views."""
     groups = [F.col("segment").alias("segments"), F.col("cluster_id").cast("string").alias("kmeans")]
-    grouped = _everyone_with_kmeans_labels(spark, data_dir).unpivot(list(MEASURES), groups, "labelling", "group_name")
+    grouped = _everyone_with_kmeans_labels(spark, data_dir).unpivot(
+        list(MEASURES), groups, "labelling", "group_name"
+    )
     described = segments.group_profiles(grouped.dropna(subset="group_name"), "group_name", "labelling")
     return segments.profile_axes(described, "labelling", "group_name")
 
@@ -154,9 +171,11 @@ def _with_kmeans_labels(standardized: Standardized) -> DataFrame:
 
 def _with_both_labels(standardized: Standardized) -> DataFrame:
     points = standardized.points
-    fits = [lambda: ClusterModel.from_fixed_start(standardized), lambda: dbscan.fit(points)]
-    model, density = run_together(points.table.sparkSession, fits)
-    return kmeans.assign(density.labels().withColumnRenamed("cluster_id", "dbscan_cluster"), points.axes, model.centres)
+    model, density = run_together(
+        lambda: ClusterModel.from_fixed_start(standardized), lambda: dbscan.fit(points)
+    )
+    labelled = density.labels().withColumnRenamed("cluster_id", "dbscan_cluster")
+    return kmeans.assign(labelled, points.axes, model.centres)
 
 
 def _everyone_with_kmeans_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,9 +15,9 @@ def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchases_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean lines of the history and of the feed together, as far as the measures need them."""
-    columns = ["customer_id", "invoice", "invoice_date", "total_price"]
+    history = purchases(spark, data_dir).select(*rfm.MEASURED_COLUMNS)
     messages = cleaning.clean_messages(Shop(spark, data_dir).line_feed)
-    return purchases(spark, data_dir).select(columns).unionByName(messages.select(columns))
+    return history.unionByName(messages.select(history.columns))
 
 
 def metrics(spark: SparkSession, data_dir: str) -> rfm.Metrics:

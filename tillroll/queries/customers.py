@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import buckets, distributions, ranking, rfm, search
-from tillroll.queries.common import as_doubles, metrics, purchases, scored_customers
+from tillroll.queries.common import as_doubles, metrics, purchases, purchases_with_feed, scored_customers
+from tillroll.runtime.concurrency import run_together
 from tillroll.sources.schemas import MEASURES
 from tillroll.sources.shop import Shop
 
@@ -24,7 +25,9 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores and segments from estimated quintiles, which need no sort."""
     scored = rfm.score_by_estimate(metrics(spark, data_dir).table)
-    return as_doubles(scored.select("customer_id", *MEASURES, "r_score", "f_score", "m_score", "fm_score", "segment"))
+    return as_doubles(
+        scored.select("customer_id", *MEASURES, "r_score", "f_score", "m_score", "fm_score", "segment")
+    )
 
 
 def ordinal_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +71,25 @@ def rfm_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.histograms(metrics(spark, data_dir).table)
 
 
+def measure_skewness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How skewed each measure is, and how much of that the log removes."""
+    return distributions.skewness(metrics(spark, data_dir).table)
+
+
+def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the revenue the top 1, 2, ... 100 percent of customers bring."""
+    return as_doubles(distributions.revenue_concentration(metrics(spark, data_dir).table))
+
+
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the feed has moved customers against the history's score thresholds."""
+    earlier, later = run_together(
+        lambda: metrics(spark, data_dir), lambda: rfm.measure_customers(purchases_with_feed(spark, data_dir))
+    )
+    thresholds = buckets.Cuts.collect(rfm.score_cuts(earlier))
+    return distributions.score_drift(earlier.table, later.table, thresholds)
+
+
 def score_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers by recency score and frequency-spend score."""
     return distributions.score_matrix(scored_customers(spark, data_dir))

@@ -13,7 +13,9 @@ def winback_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valuable lapsed customers, with the action for them and their favourite product."""
     lines, catalog = purchases(spark, data_dir), Shop(spark, data_dir).segment_catalog
     customers = scored_customers(spark, data_dir)
-    return as_doubles(marketing.export_winback_audience(lines, customers, catalog, scratch_folder(spark, "winback")))
+    return as_doubles(
+        marketing.export_winback_audience(lines, customers, catalog, scratch_folder(spark, "winback"))
+    )
 
 
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:

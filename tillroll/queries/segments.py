@@ -72,7 +72,14 @@ def monthly_segment_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_history_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's segment history as periods of validity."""
     timeline = history.monthly_timeline(purchases(spark, data_dir))
-    return snapshots.save_segment_history(timeline.snapshots_at(timeline.cutoffs), scratch_folder(spark, "history"))
+    return snapshots.save_segment_history(
+        timeline.snapshots_at(timeline.cutoffs), scratch_folder(spark, "history")
+    )
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers buy again in the months after."""
+    return as_doubles(history.cohort_retention(purchases(spark, data_dir)))
 
 
 def segments_within_country(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,5 @@
--- uses: measure_values, measures_with_feed, segment_rules, customers
-WITH thresholds AS (
-    SELECT metric, max(value) AS threshold
-    FROM (SELECT *, unnest([1, 2, 3, 4]) AS bucket FROM measure_values)
-    WHERE ceil(position * 5 / greatest(n - 1, 1)) <= bucket
-    GROUP BY metric, bucket
-), buyers AS (
+-- uses: thresholds, measures_with_feed, segment_rules, customers
+WITH buyers AS (
     SELECT customer_id, floor(epoch(TIMESTAMP '2025-03-01' - last_purchase) / 86400)::BIGINT AS recency,
         frequency, monetary
     FROM measures_with_feed WHERE messages > 0

@@ -19,11 +19,12 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_observing(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
-    """Materialize ``frame`` and, in the same pass, take aggregates that give numbers, text or lists of those."""
+    """Materialize ``frame`` and take aggregates in the same pass. They must give numbers, text or lists."""
     observed = frame.observe("seen", *(column.alias(name) for name, column in aggregates.items()))
     saved = materialize(observed)
-    # Not through an Observation: in Spark 4.1 that makes the session, and so fitted MLlib models, unserializable.
-    return saved, Row(**json.loads(observed._jdf.queryExecution().observedMetrics().apply("seen").json()))
+    # In Spark 4.1 an Observation leaves the session unserializable, which breaks fitted MLlib models.
+    seen = observed._jdf.queryExecution().observedMetrics().apply("seen")
+    return saved, Row(**json.loads(seen.json()))
 
 
 def materialize_counting(frame: DataFrame) -> tuple[DataFrame, int]:

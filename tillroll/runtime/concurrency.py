@@ -1,6 +1,6 @@
 """Keeping all cores busy when a table or an action is small."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 _THREADS = 6
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
-    """Run the actions concurrently, in the caller's job group, and return their results in order."""
+def run_together(*actions: Callable[[], Any]) -> list[Any]:
+    """Run independent actions concurrently, in the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(_THREADS) as pool:
+        spark = SparkSession.active()
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 

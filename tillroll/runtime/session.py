@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-SESSION_DEFAULTS = {
+SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Spark removes a checkpoint once nothing refers to it, which a long-running stream depends on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -16,4 +16,4 @@ SESSION_DEFAULTS = {
 
 def build_session(app_name: str) -> SparkSession:
     """Start or join a session; the master, resources and checkpoint folder come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()

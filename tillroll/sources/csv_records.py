@@ -29,8 +29,11 @@ _WELL_FORMED_RECORD = r"\A" + ",".join([f"(?:{_ANY_FIELD})"] * len(RAW_LINES)) +
 
 def read_records(spark: SparkSession, location: str) -> DataFrame:
     """All lines of the files under a location, as ``file_name`` and ``line_text``."""
-    text = spark.read.option("recursiveFileLookup", True).text(location)
-    return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line_text"))
+    # Left to itself the reader would also end a line at a lone carriage return inside a field.
+    lines = spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
+    text = F.col("value")
+    without_ending = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return lines.select(F.col("_metadata.file_path").alias("file_name"), without_ending.alias("line_text"))
 
 
 def good_records(records: DataFrame) -> DataFrame:

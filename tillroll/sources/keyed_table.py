@@ -35,7 +35,7 @@ class KeyedTable:
         self._write(rows, version, _CHANGES)
 
     def history(self, as_of: int | None = None) -> DataFrame:
-        """The stored rows with their ``_version``, superseded ones included. Filter this, then ``resolve``."""
+        """All stored rows with their ``_version``, superseded ones too. Filter this, then ``resolve``."""
         locations = [self._location(*part) for part in self._live_parts(as_of)]
         schema = StructType([*self.schema]).add("_version", "long")
         if not locations:

@@ -39,9 +39,8 @@ def write_table(frame: DataFrame, location: str) -> DataFrame:
 
 def write_tables(frames: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Write several tables at once, each under its name in ``folder``, and return them as read back."""
-    spark = next(iter(frames.values())).sparkSession
     writes = [partial(write_table, frame, f"{folder}/{name}") for name, frame in frames.items()]
-    return dict(zip(frames, run_together(spark, writes)))
+    return dict(zip(frames, run_together(*writes)))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -28,11 +28,13 @@ class Baseline:
         metrics = rfm.measure_customers(orders)
         thresholds = write_table(rfm.score_cuts(metrics), f"{folder}/thresholds")
         scored = rfm.with_scores(metrics.table, buckets.Cuts.collect(thresholds).bucket_by_rank)
-        return cls(folder, orders, thresholds, write_table(rfm.with_log_features(scored), f"{folder}/customers"))
+        customers = write_table(rfm.with_log_features(scored), f"{folder}/customers")
+        return cls(folder, orders, thresholds, customers)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Baseline":
-        return cls(folder, *(spark.read.parquet(f"{folder}/{name}") for name in ("orders", "thresholds", "customers")))
+        tables = [spark.read.parquet(f"{folder}/{name}") for name in ("orders", "thresholds", "customers")]
+        return cls(folder, *tables)
 
     def as_streams(self) -> tuple[DataFrame, DataFrame]:
         """The orders and the customers as streams that deliver everything in a job's first batch."""

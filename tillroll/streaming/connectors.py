@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillroll.errors import SettingsError
 from tillroll.sources import files
 from tillroll.sources.keyed_table import KeyedTable
 
@@ -41,7 +42,19 @@ class RunningJob(NamedTuple):
         return self.read()
 
 
-def read_stream(spark: SparkSession, location: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+def await_all(jobs: Sequence[RunningJob]) -> None:
+    """Wait until every job has ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([job.query.awaitTermination(1) for job in jobs]):
+            pass
+    finally:
+        for job in jobs:
+            job.query.stop()
+
+
+def read_stream(
+    spark: SparkSession, location: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, or a single file."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
@@ -67,12 +80,18 @@ def upsert_rows(changes: DataFrame, key: Sequence[str], destination: Destination
 
 
 def upsert_batches(
-    stream: DataFrame, to_changes: Callable[[DataFrame], DataFrame], table: KeyedTable, destination: Destination
+    stream: DataFrame,
+    to_changes: Callable[[DataFrame], DataFrame],
+    table: KeyedTable,
+    destination: Destination,
 ) -> RunningJob:
     """Upsert ``to_changes(batch)`` with the batch's number as version, so that a replay is recognised."""
 
     def write(batch: DataFrame, number: int) -> None:
-        if table.latest_version() == number:
+        saved = table.latest_version()
+        if saved is not None and saved > number:
+            raise SettingsError(f"{table.folder} is ahead of its checkpoint; start the job in a new folder.")
+        if saved == number:
             # The rows are saved, but Spark commits a batch's state only if the batch is computed.
             batch.write.format("noop").mode("overwrite").save()
         else:
@@ -91,7 +110,7 @@ def _start(spark: SparkSession, writer: DataStreamWriter, destination: Destinati
     try:
         for key in unset:
             spark.conf.set(key, defaults[key])
-        return writer.option("checkpointLocation", f"{destination.folder}/checkpoint").trigger(**trigger).start()
+        return writer.trigger(**trigger).start(checkpointLocation=f"{destination.folder}/checkpoint")
     finally:
         for key in unset:
             spark.conf.unset(key)

@@ -41,7 +41,9 @@ def track_metrics(raw: DataFrame, destination: Destination) -> RunningJob:
     return RunningJob(job.query, read)
 
 
-def score_buyers(feed: DataFrame, baseline: Baseline, anchor: datetime, destination: Destination) -> RunningJob:
+def score_buyers(
+    feed: DataFrame, baseline: Baseline, anchor: datetime, destination: Destination
+) -> RunningJob:
     """Rescore customers as they buy, against the baseline's thresholds."""
     thresholds = buckets.Cuts.collect(baseline.thresholds)
     scored = rfm.with_scores(_buyer_metrics(feed, baseline, anchor), thresholds.bucket_by_value)

@@ -24,8 +24,9 @@ def track_daily_figures(feed: DataFrame, destination: Destination) -> RunningJob
     dated = lines.where(F.col("invoice_day").isNotNull())
     values = [F.col(column).cast("string").alias(name) for name, column in _DAILY_DISTINCT.items()]
     sightings = dated.unpivot("invoice_day", values, "kind", "value").dropna()
+    amounts = once_per_message(dated, "invoice_day", "total_price")
     days = (
-        stack(once_per_message(dated, "invoice_day", "total_price"), first_sightings(sightings, sightings.columns))
+        stack(amounts, first_sightings(sightings, sightings.columns))
         .groupBy("invoice_day")
         .agg(
             F.count("total_price").alias("line_count"),
@@ -45,9 +46,10 @@ def monitor_quality(feed: DataFrame, destination: Destination) -> RunningJob:
         F.coalesce(cleaning.rejection_reason(), F.lit("kept")).alias("outcome"),
         (F.col("sent_at") - F.col("invoice_date") > clock.days(1)).alias("is_late"),
     )
+    messages = once_per_message(deliveries, "hour_start", "outcome", "is_late")
     outcome = F.col("outcome")
     hours = (
-        stack(deliveries.select("hour_start"), once_per_message(deliveries, "hour_start", "outcome", "is_late"))
+        stack(deliveries.select("hour_start"), messages)
         .groupBy("hour_start")
         .agg(
             F.count_if(outcome.isNull()).alias("deliveries"),
