@@ -157,4 +157,4 @@ def compare_methods(sweep: KMeansSweep, grid: DbscanGrid) -> DataFrame:
 
 def quality_scores(labellings: validity.Labellings) -> DataFrame:
     """Per labelling: inertia, Calinski-Harabasz, Davies-Bouldin and silhouette."""
-    return validity.indices(labellings).join(silhouette.mean_silhouettes(labellings), "labelling")
+    return labellings.report(validity.indices(labellings), silhouette.mean_silhouettes(labellings))

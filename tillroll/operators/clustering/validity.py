@@ -1,7 +1,7 @@
 """How compact and how far apart clusters are, for several labellings of the same points at once."""
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from tillroll.functions import geometry
 from tillroll.functions.arithmetic import percent_of_total, ratio
 from tillroll.operators.clustering.points import Points
 from tillroll.operators.joins import Lookup
+from tillroll.sources.tables import small_table
 
 
 @dataclass(frozen=True)
@@ -18,12 +19,22 @@ class Labellings:
 
     table: DataFrame
     points: Points
+    names: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, points: Points, labelled: DataFrame, /, **label_columns: str) -> "Labellings":
         """Name some label columns of ``labelled``, which holds the points. Labels become text."""
         labels = [F.col(column).cast("string").alias(name) for name, column in label_columns.items()]
-        return cls(labelled.unpivot(["customer_id", *points.axes], labels, "labelling", "cluster_id"), points)
+        stacked = labelled.unpivot(["customer_id", *points.axes], labels, "labelling", "cluster_id")
+        return cls(stacked, points, tuple(label_columns))
+
+    def report(self, *scores: DataFrame) -> DataFrame:
+        """Scores side by side, with a row for every named labelling even if there are no points."""
+        report = reduce(lambda left, right: left.join(right, "labelling"), scores)
+        if self.points.rows:
+            return report
+        names = small_table(report.sparkSession, [(name,) for name in self.names], "labelling string")
+        return names.join(report, "labelling", "left").fillna({"n_points": 0, "n_clusters": 0})
 
     @cached_property
     def moments(self) -> Lookup:
@@ -104,7 +115,7 @@ def davies_bouldin(labellings: Labellings) -> DataFrame:
 
 def indices(labellings: Labellings) -> DataFrame:
     """Per labelling: sizes, inertia and both indices."""
-    return calinski_harabasz(labellings).join(davies_bouldin(labellings), "labelling")
+    return labellings.report(calinski_harabasz(labellings), davies_bouldin(labellings))
 
 
 def agreement(labelled: DataFrame) -> DataFrame:

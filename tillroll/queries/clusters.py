@@ -131,7 +131,9 @@ def silhouette_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     standardized = _scored(spark, data_dir)
     labels = {"segments": "segment", "kmeans": "cluster_id", "dbscan": "dbscan_cluster"}
     labellings = validity.Labellings.of(standardized.points, _with_both_labels(standardized), **labels)
-    scores = validity.calinski_harabasz(labellings).join(silhouette.mean_silhouettes(labellings), "labelling")
+    scores = labellings.report(
+        validity.calinski_harabasz(labellings), silhouette.mean_silhouettes(labellings)
+    )
     return scores.select("labelling", "n_points", F.col("n_clusters").alias("n_groups"), "silhouette")
 
 

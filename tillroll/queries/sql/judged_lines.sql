@@ -6,5 +6,6 @@ SELECT *,
     try_cast(trunc(customer_id) AS BIGINT) AS buyer,
     CASE WHEN buyer IS NULL THEN 'anonymous'
         WHEN starts_with(invoice, 'C') THEN 'cancelled'
-        WHEN (quantity > 0 AND price > 0 AND exact_price IS NOT NULL) IS NOT TRUE THEN 'not_positive' END AS reason
+        WHEN (quantity > 0 AND price > 0 AND isfinite(price) AND exact_price IS NOT NULL) IS NOT TRUE
+            THEN 'not_positive' END AS reason
 FROM (SELECT * FROM invoice_lines UNION ALL BY NAME SELECT * FROM line_feed)
