@@ -1,11 +1,15 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import shops
+from tests.helpers import physical_plan
+from tillroll.queries.registry import all_queries
 from tillroll.runtime import limits
+from tillroll.runtime.checkpoints import materialize
 from tillroll.runtime.session import SESSION_SETTINGS
 
 
@@ -74,3 +78,25 @@ def odd_shop(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory):
     return shops.write_shop(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def answers(spark, request):
+    """The results of the module's ``query`` marks. Planning dominates, so they are computed side by side."""
+
+    def run(name, folder):
+        result = all_queries()[name](spark, folder)
+        plan = physical_plan(result)
+        assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+        return materialize(result)
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    wanted = sorted({mark.args for test in tests for mark in test.iter_markers("query")})
+    with ThreadPoolExecutor(4) as pool:
+        return {(name, shop): pool.submit(run, name, request.getfixturevalue(shop)) for name, shop in wanted}
+
+
+@pytest.fixture
+def answer(answers, request):
+    """The result of the query that the test's ``query`` mark names."""
+    return answers[request.node.get_closest_marker("query").args].result()

@@ -10,7 +10,7 @@ import pytest
 from tests import brute_force
 from tests.helpers import assert_same_rows
 from tests.shops import run_statement
-from tillroll.queries import clusters, jobs, streams
+from tillroll.queries import clusters
 from tillroll.settings import ClusteringSettings
 
 MEASURES = ["recency", "frequency", "monetary"]
@@ -92,25 +92,31 @@ def with_nulls(frame):
     return frame.astype(object).where(frame.notna(), None).itertuples(index=False)
 
 
-@pytest.mark.parametrize("shop", ["larger", "odd"])
-def test_kmeans_fixed_start(spark, request, shop):
+@pytest.mark.parametrize(
+    "shop",
+    [
+        pytest.param(shop, marks=pytest.mark.query("kmeans_fixed_start", f"{shop}_shop"))
+        for shop in ("larger", "odd")
+    ],
+)
+def test_kmeans_fixed_start(answer, request, shop):
     truth = request.getfixturevalue(shop)
     distance = brute_force.distances(truth.points, truth.centres).min(axis=1)
-    assert_same_rows(
-        clusters.kmeans_fixed_start(spark, truth.folder), rows(truth.ids, truth.kmeans, distance)
-    )
+    assert_same_rows(answer, rows(truth.ids, truth.kmeans, distance))
 
 
-def test_kmeans_clusters(spark, larger):
-    found = clusters.kmeans_clusters(spark, larger.folder).orderBy("customer_id").toPandas()
+@pytest.mark.query("kmeans_clusters", "larger_shop")
+def test_kmeans_clusters(answer, larger):
+    found = answer.orderBy("customer_id").toPandas()
     labels = found.cluster_id.to_numpy()
     larger.assert_sound(labels, 3)
     to_mean = np.linalg.norm(larger.points - brute_force.centroids(larger.points, labels)[labels], axis=1)
     assert found.centre_distance.to_numpy() == pytest.approx(to_mean)
 
 
-def test_kmeans_sweep(spark, larger):
-    sweep = clusters.kmeans_sweep(spark, larger.folder).orderBy("k", "cluster_id").toPandas()
+@pytest.mark.query("kmeans_sweep", "larger_shop")
+def test_kmeans_sweep(answer, larger):
+    sweep = answer.orderBy("k", "cluster_id").toPandas()
     assert sweep.k.unique().tolist() == list(range(2, 11))
     assert set(sweep.k[sweep.is_best]) == {sweep.k[sweep.silhouette.idxmax()]}
     for k, fit in sweep.groupby("k"):
@@ -126,44 +132,50 @@ def test_kmeans_sweep(spark, larger):
         assert tuple(fit[["inertia", "silhouette", "calinski_harabasz"]].iloc[0]) == pytest.approx(expected)
 
 
-def test_kmeans_warm_refresh(spark, odd):
+@pytest.mark.query("kmeans_warm_refresh", "odd_shop")
+def test_kmeans_warm_refresh(answer, odd):
     latest = odd.table("measures_with_feed").dropna(subset="recency")
     before = dict(rows(odd.ids, odd.kmeans))
     now = rows(latest.customer_id, brute_force.lloyd(odd.scale(latest), odd.centres)[1])
     expected = [(customer, before.get(customer), label) for customer, label in now]
-    assert_same_rows(clusters.kmeans_warm_refresh(spark, odd.folder), expected)
+    assert_same_rows(answer, expected)
 
 
-def test_stream_cluster_assignment(spark, odd):
+@pytest.mark.query("stream_cluster_assignment", "odd_shop")
+def test_stream_cluster_assignment(answer, odd):
     buyers = odd.table("stream_segment_scoring")
     placed = buyers[buyers.recency >= 0]
     distances = brute_force.distances(odd.scale(placed), odd.centres)
     unplaced = [(customer, None, None) for customer in buyers.drop(placed.index).customer_id]
     assert len(unplaced) == 2
     expected = [*rows(placed.customer_id, distances.argmin(axis=1), distances.min(axis=1)), *unplaced]
-    assert_same_rows(streams.stream_cluster_assignment(spark, odd.folder), expected)
+    assert_same_rows(answer, expected)
 
 
-def test_dbscan_clusters(spark, larger):
+@pytest.mark.query("dbscan_clusters", "larger_shop")
+def test_dbscan_clusters(answer, larger):
     assert_same_rows(
-        clusters.dbscan_clusters(spark, larger.folder),
+        answer,
         rows(larger.ids, larger.dbscan, larger.neighbours >= 5),
     )
 
 
-def test_dbscan_grid(spark, larger):
+@pytest.mark.query("dbscan_grid", "larger_shop")
+def test_dbscan_grid(answer, larger):
     expected = [(*entry, entry == larger.best_setting) for entry in larger.grid]
-    assert_same_rows(clusters.dbscan_grid(spark, larger.folder), expected)
+    assert_same_rows(answer, expected)
 
 
-def test_method_comparison(spark, odd):
-    found = {row.method_name: row[1:] for row in clusters.method_comparison(spark, odd.folder).collect()}
+@pytest.mark.query("method_comparison", "odd_shop")
+def test_method_comparison(spark, answer, odd):
+    found = {row.method_name: row[1:] for row in answer.collect()}
     best = clusters.kmeans_sweep(spark, odd.folder).where("is_best").first()
     assert found == {"K-Means": (best.k, 0, best.silhouette), "DBSCAN": pytest.approx(odd.best_setting[2:])}
 
 
-def test_cluster_customers(spark, odd):
-    found = jobs.cluster_customers(spark, odd.folder).orderBy("customer_id").toPandas()
+@pytest.mark.query("cluster_customers", "odd_shop")
+def test_cluster_customers(answer, odd):
+    found = answer.orderBy("customer_id").toPandas()
     labelled, best = found.dropna(), odd.best_setting[:2]
     assert found.customer_id.tolist() == odd.everyone.customer_id.tolist()
     assert labelled.customer_id.tolist() == odd.ids
@@ -172,12 +184,14 @@ def test_cluster_customers(spark, odd):
     odd.assert_sound(labelled.kmeans_cluster.to_numpy(int), found.best_k[0])
 
 
-def test_neighbour_distances(spark, larger):
+@pytest.mark.query("neighbour_distances", "larger_shop")
+def test_neighbour_distances(answer, larger):
     nearest = np.sort(brute_force.distances(larger.points, larger.points))[:, [2, 4, 9, 14]]
-    assert_same_rows(clusters.neighbour_distances(spark, larger.folder), rows(larger.ids, *nearest.T))
+    assert_same_rows(answer, rows(larger.ids, *nearest.T))
 
 
-def test_outlier_customers(spark, sample):
+@pytest.mark.query("outlier_customers", "sample_shop")
+def test_outlier_customers(answer, sample):
     noise = sample.dbscan == -1
     axis = np.abs(sample.points).argmax(axis=1)
     columns = [
@@ -190,39 +204,43 @@ def test_outlier_customers(spark, sample):
     columns += [sample.neighbours, np.array(MEASURES)[axis], sample.points[np.arange(len(axis)), axis]]
     assert noise.any()
     assert_same_rows(
-        clusters.outlier_customers(spark, sample.folder), itertools.compress(rows(*columns), noise)
+        answer, itertools.compress(rows(*columns), noise)
     )
 
 
-def test_cluster_profiles(spark, odd):
+@pytest.mark.query("cluster_profiles", "odd_shop")
+def test_cluster_profiles(answer, odd):
     expected = [
         (name, label, *members[MEASURES].mean(), len(members), 100 * len(members) / len(odd.ids))
         for name, labels in (("kmeans", odd.kmeans), ("dbscan", odd.dbscan))
         for label, members in odd.dated.groupby(labels)
     ]
-    assert_same_rows(clusters.cluster_profiles(spark, odd.folder), expected)
+    assert_same_rows(answer, expected)
 
 
-def test_name_clusters(spark, sample):
+@pytest.mark.query("name_clusters", "sample_shop")
+def test_name_clusters(answer, sample):
     composite = sample.dated.groupby(sample.kmeans)[["r_score", "f_score", "m_score"]].mean().sum(axis=1)
     names = pd.Series(
         ["Champions", "Loyal Customers", "At Risk", "Hibernating"],
         composite.sort_values(ascending=False).index,
     )
     expected = rows(sample.ids, sample.kmeans, composite[sample.kmeans], names[sample.kmeans])
-    assert_same_rows(clusters.name_clusters(spark, sample.folder), expected)
+    assert_same_rows(answer, expected)
 
 
-def test_cluster_inertia(spark, odd):
+@pytest.mark.query("cluster_inertia", "odd_shop")
+def test_cluster_inertia(answer, odd):
     total = float(brute_force.inertia(odd.points, odd.kmeans))
     expected = [
         (label, len(members), *members.mean(), float(len(members) * members.var(ddof=0).sum()), total)
         for label, members in pd.DataFrame(odd.points).groupby(odd.kmeans)
     ]
-    assert_same_rows(clusters.cluster_inertia(spark, odd.folder), expected)
+    assert_same_rows(answer, expected)
 
 
-def test_cluster_validity_indices(spark, odd):
+@pytest.mark.query("cluster_validity_indices", "odd_shop")
+def test_cluster_validity_indices(answer, odd):
     expected = [
         (
             name,
@@ -232,16 +250,18 @@ def test_cluster_validity_indices(spark, odd):
         )
         for name, labels in (("segments", odd.segments), ("kmeans", odd.kmeans))
     ]
-    assert_same_rows(clusters.cluster_validity_indices(spark, odd.folder), expected)
+    assert_same_rows(answer, expected)
 
 
-def test_silhouette_exact(spark, larger):
+@pytest.mark.query("silhouette_exact", "larger_shop")
+def test_silhouette_exact(answer, larger):
     scores = brute_force.silhouettes(larger.points, larger.segments)
     expected = rows(larger.ids, larger.segments, scores, np.full_like(scores, scores.mean()))
-    assert_same_rows(clusters.silhouette_exact(spark, larger.folder), expected)
+    assert_same_rows(answer, expected)
 
 
-def test_silhouette_estimate(spark, sample):
+@pytest.mark.query("silhouette_estimate", "sample_shop")
+def test_silhouette_estimate(answer, sample):
     expected = [
         (name, len(labels), len(set(labels)), sample.silhouette(labels))
         for name, labels in (
@@ -250,25 +270,45 @@ def test_silhouette_estimate(spark, sample):
             ("dbscan", sample.dbscan),
         )
     ]
-    assert_same_rows(clusters.silhouette_estimate(spark, sample.folder), expected)
+    assert_same_rows(answer, expected)
 
 
-def test_segment_cluster_agreement(spark, odd):
+@pytest.mark.query("segment_cluster_agreement", "odd_shop")
+def test_segment_cluster_agreement(answer, odd):
     index = brute_force.adjusted_rand(odd.segments, odd.kmeans)
     expected = [
         (segment, int(label), len(members), 100 * len(members) / (odd.segments == segment).sum(), index)
         for (segment, label), members in odd.dated.groupby(["segment", odd.kmeans])
     ]
-    assert_same_rows(clusters.segment_cluster_agreement(spark, odd.folder), expected)
+    assert_same_rows(answer, expected)
 
 
-def test_rfm_points_and_profile_axes(spark, odd):
+@pytest.mark.query("rfm_points", "odd_shop")
+def test_rfm_points_and_profile_axes(spark, answer, odd):
     tagged = odd.everyone[["customer_id", *MEASURES, "segment"]].astype({"recency": "Int64"})
     tagged["tag"] = tagged.customer_id.map(dict(rows(odd.ids, odd.kmeans.astype(str))))
-    assert_same_rows(clusters.rfm_points(spark, odd.folder), with_nulls(tagged))
+    assert_same_rows(answer, with_nulls(tagged))
     expected = [
         (name, *row)
         for name, group in (("segments", "segment"), ("kmeans", "tag"))
         for row in with_nulls(tagged.groupby(group)[MEASURES].mean().reset_index().melt(group))
     ]
     assert_same_rows(clusters.profile_axes(spark, odd.folder), expected)
+
+
+@pytest.mark.parametrize(
+    "expected",
+    [
+        pytest.param(expected, marks=pytest.mark.query(name, "empty_shop"), id=name)
+        for name, expected in {
+            "cluster_validity_indices": [("segments", 0, None, None), ("kmeans", 0, None, None)],
+            "silhouette_estimate": [(name, 0, 0, None) for name in ("segments", "kmeans", "dbscan")],
+            "kmeans_clusters": [],
+            "kmeans_warm_refresh": [],
+            "neighbour_distances": [],
+            "silhouette_exact": [],
+        }.items()
+    ],
+)
+def test_without_points(answer, expected):
+    assert_same_rows(answer, expected)

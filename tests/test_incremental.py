@@ -33,17 +33,18 @@ class TestKeyedTable:
         assert_same_rows(table.read(as_of=0), [(1, "a"), (2, "b")])
 
     def test_a_half_written_version_is_invisible(self, table, tmp_path):
-        (tmp_path / "000000000002-changes").mkdir()
-        (tmp_path / "000000000002-changes" / "part-0.parquet").write_text("half a file")
+        (tmp_path / "000000000002-000000000002").mkdir()
+        (tmp_path / "000000000002-000000000002" / "part-0.parquet").write_text("half a file")
         assert table.latest_version() == 1 and table.read().count() == 3
 
     def test_compaction_keeps_the_rows_and_shortens_the_read(self, spark, table):
-        table.compact(max_parts=1)
-        table.upsert(small_table(spark, [(1, "z")], table.schema), 2)
-        assert_same_rows(table.read(), [(1, "z"), (2, None), (3, "c")])
-        assert {
-            name.split("/")[-2] for name in table.read().inputFiles()
-        } == {"000000000001-snapshot", "000000000002-changes"}
+        for version in range(2, 7):
+            table.upsert(small_table(spark, [(3, str(version)), (10 + version, "x")], table.schema), version)
+            table.compact(fan_in=2)
+        assert_same_rows(table.read(), [(1, "a"), (2, None), (3, "6"), *((n, "x") for n in range(12, 17))])
+        assert_same_rows(table.read(as_of=3), [(1, "a"), (2, None), (3, "3"), (12, "x"), (13, "x")])
+        folders = {name.split("/")[-2] for name in table.read().inputFiles()}
+        assert folders == {f"{first:012d}-{last:012d}" for first, last in ((0, 0), (1, 4), (5, 6))}
 
 
 def test_the_ledger_survives_a_stop_and_ignores_a_replay(spark, odd_shop, tmp_path, monkeypatch):

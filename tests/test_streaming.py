@@ -1,5 +1,6 @@
 """Every streaming job gives its batch result, whatever the arrival order and although it crashes."""
 
+import os
 import random
 
 import pytest
@@ -107,6 +108,23 @@ def test_a_message_delivered_again_after_a_restart_is_appended_once(spark, tmp_p
     assert_same_rows(as_doubles(result), run_statement("stream_clean_lines", odd_shop))
 
 
+def test_a_running_job_picks_up_a_file_however_old(spark, tmp_path, odd_shop):
+    inbox = Inbox(spark, tmp_path)
+    inbox.deliver(ODD_FEED[:30])
+    job = feed.clean_continuously(inbox.stream, inbox.destination._replace(interval="100 milliseconds"))
+    try:
+        job.query.processAllAvailable()
+        write_rows(tmp_path / "old.parquet", ODD_FEED[30:], LINE_FEED)
+        os.utime(tmp_path / "old.parquet", (10**9, 10**9))
+        (tmp_path / "old.parquet").rename(inbox.folder / "old.parquet")
+        # The first call can be answered by a listing that began before the file arrived.
+        job.query.processAllAvailable()
+        job.query.processAllAvailable()
+    finally:
+        job.query.stop()
+    assert_same_rows(as_doubles(job.read()), run_statement("stream_clean_lines", odd_shop))
+
+
 def test_a_frozen_baseline_ignores_a_changed_history(spark, sample_shop, baseline):
     again = Baseline.freeze(purchases(spark, sample_shop), baseline.folder)
     assert again.customers.count() == 49

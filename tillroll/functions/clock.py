@@ -9,10 +9,13 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Stands in for the latest date of a table that has none; nothing is measured from it then.
+ANY_TIME = datetime(2000, 1, 1)
 
-def moment(value: datetime | date | str | None) -> Column:
+
+def moment(value: datetime | date | str) -> Column:
     """A zone-less literal."""
-    return F.lit(None if value is None else str(value)).cast("timestamp_ntz")
+    return F.lit(str(value)).cast("timestamp_ntz")
 
 
 def days(count: int) -> Column:

@@ -1,7 +1,7 @@
 """How compact and how far apart clusters are, for several labellings of the same points at once."""
 
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,11 +30,11 @@ class Labellings:
 
     def report(self, *scores: DataFrame) -> DataFrame:
         """Scores side by side, with a row for every named labelling even if there are no points."""
-        report = reduce(lambda left, right: left.join(right, "labelling"), scores)
-        if self.points.rows:
-            return report
-        names = small_table(report.sparkSession, [(name,) for name in self.names], "labelling string")
-        return names.join(report, "labelling", "left").fillna({"n_points": 0, "n_clusters": 0})
+        rows = small_table(self.table.sparkSession, [(name,) for name in self.names], "labelling string")
+        for table in scores:
+            rows = rows.unionByName(table, allowMissingColumns=True)
+        merged = rows.groupBy("labelling").agg(*(F.max(name).alias(name) for name in rows.columns[1:]))
+        return merged.fillna({"n_points": 0, "n_clusters": 0})
 
     @cached_property
     def moments(self) -> Lookup:
@@ -95,7 +95,10 @@ def calinski_harabasz(labellings: Labellings) -> DataFrame:
 
 
 def davies_bouldin(labellings: Labellings) -> DataFrame:
-    """Per labelling: the mean overlap of each cluster with its worst rival (Davies and Bouldin 1979)."""
+    """Per labelling: the mean overlap of each cluster with its worst rival (Davies and Bouldin 1979).
+
+    The centroids of a labelling meet in one row, so this suits segments and K-Means, which have few.
+    """
     axes = labellings.points.axes
     clusters = (
         labellings.with_centroid_distance()

@@ -41,7 +41,7 @@ class Forecast(NamedTuple):
 
 def make_examples(lines: DataFrame, horizon_days: int = 90) -> Examples:
     """Test on the last ``horizon_days`` of the data, and train on as many days before them."""
-    latest = lines.agg(F.coalesce(F.max("invoice_date"), clock.moment("1970-01-01"))).first()[0]
+    latest = lines.agg(F.max("invoice_date")).first()[0] or clock.ANY_TIME
     cutoffs = [latest + timedelta(days=1 - periods * horizon_days) for periods in (2, 1, 0)]
     is_training, is_test = (F.col("cutoff") == clock.moment(cutoff) for cutoff in cutoffs[:2])
 

@@ -62,7 +62,8 @@ def measure_totals(totals: DataFrame, analysis_date: datetime | None = None) ->
     saved, seen = materialize_observing(
         totals, rows=F.count(F.lit(1)), latest=F.max("last_purchase").cast("string")
     )
-    anchor = clock.moment(analysis_date) if analysis_date else clock.moment(seen.latest) + clock.days(1)
+    latest = clock.moment(seen.latest or clock.ANY_TIME)
+    anchor = clock.moment(analysis_date) if analysis_date else latest + clock.days(1)
     return Metrics(saved.withColumn("recency", recency(anchor)), seen.rows)
 
 

@@ -22,7 +22,7 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.tillroll.broadcastBytes", 48 * 1024 * 1024)
 
 # A group is ranked by one window up to this many rows, and range by range beyond it.
-WINDOW_ROWS = Limit("spark.tillroll.windowRows", 100_000)
+WINDOW_ROWS = Limit("spark.tillroll.windowRows", 500_000)
 
 # A graph is contracted by joins until it has no more edges than this.
 GRAPH_EDGES = Limit("spark.tillroll.graphEdges", 2_000_000)

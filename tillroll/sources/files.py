@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 _COMPLETION_MARKER = "_SUCCESS"
+_HIDDEN_PREFIXES = ("_", ".")
 
 
 def has_data(spark: SparkSession, location: str) -> bool:
@@ -11,7 +12,7 @@ def has_data(spark: SparkSession, location: str) -> bool:
     for match in file_system.globStatus(path) or ():
         found = file_system.listFiles(match.getPath(), True)
         while found.hasNext():
-            if not found.next().getPath().getName().startswith(("_", ".")):
+            if not found.next().getPath().getName().startswith(_HIDDEN_PREFIXES):
                 return True
     return False
 
@@ -39,10 +40,21 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     file_system.create(marker).close()
 
 
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly below a folder, without those that Spark treats as hidden."""
+    file_system, pattern = _resolve(spark, f"{folder}/*")
+    apache = spark._jvm.org.apache
+    paths = apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(pattern))
+    # Joined in the JVM, because fetching the paths one by one takes a call each.
+    each = apache.commons.collections4.IteratorUtils.getIterator(paths)
+    listing = apache.commons.lang3.StringUtils.join(each, "\n")
+    names = (line.rpartition("/")[2] for line in listing.splitlines())
+    return sorted(name for name in names if not name.startswith(_HIDDEN_PREFIXES))
+
+
 def complete_children(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the completely written folders directly below ``folder``."""
-    file_system, markers = _resolve(spark, f"{folder}/*/{_COMPLETION_MARKER}")
-    return sorted(match.getPath().getParent().getName() for match in file_system.globStatus(markers) or ())
+    """The sorted names of the completely written folders directly below a folder."""
+    return [name for name in children(spark, folder) if is_complete(spark, f"{folder}/{name}")]
 
 
 def _resolve(spark: SparkSession, location: str):

@@ -1,7 +1,9 @@
 """A Parquet table that takes upserts."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,12 @@ from pyspark.sql.types import StructType
 from tillroll.sources import files
 from tillroll.sources.tables import small_table
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+
+class _Part(NamedTuple):
+    """A folder with the rows that a run of versions changed."""
+
+    first: int
+    last: int
 
 
 @dataclass(frozen=True)
@@ -18,8 +25,7 @@ class KeyedTable:
     """Each upsert writes only its own rows, to a numbered folder; the highest number wins for each key.
 
     A folder counts once it is complete, so readers never see half an upsert and a stopped one is simply
-    written again. Nothing is deleted: folders older than the newest snapshot are unused and can be left
-    to a retention rule.
+    written again. Nothing is deleted: folders that a merged one covers can be left to a retention rule.
     """
 
     spark: SparkSession
@@ -28,48 +34,56 @@ class KeyedTable:
     key: Sequence[str]
 
     def latest_version(self) -> int | None:
-        return max((version for version, _ in self._parts()), default=None)
+        return next((part.last for part in self._live_parts()), None)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Save rows with distinct keys as the given version."""
-        self._write(rows, version, _CHANGES)
+        self._write(rows, _Part(version, version))
 
-    def history(self, as_of: int | None = None) -> DataFrame:
+    def history(self, as_of: float = math.inf) -> DataFrame:
         """All stored rows with their ``_version``, superseded ones too. Filter this, then ``resolve``."""
-        locations = [self._location(*part) for part in self._live_parts(as_of)]
-        schema = StructType([*self.schema]).add("_version", "long")
-        if not locations:
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*locations)
+        return self._read(list(self._live_parts(as_of)))
 
     def resolve(self, history: DataFrame) -> DataFrame:
         """The newest row of each key."""
         newest = F.max_by(F.struct(self.schema.names), "_version").alias("row")
         return history.groupBy(*self.key).agg(newest).select("row.*")
 
-    def read(self, as_of: int | None = None) -> DataFrame:
+    def read(self, as_of: float = math.inf) -> DataFrame:
         """The table as it stands, or as it stood at a version."""
-        history = self.history(as_of)
-        return self.resolve(history) if len(self._live_parts(as_of)) > 1 else history.drop("_version")
-
-    def compact(self, max_parts: int = 32) -> None:
-        """Write a snapshot once readers have more than ``max_parts`` folders to merge."""
-        parts = self._live_parts(None)
-        if len(parts) > max_parts:
-            self._write(self.read(), parts[-1][0], _SNAPSHOT)
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        stamped = rows.select(*self.schema.names, F.lit(version).cast("bigint").alias("_version"))
-        stamped.write.mode("overwrite").parquet(self._location(version, kind))
-
-    def _location(self, version: int, kind: str) -> str:
-        return f"{self.folder}/{version:012d}-{kind}"
-
-    def _parts(self) -> list[tuple[int, str]]:
-        names = (name.partition("-") for name in files.complete_children(self.spark, self.folder))
-        return [(int(version), kind) for version, _, kind in names]
-
-    def _live_parts(self, as_of: int | None) -> list[tuple[int, str]]:
-        parts = [part for part in self._parts() if as_of is None or part[0] <= as_of]
-        newest_snapshot = max((at for at, (_, kind) in enumerate(parts) if kind == _SNAPSHOT), default=0)
-        return parts[newest_snapshot:]
+        parts = list(self._live_parts(as_of))
+        return self.resolve(self._read(parts)) if len(parts) > 1 else self._read(parts).drop("_version")
+
+    def compact(self, fan_in: int = 16) -> None:
+        """Merge every ``fan_in`` versions into one folder, every ``fan_in`` of those into one, and so on.
+
+        Readers thus open few folders, a row is rewritten only a few times, and version 0, which holds
+        the initial load, never is.
+        """
+        last, span = self.latest_version() or 0, 1
+        while last and last % (span * fan_in) == 0:
+            span *= fan_in
+        parts = [part for part in self._live_parts() if part.first > last - span]
+        if len(parts) > 1:
+            self._write(self.resolve(self._read(parts)), _Part(parts[-1].first, last))
+
+    def _read(self, parts: Sequence[_Part]) -> DataFrame:
+        schema = StructType([*self.schema]).add("_version", "long")
+        if not parts:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*map(self._location, parts))
+
+    def _write(self, rows: DataFrame, part: _Part) -> None:
+        stamped = rows.select(*self.schema.names, F.lit(part.last).cast("bigint").alias("_version"))
+        stamped.write.mode("overwrite").parquet(self._location(part))
+
+    def _location(self, part: _Part) -> str:
+        return f"{self.folder}/{part.first:012d}-{part.last:012d}"
+
+    def _live_parts(self, as_of: float = math.inf) -> Iterator[_Part]:
+        """The fewest complete parts that cover all versions up to one, newest first."""
+        parts = [_Part(*map(int, name.split("-"))) for name in files.children(self.spark, self.folder)]
+        for part in sorted(parts, key=lambda part: (-part.last, part.first)):
+            if part.last <= as_of and files.is_complete(self.spark, self._location(part)):
+                as_of = part.first - 1
+                yield part
