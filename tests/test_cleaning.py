@@ -73,9 +73,8 @@ def test_line_totals_equal_decimal_arithmetic_at_every_magnitude(spark):
     expected = [
         quantity * Decimal(str(price)).quantize(Decimal("0.0001"), ROUND_HALF_UP) for quantity, price in pairs
     ]
-    assert cleaned(
-        spark, "total_price", [line(quantity=quantity, price=price) for quantity, price in pairs]
-    ) == expected
+    found = cleaned(spark, "total_price", [line(quantity=quantity, price=price) for quantity, price in pairs])
+    assert found == expected
 
 
 def test_clean_and_rejected_lines_add_up_to_the_raw_lines(spark):

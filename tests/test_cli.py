@@ -29,9 +29,8 @@ def command(spark, capsys):
 def staged(spark, odd_shop, tmp_path_factory):
     """A folder in which the cleaning and scoring stages have run."""
     folder = tmp_path_factory.mktemp("staged")
-    assert main(
-        f"clean --raw {odd_shop}/invoice_lines.parquet --output {folder} --keep-rejected".split()
-    ) == 0
+    raw = f"{odd_shop}/invoice_lines.parquet"
+    assert main(f"clean --raw {raw} --output {folder} --keep-rejected".split()) == 0
     assert main(f"score --clean {folder}/clean_lines --output {folder}".split()) == 0
     return folder
 

@@ -60,9 +60,8 @@ class Truth:
 
     def assert_sound(self, labels, k):
         assert sorted(set(labels)) == list(range(k))
-        nearest = brute_force.distances(
-            self.points, brute_force.centroids(self.points, labels)
-        ).argmin(axis=1)
+        means = brute_force.centroids(self.points, labels)
+        nearest = brute_force.distances(self.points, means).argmin(axis=1)
         assert (nearest == labels).mean() >= 0.99
         assert brute_force.inertia(self.points, labels) <= 1.2 * brute_force.inertia(
             self.points, self.fixed_start(k)[1]

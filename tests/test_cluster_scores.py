@@ -2,8 +2,7 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.helpers import as_points, column
-from tests.test_dbscan import uneven_points
+from tests.helpers import as_points, column, uneven_points
 from tillroll.operators.clustering import profiles, selection, silhouette, validity
 from tillroll.sources.tables import small_table
 

@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import brute_force
-from tests.helpers import as_points, column
+from tests.helpers import as_points, column, uneven_points
 from tillroll.errors import SettingsError
 from tillroll.operators.clustering import dbscan, kernels
 from tillroll.operators.clustering.components import connected_components
@@ -14,19 +14,6 @@ from tillroll.runtime import limits
 from tillroll.sources.tables import small_table
 
 
-def uneven_points(dimensions=3):
-    """A tight blob, a loose one, scattered points, a far one, and one point that makes up a third of all."""
-    random = np.random.default_rng(5)
-    parts = [
-        random.normal(0, 0.05, (150, dimensions)),
-        random.normal(1.5, 0.4, (150, dimensions)),
-        random.uniform(-3, 3, (99, dimensions)),
-        np.full((1, dimensions), 40.0),
-        np.full((200, dimensions), -1.0),
-    ]
-    return random.permutation(np.vstack(parts))
-
-
 def assert_matches_brute_force(spark, positions, grid):
     model = dbscan.fit(as_points(spark, positions), grid)
     found = model.labels(range(len(grid))).toPandas().sort_values("customer_id")

@@ -101,15 +101,14 @@ def test_a_change_set_is_sent_once(spark, tmp_path):
 
 def test_a_backfill_resumes_and_replaces_only_what_it_rebuilds(spark, odd_shop, tmp_path, monkeypatch):
     lines, folder, march = purchases(spark, odd_shop), str(tmp_path), date(2024, 3, 1)
-    assert rows_of(
-        snapshots.backfill_snapshots(lines, folder, [march]).select("month_start").distinct()
-    ) == [(march,)]
+    found = snapshots.backfill_snapshots(lines, folder, [march]).select("month_start").distinct()
+    assert rows_of(found) == [(march,)]
     first_march = data_files(tmp_path)
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(files, "mark_complete", lambda *_: 1 / 0)
         snapshots.backfill_snapshots(lines.limit(40), folder, resume=True)
-    snapshots.backfill_snapshots(lines, folder, resume=True)
+    snapshots.backfill_snapshots(lines, folder, resume=True, months_per_commit=10)
     resumed = data_files(tmp_path)
     assert first_march < resumed
 

@@ -16,7 +16,7 @@ def facts(spark):
 
 @pytest.fixture
 def names(spark):
-    return spark.range(1, 20_000, 2).selectExpr("id AS key", "string(id) AS name")
+    return spark.range(1, 20_000, 2).selectExpr("int(id) AS key", "string(id) AS name")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])

@@ -110,19 +110,16 @@ def test_churn_forecasts_hold_up_on_the_test_period(spark, request, shop):
     )
     baseline = least_squares(training, training.churned, test).clip(0, 1)
     assert result.churn_probability.between(0, 1).all()
-    assert np.mean(
-        (result.churn_probability - test.churned) ** 2
-    ) <= np.mean((baseline - test.churned) ** 2) + 0.01
+    brier_score = np.mean((result.churn_probability - test.churned) ** 2)
+    assert brier_score <= np.mean((baseline - test.churned) ** 2) + 0.01
 
 
 @pytest.mark.parametrize("forecast", [forecasting.forecast_spend, forecasting.forecast_churn])
 class TestForecastEdges:
     @staticmethod
     def predict(spark, forecast, raw_lines):
-        predictions = forecast(
-            forecasting.make_examples(cleaning.clean_lines(raw_table(spark, raw_lines)))
-        ).predictions
-        return [row[-1] for row in sorted(predictions.collect())]
+        labelled = forecasting.make_examples(cleaning.clean_lines(raw_table(spark, raw_lines)))
+        return [row[-1] for row in sorted(forecast(labelled).predictions.collect())]
 
     def test_the_test_period_does_not_leak(self, spark, forecast):
         more = [line(customer, "late", "2024-12-15 10:00:00", quantity=500) for customer in range(10, 30)]
@@ -131,12 +128,14 @@ class TestForecastEdges:
         )
 
     def test_no_training_examples_give_no_predictions(self, spark, forecast):
-        assert self.predict(
+        found = self.predict(
             spark, forecast, [line(date="2024-08-01 10:00:00"), line(date="2024-12-01 10:00:00")]
-        ) == [None]
+        )
+        assert found == [None]
 
     def test_one_training_example_is_enough(self, spark, forecast):
         expected = 1.0 if forecast is forecasting.forecast_churn else 0.0
-        assert self.predict(
+        found = self.predict(
             spark, forecast, [line(date="2024-01-01 10:00:00"), line(date="2024-12-01 10:00:00")]
-        ) == [expected]
+        )
+        assert found == [expected]

@@ -43,9 +43,8 @@ def test_recency_counts_elapsed_days_not_calendar_dates(spark):
 
 def test_a_lone_customer(spark):
     table = segmented(spark, [line(), line(invoice=None), line(invoice="nan")])
-    assert rows_of(
-        table.select(*MEASURES, "rfm_score", "segment")
-    ) == [(1, 2, 7.5, "511", "Recent Customers")]
+    found = table.select(*MEASURES, "rfm_score", "segment")
+    assert rows_of(found) == [(1, 2, 7.5, "511", "Recent Customers")]
     assert [row.mean_z for row in segments.segment_zscores(table).collect()] == [0.0] * 3
 
 

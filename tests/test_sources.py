@@ -90,9 +90,8 @@ class TestLanding:
         self.deliver(tmp_path / "mirror", "1", "2")
         self.deliver(tmp_path / "archive", "3")
         assert land() == [("mirror", "1"), ("mirror", "2")]
-        assert rows_of(
-            spark.read.parquet(str(tmp_path / "quarantine")).select("line_text")
-        ) == [("cut short",)] * 2
+        found = spark.read.parquet(str(tmp_path / "quarantine")).select("line_text")
+        assert rows_of(found) == [("cut short",)] * 2
 
     def test_the_table_is_reused_until_a_run_is_forced(self, land, tmp_path):
         self.deliver(tmp_path / "mirror", "1")
@@ -117,9 +116,8 @@ def test_the_alternate_table_is_read_only_without_a_primary_one(spark, tmp_path)
     with pytest.raises(MissingInputError):
         read_customer_table(spark, locations)
     (tmp_path / "older.csv").write_text("Customer ID,Recency,Segment,Spend_LOG\n7,,Lost,1.5\n")
-    assert rows_of(
-        feature_values(read_customer_table(spark, locations))
-    ) == [(7, "recency", None), (7, "spend_log", 1.5)]
+    found = feature_values(read_customer_table(spark, locations))
+    assert rows_of(found) == [(7, "recency", None), (7, "spend_log", 1.5)]
     write_table(small_table(spark, [(8, 3)], "customer_id bigint, frequency bigint"), locations[0])
     assert rows_of(feature_values(read_customer_table(spark, locations))) == [(8, "frequency", 3.0)]
 
@@ -137,6 +135,5 @@ def test_a_declared_schema_does_not_hide_an_absent_column(spark, odd_shop):
 
 
 def test_the_starter_catalog_covers_every_named_segment(spark):
-    assert sorted(
-        row.segment for row in default_catalog(spark).collect()
-    ) == sorted(set(sum(SEGMENT_GRID, ())))
+    found = sorted(row.segment for row in default_catalog(spark).collect())
+    assert found == sorted(set(sum(SEGMENT_GRID, ())))

@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.plans.cleaning import load_clean_lines
 from tillroll.queries.registry import all_queries
 from tillroll.settings import ClusteringSettings, ScoringSettings
 from tillroll.sources import schemas
@@ -69,7 +70,7 @@ class Invocation:
 
     @property
     def lines(self) -> DataFrame:
-        return read_table(self.spark, self.options.clean, "clean lines", schemas.CLEAN_LINES)
+        return load_clean_lines(self.spark, self.options.clean)
 
     @property
     def customers(self) -> DataFrame:

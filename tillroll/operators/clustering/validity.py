@@ -56,8 +56,9 @@ class Labellings:
 def cluster_moments(labelled: DataFrame, axes: tuple[str, ...], *within: str) -> DataFrame:
     """Each cluster's size, ``centroid`` struct and sum of squared distances to that centroid."""
     # Running moments leave a trace of rounding even on equal values, and the scores test for exact zeros.
+    # The last digits of a mean depend on the order in which partial sums were merged, so they are dropped.
     centroid = ", ".join(
-        f"if(min({axis}) = max({axis}), min({axis}), avg({axis})) AS {axis}" for axis in axes
+        f"if(min({axis}) = max({axis}), min({axis}), round(avg({axis}), 12)) AS {axis}" for axis in axes
     )
     variance = " + ".join(f"if(min({axis}) = max({axis}), 0, var_pop({axis}))" for axis in axes)
     return labelled.groupBy(*within, "cluster_id").agg(

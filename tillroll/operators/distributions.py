@@ -162,12 +162,12 @@ def score_drift(earlier: DataFrame, later: DataFrame, thresholds: buckets.Cuts)
     When it grows, scores against those thresholds have stopped meaning what they did.
     """
     bucketed = [thresholds.bucket_by_value(measure).alias(measure) for measure in MEASURES]
-    both = earlier.select(
-        F.lit(False).alias("is_later"), *bucketed
-    ).union(later.select(F.lit(True), *bucketed))
+    then = earlier.select(F.lit(False).alias("is_later"), *bucketed)
+    now = later.select(F.lit(True).alias("is_later"), *bucketed)
     change = F.abs(F.col("later_pct") - F.col("earlier_pct"))
     return (
-        both.unpivot("is_later", list(MEASURES), "metric", "bucket_no")
+        then.unionByName(now)
+        .unpivot("is_later", list(MEASURES), "metric", "bucket_no")
         .dropna()
         .groupBy("metric", "bucket_no")
         .agg(F.count_if(~F.col("is_later")).alias("earlier"), F.count_if("is_later").alias("later"))

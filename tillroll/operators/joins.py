@@ -9,11 +9,13 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 from tillroll.runtime import limits
 from tillroll.runtime.checkpoints import materialize_observing
 
-_SAMPLE_FRACTION = 0.01
 _SLOT_BYTES = 16
 
-# A key is hot if it holds more than one such slice of the facts, so fewer than this many keys can be.
-_SLICES = 2000
+# Hot keys are found in a sample of the facts. A key gets one salt for each slice of the sample that it
+# fills, so there cannot be more hot keys than slices.
+_SAMPLE_FRACTION = 0.01
+_MAX_SLICES = 100_000
+_MIN_SLICE_ROWS = 5
 
 
 class Lookup:
@@ -35,16 +37,28 @@ class Lookup:
         """The table, marked for broadcast if it is small. Enough for a join in which no key is hot."""
         return F.broadcast(self.table) if self.is_small else self.table
 
-    def join_to(self, facts: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-        """``facts.join(table, on, how)`` for an inner, left, semi or anti join."""
+    def join_to(
+        self,
+        facts: DataFrame,
+        on: str | Sequence[str],
+        how: str = "inner",
+        skewed_like: DataFrame | None = None,
+    ) -> DataFrame:
+        """``facts.join(table, on, how)`` for an inner, left, semi or anti join.
+
+        If the facts are costly to compute, name a cheaper table with the same hot keys as ``skewed_like``.
+        """
         keys = [on] if isinstance(on, str) else list(on)
         if self.is_small:
             return facts.join(self.hinted, keys, how)
 
-        hot = F.broadcast(_hot_keys(facts, keys))
+        # Hashed, a key has a fixed width and null is a key like any other. A collision only adds salts.
+        types = dict(self.table.dtypes)
+        key = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in keys))
+        hot = F.broadcast(_hot_keys(facts if skewed_like is None else skewed_like, key))
 
         def salted(frame: DataFrame, salt: Column) -> DataFrame:
-            marked = frame.withColumn("_key", F.struct(*keys)).join(hot, "_key", "left").fillna({"_salts": 1})
+            marked = frame.withColumn("_key", key).join(hot, "_key", "left").fillna({"_salts": 1})
             return marked.withColumn("_salt", salt).drop("_key", "_salts")
 
         # The salt follows the input partition, not chance or row order, so a retried task repeats it.
@@ -58,13 +72,13 @@ def join_lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how
     return Lookup(table).join_to(facts, on, how)
 
 
-def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """Each hot key, null included, with its number of salts. The sample steers only the layout."""
-    counts = facts.select(keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(keys).count()
+def _hot_keys(facts: DataFrame, key: Column) -> DataFrame:
+    """Each hot ``_key`` with its number of ``_salts``. The sample steers the layout, never the result."""
+    counts = facts.select(key.alias("_key")).sample(_SAMPLE_FRACTION, seed=0).groupBy("_key").count()
     counts, seen = materialize_observing(counts, sampled=F.sum("count"))
-    slice_rows = max(1.0, (seen.sampled or 0) / _SLICES)
+    slice_rows = max(_MIN_SLICE_ROWS, (seen.sampled or 0) / _MAX_SLICES)
     salts = F.ceil(F.col("count") / slice_rows).cast("int")
-    return counts.where(salts > 1).select(F.struct(*keys).alias("_key"), salts.alias("_salts"))
+    return counts.where(salts > 1).select("_key", salts.alias("_salts"))
 
 
 def _width(value: Column, kind: DataType) -> Column | int:

@@ -26,9 +26,9 @@ class Metrics(NamedTuple):
     rows: int
 
 
-def order_totals(lines: DataFrame) -> DataFrame:
-    """One row per customer and invoice, with its ``line_count``. It measures the same as its lines."""
-    return lines.groupBy("customer_id", "invoice").agg(
+def order_totals(lines: DataFrame, *also_by: Column) -> DataFrame:
+    """One row per customer and invoice, with its ``line_count``. It gives the same measures as its lines."""
+    return lines.groupBy("customer_id", "invoice", *also_by).agg(
         F.max("invoice_date").alias("invoice_date"),
         F.sum("total_price").alias("total_price"),
         F.count("*").alias("line_count"),

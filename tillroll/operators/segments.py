@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import clock
 from tillroll.functions.arithmetic import mean, percent_of_total, ratio, rounded_ratio
-from tillroll.operators.joins import join_lookup
+from tillroll.operators import rfm
+from tillroll.operators.joins import Lookup, join_lookup
 from tillroll.sources.schemas import MEASURES
 
 # What a segment without a catalog entry is shown with.
@@ -105,20 +106,21 @@ def segment_zscores(customers: DataFrame) -> DataFrame:
     return centred.select("segment", "metric", mean_z.alias("mean_z"))
 
 
-def segment_monthly_revenue(lines: DataFrame, customers: DataFrame) -> DataFrame:
-    """Buyers, orders and revenue per month and present-day segment. Undated lines are left out."""
-    orders = (
-        lines.groupBy("customer_id", "invoice", clock.month_start(F.col("invoice_date")).alias("month_start"))
-        .agg(F.sum("total_price").alias("revenue"), F.count("invoice_date").alias("dated_lines"))
-        .where(F.col("dated_lines") > 0)
-    )
+def monthly_orders(lines: DataFrame) -> DataFrame:
+    """Order totals with ``month_start``; an invoice whose lines span months has a row in each."""
+    return rfm.order_totals(lines, clock.month_start(F.col("invoice_date")).alias("month_start"))
+
+
+def segment_monthly_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Buyers, orders and revenue per month and present-day segment, from the dated ``monthly_orders``."""
     months = (
-        _with_segment(orders, customers)
+        _segment_lookup(customers)
+        .join_to(orders.where(F.col("month_start").isNotNull()), "customer_id")
         .groupBy("month_start", "segment")
         .agg(
             F.count_distinct("customer_id").alias("customers"),
             F.count_distinct("invoice").alias("orders"),
-            F.sum("revenue").alias("revenue"),
+            F.sum("total_price").alias("revenue"),
         )
     )
     return months.withColumns(
@@ -141,7 +143,8 @@ def product_purchases(lines: DataFrame) -> DataFrame:
 def segment_top_products(lines: DataFrame, customers: DataFrame, count: int = 10) -> DataFrame:
     """The products with the most buyers in each segment."""
     products = (
-        _with_segment(product_purchases(lines), customers)
+        _segment_lookup(customers)
+        .join_to(product_purchases(lines), "customer_id", skewed_like=lines)
         .groupBy("segment", "stock_code")
         .agg(F.count("*").alias("buyers"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
     )
@@ -151,5 +154,5 @@ def segment_top_products(lines: DataFrame, customers: DataFrame, count: int = 10
     return placed.select("segment", "place", "stock_code", "buyers", "units", "revenue")
 
 
-def _with_segment(facts: DataFrame, customers: DataFrame) -> DataFrame:
-    return join_lookup(facts, customers.select("customer_id", "segment"), "customer_id")
+def _segment_lookup(customers: DataFrame) -> Lookup:
+    return Lookup(customers.select("customer_id", "segment"))

@@ -1,11 +1,12 @@
 """Jobs on invoice lines: importing, profiling and cleaning."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cleaning, profiling
 from tillroll.plans.outputs import JobResult, publish
 from tillroll.sources import csv_records
-from tillroll.sources.tables import write_table
+from tillroll.sources.schemas import CLEAN_LINES
+from tillroll.sources.tables import read_table, write_table
 
 
 def import_records(records: DataFrame, folder: str) -> DataFrame:
@@ -29,6 +30,11 @@ def save_clean_lines(raw: DataFrame, folder: str) -> DataFrame:
     return write_table(cleaning.clean_lines(raw), f"{folder}/clean_lines")
 
 
+def load_clean_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Read saved clean lines, failing clearly if they are missing."""
+    return read_table(spark, location, "clean lines", CLEAN_LINES)
+
+
 def save_rejected_lines(raw: DataFrame, folder: str) -> DataFrame:
     """Write ``rejected_lines``: what cleaning removes and why."""
     return write_table(cleaning.rejected_lines(raw), f"{folder}/rejected_lines")

@@ -30,14 +30,14 @@ class CustomerLedger:
 
     A batch writes its messages and invoices first and the totals last, all under one version. The other
     two tables are only read up to the version of the totals, so a batch that stopped halfway never counted.
-    Work that is shuffled or written grows with the batch; the saved tables are only scanned.
+    Only a batch's own rows are written, and while it is within the broadcast limit the saved tables are
+    scanned but not shuffled.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         def table(name: str, schema: str, *key: str) -> KeyedTable:
             return KeyedTable(spark, f"{folder}/{name}", StructType.fromDDL(schema), key)
 
-        self.spark = spark
         self.totals = table("totals", _TOTALS, "customer_id")
         self.orders = table("orders", "customer_id bigint, invoice string", "customer_id", "invoice")
         self.messages = table("messages", "message_id bigint", "message_id")

@@ -17,4 +17,4 @@ class JobResult(NamedTuple):
 
 def publish(folder: str, **reports: DataFrame) -> dict[str, DataFrame]:
     """Write each report to ``<folder>/reports/<name>``, and return them as read back."""
-    return write_tables(reports, f"{folder}/reports")
+    return write_tables({name: report.coalesce(1) for name, report in reports.items()}, f"{folder}/reports")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tillroll.operators import campaigns, distributions, profiling, segments
+from tillroll.operators.cleaning import clean_lines
 from tillroll.plans import cleaning, clustering, scoring
 from tillroll.plans.outputs import JobResult, publish
 from tillroll.runtime.concurrency import run_together
@@ -103,7 +104,7 @@ def explore(
     clusters: ClusteringSettings = ClusteringSettings(),
 ) -> JobResult:
     """Produce every report of the analyst's study, and ``study``, which lists all their figures."""
-    lines = cleaning.save_clean_lines(raw, folder)
+    lines = clean_lines(raw)
     customers = scoring.save_customers(lines, folder, scores)
     parts = run_together(
         lambda: clustering.run_clustering(customers, folder, clusters).reports,

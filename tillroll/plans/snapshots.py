@@ -1,10 +1,12 @@
 """Backfilling month-end snapshots of the customer table, and the segment history that follows from them."""
 
-from collections.abc import Collection
+import itertools
+from collections.abc import Collection, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.operators import history
 from tillroll.sources import files
@@ -15,7 +17,11 @@ _COLUMNS = ("customer_id", "cutoff", *MEASURES, "r_score", "f_score", "m_score",
 
 
 def backfill_snapshots(
-    lines: DataFrame, folder: str, months: Collection[date] | None = None, resume: bool = False
+    lines: DataFrame,
+    folder: str,
+    months: Collection[date] | None = None,
+    resume: bool = False,
+    months_per_commit: int = 24,
 ) -> DataFrame:
     """Write ``snapshots``, divided by ``month_start``, and return the whole table.
 
@@ -31,14 +37,9 @@ def backfill_snapshots(
         for cutoff in timeline.cutoffs
         if (months is None or _month_before(cutoff) in months) and _partition(cutoff) not in done
     ]
-    snapshots = timeline.snapshots_at(cutoffs).select(
-        *_COLUMNS, F.add_months(F.col("cutoff").cast("date"), -1).alias("month_start")
-    )
-    writer = snapshots.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("month_start").parquet(location)
-    for cutoff in cutoffs:
-        files.mark_complete(spark, f"{location}/{_partition(cutoff)}")
-    return spark.read.schema(snapshots.schema).parquet(location)
+    for batch in list(itertools.batched(cutoffs, months_per_commit)) or [()]:
+        schema = _replace_months(timeline, batch, location)
+    return spark.read.schema(schema).parquet(location)
 
 
 def save_segment_history(snapshots: DataFrame, folder: str) -> DataFrame:
@@ -46,6 +47,16 @@ def save_segment_history(snapshots: DataFrame, folder: str) -> DataFrame:
     return write_table(history.segment_spells(snapshots), f"{folder}/segment_history")
 
 
+def _replace_months(timeline: history.Timeline, cutoffs: Sequence[datetime], location: str) -> StructType:
+    month = F.add_months(F.col("cutoff").cast("date"), -1).alias("month_start")
+    snapshots = timeline.snapshots_at(cutoffs).select(*_COLUMNS, month)
+    writer = snapshots.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("month_start").parquet(location)
+    for cutoff in cutoffs:
+        files.mark_complete(snapshots.sparkSession, f"{location}/{_partition(cutoff)}")
+    return snapshots.schema
+
+
 def _month_before(cutoff: datetime) -> date:
     return (cutoff - timedelta(days=1)).date().replace(day=1)
 

@@ -27,7 +27,8 @@ def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_features_at_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring stage on saved clean lines, as of 1 December 2024 and with four score levels."""
     folder = scratch_folder(spark, "scoring")
-    lines = cleaning.save_clean_lines(Shop(spark, data_dir).invoice_lines, folder)
+    cleaning.save_clean_lines(Shop(spark, data_dir).invoice_lines, folder)
+    lines = cleaning.load_clean_lines(spark, f"{folder}/clean_lines")
     return as_doubles(scoring.run_scoring(lines, folder, DECEMBER_QUARTILES).table)
 
 

@@ -4,10 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, history, segments, variants
+from tillroll.operators import cleaning, history, rfm, segments, variants
 from tillroll.plans import snapshots
 from tillroll.queries.common import as_doubles, purchases, scored_customers
-from tillroll.runtime.checkpoints import scratch_folder
+from tillroll.runtime.checkpoints import materialize, scratch_folder
 from tillroll.sources.shop import Shop
 
 MIGRATION_PERIOD = (datetime(2024, 7, 1), datetime(2025, 1, 1))
@@ -48,8 +48,8 @@ def segment_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly revenue, orders and buyers of today's segments."""
-    lines = purchases(spark, data_dir)
-    return as_doubles(segments.segment_monthly_revenue(lines, scored_customers(spark, data_dir)))
+    orders = materialize(segments.monthly_orders(purchases(spark, data_dir)))
+    return as_doubles(segments.segment_monthly_revenue(orders, rfm.score(rfm.measure_customers(orders))))
 
 
 def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
