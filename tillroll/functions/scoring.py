@@ -1,5 +1,7 @@
 """From scores to named segments."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,10 +31,10 @@ def rfm_code(r_score: Column, f_score: Column, m_score: Column) -> Column:
 
 def segment_name(r_score: Column, fm: Column) -> Column:
     """The cell of ``SEGMENT_GRID`` for two scores; the fallback segment if either is missing."""
-    side = len(SEGMENT_GRID)
-    names = F.lit([name for row in SEGMENT_GRID for name in row])
-    cell = (F.least(r_score, F.lit(side)) - 1) * side + F.least(fm, F.lit(side))
-    return F.when((r_score >= 1) & (fm >= 1), F.element_at(names, cell)).otherwise(FALLBACK_SEGMENT)
+    # Each score appears once, because a filter on the segment repeats all that it is computed from.
+    row, column = (F.least(F.coalesce(score, F.lit(0)), F.lit(len(SEGMENT_GRID))) for score in (r_score, fm))
+    grid = F.from_json(F.lit(json.dumps(SEGMENT_GRID)), "array<array<string>>")
+    return F.coalesce(F.get(F.get(grid, row - 1), column - 1), F.lit(FALLBACK_SEGMENT))
 
 
 def at_least_zero(amount: Column) -> Column:

@@ -33,9 +33,8 @@ def with_cluster_names(scored: DataFrame) -> DataFrame:
     clusters = scored.groupBy("cluster_id").agg(ratio(F.sum(total), F.count(total)).alias("composite_score"))
     position = F.row_number().over(Window.orderBy(F.desc("composite_score"), "cluster_id")) - 1
     entry = (position * len(CLUSTER_NAMES) / F.count("*").over(Window.partitionBy())).cast("int")
-    return join_lookup(
-        scored, clusters.withColumn("cluster_label", F.lit(list(CLUSTER_NAMES))[entry]), "cluster_id"
-    )
+    named = clusters.withColumn("cluster_label", F.lit(list(CLUSTER_NAMES))[entry])
+    return join_lookup(scored, named, "cluster_id", "left")
 
 
 def outliers(labelled: DataFrame, axes: tuple[str, ...]) -> DataFrame:

@@ -62,11 +62,12 @@ def repeated_lines_impact(lines: DataFrame) -> DataFrame:
             F.sum(F.col("count") - 1).alias("extra_lines"),
         )
     )
-    return (
-        _score_both_ways(rfm.measure_totals(totals), "monetary_once", "segment_once")
-        .where((F.col("extra_lines") > 0) | (F.col("segment") != F.col("segment_once")))
-        .select("customer_id", "extra_lines", "monetary", "monetary_once", "segment", "segment_once")
+    scored = _score_both_ways(rfm.measure_totals(totals), "monetary_once", "segment_once")
+    # Materialized so that the filter compares two stored segments instead of computing both again.
+    compared = materialize(
+        scored.select("customer_id", "extra_lines", "monetary", "monetary_once", "segment", "segment_once")
     )
+    return compared.where((F.col("extra_lines") > 0) | (F.col("segment") != F.col("segment_once")))
 
 
 def _score_both_ways(metrics: rfm.Metrics, other_spend: str, other_segment: str) -> DataFrame:
