@@ -47,6 +47,11 @@ def test_ids_are_truncated_toward_zero_and_must_fit_64_bits(spark):
     assert cleaned(spark, "customer_id", [line(number) for number in ids]) == [7, -7, 2**40, -(2**63)]
 
 
+def test_ids_may_arrive_as_text(spark):
+    texts = small_table(spark, [("12346.0",), (str(2**53 + 1),), ("guest",), ("NaN",)], "customer_id string")
+    assert rows_of(cleaning.cast_customer_id(cleaning.drop_anonymous(texts))) == [(12346,), (2**53 + 1,)]
+
+
 def test_only_a_leading_capital_c_marks_a_credit_note(spark):
     invoices = ["C12", "c12", " C12", "", None]
     assert cleaned(spark, "invoice", [line(invoice=text) for text in invoices]) == ["c12", " C12", "", "nan"]

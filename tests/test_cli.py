@@ -10,6 +10,7 @@ from tests.shops import ODD_RECORDS, run_statement
 from tillroll.cli.main import main
 from tillroll.queries import jobs
 from tillroll.queries.common import as_doubles
+from tillroll.queries.registry import all_queries
 from tillroll.sources.schemas import CUSTOMERS
 
 SMALL_SEARCH = "--k-range 2 3 --eps 0.5 --min-samples 3"
@@ -49,6 +50,33 @@ def test_the_stages_save_their_tables_and_reports(spark, odd_shop, staged):
         )
 
 
+def test_cleaning_takes_another_date_format_and_exports_csv(odd_shop, command, tmp_path):
+    raw = f"{odd_shop}/invoice_lines.parquet"
+    command(f"clean --raw {raw} --output {tmp_path} --date-format yyyy-MM-dd --export-csv")
+    [export] = (tmp_path / "clean_lines.csv").glob("*.csv")
+    with export.open(newline="", encoding="utf-8") as text:
+        assert {row["invoice_date"] for row in csv.DictReader(text)} == {"", "2024-05-06 00:00:00"}
+
+
+def test_every_query_is_listed_with_a_description(command):
+    printed = command("list-queries")
+    assert all(name in printed and query.__doc__ in printed for name, query in all_queries().items())
+
+
+def test_the_dashboard_tables_agree_and_its_model_serves_a_stream(spark, odd_shop, command, tmp_path):
+    command(f"dashboard --raw {odd_shop}/invoice_lines.parquet --output {tmp_path} {SMALL_SEARCH}")
+    [headline], sizes, revenues = (
+        spark.read.parquet(f"{tmp_path}/reports/{name}").collect()
+        for name in ("headline", "segment_distribution", "segment_revenue")
+    )
+    assert sum(row.customers for row in sizes) == headline.customers
+    assert sum(row.revenue for row in revenues) == headline.revenue
+
+    inputs = f"--feed {odd_shop}/line_feed.parquet --clean {tmp_path}/clean_lines --analysis-date 2025-03-01"
+    printed = command(f"stream-buyers {inputs} --model {tmp_path}/kmeans_model --output {tmp_path}")
+    assert all(title in printed for title in ("Scores", "Alerts", "Clusters"))
+
+
 def test_scoring_takes_a_date_and_levels(spark, odd_shop, staged, command, tmp_path):
     printed = command(
         f"score --clean {staged}/clean_lines --output {tmp_path} --analysis-date 2024-12-01 --levels 4"
@@ -128,11 +156,6 @@ def test_forecast_models_can_be_loaded_again(staged, command, tmp_path):
         ("campaign --clean {staged}/clean_lines --customers {staged}/customers.csv", "control"),
         ("stream-feed --feed {shop}/line_feed.parquet", "Quality"),
         ("stream-metrics --raw {shop}/invoice_lines.parquet", "|49"),
-        (
-            "stream-buyers --feed {shop}/line_feed.parquet --clean {staged}/clean_lines "
-            "--analysis-date 2025-03-01",
-            "Alerts",
-        ),
         ("query --name top_countries --tables {shop}", "Sudland"),
     ],
     ids=lambda value: value.split()[0],

@@ -34,6 +34,14 @@ def test_a_grid_of_settings_on_uneven_points(spark, dimensions):
     assert_matches_brute_force(spark, uneven_points(dimensions), grid)
 
 
+def test_copies_on_a_lattice_where_many_distances_equal_eps(spark):
+    random = np.random.default_rng(8)
+    sites = random.integers(-7, 8, (260, 3)) / 4
+    positions = random.permutation(sites.repeat(random.choice([1, 1, 1, 2, 6, 40], len(sites)), axis=0))
+    grid = [Setting(eps, min_samples) for eps in (0.25, 0.5, 0.75) for min_samples in (2, 7, 45)]
+    assert_matches_brute_force(spark, positions, grid)
+
+
 def test_paths_for_large_tables(spark, as_if_huge):
     assert_matches_brute_force(spark, uneven_points(), [Setting(0.5, 4), Setting(0.3, 40)])
 

@@ -1,5 +1,6 @@
 """The commands. Each runs a job and returns the reports to print; its docstring is its help text."""
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
@@ -24,6 +25,8 @@ _STREAMING = "interval files-per-batch"
 
 
 class Command(NamedTuple):
+    """A function and the names of the options that it takes."""
+
     run: Callable[[Invocation], Reports]
     required: list[str]
     optional: list[str]
@@ -50,20 +53,22 @@ def land(call: Invocation) -> Reports:
     return {"landed_lines": landed.groupBy("origin").count()}
 
 
-@_command("raw output")
+@_command("raw output", "date-format")
 def profile(call: Invocation) -> Reports:
     """Report the size, gaps and main countries of the raw lines."""
     return cleaning.profile_raw(call.raw, call.output)
 
 
-@_command("raw output", "keep-rejected")
+@_command("raw output", "date-format keep-rejected export-csv")
 def clean(call: Invocation) -> Reports:
     """Write clean_lines and report what was removed."""
     raw = call.raw
-    reports = cleaning.run_cleaning(raw, call.output).reports
+    job = cleaning.run_cleaning(raw, call.output)
     if call.options.keep_rejected:
         cleaning.save_rejected_lines(raw, call.output)
-    return reports
+    if call.options.export_csv:
+        cleaning.export_clean_lines(job.table, call.output)
+    return job.reports
 
 
 @_command("clean output", _SCORING)
@@ -80,20 +85,20 @@ def cluster(call: Invocation) -> Reports:
     return clustering.run_clustering(call.customers, call.output, call.clustering).reports
 
 
-@_command("raw output", f"{_SCORING} {_CLUSTERING}")
+@_command("raw output", f"date-format {_SCORING} {_CLUSTERING}")
 def run(call: Invocation) -> Reports:
     """Profile, clean, score and cluster in one go."""
     return segmentation.run_full(call.raw, call.output, call.scoring, call.clustering).reports
 
 
-@_command("raw output", f"catalog {_SCORING} {_CLUSTERING}")
+@_command("raw output", f"date-format catalog {_SCORING} {_CLUSTERING}")
 def dashboard(call: Invocation) -> Reports:
     """Publish all tables behind the dashboard."""
     job = segmentation.refresh_dashboard(call.raw, call.catalog, call.output, call.scoring, call.clustering)
     return {"headline": job.table}
 
 
-@_command("raw output", f"catalog {_SCORING} {_CLUSTERING}")
+@_command("raw output", f"date-format catalog {_SCORING} {_CLUSTERING}")
 def explore(call: Invocation) -> Reports:
     """Produce the full study, from data quality to marketing actions."""
     return segmentation.explore(call.raw, call.catalog, call.output, call.scoring, call.clustering).reports
@@ -184,6 +189,17 @@ def stream_buyers(call: Invocation) -> Reports:
     return _table_sizes(**jobs)
 
 
+@_command("")
+def list_queries(call: Invocation) -> Reports:
+    """List the ready-made queries by topic."""
+    topics = defaultdict(list)
+    for name, function in all_queries().items():
+        topics[function.__module__.rpartition(".")[2]].append((name, function.__doc__))
+    return {
+        topic: small_table(call.spark, rows, "name string, result string") for topic, rows in topics.items()
+    }
+
+
 @_command("name tables", "output")
 def query(call: Invocation) -> Reports:
     """Run one of the ready-made queries; with --output, save its result as Parquet."""

@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators.cleaning import parse_dates
 from tillroll.plans.cleaning import load_clean_lines
 from tillroll.queries.registry import all_queries
 from tillroll.settings import ClusteringSettings, ScoringSettings
@@ -25,6 +26,7 @@ def _named_location(text: str) -> tuple[str, str]:
 
 OPTIONS = {
     "raw": dict(help="Parquet table of raw invoice lines"),
+    "date-format": dict(help="Spark pattern of the raw dates, if not yyyy-MM-dd HH:mm:ss"),
     "clean": dict(help="Parquet table of clean lines, as the clean command writes it"),
     "customers": dict(nargs="+", help="the customer table, then any alternate locations"),
     "catalog": dict(help="Parquet segment catalog; by default a built-in one"),
@@ -35,6 +37,7 @@ OPTIONS = {
     "sources": dict(nargs="+", type=_named_location, help="CSV exports as NAME=LOCATION, preferred first"),
     "force": dict(action="store_true", help="land again even if a complete table exists"),
     "keep-rejected": dict(action="store_true", help="also write the removed lines, with reasons"),
+    "export-csv": dict(action="store_true", help="also write the clean lines as CSV"),
     "analysis-date": dict(type=datetime.fromisoformat, help="the moment that recency is measured from"),
     "levels": dict(type=int, default=ScoringSettings.levels, help="the highest score"),
     "k-range": dict(type=int, nargs=2, metavar=("LOW", "HIGH"), help="K-Means sizes to try"),
@@ -49,7 +52,7 @@ OPTIONS = {
     "ids": dict(nargs="+", help="customer ids"),
     "interval": dict(help="keep running, with a batch this often, e.g. '1 minute'; else stop when caught up"),
     "files-per-batch": dict(type=int, default=1000, help="the most input files in one batch"),
-    "name": dict(choices=sorted(all_queries()), metavar="QUERY", help="one of: %(choices)s"),
+    "name": dict(choices=sorted(all_queries()), metavar="QUERY", help="a name from list-queries"),
 }
 
 
@@ -66,7 +69,8 @@ class Invocation:
 
     @property
     def raw(self) -> DataFrame:
-        return read_table(self.spark, self.options.raw, "raw invoice lines")
+        lines = read_table(self.spark, self.options.raw, "raw invoice lines")
+        return parse_dates(lines, self.options.date_format) if self.options.date_format else lines
 
     @property
     def lines(self) -> DataFrame:

@@ -21,14 +21,16 @@ def parse_timestamp(text: Column, date_format: str = TIMESTAMP_FORMAT) -> Column
     return F.to_timestamp_ntz(F.when(F.try_to_timestamp(text, pattern).isNotNull(), text), pattern)
 
 
-def is_customer_id(number: Column) -> Column:
-    """Whether a number fits 64 bits. Spark sorts NaN above all numbers, so NaN does not."""
+def is_customer_id(value: Column) -> Column:
+    """Whether a value is a number that fits 64 bits. Spark sorts NaN above all numbers, so NaN does not."""
+    number = value.try_cast("double")
     return (number >= -_ID_BOUND) & (number < _ID_BOUND)
 
 
-def to_customer_id(number: Column) -> Column:
-    """The number truncated toward zero, if it can be a customer id."""
-    return F.when(is_customer_id(number), number.try_cast("bigint"))
+def to_customer_id(value: Column) -> Column:
+    """The value truncated toward zero, if it can be a customer id. Whole numbers keep all their digits."""
+    whole = F.coalesce(value.try_cast("bigint"), value.try_cast("double").try_cast("bigint"))
+    return F.when(is_customer_id(value), whole)
 
 
 def parse_customer_id(text: Column) -> Column:

@@ -38,6 +38,7 @@ class CellGrid:
 
     @classmethod
     def covering(cls, points: Points, eps_values: Sequence[float], witnesses: int) -> "CellGrid":
+        """Grids wide enough that no offset from an occupied cell wraps around to another."""
         values, dimensions = tuple(sorted(set(eps_values))), len(points.axes)
         cells_per_axis = 2 * math.ceil((points.extent / values[0] + 1) * math.sqrt(dimensions) / _SHRINK) + 5
         if cells_per_axis > _MAX_CELLS_PER_AXIS or len(values) * cells_per_axis**dimensions >= 2**62:

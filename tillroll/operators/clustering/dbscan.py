@@ -28,6 +28,8 @@ _MIN_WITNESSES = 32
 
 
 class Setting(NamedTuple):
+    """A point is core if ``min_samples`` points, itself included, lie within ``eps`` of it."""
+
     eps: float = 0.7
     min_samples: int = 5
 

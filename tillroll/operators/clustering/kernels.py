@@ -17,6 +17,7 @@ _CACHED_DISTANCES = 65_536
 
 
 def coordinates(table: pa.Table | pa.RecordBatch, axes: Sequence[str]) -> np.ndarray:
+    """One row per point and one column per axis."""
     return np.column_stack([table[axis].to_numpy() for axis in axes])
 
 

@@ -44,6 +44,7 @@ class Fit(NamedTuple):
 
     @property
     def move(self) -> float:
+        """The summed squared distances that the centres would move to reach their means."""
         return float(np.square(self.means - self.centres).sum())
 
 

@@ -48,6 +48,7 @@ class Scaler:
 
     @property
     def axes(self) -> tuple[str, ...]:
+        """The names of the scaled columns."""
         stems = MEASURES if self.features == LOG_FEATURES else self.features
         return tuple(re.sub(r"\W", "_", stem, flags=re.ASCII) + "_z" for stem in stems)
 
@@ -64,6 +65,8 @@ class Scaler:
 
 
 class Standardized(NamedTuple):
+    """The fitted scaling, the customers that it placed, and those with a missing feature."""
+
     scaler: Scaler
     points: Points
     set_aside: DataFrame

@@ -76,6 +76,8 @@ def sweep_kmeans(points: Points, settings: ClusteringSettings = ClusteringSettin
 
 
 class GridEntry(NamedTuple):
+    """One DBSCAN setting, by its ``number`` in the model, and how it did."""
+
     number: int
     eps: float
     min_samples: int

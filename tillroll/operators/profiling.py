@@ -97,21 +97,14 @@ def top_countries(lines: DataFrame, count: int = 10) -> DataFrame:
 
 def cleaning_funnel(raw: DataFrame) -> DataFrame:
     """The lines left after each cleaning step, from one scan."""
-    steps = [
-        F.struct(
-            F.lit(number).alias("step_no"),
-            F.lit(name).alias("step_name"),
-            F.count_if(F.col("reason") == reason).alias("rows_dropped"),
-        )
-        for number, (name, reason) in enumerate(_FUNNEL_STEPS.items())
-    ]
-    rows_left = F.col("rows") - F.sum("rows_dropped").over(Window.orderBy("step_no"))
-    return (
-        raw.select(cleaning.rejection_reason().alias("reason"))
-        .agg(F.count("*").alias("rows"), F.array(*steps).alias("steps"))
-        .select(F.inline("steps"), "rows")
-        .select("step_no", "step_name", rows_left.alias("rows_left"), "rows_dropped")
-    )
+    steps, rows_left = [], F.count("*")
+    for number, (name, reason) in enumerate(_FUNNEL_STEPS.items()):
+        dropped = F.count_if(F.col("reason") == reason)
+        rows_left -= dropped
+        step = F.lit(number).alias("step_no"), F.lit(name).alias("step_name")
+        steps.append(F.struct(*step, rows_left.alias("rows_left"), dropped.alias("rows_dropped")))
+    counted = raw.select(cleaning.rejection_reason().alias("reason")).agg(F.array(*steps).alias("steps"))
+    return counted.select(F.inline("steps"))
 
 
 def sales_statistics(lines: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import cleaning, profiling
 from tillroll.plans.outputs import JobResult, publish
 from tillroll.sources import csv_records
+from tillroll.sources.csv_tables import write_csv
 from tillroll.sources.schemas import CLEAN_LINES
 from tillroll.sources.tables import read_table, write_table
 
@@ -35,6 +36,11 @@ def load_clean_lines(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, "clean lines", CLEAN_LINES)
 
 
+def export_clean_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """Write ``clean_lines.csv``, and return its files as read back."""
+    return write_csv(lines, f"{folder}/clean_lines.csv")
+
+
 def save_rejected_lines(raw: DataFrame, folder: str) -> DataFrame:
     """Write ``rejected_lines``: what cleaning removes and why."""
     return write_table(cleaning.rejected_lines(raw), f"{folder}/rejected_lines")

@@ -21,6 +21,7 @@ def save_model(spark: SparkSession, model: ClusterModel, folder: str) -> str:
 
 
 def load_model(spark: SparkSession, location: str) -> ClusterModel:
+    """Read a model that ``save_model`` wrote, failing clearly if it is missing."""
     return ClusterModel.from_table(read_table(spark, location, "K-Means model"))
 
 

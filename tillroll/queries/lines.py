@@ -6,7 +6,6 @@ from tillroll.operators import profiling
 from tillroll.plans import cleaning
 from tillroll.queries.common import as_doubles, purchases
 from tillroll.runtime.checkpoints import scratch_folder
-from tillroll.sources.csv_tables import write_csv
 from tillroll.sources.shop import Shop
 
 
@@ -69,4 +68,6 @@ def average_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean lines, exported as CSV and read back."""
-    return as_doubles(write_csv(purchases(spark, data_dir), scratch_folder(spark, "export")))
+    return as_doubles(
+        cleaning.export_clean_lines(purchases(spark, data_dir), scratch_folder(spark, "export"))
+    )

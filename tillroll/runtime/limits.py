@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Limit:
+    """A Spark setting with the value that applies when the session does not set it."""
+
     key: str
     default: int
 

@@ -8,8 +8,9 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Invoice lines compress to about ten bytes each, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
-    # A job runs hundreds of small plans: keep their compiled code, and don't record a call site per column.
+    # A job runs hundreds of small plans: keep their compiled code, and spend little on describing them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

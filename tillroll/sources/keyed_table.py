@@ -34,6 +34,7 @@ class KeyedTable:
     key: Sequence[str]
 
     def latest_version(self) -> int | None:
+        """The newest complete version; none for a table that was never written."""
         return next((part.last for part in self._live_parts()), None)
 
     def upsert(self, rows: DataFrame, version: int) -> None:

@@ -10,6 +10,8 @@ from tillroll.sources import schemas
 
 @dataclass(frozen=True)
 class Shop:
+    """Opens the tables with their declared schemas, which saves a job that would read their footers."""
+
     spark: SparkSession
     folder: str
 

@@ -33,6 +33,8 @@ class Destination(NamedTuple):
 
 
 class RunningJob(NamedTuple):
+    """A started stream, and a function that reads its table as it stands."""
+
     query: StreamingQuery
     read: Callable[[], DataFrame]
 
