@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from tillroll.cli.commands import COMMANDS
 from tillroll.cli.options import OPTIONS, Invocation
 from tillroll.errors import TillrollError
-from tillroll.runtime.session import build_session
+from tillroll.runtime.session import build_session, size_shuffles
 
 _PRINTED_ROWS = 60
 
@@ -26,6 +26,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = build_parser().parse_args(arguments)
     call = Invocation(build_session(f"tillroll {options.command}"), options)
+    size_shuffles(call.spark, call.input_bytes)
     try:
         for title, report in COMMANDS[options.command].run(call).items():
             print(title.replace("_", " ").capitalize())

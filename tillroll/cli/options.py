@@ -10,7 +10,7 @@ from tillroll.operators.cleaning import parse_dates
 from tillroll.plans.cleaning import load_clean_lines
 from tillroll.queries.registry import all_queries
 from tillroll.settings import ClusteringSettings, ScoringSettings
-from tillroll.sources import schemas
+from tillroll.sources import files, schemas
 from tillroll.sources.catalog import default_catalog
 from tillroll.sources.customer_table import read_customer_table
 from tillroll.sources.tables import read_table
@@ -67,6 +67,13 @@ class Invocation:
     def output(self) -> str:
         return self.options.output
 
+    @property
+    def input_bytes(self) -> int:
+        """The size of the largest input that the command was given."""
+        given = vars(self.options)
+        locations = [*map(given.get, ("raw", "clean", "feed", "tables")), *given.get("customers", ())]
+        return max((files.total_bytes(self.spark, location) for location in locations if location), default=0)
+
     @property
     def raw(self) -> DataFrame:
         lines = read_table(self.spark, self.options.raw, "raw invoice lines")

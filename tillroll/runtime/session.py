@@ -14,7 +14,24 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_INPUT_BYTES_PER_PARTITION = 128 * 1024 * 1024
+
+# Beyond this, keeping track of shuffle blocks costs more than spilling does.
+_MAX_PARTITIONS = 50_000
+
 
 def build_session(app_name: str) -> SparkSession:
     """Start or join a session; the master, resources and checkpoint folder come from ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Start shuffles with enough partitions for a large input, unless the session has chosen a number.
+
+    Adaptive execution merges partitions that turn out small, but does not add any.
+    """
+    needed = min(_MAX_PARTITIONS, input_bytes // _INPUT_BYTES_PER_PARTITION)
+    is_unset = spark.conf.get(_INITIAL_PARTITIONS, None) is None
+    if is_unset and needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(_INITIAL_PARTITIONS, needed)

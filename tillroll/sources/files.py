@@ -17,6 +17,13 @@ def has_data(spark: SparkSession, location: str) -> bool:
     return False
 
 
+def total_bytes(spark: SparkSession, location: str) -> int:
+    """The size of everything under a file, folder or glob."""
+    file_system, path = _resolve(spark, location)
+    matches = file_system.globStatus(path) or ()
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     file_system, path = _resolve(spark, location)
     return file_system.isFile(path)
