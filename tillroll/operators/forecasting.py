@@ -3,7 +3,7 @@
 Models are trained on one period and tested on the next, so the test shows what a real forecast would do.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -41,7 +41,11 @@ class Forecast(NamedTuple):
 
 def make_examples(lines: DataFrame, horizon_days: int = 90) -> Examples:
     """Test on the last ``horizon_days`` of the data, and train on as many days before them."""
-    latest = lines.agg(F.max("invoice_date")).first()[0] or clock.ANY_TIME
+    # The cutoffs follow from the latest date. Finding it while reducing the lines saves reading them twice.
+    orders, dates = materialize_observing(
+        rfm.order_totals(lines, F.col("invoice_date").alias("time")), latest=F.max("time").cast("string")
+    )
+    latest = datetime.fromisoformat(dates.latest) if dates.latest else clock.ANY_TIME
     cutoffs = [latest + timedelta(days=1 - periods * horizon_days) for periods in (2, 1, 0)]
     is_training, is_test = (F.col("cutoff") == clock.moment(cutoff) for cutoff in cutoffs[:2])
 
@@ -51,7 +55,7 @@ def make_examples(lines: DataFrame, horizon_days: int = 90) -> Examples:
         "actual_spend": F.lead("monetary").over(customer) - F.col("monetary"),
         "churned": F.lead("last_purchase").over(customer) < F.col("cutoff"),
     }
-    labelled = history.timeline(lines, cutoffs).metrics_at(cutoffs).withColumns(outcomes)
+    labelled = history.timeline(orders, cutoffs).metrics_at(cutoffs).withColumns(outcomes)
     examples, seen = materialize_observing(
         rfm.with_log_features(labelled.where(is_training | is_test)), training=F.count_if(is_training)
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import clock, scoring
 from tillroll.operators import buckets
-from tillroll.runtime.checkpoints import materialize_observing
+from tillroll.runtime.checkpoints import materialize, materialize_observing
 from tillroll.settings import ScoringSettings
 from tillroll.sources.schemas import CUSTOMERS, LOG_FEATURES, MEASURES
 
@@ -72,6 +72,29 @@ def measure_customers(lines: DataFrame, analysis_date: datetime | None = None) -
     return measure_totals(customer_totals(lines), analysis_date)
 
 
+def measure_before_and_after(history: DataFrame, new_lines: DataFrame) -> tuple[Metrics, Metrics]:
+    """The measures of the history alone and with new lines added, from a single pass over the history."""
+    earlier = history.select(*MEASURED_COLUMNS, F.lit(True).alias("is_earlier"))
+    lines = earlier.unionByName(new_lines.select(*MEASURED_COLUMNS), allowMissingColumns=True)
+    orders = lines.groupBy("customer_id", "invoice").agg(
+        F.expr("max(invoice_date) FILTER (WHERE is_earlier)").alias("before_date"),
+        F.expr("sum(total_price) FILTER (WHERE is_earlier)").alias("before_total"),
+        F.max("invoice_date").alias("after_date"),
+        F.sum("total_price").alias("after_total"),
+    )
+
+    def totals(time: str) -> Column:
+        return F.struct(
+            F.max(f"{time}_date").alias("last_purchase"),
+            F.count(f"{time}_total").alias("frequency"),
+            F.sum(f"{time}_total").alias("monetary"),
+        ).alias(time)
+
+    both = materialize(orders.groupBy("customer_id").agg(totals("before"), totals("after")))
+    before = both.where(F.col("before.frequency") > 0).select("customer_id", "before.*")
+    return measure_totals(before), measure_totals(both.select("customer_id", "after.*"))
+
+
 def with_scores(
     customers: DataFrame, bucket: Callable[[str], Column], levels: int = DEFAULT_LEVELS
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from tillroll.operators.clustering import (
 from tillroll.operators.clustering.model import ClusterModel
 from tillroll.operators.clustering.points import Standardized, standardize
 from tillroll.plans import clustering
-from tillroll.queries.common import as_doubles, metrics, purchases_with_feed, scored_customers
+from tillroll.queries.common import as_doubles, metrics, metrics_before_and_after_feed, scored_customers
 from tillroll.runtime.checkpoints import scratch_folder
 from tillroll.runtime.concurrency import run_together
 from tillroll.sources.schemas import MEASURES
@@ -52,10 +52,8 @@ def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_warm_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's cluster before and after refitting the model to history and feed together."""
-    earlier, latest = run_together(
-        lambda: _unscored(spark, data_dir),
-        lambda: rfm.measure_customers(purchases_with_feed(spark, data_dir)),
-    )
+    before, latest = metrics_before_and_after_feed(spark, data_dir)
+    earlier = standardize(rfm.with_log_features(before.table))
     model = ClusterModel.from_fixed_start(earlier)
     saved = clustering.save_model(spark, model, scratch_folder(spark, "kmeans"))
     customers, labels = rfm.with_log_features(latest.table), model.assign(earlier.points.table)

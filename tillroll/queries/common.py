@@ -13,18 +13,17 @@ def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_lines(Shop(spark, data_dir).invoice_lines)
 
 
-def purchases_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean lines of the history and of the feed together, as far as the measures need them."""
-    history = purchases(spark, data_dir).select(*rfm.MEASURED_COLUMNS)
-    messages = cleaning.clean_messages(Shop(spark, data_dir).line_feed)
-    return history.unionByName(messages.select(history.columns))
-
-
 def metrics(spark: SparkSession, data_dir: str) -> rfm.Metrics:
     """Recency, frequency and spend per customer of the history."""
     return rfm.measure_customers(purchases(spark, data_dir))
 
 
+def metrics_before_and_after_feed(spark: SparkSession, data_dir: str) -> tuple[rfm.Metrics, rfm.Metrics]:
+    """The measures over the history alone, and over history and feed together."""
+    messages = cleaning.clean_messages(Shop(spark, data_dir).line_feed)
+    return rfm.measure_before_and_after(purchases(spark, data_dir), messages)
+
+
 def scored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers of the history with scores and segments."""
     return rfm.score(metrics(spark, data_dir))

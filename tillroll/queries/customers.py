@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import buckets, distributions, ranking, rfm, search
-from tillroll.queries.common import as_doubles, metrics, purchases, purchases_with_feed, scored_customers
-from tillroll.runtime.concurrency import run_together
+from tillroll.queries.common import (
+    as_doubles,
+    metrics,
+    metrics_before_and_after_feed,
+    purchases,
+    scored_customers,
+)
 from tillroll.sources.schemas import MEASURES
 from tillroll.sources.shop import Shop
 
@@ -83,9 +88,7 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the feed has moved customers against the history's score thresholds."""
-    earlier, later = run_together(
-        lambda: metrics(spark, data_dir), lambda: rfm.measure_customers(purchases_with_feed(spark, data_dir))
-    )
+    earlier, later = metrics_before_and_after_feed(spark, data_dir)
     thresholds = buckets.Cuts.collect(rfm.score_cuts(earlier))
     return distributions.score_drift(earlier.table, later.table, thresholds)
 

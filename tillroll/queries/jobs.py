@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import rfm
 from tillroll.plans import cleaning, clustering, incremental, scoring, segmentation
-from tillroll.queries.common import as_doubles, purchases, purchases_with_feed, scored_customers
+from tillroll.queries.common import as_doubles, metrics_before_and_after_feed, purchases
 from tillroll.runtime.checkpoints import scratch_folder
 from tillroll.runtime.concurrency import run_together
 from tillroll.settings import ScoringSettings
@@ -70,8 +70,6 @@ def merge_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segment changes that the feed causes, as sent to the customer system."""
     register = incremental.SegmentRegister(spark, scratch_folder(spark, "register"))
-    _, rescored = run_together(
-        lambda: register.start(scored_customers(spark, data_dir)),
-        lambda: rfm.score(rfm.measure_customers(purchases_with_feed(spark, data_dir))),
-    )
+    before, after = metrics_before_and_after_feed(spark, data_dir)
+    _, rescored = run_together(lambda: register.start(rfm.score(before)), lambda: rfm.score(after))
     return as_doubles(register.publish_changes(rescored))
