@@ -82,7 +82,7 @@ def test_scoring(spark, tmp_path, odd_shop, baseline, run_with_a_crash):
 
 def test_alerts(spark, tmp_path, odd_shop, baseline, run_with_a_crash):
     def start(stream, destination):
-        return customers.alert_on_comebacks(stream, baseline, destination)
+        return customers.alert_on_comebacks(stream, baseline.customers, destination)
 
     result = run_with_a_crash(Inbox(spark, tmp_path), ODD_FEED, start, redelivered=10)
     assert_same_rows(result, run_statement("stream_winback_alerts", odd_shop))
@@ -96,7 +96,7 @@ def test_a_late_message_with_an_earlier_date_replaces_the_alert(spark, tmp_path,
         (1, str(lapsed.last_purchase)),
     ):
         inbox.deliver([message(number, "2025-02-01", customer=lapsed.customer_id, date=date)])
-    alerts = customers.alert_on_comebacks(inbox.stream, baseline, inbox.destination).result()
+    alerts = customers.alert_on_comebacks(inbox.stream, baseline.customers, inbox.destination).result()
     assert rows_of(alerts.select("customer_id", "message_id")) == [(lapsed.customer_id, 6)]
 
 

@@ -181,7 +181,7 @@ def stream_buyers(call: Invocation) -> Reports:
     baseline = Baseline.freeze(call.lines, f"{call.output}/baseline")
     jobs = {
         "scores": customers.score_buyers(messages, baseline, anchor, call.destination("scores")),
-        "alerts": customers.alert_on_comebacks(messages, baseline, call.destination("alerts")),
+        "alerts": customers.alert_on_comebacks(messages, baseline.customers, call.destination("alerts")),
     }
     if model:
         destination = call.destination("clusters")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators.clustering.model import ClusterModel
 from tillroll.operators.clustering.points import standardize
 from tillroll.plans.clustering import load_model, save_model
-from tillroll.queries.common import as_doubles, purchases
+from tillroll.queries.common import as_doubles, purchases, scored_customers
 from tillroll.runtime.checkpoints import scratch_folder
 from tillroll.sources.schemas import LINE_FEED, RAW_LINES
 from tillroll.sources.shop import Shop
@@ -48,8 +48,8 @@ def stream_segment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_winback_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lapsed customers who buy again in the feed."""
-    baseline = _baseline(spark, data_dir)
-    return customers.alert_on_comebacks(_feed(spark, data_dir), baseline, _destination(spark)).result()
+    history = scored_customers(spark, data_dir)
+    return customers.alert_on_comebacks(_feed(spark, data_dir), history, _destination(spark)).result()
 
 
 def stream_cluster_assignment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,14 +58,16 @@ def assign_buyers(
     return upsert_rows(assigned.select(*_KEY, "cluster_id", "centre_distance"), _KEY, destination)
 
 
-def alert_on_comebacks(feed: DataFrame, baseline: Baseline, destination: Destination) -> RunningJob:
+def alert_on_comebacks(feed: DataFrame, customers: DataFrame, destination: Destination) -> RunningJob:
     """Keep one alert per lapsed customer who buys again, for their earliest new purchase.
 
+    ``customers`` are those of the history, with ``segment`` and ``last_purchase``.
+
     The earliest of some messages is the same however often each is delivered, so this job needs no state
     beyond its own table, and it writes only alerts that are new or have moved to an earlier date.
     """
     is_lapsed = F.col("segment").isin(*scoring.LAPSED_SEGMENTS)
-    lapsed = Lookup(baseline.customers.where(is_lapsed).select(*_KEY, "segment", "last_purchase"))
+    lapsed = Lookup(customers.where(is_lapsed).select(*_KEY, "segment", "last_purchase"))
     table = KeyedTable(feed.sparkSession, destination.table, StructType.fromDDL(_ALERTS), _KEY)
 
     def earliest(alerts: DataFrame) -> DataFrame:
