@@ -30,7 +30,8 @@ def test_a_bad_date_becomes_null_and_the_line_stays(spark):
         "2024-08-19T11:20:00",
     ]
     nearly = ["2024-01-01 1:2:3.45", "2024-01-01 10:10:1Z", "2024-01-01 10:10:10\n", "2024-01-01 10:10:60"]
-    assert cleaned(spark, "invoice_date", [line(date=date) for date in bad + nearly]) == [None] * 11
+    no_year = ["0000-00-00 00:00:00", "0000-01-01 00:00:00"]
+    assert cleaned(spark, "invoice_date", [line(date=date) for date in bad + nearly + no_year]) == [None] * 13
 
 
 def test_a_time_in_the_daylight_saving_gap_is_not_moved(spark):

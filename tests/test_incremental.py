@@ -3,10 +3,10 @@ from datetime import date
 import pytest
 from pyspark.sql.types import StructType
 
-from tests.helpers import assert_same_rows, rows_of
-from tests.shops import ODD_FEED, run_statement
+from tests.helpers import assert_same_rows, raw_table, rows_of
+from tests.shops import ODD_FEED, line, run_statement
 from tillroll.errors import MissingInputError
-from tillroll.operators import history
+from tillroll.operators import cleaning, history
 from tillroll.plans import incremental, snapshots
 from tillroll.queries.common import as_doubles, purchases
 from tillroll.sources import files
@@ -99,6 +99,12 @@ def test_a_change_set_is_sent_once(spark, tmp_path):
     assert_same_rows(register.segments.read(), rescored.select("customer_id", "segment"))
 
 
+def test_a_backfill_takes_the_first_and_last_date_there_is(spark, tmp_path):
+    raw = raw_table(spark, [line(date="0001-01-01 00:00:00"), line(date="9999-12-31 23:59:59")])
+    saved = snapshots.backfill_snapshots(cleaning.clean_lines(raw), str(tmp_path))
+    assert_same_rows(saved.select("month_start", "recency"), [(date(1, 1, 1), 31), (date(9999, 12, 1), 0)])
+
+
 def test_a_backfill_resumes_and_replaces_only_what_it_rebuilds(spark, odd_shop, tmp_path, monkeypatch):
     lines, folder, march = purchases(spark, odd_shop), str(tmp_path), date(2024, 3, 1)
     found = snapshots.backfill_snapshots(lines, folder, [march]).select("month_start").distinct()

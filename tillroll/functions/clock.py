@@ -34,6 +34,11 @@ def month_start(time: Column) -> Column:
     return F.trunc(time.cast("date"), "month")
 
 
+def month_end(time: Column) -> Column:
+    """The first moment after the time's month."""
+    return F.date_add(F.last_day(time.cast("date")), 1).cast("timestamp_ntz")
+
+
 def hour_start(time: Column) -> Column:
     """The start of the time's clock hour."""
     return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))

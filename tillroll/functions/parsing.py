@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-_TIMESTAMP_SHAPE = r"\A\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_TIMESTAMP_SHAPE = r"\A(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _PADDED_NUMBER = r"\A[ \t\r\n]*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)[ \t\r\n]*+\z"
 _ID_BOUND = 2.0**63
 _PRICE_BOUND = 1e14

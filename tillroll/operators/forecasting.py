@@ -3,7 +3,6 @@
 Models are trained on one period and tested on the next, so the test shows what a real forecast would do.
 """
 
-from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -14,6 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.errors import SettingsError
 from tillroll.functions import clock
 from tillroll.operators import history, rfm
 from tillroll.runtime.checkpoints import materialize_observing
@@ -41,13 +41,15 @@ class Forecast(NamedTuple):
 
 def make_examples(lines: DataFrame, horizon_days: int = 90) -> Examples:
     """Test on the last ``horizon_days`` of the data, and train on as many days before them."""
+    if horizon_days < 1:
+        raise SettingsError(f"The horizon must be at least one day, not {horizon_days}.")
     # The cutoffs follow from the latest date. Finding it while reducing the lines saves reading them twice.
     orders, dates = materialize_observing(
         rfm.order_totals(lines, F.col("invoice_date").alias("time")), latest=F.max("time").cast("string")
     )
-    latest = datetime.fromisoformat(dates.latest) if dates.latest else clock.ANY_TIME
-    cutoffs = [latest + timedelta(days=1 - periods * horizon_days) for periods in (2, 1, 0)]
-    is_training, is_test = (F.col("cutoff") == clock.moment(cutoff) for cutoff in cutoffs[:2])
+    anchor = clock.moment(dates.latest or clock.ANY_TIME) + clock.days(1)
+    cutoffs = [anchor - clock.days(periods * horizon_days) for periods in (2, 1, 0)]
+    is_training, is_test = (F.col("cutoff") == cutoff for cutoff in cutoffs[:2])
 
     # What a customer did after one cutoff is the change in their totals up to the next.
     customer = Window.partitionBy("customer_id").orderBy("cutoff")

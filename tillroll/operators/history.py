@@ -6,12 +6,13 @@ totals per customer carry it into the later ones.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.errors import SettingsError
 from tillroll.functions import clock
 from tillroll.functions.arithmetic import mean, percent_of_total
 from tillroll.operators import rfm
@@ -21,37 +22,45 @@ NEW_CUSTOMER = "New"
 
 
 class Timeline(NamedTuple):
-    """Each customer's running totals, with one row for every ``cutoff`` at which they changed."""
+    """Each customer's running totals, with one row for every ``cutoff`` at which they changed.
+
+    ``months`` are the first days of the months in which those changes happened.
+    """
 
     changes: DataFrame
-    cutoffs: list[datetime]
+    months: list[date]
     customers: int
 
-    def metrics_at(self, cutoffs: Sequence[datetime]) -> DataFrame:
+    def metrics_at(self, cutoffs: Sequence[Column]) -> DataFrame:
         """Recency, frequency and spend per cutoff and customer who had bought by then."""
 
         def is_current(cutoff: Column) -> Column:
             return (cutoff >= F.col("cutoff")) & (F.isnull("until") | (cutoff < F.col("until")))
 
-        repeated = self.changes.withColumn("cutoff", F.explode(F.filter(_moments(cutoffs), is_current)))
+        wanted = F.array(*cutoffs).cast("array<timestamp_ntz>")
+        repeated = self.changes.withColumn("cutoff", F.explode(F.filter(wanted, is_current)))
         return repeated.drop("until").withColumn("recency", rfm.recency(F.col("cutoff")))
 
-    def snapshots_at(self, cutoffs: Sequence[datetime]) -> DataFrame:
+    def snapshots_at(self, cutoffs: Sequence[Column]) -> DataFrame:
         """``metrics_at`` with scores and segments, ranked afresh within each snapshot."""
         return rfm.score_within(self.metrics_at(cutoffs), "cutoff", self.customers)
 
+    def month_end_snapshots(self, months: Sequence[date]) -> DataFrame:
+        """The snapshots at the end of some months of a ``monthly_timeline``, with ``month_start``."""
+        snapshots = self.snapshots_at([clock.month_end(clock.moment(month)) for month in months])
+        return snapshots.withColumn("month_start", F.add_months(F.col("cutoff").cast("date"), -1))
+
 
-def timeline(lines: DataFrame, cutoffs: Sequence[datetime]) -> Timeline:
-    """The timeline for the given cutoffs."""
-    time = F.col("invoice_date")
-    following = [F.when(time < clock.moment(cutoff), clock.moment(cutoff)) for cutoff in sorted(cutoffs)]
-    return _timeline(lines, F.coalesce(*following))
+def timeline(lines: DataFrame, cutoffs: Sequence[Column]) -> Timeline:
+    """The timeline for some literal cutoffs, given in ascending order."""
+    return _timeline(
+        lines, F.coalesce(*(F.when(F.col("invoice_date") < cutoff, cutoff) for cutoff in cutoffs))
+    )
 
 
 def monthly_timeline(lines: DataFrame) -> Timeline:
     """The timeline with a cutoff at the end of every month that has a dated line."""
-    next_month = F.date_add(F.last_day(F.col("invoice_date").cast("date")), 1)
-    return _timeline(lines, next_month.cast("timestamp_ntz"))
+    return _timeline(lines, clock.month_end(F.col("invoice_date")))
 
 
 def _timeline(lines: DataFrame, following_cutoff: Column) -> Timeline:
@@ -78,17 +87,17 @@ def _timeline(lines: DataFrame, following_cutoff: Column) -> Timeline:
             F.sum("spend").over(customer).alias("monetary"),
         )
     )
-    saved, seen = materialize_observing(
-        changes,
-        cutoffs=F.collect_set("cutoff").cast("array<string>"),
-        customers=F.count_if(F.isnull("until")),
-    )
-    return Timeline(saved, sorted(map(datetime.fromisoformat, seen.cutoffs)), seen.customers)
+    months = F.collect_set(clock.month_start(F.col("last_purchase"))).cast("array<string>")
+    saved, seen = materialize_observing(changes, months=months, customers=F.count_if(F.isnull("until")))
+    return Timeline(saved, sorted(map(date.fromisoformat, seen.months)), seen.customers)
 
 
 def segment_migration(lines: DataFrame, earlier: datetime, later: datetime) -> DataFrame:
     """How many customers went from each segment, or from being new, to each other between two cutoffs."""
-    snapshots = timeline(lines, [earlier, later]).snapshots_at([earlier, later])
+    if earlier >= later:
+        raise SettingsError(f"{earlier} is not before {later}.")
+    cutoffs = [clock.moment(earlier), clock.moment(later)]
+    snapshots = timeline(lines, cutoffs).snapshots_at(cutoffs)
     before = F.lag("segment", default=NEW_CUSTOMER).over(Window.partitionBy("customer_id").orderBy("cutoff"))
     return (
         snapshots.select("cutoff", before.alias("from_segment"), F.col("segment").alias("to_segment"))
@@ -143,7 +152,3 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("buyers"), F.sum("revenue").alias("revenue"))
         .withColumn("retention_pct", 100 * F.col("buyers") / cohort_size)
     )
-
-
-def _moments(values: Sequence[datetime]) -> Column:
-    return F.lit([str(value) for value in values]).cast("array<timestamp_ntz>")

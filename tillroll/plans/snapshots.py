@@ -1,19 +1,17 @@
 """Backfilling month-end snapshots of the customer table, and the segment history that follows from them."""
 
 import itertools
-from collections.abc import Collection, Sequence
-from datetime import date, datetime, timedelta
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillroll.operators import history
 from tillroll.sources import files
 from tillroll.sources.schemas import MEASURES
 from tillroll.sources.tables import write_table
 
-_COLUMNS = ("customer_id", "cutoff", *MEASURES, "r_score", "f_score", "m_score", "segment")
+_COLUMNS = ("customer_id", "cutoff", *MEASURES, "r_score", "f_score", "m_score", "segment", "month_start")
 
 
 def backfill_snapshots(
@@ -32,14 +30,17 @@ def backfill_snapshots(
     spark, location = lines.sparkSession, f"{folder}/snapshots"
     timeline = history.monthly_timeline(lines)
     done = set(files.complete_children(spark, location)) if resume else set()
-    cutoffs = [
-        cutoff
-        for cutoff in timeline.cutoffs
-        if (months is None or _month_before(cutoff) in months) and _partition(cutoff) not in done
-    ]
-    for batch in list(itertools.batched(cutoffs, months_per_commit)) or [()]:
-        schema = _replace_months(timeline, batch, location)
-    return spark.read.schema(schema).parquet(location)
+    wanted = [month for month in timeline.months if months is None or month in months]
+    pending = [month for month in wanted if _partition(month) not in done]
+
+    # With nothing pending, one empty batch still creates the table.
+    for batch in list(itertools.batched(pending, months_per_commit)) or [()]:
+        snapshots = timeline.month_end_snapshots(batch).select(*_COLUMNS)
+        writer = snapshots.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("month_start").parquet(location)
+        for month in batch:
+            files.mark_complete(spark, f"{location}/{_partition(month)}")
+    return spark.read.schema(snapshots.schema).parquet(location)
 
 
 def save_segment_history(snapshots: DataFrame, folder: str) -> DataFrame:
@@ -47,19 +48,5 @@ def save_segment_history(snapshots: DataFrame, folder: str) -> DataFrame:
     return write_table(history.segment_spells(snapshots), f"{folder}/segment_history")
 
 
-def _replace_months(timeline: history.Timeline, cutoffs: Sequence[datetime], location: str) -> StructType:
-    month = F.add_months(F.col("cutoff").cast("date"), -1).alias("month_start")
-    snapshots = timeline.snapshots_at(cutoffs).select(*_COLUMNS, month)
-    writer = snapshots.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("month_start").parquet(location)
-    for cutoff in cutoffs:
-        files.mark_complete(snapshots.sparkSession, f"{location}/{_partition(cutoff)}")
-    return snapshots.schema
-
-
-def _month_before(cutoff: datetime) -> date:
-    return (cutoff - timedelta(days=1)).date().replace(day=1)
-
-
-def _partition(cutoff: datetime) -> str:
-    return f"month_start={_month_before(cutoff)}"
+def _partition(month: date) -> str:
+    return f"month_start={month}"

@@ -72,9 +72,8 @@ def monthly_segment_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_history_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's segment history as periods of validity."""
     timeline = history.monthly_timeline(purchases(spark, data_dir))
-    return snapshots.save_segment_history(
-        timeline.snapshots_at(timeline.cutoffs), scratch_folder(spark, "history")
-    )
+    every_month = timeline.month_end_snapshots(timeline.months)
+    return snapshots.save_segment_history(every_month, scratch_folder(spark, "history"))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
