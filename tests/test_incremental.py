@@ -32,6 +32,11 @@ class TestKeyedTable:
         assert_same_rows(table.read(), [(1, "a"), (2, None), (3, "c")])
         assert_same_rows(table.read(as_of=0), [(1, "a"), (2, "b")])
 
+    def test_a_reader_needs_only_the_folder_and_the_key(self, spark, table):
+        assert KeyedTable.open(spark, table.folder, ["id"]) == table
+        with pytest.raises(MissingInputError):
+            KeyedTable.open(spark, f"{table.folder}/none", ["id"])
+
     def test_a_half_written_version_is_invisible(self, table, tmp_path):
         (tmp_path / "000000000002-000000000002").mkdir()
         (tmp_path / "000000000002-000000000002" / "part-0.parquet").write_text("half a file")

@@ -38,6 +38,7 @@ def clean_messages(feed: DataFrame) -> DataFrame:
 
 def parse_dates(lines: DataFrame, date_format: str = parsing.TIMESTAMP_FORMAT) -> DataFrame:
     """Turn ``invoice_date`` into a zone-less time. A line with a bad date stays, undated."""
+    require_columns(lines, ["invoice_date"], "the raw invoice lines")
     value = F.col("invoice_date")
     if isinstance(lines.schema["invoice_date"].dataType, StringType):
         return lines.withColumn("invoice_date", parsing.parse_timestamp(value, date_format))

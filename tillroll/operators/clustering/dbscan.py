@@ -166,15 +166,18 @@ class _Search:
         return among_witnesses.unionByName(with_crowds).unionByName(between_dense).hint("rebalance")
 
     def _sparse_points_reaching(self, pairs: DataFrame) -> DataFrame:
+        """Each ``point`` of a sparse cell with every cell whose bounding box it reaches."""
         sparse = pairs.where(f"box.size < {self.dense_size}").withColumn("point", F.explode("box.witnesses"))
         return sparse.where(self.grid.point_in_reach("point", "other_box"))
 
     def _neighbouring_witnesses(self, reaching: DataFrame) -> DataFrame:
+        """Each such point with every ``other`` point within eps, in cells that list all their points."""
         all_listed = reaching.where(f"other_box.size <= {self.grid.witnesses}")
         paired = all_listed.withColumn("other", F.explode("other_box.witnesses"))
         return paired.where(self.grid.are_neighbours("point", "other"))
 
     def _as_contacts(self, dense_pairs: DataFrame, touch: str) -> DataFrame:
+        """Pairs of dense cells as contacts; those that don't touch get 0 ``other_neighbours``."""
         return dense_pairs.selectExpr(
             "eps",
             "cell",
@@ -195,6 +198,7 @@ class _Search:
         )
         links = self._per_setting(contacts, "neighbours >= min_samples AND other_neighbours >= min_samples")
         edges = links.selectExpr("setting AS graph", "cell AS source", "other_cell AS target")
+        edges = edges.where("source != target")
         components = connected_components(edges, contact_count * self.settings_per_eps)
         linked = nodes.join(components.toDF("setting", "cell", "component"), ["setting", "cell"], "left")
         return materialize(linked.withColumn("component", F.coalesce("component", "cell")))

@@ -6,7 +6,7 @@ from tillroll.operators import cleaning, profiling
 from tillroll.plans.outputs import JobResult, publish
 from tillroll.sources import csv_records
 from tillroll.sources.csv_tables import write_csv
-from tillroll.sources.schemas import CLEAN_LINES
+from tillroll.sources.schemas import CLEAN_LINES, RAW_LINES, require_columns
 from tillroll.sources.tables import read_table, write_table
 
 
@@ -18,6 +18,7 @@ def import_records(records: DataFrame, folder: str) -> DataFrame:
 
 def profile_raw(raw: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Report the size, gaps and main countries of the raw lines."""
+    require_columns(raw, ["country"], "the raw invoice lines")
     return publish(
         folder,
         dataset_overview=profiling.dataset_overview(raw),
@@ -27,7 +28,8 @@ def profile_raw(raw: DataFrame, folder: str) -> dict[str, DataFrame]:
 
 
 def save_clean_lines(raw: DataFrame, folder: str) -> DataFrame:
-    """Write ``clean_lines``."""
+    """Write ``clean_lines``. Later stages rely on all its columns, so none may be absent."""
+    require_columns(raw, RAW_LINES.names, "the raw invoice lines")
     return write_table(cleaning.clean_lines(raw), f"{folder}/clean_lines")
 
 

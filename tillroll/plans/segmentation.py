@@ -54,18 +54,19 @@ def run_full(
     clusters: ClusteringSettings = ClusteringSettings(),
 ) -> JobResult:
     """Profile, clean, score and cluster, and write the customers with the lowest ids to ``sample.csv``."""
-    lines = cleaning.save_clean_lines(raw, folder)
+    lines, raw_profile = run_together(
+        lambda: cleaning.save_clean_lines(raw, folder), lambda: cleaning.profile_raw(raw, folder)
+    )
     customers = scoring.save_customers(lines, folder, scores)
     clustered, *reports = run_together(
         lambda: clustering.run_clustering(customers, folder, clusters),
-        lambda: cleaning.profile_raw(raw, folder),
         lambda: cleaning.report_cleaning(raw, lines, folder),
         lambda: scoring.report_customers(customers, folder),
     )
     result = clustered.table.select(*CUSTOMERS.names, "kmeans_cluster")
     last_sampled = export_sample(result, folder).select(F.max("customer_id")).scalar()
     flagged = result.withColumn("in_sample", F.col("customer_id") <= last_sampled)
-    return JobResult(flagged, reduce(or_, [*reports, clustered.reports]))
+    return JobResult(flagged, reduce(or_, [raw_profile, *reports, clustered.reports]))
 
 
 def export_sample(customers: DataFrame, folder: str, rows: int = SAMPLE_ROWS) -> DataFrame:

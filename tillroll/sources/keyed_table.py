@@ -2,13 +2,14 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.errors import MissingInputError
 from tillroll.sources import files
 from tillroll.sources.tables import small_table
 
@@ -33,6 +34,15 @@ class KeyedTable:
     schema: StructType
     key: Sequence[str]
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, key: Sequence[str]) -> "KeyedTable":
+        """A table that a job has written, with the schema that it was written with."""
+        table = cls(spark, folder, StructType(), key)
+        newest = next(table._live_parts(), None)
+        if newest is None:
+            raise MissingInputError(f"No complete version of a table in {folder}.")
+        return replace(table, schema=spark.read.parquet(table._location(newest)).drop("_version").schema)
+
     def latest_version(self) -> int | None:
         """The newest complete version; none for a table that was never written."""
         return next((part.last for part in self._live_parts()), None)
