@@ -1,3 +1,5 @@
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -53,7 +55,8 @@ def test_distance_eps_counts_and_a_border_point_links_nothing(spark):
 
 
 @pytest.mark.parametrize(("bridge", "clusters"), [(False, 2), (True, 1)])
-def test_crowded_cells_that_only_just_touch_or_miss(spark, bridge, clusters):
+def test_crowded_cells_that_only_just_touch_or_miss(spark, monkeypatch, bridge, clusters):
+    monkeypatch.setattr(dbscan, "settle_pairs", Mock(wraps=dbscan.settle_pairs))
     # Two slanted lines a little more than eps apart, whose bounding boxes are well within reach.
     along = np.linspace(0.05, 0.65, 900)[:, None] * np.array([1.0, 1.0])
     across = np.array([1.0, -1.0]) / np.sqrt(2)
@@ -61,6 +64,7 @@ def test_crowded_cells_that_only_just_touch_or_miss(spark, bridge, clusters):
     if bridge:
         other[444] = along[444] + 0.9999999 * across
     assert assert_matches_brute_force(spark, np.vstack([along, other]), [Setting(1.0, 5)])[0] == (clusters, 0)
+    dbscan.settle_pairs.assert_called_once()
 
 
 def test_an_eps_too_small_for_the_grid_is_refused(spark):

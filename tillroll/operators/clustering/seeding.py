@@ -23,7 +23,7 @@ _TRY_ITERATIONS = 100
 
 
 class Outline(NamedTuple):
-    """Distinct positions, in sorted order, each standing for ``weights`` points."""
+    """Distinct positions, heaviest first, each standing for ``weights`` points."""
 
     positions: np.ndarray
     weights: np.ndarray
@@ -46,13 +46,12 @@ def outline(points: Points, k: int) -> Outline:
 
 
 def choose_centres(shape: Outline, k: int, seed: int) -> np.ndarray:
-    """The best of a few k-means++ fits to the outline, in order of their coordinates."""
+    """The centres of the best of a few fits to the outline, in order of their coordinates."""
     if len(shape.weights) <= k:
         return shape.positions
     random = np.random.default_rng([seed % 2**64, k])
-    _, centres = min(
-        (_settle(shape, _spread(shape, k, random)) for _ in range(_TRIES)), key=lambda fit: fit[0]
-    )
+    starts = [_spaced(shape, k), *(_spread(shape, k, random) for _ in range(_TRIES))]
+    _, centres = min((_settle(shape, start) for start in starts), key=lambda fit: fit[0])
     return centres[np.lexsort(centres.T)]
 
 
@@ -61,6 +60,13 @@ def _load(weighted: DataFrame, axes: tuple[str, ...], most: int) -> Outline:
     return Outline(coordinates(table, axes), table["count"].to_numpy().astype(float))
 
 
+def _spaced(shape: Outline, k: int) -> np.ndarray:
+    """Positions evenly spaced by weight along the last axis. Unlike k-means++, outliers cannot lure it."""
+    order = np.argsort(shape.positions[:, -1], kind="stable")
+    passed = shape.weights[order].cumsum() / shape.weights.sum()
+    return shape.positions[order[np.searchsorted(passed, (np.arange(k) + 0.5) / k, side="right")]]
+
+
 def _spread(shape: Outline, k: int, random: np.random.Generator) -> np.ndarray:
     """k-means++ (Arthur and Vassilvitskii 2007): far positions are likelier to be drawn next."""
     centres, odds = np.empty((0, shape.positions.shape[1])), shape.weights

@@ -22,6 +22,9 @@ from tillroll.sources.schemas import LOG_FEATURES, MEASURES
 # No spend fits the money type beyond e to this power, and capping there keeps predictions finite.
 _MAX_LOG_SPEND = 78.0
 
+# The churn model's ridge penalty, in examples. It steadies a small shop and fades in a large one.
+_RIDGE_WEIGHT = 1.5
+
 
 class Examples(NamedTuple):
     """Customers at two cutoffs, with their ``actual_spend`` afterwards and whether they ``churned``."""
@@ -80,7 +83,7 @@ def forecast_spend(examples: Examples) -> Forecast:
 def forecast_churn(examples: Examples) -> Forecast:
     """Logistic regression of buying nothing on the log features, with its Brier score."""
     actual = F.col("churned").cast("double")
-    estimator = LogisticRegression(family="binomial")
+    estimator = LogisticRegression(family="binomial", regParam=_RIDGE_WEIGHT / max(1, examples.training_rows))
     predicted = vector_to_array(F.col("probability"))[1]
     model, scored = _fit_and_predict(examples, estimator, actual, "churn_probability", predicted)
     miss = F.col("churn_probability") - actual
