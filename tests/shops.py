@@ -33,16 +33,8 @@ def line(
     country="Norland",
 ):
     """A raw invoice line."""
-    return (
-        invoice,
-        code,
-        text,
-        quantity,
-        date,
-        price,
-        None if customer is None else float(customer),
-        country,
-    )
+    customer_id = None if customer is None else float(customer)
+    return invoice, code, text, quantity, date, price, customer_id, country
 
 
 def message(number, sent_at, **fields):
@@ -77,15 +69,12 @@ def run_sql(sql, folder):
 
 def _regulars():
     """Forty customers with many ties in order count and spend."""
+    latest = datetime(2024, 12, 20, 9)
     return [
         line(
             customer,
             f"{customer}-{order}",
-            str(
-                datetime(2024, 12, 20, 9) - timedelta(
-                    days=11 * (customer * 7 % 40) + 45 * order, hours=customer
-                )
-            ),
+            str(latest - timedelta(days=11 * (customer * 7 % 40) + 45 * order, hours=customer)),
             quantity=1 + customer % 3,
             price=1.25 * (1 + customer % 5),
             code=f"P{(customer + order) % 14}",
@@ -98,26 +87,32 @@ def _regulars():
 
 ODD_LINES = [
     *_regulars(),
+    # A reseller with a third of all lines.
     *[
         line(1, f"9{number % 30}", f"2024-12-{1 + number % 30:02} 12:00:00", code=f"P{number % 14}")
         for number in range(90)
     ],
+    # Two customers who share an invoice and whose spend ties only as decimals.
     *[line(2, price=0.1), line(2, price=0.2), line(3, price=0.3)],
+    # A customer without any valid date.
     *[
         line(4, None, date)
         for date in (None, "junk", "2023-02-29 10:15:00", "2024-05-06", " 2024-09-02 16:45:00")
     ],
+    # Invoices that only look cancelled or missing, in a daylight-saving gap.
     *[
         line(5.75, invoice, "2024-03-31 01:30:00", country=None)
         for invoice in ("c12", " C12", "", "nan", None)
     ],
+    # Awkward ids, texts and amounts that all stay.
     *[
         line(2**40, text=text, code=None)
         for text in ('9" PAN, "RED"', "a\\", "two\r\nlines", "\rx", " pad\t", "NA", "", None)
     ],
-    *[line(-6.5, country=country) for country in ("é", "é", "", "norland ")],
+    *[line(-6.5, country=country) for country in ("é", "e\u0301", "", "norland ")],
     line(7, quantity=10**12, price=9.99995),
     line(8, price=0.00004),
+    # Lines that cleaning removes.
     *[line(customer) for customer in (None, math.nan, math.inf, 2.0**63)],
     *[line(price=price) for price in (None, math.nan, math.inf, 0.0, -1.0, 1e14)],
     *[line(quantity=quantity) for quantity in (None, 0, -3)],
@@ -156,6 +151,7 @@ ODD_RECORDS = [
     '3,A\\,"""",,,,,',
     "",
     HEADER,
+    # From here on, every record is broken.
     "4,A1,MUG,2,2024-01-01 10:00:00,2.50,17.0",
     "5,A1,MUG,2,2024-01-01 10:00:00,2.50,17.0,Norland,",
     '6,A1,9" PAN,2,2024-01-01 10:00:00,2.50,17.0,Norland',

@@ -7,13 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import column, raw_table, rows_of
+from tests.helpers import column, physical_plan, raw_table, rows_of
 from tests.shops import ODD_LINES, line, run_statement
 from tillroll.errors import SettingsError
 from tillroll.functions import scoring
 from tillroll.functions.arithmetic import rounded_ratio
 from tillroll.operators import cleaning, distributions, rfm, segments
 from tillroll.queries import customers
+from tillroll.queries.common import purchases
 from tillroll.settings import ClusteringSettings, ScoringSettings
 from tillroll.sources.schemas import MEASURES
 from tillroll.sources.tables import small_table
@@ -58,6 +59,12 @@ def test_the_order_and_layout_of_rows_do_not_matter(spark):
     assert sorted(rfm.segment_customers(shuffled).collect()) == sorted(segmented(spark, ODD_LINES).collect())
 
 
+def test_a_big_buyer_is_reduced_by_invoice_before_being_gathered(spark, odd_shop):
+    steps = physical_plan(rfm.customer_totals(purchases(spark, odd_shop))).splitlines()[::-1]
+    first_shuffle = next(number for number, step in enumerate(steps) if "Exchange" in step)
+    assert "invoice#" in steps[first_shuffle] and "partial_sum" in steps[first_shuffle - 1]
+
+
 def test_the_frequency_spend_score_rounds_half_to_even(spark):
     halves = spark.range(1, 5).select(scoring.fm_score(F.col("id"), F.col("id") + 1))
     assert rows_of(halves) == [(2,), (2,), (4,), (4,)]

@@ -44,7 +44,7 @@ def test_a_very_long_quoted_field(spark):
 
 
 def test_exported_text_reads_back_unchanged(spark, tmp_path):
-    pieces = ["", "a", " ", "\t", ",", '"', "\\", "\r", "\n", "#", "é", "﻿", "\0"]
+    pieces = ["", "a", " ", "\t", ",", '"', "\\", "\r", "\n", "#", "é", "\ufeff", "\0"]
     texts = sorted(
         {"".join(three) for three in itertools.product(pieces, repeat=3)}
     ) + ["NA", "null", "x" * 50_000]
