@@ -24,6 +24,19 @@ def total_bytes(spark: SparkSession, location: str) -> int:
     return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its file system spelled out, so that it means the same on every machine."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder unless it exists, and return its qualified location."""
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    return qualified(spark, folder)
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     file_system, path = _resolve(spark, location)
     return file_system.isFile(path)
