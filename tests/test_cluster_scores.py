@@ -42,7 +42,7 @@ def test_exact_silhouettes_across_many_tiles(spark, as_if_huge):
     assert found.first().mean_silhouette == pytest.approx(expected.mean())
 
 
-def test_micro_clusters_come_close_to_the_exact_mean(spark):
+def test_the_mean_silhouette_suits_any_shape_of_cluster(spark):
     random = np.random.default_rng(2)
     positions = np.vstack(
         [
@@ -65,6 +65,37 @@ def test_micro_clusters_come_close_to_the_exact_mean(spark):
         ), name
 
 
+def test_the_mean_silhouette_adds_up_split_bundled_and_single_point_clusters(spark, as_if_huge):
+    positions = uneven_points()
+    labels = {"density": brute_force.dbscan(positions, 0.9, 1)[0], "tens": np.arange(len(positions)) // 10}
+    for name, (*_, mean) in scores(spark, positions, **labels).items():
+        assert mean == pytest.approx(brute_force.silhouettes(positions, labels[name]).mean(), abs=1e-8), name
+
+
+def line_silhouette(values, labels):
+    """The exact mean for two clusters on a line, from sorted sums instead of a distance matrix."""
+
+    def distance_sums(members):
+        below, sums = np.searchsorted(members, values), np.append(0, members.cumsum())
+        return values * (2 * below - len(members)) + sums[-1] - 2 * sums[below]
+
+    sums, sizes = np.array([distance_sums(np.sort(values[labels == each])) for each in (0, 1)]), np.bincount(labels)
+    own, rival = labels.choose(sums) / (sizes[labels] - 1), (1 - labels).choose(sums) / sizes[1 - labels]
+    return ((rival - own) / np.maximum(own, rival)).mean()
+
+
+def test_the_mean_silhouette_of_drawn_points_keeps_its_bound_despite_outliers(spark):
+    random = np.random.default_rng(1)
+    blobs = random.integers(0, 2, 40_000)
+    values = np.append(random.normal(2.0 * blobs[:-2], 0.5), [1e4, -1e4])
+    labels = {"blobs": blobs, "mixed": blobs ^ (random.random(len(blobs)) < 0.1)}
+    assert line_silhouette(values[:99], blobs[:99]) == pytest.approx(
+        brute_force.silhouettes(values[:99, None], blobs[:99]).mean()
+    )
+    for name, (*_, mean) in scores(spark, values, **labels).items():
+        assert mean == pytest.approx(line_silhouette(values, labels[name]), abs=0.01), name
+
+
 def test_cluster_names_are_spread_over_the_ranking(spark):
     rows = [(0, 7, 1, 1, 1), (1, -1, 5, 5, 5), (2, 3, 1, 1, 1), (3, 3, 1, 1, 1)]
     table = small_table(

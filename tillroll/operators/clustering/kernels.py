@@ -43,35 +43,51 @@ def component_roots(sources: np.ndarray, targets: np.ndarray) -> tuple[np.ndarra
     return nodes, nodes[root]
 
 
-class Masses(NamedTuple):
-    """Weighted points sorted by cluster; ``starts`` are the rows at which the clusters begin."""
+class Block(NamedTuple):
+    """Points sorted by cluster; ``starts`` are the rows at which the clusters begin."""
 
     positions: np.ndarray
-    weights: np.ndarray
-    blur: np.ndarray
     starts: np.ndarray
 
 
-def distance_sums(left: Masses, right: Masses) -> tuple[np.ndarray, np.ndarray]:
-    """For the masses of each side, the weighted sum of distances to every cluster of the other side."""
-    to_right = np.empty((len(left.weights), len(right.starts)))
-    to_left = np.zeros((len(left.starts), len(right.weights)))
+def distance_sums(left: Block, right: Block) -> tuple[np.ndarray, np.ndarray]:
+    """For the points of each side, the sum of distances to every cluster of the other side."""
+    to_right = np.empty((len(left.positions), len(right.starts)))
+    to_left = np.zeros((len(left.starts), len(right.positions)))
     targets = np.asfortranarray(right.positions)
-    is_blurred = left.blur.any() or right.blur.any()
     step = max(1, _CACHED_DISTANCES // len(targets))
-    for cluster, (start, end) in enumerate(itertools.pairwise([*left.starts, len(left.weights)])):
+    for cluster, (start, end) in enumerate(itertools.pairwise([*left.starts, len(left.positions)])):
         for first in range(start, end, step):
             rows = slice(first, min(first + step, end))
             distances = squared_distances(left.positions[rows], targets)
-            if is_blurred:
-                distances += left.blur[rows, None] + right.blur
             np.sqrt(distances, out=distances)
-            to_left[cluster] += left.weights[rows] @ distances
-            distances *= right.weights
+            to_left[cluster] += distances.sum(axis=0)
             to_right[rows] = np.add.reduceat(distances, right.starts, axis=1)
     return to_right, to_left.T
 
 
+def own_and_rival_means(
+    probes: np.ndarray, probe_clusters: np.ndarray, points: np.ndarray, clusters: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """What some points add to each probe's mean distance to its own cluster, and to the nearest other one.
+
+    ``sizes`` are those of the points' whole clusters. The first is NaN for a probe alone in its cluster.
+    """
+    order = clusters.argsort(kind="stable")
+    names, starts = np.unique(clusters[order], return_index=True)
+    targets, sizes = np.asfortranarray(points[order]), sizes[order][starts]
+    others = np.where(sizes > 1, sizes - 1, np.nan)
+    own, rival = np.empty((2, len(probes)))
+    step = max(1, _CACHED_DISTANCES // len(targets))
+    for rows in (slice(first, first + step) for first in range(0, len(probes), step)):
+        distances = squared_distances(probes[rows], targets)
+        sums = np.add.reduceat(np.sqrt(distances, out=distances), starts, axis=1)
+        is_own = probe_clusters[rows, None] == names
+        own[rows] = np.where(is_own, sums / others, 0).sum(axis=1)
+        rival[rows] = np.where(is_own, np.inf, sums / sizes).min(axis=1)
+    return own, rival
+
+
 class Split(NamedTuple):
     """A node of a k-d tree. A child is another split or the number of a leaf."""
 

@@ -1,7 +1,8 @@
 """K-Means by Lloyd's method, with results that don't depend on how the data is laid out.
 
 An iteration is one aggregate over the points that returns a row per cluster, and all models being fitted
-share it. MLlib's K-Means can neither share passes nor, from Python, start at given centres.
+share it, even those of different populations of points. MLlib's K-Means can neither share passes nor, from
+Python, start at given centres.
 """
 
 import json
@@ -19,6 +20,7 @@ from tillroll.operators.clustering import seeding
 from tillroll.operators.clustering.points import Points
 from tillroll.operators.order_statistics import values_at
 from tillroll.runtime import limits
+from tillroll.runtime.concurrency import run_together
 from tillroll.sources.tables import small_table
 
 MAX_ITERATIONS = 300
@@ -26,10 +28,21 @@ MAX_ITERATIONS = 300
 # A fit stops once the squared moves of its centres sum to no more than this.
 TOLERANCE = 1e-4
 
+# Among very tight clusters even such a move can matter, so a seeded fit goes on while it gains this share.
+_LEAST_GAIN = 1e-4
+
 # Beyond this many decimals a mean depends on the order in which partial sums were merged.
 _STEADY_DECIMALS = 12
 
 
+class Trial(NamedTuple):
+    """One model to fit: ``k`` clusters of a population of points, from a start that the seed drives."""
+
+    k: int
+    seed: int = 42
+    population: int = 0
+
+
 class Fit(NamedTuple):
     """Centres, one per row, with what assigning all points to them gave."""
 
@@ -47,25 +60,34 @@ class Fit(NamedTuple):
         """The summed squared distances that the centres would move to reach their means."""
         return float(np.square(self.means - self.centres).sum())
 
+    @property
+    def gain(self) -> float:
+        """How much that move would lower the inertia."""
+        return float(self.sizes @ np.square(self.means - self.centres).sum(axis=1))
 
-def assign_all(table: DataFrame, axes: Sequence[str], models: Mapping[int, np.ndarray]) -> DataFrame:
+
+def assign_all(
+    table: DataFrame,
+    axes: Sequence[str],
+    models: Mapping[int, np.ndarray],
+    populations: Sequence[int] | None = None,
+) -> DataFrame:
     """One row per input row and ``model``, with its nearest ``cluster_id`` and the ``squared_distance``.
 
-    Ties go to the lowest id. Both are null if a coordinate is null or the model has no centres.
+    Ties go to the lowest id. Both are null if a coordinate is null or the model has no centres. With
+    ``populations``, model i takes only the rows whose ``population`` is ``populations[i]``.
     """
     # The centres enter as data, so the generated code is the same in every iteration and compiles once.
-    slots = range(max(2, *map(len, models.values())))
-    payload = json.dumps(
-        [{"model": key, "_centres": centres.ravel().tolist()} for key, centres in models.items()]
-    )
-    with_centres = table.selectExpr(
-        "*", f"inline(from_json('{payload}', 'array<struct<model: int, _centres: array<double>>>'))"
-    )
+    listed = [[] for _ in range(max(populations or [0]) + 1)]
+    for key, centres in models.items():
+        listed[populations[key] if populations else 0].append({"model": key, "_centres": centres.ravel().tolist()})
+    payload = f"from_json('{json.dumps(listed)}', 'array<array<struct<model: int, _centres: array<double>>>>')"
+    with_centres = table.selectExpr("*", f"inline(get({payload}, {'population' if populations else 0}))")
     to_centre = {
         f"_to_{slot}": geometry.squared_distance(
             axes, [f"get(_centres, {slot * len(axes) + offset})" for offset in range(len(axes))]
         )
-        for slot in slots
+        for slot in range(max(2, *map(len, models.values())))
     }
     least = f"least({', '.join(to_centre)})"
     nearest = " ".join(f"WHEN {name} THEN {slot}" for slot, name in enumerate(to_centre))
@@ -85,51 +107,71 @@ def assign(table: DataFrame, axes: Sequence[str], centres: np.ndarray) -> DataFr
     return nearest.withColumn("centre_distance", F.sqrt("squared_distance")).drop("model", "squared_distance")
 
 
-def spaced_start(points: Points, k: int, by: str = "monetary") -> np.ndarray:
-    """The middle points of ``k`` equal slices of the customers, in order of a column and then of id."""
-    middles = [f"{2 * slot + 1} * group_size DIV {2 * k}" for slot in range(k)]
-    picked = values_at(points.table, [by], middles, keep=points.axes, group_rows=points.rows)
-    rows = sorted(picked.select("slot", *points.axes).collect())
-    return np.array([row[1:] for row in rows]).reshape(-1, len(points.axes))
+def spaced_start(points: Points, k: int) -> np.ndarray:
+    """The middle points of ``k`` equal slices of the customers, in order of spend and then of id."""
+    return _spaced_starts(as_one_population(points), [k]).get((0, k), np.empty((0, len(points.axes))))
+
+
+def as_one_population(points: Points) -> Points:
+    return points._replace(table=points.table.withColumn("population", F.lit(0)))
 
 
 def fit_from(points: Points, centres: np.ndarray, max_iterations: int = MAX_ITERATIONS) -> np.ndarray:
     """The centres that Lloyd's method reaches from a given start. A centre without points stays."""
     if not len(centres):
         return centres
-    with _cached_coordinates(points) as coordinates:
+    with _cached(as_one_population(points)) as cached:
         for _ in range(max_iterations):
-            fit = _iterate(coordinates, {0: centres})[0]
+            fit = _iterate(cached, {0: centres})[0]
             centres = fit.means
             if fit.move <= TOLERANCE:
                 break
     return centres
 
 
-def fit_seeded(
-    points: Points, starts: Mapping[int, np.ndarray], max_iterations: int = MAX_ITERATIONS
-) -> dict[int, Fit]:
-    """Fit several models in shared passes. A centre without points moves to the worst-served point."""
-    fits: dict[int, Fit] = {}
-    unsettled = {key: centres for key, centres in starts.items() if len(centres)}
-    with _cached_coordinates(points) as coordinates:
-        for _ in range(max_iterations):
-            if not unsettled:
-                break
-            latest = _iterate(coordinates, unsettled)
-            fits.update(latest)
-            unsettled = {
-                key: fit.means if fit.sizes.all() else _refill(coordinates, fit)
-                for key, fit in latest.items()
-                if fit.move > TOLERANCE or not fit.sizes.all()
+def fit_seeded(points: Points, starts: Mapping[int, np.ndarray]) -> dict[int, Fit]:
+    """Fit several models in shared passes. A centre left without points moves to the worst-served point."""
+    with _cached(as_one_population(points)) as cached:
+        return _converge(cached, starts)
+
+
+def fit_trials(points: Points, trials: Sequence[Trial], above_k_only: bool = True) -> dict[int, Fit]:
+    """A fit for each trial, by its position, to the points of its ``population``.
+
+    Every k is also fitted from the ``spaced_start``, and the lower inertia is kept, so an unlucky seed never
+    does worse than that. A population with no more than k distinct points gets no fit, or without
+    ``above_k_only`` one in which each is a centre. Clusters are numbered in order of their centres.
+    """
+    sizes = sorted({trial.k for trial in trials})
+    with _cached(points) as cached:
+        shapes, spaced = run_together(
+            lambda: seeding.outlines(points.table, points.axes, max(sizes)), lambda: _spaced_starts(points, sizes)
+        )
+        rivals = [(population, k) for population, k in spaced if k < len(shapes[population].weights)]
+
+        def from_seeds() -> dict[int, Fit]:
+            starts = {
+                number: seeding.choose_centres(shapes[population], k, seed)
+                for number, (k, seed, population) in enumerate(trials)
+                if (population, k) in (rivals if above_k_only else spaced)
             }
-    return fits
+            return _converge(cached, starts, [trial.population for trial in trials])
+
+        def from_spaced_starts() -> dict[tuple[int, int], Fit]:
+            fits = _converge(cached, dict(enumerate(map(spaced.get, rivals))), [each for each, _ in rivals])
+            return {rivals[number]: fit for number, fit in fits.items()}
+
+        seeded, others = run_together(from_seeds, from_spaced_starts)
+    return {
+        number: _best(fit, others.get((trials[number].population, trials[number].k), fit))
+        for number, fit in seeded.items()
+    }
 
 
 def fit(points: Points, k: int, seed: int = 42) -> np.ndarray:
     """The centres of a seeded fit. With fewer than ``k`` distinct points, each is a centre."""
-    start = seeding.choose_centres(seeding.outline(points, k), k, seed)
-    return fit_seeded(points, {k: start})[k].centres if len(start) else start
+    fits = fit_trials(as_one_population(points), [Trial(k, seed)], above_k_only=False)
+    return fits[0].centres if fits else np.empty((0, len(points.axes)))
 
 
 def centres_table(spark: SparkSession, centres: np.ndarray, axes: Sequence[str]) -> DataFrame:
@@ -138,20 +180,57 @@ def centres_table(spark: SparkSession, centres: np.ndarray, axes: Sequence[str])
     return small_table(spark, [(number, *centre) for number, centre in enumerate(centres.tolist())], schema)
 
 
+def _spaced_starts(points: Points, sizes: Sequence[int]) -> dict[tuple[int, int], np.ndarray]:
+    """The spaced start per population and k, from one ranking. Without spend, the last axis gives the order."""
+    by = "monetary" if "monetary" in points.table.columns else points.axes[-1]
+    slots = [(k, f"{2 * slot + 1} * group_size DIV {2 * k}") for k in sizes for slot in range(k)]
+    picked = values_at(points.table, [by], [middle for _, middle in slots], ["population"], points.axes, points.rows)
+    starts = {}
+    for population, slot, *position in sorted(picked.select("population", "slot", *points.axes).collect()):
+        starts.setdefault((population, slots[slot][0]), []).append(position)
+    return {key: np.array(positions) for key, positions in starts.items()}
+
+
+def _best(*fits: Fit) -> Fit:
+    """The fit of least inertia among those that use every centre, with its clusters in coordinate order."""
+    best = min(fits, key=lambda fit: (not fit.sizes.all(), float(f"{fit.inertia:.9g}")))
+    return Fit(*(part[np.lexsort(best.centres.T)] for part in best))
+
+
 @contextmanager
-def _cached_coordinates(points: Points) -> Iterator[DataFrame]:
+def _cached(points: Points) -> Iterator[Points]:
     tasks = math.ceil(max(1, points.rows) / limits.ITERATION_POINTS.of(points.table.sparkSession))
-    coordinates = points.table.select(*points.axes).coalesce(tasks).persist()
+    coordinates = points.table.select("population", *points.axes).coalesce(tasks).persist()
     try:
-        yield coordinates
+        yield points._replace(table=coordinates)
     finally:
         coordinates.unpersist()
 
 
-def _iterate(coordinates: DataFrame, models: Mapping[int, np.ndarray]) -> dict[int, Fit]:
-    means = ", ".join(f"avg({axis})" for axis in coordinates.columns)
+def _converge(
+    points: Points, starts: Mapping[int, np.ndarray], populations: Sequence[int] | None = None
+) -> dict[int, Fit]:
+    fits: dict[int, Fit] = {}
+    unsettled = {key: centres for key, centres in starts.items() if len(centres)}
+    for _ in range(MAX_ITERATIONS):
+        if not unsettled:
+            break
+        latest, unsettled = _iterate(points, unsettled, populations), {}
+        fits.update(latest)
+        for key, fit in latest.items():
+            if fit.move <= TOLERANCE and not fit.sizes.all():
+                unsettled[key] = _refill(points, populations[key] if populations else 0, fit)
+            elif fit.move > TOLERANCE or fit.gain > _LEAST_GAIN * fit.inertia:
+                unsettled[key] = fit.means
+    return fits
+
+
+def _iterate(
+    points: Points, models: Mapping[int, np.ndarray], populations: Sequence[int] | None = None
+) -> dict[int, Fit]:
+    means = ", ".join(f"avg({axis})" for axis in points.axes)
     clusters = (
-        assign_all(coordinates, coordinates.columns, models)
+        assign_all(points.table, points.axes, models, populations)
         .groupBy("model", "cluster_id")
         .agg(F.expr(f"struct(count(*), array({means}), sum(squared_distance))"))
         .collect()
@@ -169,9 +248,9 @@ def _iterate(coordinates: DataFrame, models: Mapping[int, np.ndarray]) -> dict[i
     return fits
 
 
-def _refill(coordinates: DataFrame, fit: Fit) -> np.ndarray:
-    axes = coordinates.columns
-    served = assign(coordinates, axes, fit.means[fit.sizes > 0])
+def _refill(points: Points, population: int, fit: Fit) -> np.ndarray:
+    axes = points.axes
+    served = assign(points.table.where(F.col("population") == population), axes, fit.means[fit.sizes > 0])
     centres = fit.means.copy()
-    centres[fit.sizes.argmin()] = served.orderBy(F.desc("centre_distance"), *axes).select(axes).first()
+    centres[fit.sizes.argmin()] = served.orderBy(F.desc("centre_distance"), *axes).select(*axes).first()
     return centres

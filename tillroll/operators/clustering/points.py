@@ -1,6 +1,5 @@
 """Customers as points in a space where every feature weighs the same."""
 
-import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import join_lookup
 from tillroll.runtime.checkpoints import materialize_observing
 from tillroll.sources.schemas import LOG_FEATURES, MEASURES
 from tillroll.sources.tables import small_table
@@ -19,23 +19,21 @@ from tillroll.sources.tables import small_table
 class Points(NamedTuple):
     """Rows with a unique ``customer_id`` and finite coordinates.
 
-    No coordinate lies beyond ``extent`` either way; ``radius`` is the root-mean-square distance to the mean.
-    Clustering reads ``table`` many times, so it should come straight from storage. Other columns ride along.
+    No coordinate lies beyond ``extent`` either way. Clustering reads ``table`` many times, so it should
+    come straight from storage. Other columns ride along.
     """
 
     table: DataFrame
     axes: tuple[str, ...]
     rows: int
     extent: float
-    radius: float
 
     @classmethod
     def of(cls, table: DataFrame, axes: Sequence[str]) -> "Points":
         """Materialize any table whose coordinates are already on a common scale."""
         farthest = F.greatest(F.lit(0.0), *(F.max(F.abs(axis)) for axis in axes))
-        variance = sum(F.var_pop(axis) for axis in axes)
-        saved, seen = materialize_observing(table, rows=F.count(F.lit(1)), extent=farthest, variance=variance)
-        return cls(saved, tuple(axes), seen.rows, seen.extent, _steady(math.sqrt(seen.variance or 0)))
+        saved, seen = materialize_observing(table, rows=F.count(F.lit(1)), extent=farthest)
+        return cls(saved, tuple(axes), seen.rows, seen.extent)
 
 
 @dataclass(frozen=True)
@@ -49,8 +47,7 @@ class Scaler:
     @property
     def axes(self) -> tuple[str, ...]:
         """The names of the scaled columns."""
-        stems = MEASURES if self.features == LOG_FEATURES else self.features
-        return tuple(re.sub(r"\W", "_", stem, flags=re.ASCII) + "_z" for stem in stems)
+        return _axes(self.features)
 
     def transform(self, customers: DataFrame) -> DataFrame:
         """Add the scaled features; a missing feature gives a null coordinate."""
@@ -93,11 +90,27 @@ def standardize(customers: DataFrame, features: Sequence[str] = LOG_FEATURES) ->
         extent = max(extent, (high - low) / deviation if varies else 0.0)
 
     scaler = Scaler(tuple(features), tuple(means), tuple(scales))
-    radius = math.sqrt(sum(low != high for low, high, *_ in statistics))
-    points = Points(scaler.transform(usable), scaler.axes, rows, extent, radius)
+    points = Points(scaler.transform(usable), scaler.axes, rows, extent)
     return Standardized(scaler, points, customers.where(~is_usable))
 
 
+def standardize_within(customers: DataFrame, group: str, features: Sequence[str] = LOG_FEATURES) -> DataFrame:
+    """Add the coordinates that ``standardize`` would give each group on its own. No feature may be missing."""
+    statistics, scaled = [], {}
+    for axis, value in zip(_axes(tuple(features)), map(_number, features)):
+        varies = F.min(value) != F.max(value)
+        mean = F.when(varies, F.round(F.avg(value), 12)).otherwise(F.min(value))
+        scale = F.when(varies, F.format_string("%.12e", F.stddev_pop(value)).cast("double")).otherwise(1.0)
+        statistics.append(F.struct(mean.alias("mean"), scale.alias("scale")).alias(axis))
+        scaled[axis] = (value - F.col(f"{axis}.mean")) / F.col(f"{axis}.scale")
+    return join_lookup(customers, customers.groupBy(group).agg(*statistics), group).withColumns(scaled)
+
+
+def _axes(features: tuple[str, ...]) -> tuple[str, ...]:
+    stems = MEASURES if features == LOG_FEATURES else features
+    return tuple(re.sub(r"\W", "_", stem, flags=re.ASCII) + "_z" for stem in stems)
+
+
 def _number(name: str) -> Column:
     return F.col(f"`{name}`").try_cast("double")
 

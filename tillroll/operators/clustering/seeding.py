@@ -1,48 +1,68 @@
 """Where a seeded K-Means fit starts.
 
 As in k-means|| (Bahmani et al. 2012), Spark reduces the points to a small weighted outline and the start is
-chosen on that. The outline here is a fixed grid rather than a sample, so the same points give the same
-start under any partitioning.
+chosen on that. The outline here is a grid rather than a sample: every point counts in it, and the same points
+give the same start under any partitioning. Cells that are coarse beside the clusters are cut finer.
 """
 
+import json
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillroll.operators.clustering.kernels import coordinates, squared_distances
-from tillroll.operators.clustering.points import Points
 
-# The grid has at most this many cells, and spans this many deviations either side of the mean.
+# The grid has at most this many cells over at most this many axes, and spans so many deviations either way.
 _GRID_CELLS = 64_000
+_GRID_AXES = 10
 _GRID_REACH = 4.0
 
+# A pass cuts the coarsest cells into slices, while they hide over this share of a fit's inertia.
+_COARSEST_CELLS = 32
+_SLICES = 32
+_HIDDEN_SHARE = 0.05
+_SHARPENING_PASSES = 6
+
 _TRIES = 4
 _TRY_ITERATIONS = 100
 
 
 class Outline(NamedTuple):
-    """Distinct positions, heaviest first, each standing for ``weights`` points."""
+    """Disjoint boxes from ``lows`` to ``highs``, each holding ``weights`` points around a mean position."""
 
     positions: np.ndarray
     weights: np.ndarray
-
-
-def outline(points: Points, k: int) -> Outline:
-    """An outline with more than ``k`` positions, unless there are no more distinct points than that."""
-    steps = int(_GRID_CELLS ** (1 / len(points.axes)))
-    cells = [
-        F.expr(f"width_bucket({axis}, -{_GRID_REACH}, {_GRID_REACH}, {max(1, steps - 2)})")
-        for axis in points.axes
-    ]
-    means = [F.round(F.avg(axis), 9).alias(axis) for axis in points.axes]
-    gridded = _load(
-        points.table.groupBy(*cells).agg(*means, F.count("*").alias("count")), points.axes, _GRID_CELLS
-    )
-    if len(gridded.weights) > k:
-        return gridded
-    return _load(points.table.groupBy(*points.axes).count(), points.axes, 100 * k)
+    lows: np.ndarray
+    highs: np.ndarray
+
+    @property
+    def hidden(self) -> np.ndarray:
+        """The inertia within each box, were its points spread evenly."""
+        return self.weights * np.square(self.highs - self.lows).sum(axis=1) / 12
+
+    def take(self, boxes: np.ndarray) -> "Outline":
+        return Outline(*(part[boxes] for part in self))
+
+
+def outlines(table: DataFrame, axes: tuple[str, ...], k: int) -> dict[int, Outline]:
+    """For each ``population``, an outline with more than ``k`` boxes, or else one per distinct point."""
+    gridded = axes[:_GRID_AXES]
+    inner_steps = int(_GRID_CELLS ** (1 / len(gridded))) - 2
+    cell = [F.expr(f"width_bucket({axis}, -{_GRID_REACH}, {_GRID_REACH}, {inner_steps})") for axis in gridded]
+    boxes = _boxes(table.groupBy("population", *cell), axes)
+    return {
+        number: _sharpened(
+            _as_outline(boxes.filter(pc.field("population") == number), axes),
+            table.where(F.col("population") == number),
+            axes,
+            k,
+        )
+        for number in boxes["population"].unique().to_pylist()
+    }
 
 
 def choose_centres(shape: Outline, k: int, seed: int) -> np.ndarray:
@@ -50,21 +70,49 @@ def choose_centres(shape: Outline, k: int, seed: int) -> np.ndarray:
     if len(shape.weights) <= k:
         return shape.positions
     random = np.random.default_rng([seed % 2**64, k])
-    starts = [_spaced(shape, k), *(_spread(shape, k, random) for _ in range(_TRIES))]
-    _, centres = min((_settle(shape, start) for start in starts), key=lambda fit: fit[0])
+    _, centres = min((_settle(shape, _spread(shape, k, random)) for _ in range(_TRIES)), key=lambda fit: fit[0])
     return centres[np.lexsort(centres.T)]
 
 
-def _load(weighted: DataFrame, axes: tuple[str, ...], most: int) -> Outline:
-    table = weighted.orderBy(F.desc("count"), *axes).limit(most).toArrow()
-    return Outline(coordinates(table, axes), table["count"].to_numpy().astype(float))
+def _sharpened(shape: Outline, table: DataFrame, axes: tuple[str, ...], k: int) -> Outline:
+    while len(shape.weights) <= k and shape.hidden.any():
+        shape = _cut_coarsest(shape, table, axes)
+    for _ in range(_SHARPENING_PASSES):
+        hidden = shape.hidden.sum()
+        if not hidden or hidden <= _HIDDEN_SHARE * _settle(shape, _spread(shape, k, np.random.default_rng(0)))[0]:
+            break
+        shape = _cut_coarsest(shape, table, axes)
+    return shape
+
+
+def _cut_coarsest(shape: Outline, table: DataFrame, axes: tuple[str, ...]) -> Outline:
+    """Replace the boxes that hide the most by their slices across their widest side."""
+    order = np.argsort(-shape.hidden, kind="stable")
+    coarse, fine = map(shape.take, np.split(order, [min(_COARSEST_CELLS, np.count_nonzero(shape.hidden))]))
+    payload = json.dumps(
+        [
+            {"_box": number, "_low": low.tolist(), "_high": high.tolist(), "_side": int((high - low).argmax())}
+            for number, (low, high) in enumerate(zip(coarse.lows, coarse.highs))
+        ]
+    )
+    schema = "array<struct<_box: int, _low: array<double>, _high: array<double>, _side: int>>"
+    is_inside = " AND ".join(f"{axis} BETWEEN _low[{at}] AND _high[{at}]" for at, axis in enumerate(axes))
+    inside = table.selectExpr(*axes, f"inline(from_json('{payload}', '{schema}'))").where(is_inside)
+    part = F.expr(f"width_bucket(array({', '.join(axes)})[_side], _low[_side], _high[_side], {_SLICES})")
+    sliced = _as_outline(_boxes(inside.groupBy("_box", part), axes), axes)
+    return Outline(*map(np.concatenate, zip(fine, sliced)))
+
+
+def _boxes(cells: GroupedData, axes: tuple[str, ...]) -> pa.Table:
+    figures = [F.expr(f"{of}({axis}) AS {of}_{axis}") for of in ("avg", "min", "max") for axis in axes]
+    return cells.agg(*figures, F.count("*").alias("count")).toArrow()
 
 
-def _spaced(shape: Outline, k: int) -> np.ndarray:
-    """Positions evenly spaced by weight along the last axis. Unlike k-means++, outliers cannot lure it."""
-    order = np.argsort(shape.positions[:, -1], kind="stable")
-    passed = shape.weights[order].cumsum() / shape.weights.sum()
-    return shape.positions[order[np.searchsorted(passed, (np.arange(k) + 0.5) / k, side="right")]]
+def _as_outline(boxes: pa.Table, axes: tuple[str, ...]) -> Outline:
+    means, lows, highs = (coordinates(boxes, [f"{of}_{axis}" for axis in axes]) for of in ("avg", "min", "max"))
+    # The last digits of a mean depend on the order in which partial sums were merged.
+    positions = means.round(9).clip(lows, highs)
+    return Outline(positions, boxes["count"].to_numpy().astype(float), lows, highs).take(np.lexsort(lows.T))
 
 
 def _spread(shape: Outline, k: int, random: np.random.Generator) -> np.ndarray:
@@ -77,11 +125,13 @@ def _spread(shape: Outline, k: int, random: np.random.Generator) -> np.ndarray:
 
 
 def _settle(shape: Outline, centres: np.ndarray) -> tuple[float, np.ndarray]:
+    positions = np.asfortranarray(shape.positions)
+    masses = np.vstack([shape.weights, positions.T * shape.weights])
     for _ in range(_TRY_ITERATIONS):
-        distances = squared_distances(centres, shape.positions)
-        members = (distances.argmin(axis=0) == np.arange(len(centres))[:, None]) * shape.weights
-        sizes = members.sum(axis=1, keepdims=True)
-        moved = np.divide(members @ shape.positions, sizes, out=centres.copy(), where=sizes > 0)
+        distances = squared_distances(centres, positions)
+        nearest = distances.argmin(axis=0)
+        sums = np.column_stack([np.bincount(nearest, mass, len(centres)) for mass in masses])
+        moved = np.divide(sums[:, 1:], sums[:, :1], out=centres.copy(), where=sums[:, :1] > 0)
         if np.array_equal(moved, centres):
             break
         centres = moved

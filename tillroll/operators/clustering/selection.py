@@ -9,7 +9,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.clustering import dbscan, kmeans, seeding, silhouette, validity
+from tillroll.operators.clustering import dbscan, kmeans, validity
+from tillroll.operators.clustering.mean_silhouette import mean_silhouettes
 from tillroll.operators.clustering.points import Points
 from tillroll.runtime.concurrency import run_together
 from tillroll.settings import ClusteringSettings
@@ -62,16 +63,15 @@ class KMeansSweep:
 
 def sweep_kmeans(points: Points, settings: ClusteringSettings = ClusteringSettings()) -> KMeansSweep:
     """Fit every k that is below the number of distinct points. All fits share their passes."""
-    outline = seeding.outline(points, max(settings.k_values))
-    sizes = [k for k in settings.k_values if k < len(outline.weights)]
-    fits = kmeans.fit_seeded(points, {k: seeding.choose_centres(outline, k, settings.seed) for k in sizes})
+    trials = [kmeans.Trial(k, settings.seed) for k in settings.k_values]
+    fits = {trials[at].k: fit for at, fit in kmeans.fit_trials(kmeans.as_one_population(points), trials).items()}
     if not fits:
         return KMeansSweep(points, {}, {}, {})
 
     assigned = kmeans.assign_all(points.table, points.axes, {k: fit.centres for k, fit in fits.items()})
     labellings = validity.Labellings(assigned.withColumnRenamed("model", "labelling"), points)
     ratios = validity.calinski_harabasz(labellings).select("labelling", "calinski_harabasz")
-    scores = run_together(lambda: silhouette.mean_silhouettes(labellings).collect(), ratios.collect)
+    scores = run_together(lambda: mean_silhouettes(labellings).collect(), ratios.collect)
     return KMeansSweep(points, fits, *map(dict, scores))
 
 
@@ -131,7 +131,7 @@ def search_dbscan(points: Points, settings: ClusteringSettings = ClusteringSetti
         return DbscanGrid(model, [])
 
     labelled = model.labels([row.setting for row in kept]).withColumnRenamed("setting", "labelling")
-    scores = dict(silhouette.mean_silhouettes(validity.Labellings(labelled, points)).collect())
+    scores = dict(mean_silhouettes(validity.Labellings(labelled, points)).collect())
     entries = [GridEntry(number, *model.settings[number], *sizes, scores[number]) for number, *sizes in kept]
     return DbscanGrid(model, entries)
 
@@ -159,4 +159,4 @@ def compare_methods(sweep: KMeansSweep, grid: DbscanGrid) -> DataFrame:
 
 def quality_scores(labellings: validity.Labellings) -> DataFrame:
     """Per labelling: inertia, Calinski-Harabasz, Davies-Bouldin and silhouette."""
-    return labellings.report(validity.indices(labellings), silhouette.mean_silhouettes(labellings))
+    return labellings.report(validity.indices(labellings), mean_silhouettes(labellings))

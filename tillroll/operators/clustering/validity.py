@@ -6,12 +6,15 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.errors import SettingsError
 from tillroll.functions import geometry
 from tillroll.functions.arithmetic import percent_of_total, ratio
 from tillroll.operators.clustering.points import Points
 from tillroll.operators.joins import Lookup
 from tillroll.sources.tables import small_table
 
+_MAX_COMPARED_CLUSTERS = 10_000
+
 
 @dataclass(frozen=True)
 class Labellings:
@@ -100,6 +103,8 @@ def davies_bouldin(labellings: Labellings) -> DataFrame:
 
     The centroids of a labelling meet in one row, so this suits segments and K-Means, which have few.
     """
+    if labellings.moments.rows > _MAX_COMPARED_CLUSTERS:
+        raise SettingsError(f"The Davies-Bouldin index compares at most {_MAX_COMPARED_CLUSTERS} clusters.")
     axes = labellings.points.axes
     clusters = (
         labellings.with_centroid_distance()
@@ -122,23 +127,23 @@ def indices(labellings: Labellings) -> DataFrame:
     return labellings.report(calinski_harabasz(labellings), davies_bouldin(labellings))
 
 
-def agreement(labelled: DataFrame) -> DataFrame:
-    """How segments spread over clusters, with the adjusted Rand index (Hubert and Arabie 1985)."""
-    cells = labelled.groupBy("segment", "cluster_id").agg(F.count("*").alias("customers"))
+def agreement(labelled: DataFrame, group: str = "segment", *within: str) -> DataFrame:
+    """How groups spread over clusters, with the adjusted Rand index (Hubert and Arabie 1985)."""
+    cells = labelled.groupBy(*within, group, "cluster_id").agg(F.count("*").alias("customers"))
     size = F.col("customers").cast("double")
     sized = cells.withColumns(
         {
-            "pct_of_segment": percent_of_total("customers", "segment"),
-            "in_segment": F.sum(size).over(Window.partitionBy("segment")),
-            "in_cluster": F.sum(size).over(Window.partitionBy("cluster_id")),
-            "in_all": F.sum(size).over(Window.partitionBy()),
+            f"pct_of_{group}": percent_of_total("customers", *within, group),
+            "in_group": F.sum(size).over(Window.partitionBy(*within, group)),
+            "in_cluster": F.sum(size).over(Window.partitionBy(*within, "cluster_id")),
+            "in_all": F.sum(size).over(Window.partitionBy(*within)),
         }
     )
-    # Summed over the cells of a group of x customers, this gives its x * (x - 1) / 2 pairs.
-    in_both, in_segment, in_cluster, in_all = (
-        F.sum(size * (F.col(group) - 1) / 2).over(Window.partitionBy())
-        for group in ("customers", "in_segment", "in_cluster", "in_all")
+    # Summed over the cells of a set of x customers, this gives its x * (x - 1) / 2 pairs.
+    in_both, in_group, in_cluster, in_all = (
+        F.sum(size * (F.col(members) - 1) / 2).over(Window.partitionBy(*within))
+        for members in ("customers", "in_group", "in_cluster", "in_all")
     )
-    expected = in_segment * ratio(in_cluster, in_all)
-    index = F.coalesce(ratio(in_both - expected, (in_segment + in_cluster) / 2 - expected), F.lit(1.0))
-    return sized.select(*cells.columns, "pct_of_segment", index.alias("adjusted_rand"))
+    expected = in_group * ratio(in_cluster, in_all)
+    index = F.coalesce(ratio(in_both - expected, (in_group + in_cluster) / 2 - expected), F.lit(1.0))
+    return sized.select(*cells.columns, f"pct_of_{group}", index.alias("adjusted_rand"))

@@ -32,9 +32,6 @@ GRAPH_EDGES = Limit("spark.tillroll.graphEdges", 2_000_000)
 # The most points per side of one distance tile in the silhouette.
 TILE_POINTS = Limit("spark.tillroll.tilePoints", 32_768)
 
-# The mean silhouette is exact up to this many points, and comes from micro-clusters beyond it.
-EXACT_SILHOUETTE_POINTS = Limit("spark.tillroll.exactSilhouettePoints", 2000)
-
 # Points that one task of the nearest-neighbour search aims to hold.
 REGION_POINTS = Limit("spark.tillroll.regionPoints", 50_000)
 
