@@ -153,15 +153,23 @@ def settle_pairs(grid: CellGrid, placed: DataFrame, doubtful: DataFrame) -> Data
             return touching
         open_parts = halves.where(F.isnull("touch")).drop("touch").join(found, doubtful.columns, "anti")
 
-    # What is still open is eps apart to the last digit.
-    return touching.unionByName(open_parts.select(doubtful.columns).distinct())
+    # Parts this narrow hold only a few distinct positions, which are compared directly.
+    near = members.select("cell", _part(grid, _MAX_HALVINGS).alias("part"), F.struct(*grid.axes).alias("point"))
+    far = near.toDF("other_cell", "other_part", "other_point")
+    paired = open_parts.join(near.distinct(), ["cell", "part"]).join(far.distinct(), ["other_cell", "other_part"])
+    close = paired.where(grid.are_neighbours("point", "other_point"))
+    return touching.unionByName(close.select(doubtful.columns).distinct())
+
+
+def _part(grid: CellGrid, halvings: int) -> Column:
+    """Which part of its cell a point lies in after so many halvings."""
+    within_cell = [f"{grid.in_cells(axis)} - floor({grid.in_cells(axis)})" for axis in grid.axes]
+    return F.expr(f"array({', '.join(f'floor(({share}) * {2**halvings})' for share in within_cell)})")
 
 
 def _halve(grid: CellGrid, members: DataFrame, open_parts: DataFrame, halvings: int) -> DataFrame:
     """Replace each open pair of parts by the pairs of their halves in reach, and say if they ``touch``."""
-    within_cell = [f"{grid.in_cells(axis)} - floor({grid.in_cells(axis)})" for axis in grid.axes]
-    half = F.expr(f"array({', '.join(f'floor(({share}) * {2**halvings})' for share in within_cell)})")
-    halves = materialize(grid.summarize(members.withColumn("half", half), ["cell", "half"]))
+    halves = materialize(grid.summarize(members.withColumn("half", _part(grid, halvings)), ["cell", "half"]))
     near = halves.withColumn("part", F.transform("half", lambda step: F.shiftright(step, 1)))
     far = near.toDF(*(f"other_{name}" for name in near.columns))
     return (

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.clustering.cells import CellGrid, settle_pairs
 from tillroll.operators.clustering.components import connected_components
 from tillroll.operators.clustering.points import Points
-from tillroll.operators.joins import Lookup, join_lookup
+from tillroll.operators.joins import Lookup
 from tillroll.operators.ranking import with_rank
 from tillroll.runtime.checkpoints import materialize, materialize_counting, materialize_observing
 
@@ -131,15 +131,16 @@ class _Search:
         """
         grid = self.grid
         reaching = self._sparse_points_reaching(grid.pairs_in_reach(cells))
-        among_witnesses = self._neighbouring_witnesses(reaching).withColumn("crowd", F.lit(None))
-
-        probes = reaching.where(f"other_box.size > {grid.witnesses}")
-        probes = probes.selectExpr("other_cell AS crowd", "cell", "point")
-        others = self.placed.select("eps", F.col("cell").alias("crowd"), F.struct(*grid.axes).alias("other"))
-        in_crowds = join_lookup(others, probes, "crowd").where(grid.are_neighbours("point", "other"))
-
+        among_witnesses = self._neighbouring_witnesses(reaching).withColumn("crowd", F.lit(None).cast("bigint"))
         pair, point = ["eps", "cell", "point.*", "crowd"], ["eps", "cell", "customer_id", *grid.axes]
-        pairs = among_witnesses.select(pair).unionByName(in_crowds.select(pair))
+        pairs = among_witnesses.select(pair)
+
+        near_crowds = reaching.where(f"other_box.size > {grid.witnesses}")
+        probes = Lookup(near_crowds.selectExpr("other_cell AS crowd", "cell", "point"))
+        if probes.rows:
+            others = self.placed.select("eps", F.col("cell").alias("crowd"), F.struct(*grid.axes).alias("other"))
+            in_crowds = probes.join_to(others, "crowd").where(grid.are_neighbours("point", "other"))
+            pairs = pairs.unionByName(in_crowds.select(pair))
         per_crowd = pairs.groupBy(*point, "crowd").count().repartition("cell")
         return per_crowd.groupBy(point).agg(
             F.least(F.sum("count"), F.lit(self.dense_size)).alias("neighbours"),
