@@ -9,6 +9,10 @@ class MissingInputError(TillrollError):
     """No input exists at any of the locations that were tried."""
 
 
+class UnreadableInputError(TillrollError):
+    """An input file cannot be opened, or is not in the format that the job reads."""
+
+
 class MissingColumnsError(TillrollError):
     """An input lacks columns that the job needs."""
 

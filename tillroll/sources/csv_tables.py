@@ -1,6 +1,6 @@
 """Handing tables over as headed CSV that reads back without loss."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tillroll.functions.parsing import TIMESTAMP_FORMAT
@@ -19,17 +19,20 @@ _DIALECT = {
 _ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(frame: DataFrame, location: str) -> DataFrame:
-    """Export a table in place of an earlier export, and return the files as read back.
+def csv_writer(frame: DataFrame) -> DataFrameWriter:
+    """A writer in this dialect. Null and empty text are both an empty field, and both come back as null."""
+    return frame.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE)
+
 
-    Null and empty text are both written as an empty field and both come back as null.
-    """
-    options = {**_DIALECT, "emptyValue": "", "maxRecordsPerFile": _ROWS_PER_FILE}
-    frame.write.mode("overwrite").options(**options).csv(location)
+def write_csv(frame: DataFrame, location: str) -> DataFrame:
+    """Export a table in place of an earlier export, and return the files as read back."""
+    csv_writer(frame).mode("overwrite").csv(location)
     return read_csv(frame.sparkSession, location, frame.schema)
 
 
-def read_csv(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, location: str | list[str], schema: StructType | None = None, **overrides: str | bool
+) -> DataFrame:
     """Read an export, failing on a header or value that does not fit. Without a schema all is text."""
-    options = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
+    options = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False, **overrides}
     return spark.read.options(**options).csv(location, schema=schema)

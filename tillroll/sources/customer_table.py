@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.errors import MissingColumnsError
+from tillroll.sources import files
 from tillroll.sources.csv_tables import read_csv
 from tillroll.sources.schemas import CUSTOMERS, LOG_FEATURES, MEASURES, require_columns
 from tillroll.sources.tables import first_available
 
 
 def read_customer_table(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
-    """Read the first location that exists: as CSV if its name ends in ``.csv``, else as Parquet."""
+    """Read the first location that exists, be it Parquet or headed CSV."""
     location = first_available(spark, locations, "customer table")
-    is_csv = location.rstrip("/").endswith(".csv")
-    customers = _typed(read_csv(spark, location)) if is_csv else spark.read.parquet(location)
+    is_parquet = files.holds_parquet(spark, location)
+    customers = spark.read.parquet(location) if is_parquet else _typed(read_csv(spark, location))
     require_columns(customers, ["customer_id"], f"the customer table at {location}")
     return customers
 

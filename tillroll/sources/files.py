@@ -1,20 +1,51 @@
 """Looking at any file system that Spark can reach. Nothing here deletes."""
 
+import re
+from collections.abc import Iterator
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from tillroll.errors import UnreadableInputError
+
 _COMPLETION_MARKER = "_SUCCESS"
 _HIDDEN_PREFIXES = ("_", ".")
+_PARQUET_MAGIC = b"PAR1"
 
 
 def has_data(spark: SparkSession, location: str) -> bool:
     """Whether a file, folder or glob holds any file that Spark would read."""
-    file_system, path = _resolve(spark, location)
-    for match in file_system.globStatus(path) or ():
-        found = file_system.listFiles(match.getPath(), True)
-        while found.hasNext():
-            if not found.next().getPath().getName().startswith(_HIDDEN_PREFIXES):
-                return True
-    return False
+    return any(_walk(spark, location))
+
+
+def data_files(spark: SparkSession, location: str) -> list[str]:
+    """The files that Spark would read under a file, folder or glob, at any depth."""
+    return sorted(_walk(spark, location))
+
+
+def holds_parquet(spark: SparkSession, location: str) -> bool:
+    """Whether a location's first file is Parquet, going by its content."""
+    first = next(_walk(spark, location), None)
+    return first is not None and first_bytes(spark, first, len(_PARQUET_MAGIC)) == _PARQUET_MAGIC
+
+
+def first_bytes(spark: SparkSession, file: str, count: int) -> bytes:
+    """The start of a file, decompressed if its name says that it is compressed."""
+    file_system, path = _resolve(spark, file)
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(path)
+    try:
+        stream = file_system.open(path)
+        try:
+            return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(count))
+        finally:
+            stream.close()
+    except Py4JJavaError as error:
+        raise UnreadableInputError(f"Cannot read {file}: {error.java_exception.getMessage()}") from error
+
+
+def as_pattern(file: str) -> str:
+    """The glob that matches just this file. Spark's readers take every path for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file)
 
 
 def total_bytes(spark: SparkSession, location: str) -> int:
@@ -77,6 +108,17 @@ def complete_children(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in children(spark, folder) if is_complete(spark, f"{folder}/{name}")]
 
 
+def _walk(spark: SparkSession, location: str) -> Iterator[str]:
+    file_system, pattern = _resolve(spark, location)
+    for match in file_system.globStatus(pattern) or ():
+        root, found = match.getPath().toString(), file_system.listFiles(match.getPath(), True)
+        while found.hasNext():
+            file = found.next().getPath().toString()
+            names = file.removeprefix(root).split("/")[1:] or file.split("/")[-1:]
+            if not any(name.startswith(_HIDDEN_PREFIXES) for name in names):
+                yield file
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

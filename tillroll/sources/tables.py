@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillroll.errors import MissingInputError
+from tillroll.errors import MissingInputError, UnreadableInputError
 from tillroll.runtime.concurrency import run_together
 from tillroll.sources import files
 from tillroll.sources.schemas import require_columns
@@ -24,7 +24,9 @@ def first_available(spark: SparkSession, locations: Sequence[str], what: str) ->
 
 def read_table(spark: SparkSession, location: str, what: str, schema: StructType | None = None) -> DataFrame:
     """Open a table, failing clearly if it is missing or lacks a column of the declared schema."""
-    stored = spark.read.parquet(first_available(spark, [location], what))
+    if not files.holds_parquet(spark, first_available(spark, [location], what)):
+        raise UnreadableInputError(f"The {what} at {location} is not a Parquet table.")
+    stored = spark.read.parquet(location)
     if schema is None:
         return stored
     require_columns(stored, schema.names, f"the {what} at {location}")
