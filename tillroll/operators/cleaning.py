@@ -15,12 +15,12 @@ from tillroll.sources.schemas import require_columns
 UNNUMBERED_INVOICE = "nan"
 
 _CREDIT_NOTE_PREFIX = "C"
-_NEEDED_COLUMNS = ("invoice", "quantity", "invoice_date", "price", "customer_id")
+NEEDED_COLUMNS = ("invoice", "quantity", "invoice_date", "price", "customer_id")
 
 
 def clean_lines(raw: DataFrame) -> DataFrame:
     """Apply all cleaning steps. Columns that they don't use pass through."""
-    require_columns(raw, _NEEDED_COLUMNS, "the raw invoice lines")
+    require_columns(raw, NEEDED_COLUMNS, "the raw invoice lines")
     return (
         raw.transform(parse_dates)
         .transform(drop_anonymous)

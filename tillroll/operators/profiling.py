@@ -1,13 +1,16 @@
 """How large and how sound the invoice lines are, before and after cleaning."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField
+from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
 from tillroll.functions import clock
 from tillroll.functions.arithmetic import ratio, rounded_ratio
 from tillroll.functions.parsing import without_nan
 from tillroll.operators import cleaning
+from tillroll.runtime.checkpoints import materialize
 
 # The cleaning steps in order, each with the rejection reason that it accounts for.
 _FUNNEL_STEPS = {
@@ -32,7 +35,7 @@ def dataset_overview(raw: DataFrame) -> DataFrame:
     wanted = ["invoice_date", *_COUNTED_COLUMNS.values()]
     lines = raw.withColumns({name: F.lit(None).cast("string") for name in wanted if name not in raw.columns})
     lines = cleaning.parse_dates(lines).withColumn("customer_id", _present(lines.schema["customer_id"]))
-    return _line_statistics(lines, F.lit(0)).select(
+    return sales_statistics(lines.withColumn("total_price", F.lit(0))).select(
         F.col("lines").alias("row_count"),
         F.lit(len(raw.columns)).alias("column_count"),
         "first_date",
@@ -68,54 +71,78 @@ def estimated_overview(raw: DataFrame) -> DataFrame:
     return periods.unionByName(overall).select("period_name", "row_count", *estimates)
 
 
+@dataclass(frozen=True)
+class LineTally:
+    """Counts of ``lines``, and of each column's missing values, per country and rejection reason.
+
+    One scan of the raw lines gives it, and three reports then follow from its few rows.
+    """
+
+    counts: DataFrame
+    schema: StructType
+
+    @classmethod
+    def of(cls, raw: DataFrame) -> "LineTally":
+        can_clean = set(cleaning.NEEDED_COLUMNS) <= set(raw.columns)
+        reason = cleaning.rejection_reason() if can_clean else F.lit(None).cast("string")
+        return cls(materialize(_tally(raw, F.col("country"), reason.alias("reason"))), raw.schema)
+
+    def null_profile(self) -> DataFrame:
+        return _null_profile(self.counts, self.schema)
+
+    def top_countries(self, count: int = 10) -> DataFrame:
+        return _top_countries(self.counts, count)
+
+    def cleaning_funnel(self) -> DataFrame:
+        return _cleaning_funnel(self.counts)
+
+
 def null_profile(table: DataFrame) -> DataFrame:
     """Each column's type and how many of its values are null or NaN, from one scan."""
-    profiles = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.count_if(_present(field).isNull()).alias("null_count"),
-        )
-        for field in table.schema
-    ]
-    return (
-        table.agg(F.count("*").alias("rows"), F.array(*profiles).alias("profiles"))
-        .select(F.inline("profiles"), "rows")
-        .withColumn("null_pct", rounded_ratio(100 * F.col("null_count"), F.col("rows"), 2))
-        .withColumn("has_nulls", F.col("null_count") > 0)
-        .drop("rows")
-    )
+    return _null_profile(_tally(table), table.schema)
 
 
 def top_countries(lines: DataFrame, count: int = 10) -> DataFrame:
     """The countries with the most lines."""
-    order = [F.desc("line_count"), "country"]
-    sizes = lines.where(F.col("country").isNotNull()).groupBy("country").agg(F.count("*").alias("line_count"))
-    place = F.row_number().over(Window.orderBy(*order))
-    return sizes.orderBy(*order).limit(count).select(place.alias("place"), "country", "line_count")
+    return _top_countries(lines.withColumn("lines", F.lit(1)), count)
 
 
 def cleaning_funnel(raw: DataFrame) -> DataFrame:
     """The lines left after each cleaning step, from one scan."""
-    steps, rows_left = [], F.count("*")
-    for number, (name, reason) in enumerate(_FUNNEL_STEPS.items()):
-        dropped = F.count_if(F.col("reason") == reason)
-        rows_left -= dropped
-        step = F.lit(number).alias("step_no"), F.lit(name).alias("step_name")
-        steps.append(F.struct(*step, rows_left.alias("rows_left"), dropped.alias("rows_dropped")))
-    counted = raw.select(cleaning.rejection_reason().alias("reason")).agg(F.array(*steps).alias("steps"))
-    return counted.select(F.inline("steps"))
+    return _cleaning_funnel(raw.select(cleaning.rejection_reason().alias("reason"), F.lit(1).alias("lines")))
+
+
+def order_rollup(lines: DataFrame) -> DataFrame:
+    """One row per customer, invoice and country. It gives the same customer measures as its lines."""
+    return lines.groupBy(*_COUNTED_COLUMNS.values()).agg(
+        F.count("*").alias("lines"),
+        F.min("invoice_date").alias("first_date"),
+        F.max("invoice_date").alias("invoice_date"),
+        F.sum("total_price").alias("total_price"),
+    )
+
+
+def order_statistics(orders: DataFrame) -> DataFrame:
+    """The ``sales_statistics`` of the lines behind an ``order_rollup``."""
+    return orders.agg(
+        _total(F.col("lines")).alias("lines"),
+        F.min("first_date").alias("first_date"),
+        F.max("invoice_date").alias("last_date"),
+        _total(F.col("total_price")).alias("revenue"),
+        *(F.count_distinct(column).alias(name) for name, column in _COUNTED_COLUMNS.items()),
+    )
 
 
 def sales_statistics(lines: DataFrame) -> DataFrame:
     """One row about clean lines, from which the cleaning summary and the headline figures both follow."""
-    return _line_statistics(lines, F.col("total_price"))
+    # Three distinct counts make Spark copy each input row four times, so lines are rolled up to orders first.
+    return order_statistics(order_rollup(lines))
 
 
-def cleaning_summary(raw: DataFrame, sales: DataFrame) -> DataFrame:
-    """One quality record that compares the raw lines with the ``sales_statistics`` of the clean ones."""
+def cleaning_summary(raw_rows: Column, sales: DataFrame) -> DataFrame:
+    """One quality record that compares the number of raw lines with the ``sales_statistics`` of the clean."""
     removed = F.col("raw_rows") - F.col("lines")
-    return sales.withColumn("raw_rows", raw.select(F.count("*")).scalar()).select(
+    return sales.withColumn("raw_rows", raw_rows).select(
         "raw_rows",
         F.col("lines").alias("clean_rows"),
         removed.alias("rows_removed"),
@@ -159,23 +186,50 @@ def average_order_value(lines: DataFrame) -> DataFrame:
     )
 
 
-def _line_statistics(lines: DataFrame, amount: Column) -> DataFrame:
-    # Three distinct counts make Spark copy each input row four times, so lines are rolled up to orders first.
-    orders = lines.groupBy(*_COUNTED_COLUMNS.values()).agg(
-        F.count("*").alias("lines"),
-        F.min("invoice_date").alias("first_date"),
-        F.max("invoice_date").alias("last_date"),
-        F.sum(amount).alias("revenue"),
-    )
-    return orders.agg(
-        F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"),
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
-        F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"),
-        *(F.count_distinct(column).alias(name) for name, column in _COUNTED_COLUMNS.items()),
+def _tally(table: DataFrame, *keys: Column) -> DataFrame:
+    missing = [F.count_if(_present(field).isNull()).alias(f"missing_{at}") for at, field in enumerate(table.schema)]
+    return table.groupBy(*keys).agg(F.count("*").alias("lines"), *missing)
+
+
+def _null_profile(counts: DataFrame, schema: StructType) -> DataFrame:
+    profiles = [
+        F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(field.dataType.simpleString()).alias("data_type"),
+            _total(F.col(f"missing_{at}")).alias("null_count"),
+        )
+        for at, field in enumerate(schema)
+    ]
+    return (
+        counts.agg(_total(F.col("lines")).alias("rows"), F.array(*profiles).alias("profiles"))
+        .select(F.inline("profiles"), "rows")
+        .withColumn("null_pct", rounded_ratio(100 * F.col("null_count"), F.col("rows"), 2))
+        .withColumn("has_nulls", F.col("null_count") > 0)
+        .drop("rows")
     )
 
 
+def _top_countries(counts: DataFrame, count: int) -> DataFrame:
+    order = [F.desc("line_count"), "country"]
+    sizes = counts.where(F.col("country").isNotNull()).groupBy("country").agg(F.sum("lines").alias("line_count"))
+    place = F.row_number().over(Window.orderBy(*order))
+    return sizes.orderBy(*order).limit(count).select(place.alias("place"), "country", "line_count")
+
+
+def _cleaning_funnel(counts: DataFrame) -> DataFrame:
+    steps, rows_left = [], _total(F.col("lines"))
+    for number, (name, reason) in enumerate(_FUNNEL_STEPS.items()):
+        dropped = _total(F.when(F.col("reason") == reason, F.col("lines")))
+        rows_left -= dropped
+        step = F.lit(number).alias("step_no"), F.lit(name).alias("step_name")
+        steps.append(F.struct(*step, rows_left.alias("rows_left"), dropped.alias("rows_dropped")))
+    return counts.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
+
+
+def _total(value: Column) -> Column:
+    return F.coalesce(F.sum(value), F.lit(0))
+
+
 def _present(field: StructField) -> Column:
     value = F.col(f"`{field.name}`")
     return without_nan(value) if isinstance(field.dataType, DoubleType | FloatType) else value

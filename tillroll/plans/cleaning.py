@@ -1,11 +1,16 @@
 """Jobs on invoice lines: importing, profiling and cleaning."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cleaning, profiling
 from tillroll.plans.outputs import JobResult, publish
-from tillroll.sources import csv_records
+from tillroll.runtime.concurrency import run_together
+from tillroll.sources import csv_records, files
+from tillroll.sources.csv_by_name import read_csv_by_name
 from tillroll.sources.csv_tables import write_csv
+from tillroll.sources.landing import load_or_land
 from tillroll.sources.schemas import CLEAN_LINES, RAW_LINES, require_columns
 from tillroll.sources.tables import read_table, write_table
 
@@ -16,15 +21,29 @@ def import_records(records: DataFrame, folder: str) -> DataFrame:
     return csv_records.good_records(records)
 
 
-def profile_raw(raw: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Report the size, gaps and main countries of the raw lines."""
+def load_raw_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Read raw lines from Parquet or from headed CSV, failing clearly if they are missing."""
+    if files.holds_parquet(spark, location):
+        return read_table(spark, location, "raw invoice lines")
+    return read_csv_by_name(spark, location, RAW_LINES, "raw invoice lines")
+
+
+def land_raw_lines(spark: SparkSession, sources: Mapping[str, str], folder: str, force: bool = False) -> DataFrame:
+    """``raw_lines``, landed from the first available source unless it is complete; see ``load_or_land``."""
+    return load_or_land(spark, sources, f"{folder}/raw_lines", f"{folder}/quarantine", force)
+
+
+def profile_raw(raw: DataFrame, folder: str, with_funnel: bool = False) -> dict[str, DataFrame]:
+    """Report the size, gaps and main countries of the raw lines, and optionally the funnel, from two scans."""
     require_columns(raw, ["country"], "the raw invoice lines")
-    return publish(
-        folder,
-        dataset_overview=profiling.dataset_overview(raw),
-        null_profile=profiling.null_profile(raw),
-        top_countries=profiling.top_countries(raw),
-    )
+
+    def tallied() -> dict[str, DataFrame]:
+        tally = profiling.LineTally.of(raw)
+        funnel = {"cleaning_funnel": tally.cleaning_funnel()} if with_funnel else {}
+        return publish(folder, null_profile=tally.null_profile(), top_countries=tally.top_countries(), **funnel)
+
+    overview, others = run_together(lambda: publish(folder, dataset_overview=profiling.dataset_overview(raw)), tallied)
+    return overview | others
 
 
 def save_clean_lines(raw: DataFrame, folder: str) -> DataFrame:
@@ -34,8 +53,11 @@ def save_clean_lines(raw: DataFrame, folder: str) -> DataFrame:
 
 
 def load_clean_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Read saved clean lines, failing clearly if they are missing."""
-    return read_table(spark, location, "clean lines", CLEAN_LINES)
+    """Read saved clean lines from Parquet or from headed CSV, failing clearly if they are missing."""
+    if files.holds_parquet(spark, location):
+        return read_table(spark, location, "clean lines", CLEAN_LINES)
+    # A clean line always has an invoice, so an empty field stands for empty text.
+    return read_csv_by_name(spark, location, CLEAN_LINES, "clean lines").fillna({"invoice": ""})
 
 
 def export_clean_lines(lines: DataFrame, folder: str) -> DataFrame:
@@ -48,16 +70,16 @@ def save_rejected_lines(raw: DataFrame, folder: str) -> DataFrame:
     return write_table(cleaning.rejected_lines(raw), f"{folder}/rejected_lines")
 
 
-def report_cleaning(raw: DataFrame, lines: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Report the rows left after each step, and the before-and-after summary."""
-    return publish(
-        folder,
-        cleaning_funnel=profiling.cleaning_funnel(raw),
-        cleaning_summary=profiling.cleaning_summary(raw, profiling.sales_statistics(lines)),
-    )
+def summarize_cleaning(funnel: DataFrame, orders: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Report the before-and-after summary, from the funnel and the ``order_rollup`` of the clean lines."""
+    raw_rows = funnel.selectExpr("max(rows_left)").scalar()
+    return publish(folder, cleaning_summary=profiling.cleaning_summary(raw_rows, profiling.order_statistics(orders)))
 
 
 def run_cleaning(raw: DataFrame, folder: str) -> JobResult:
-    """The cleaning stage: save the clean lines and report what was removed."""
-    lines = save_clean_lines(raw, folder)
-    return JobResult(lines, report_cleaning(raw, lines, folder))
+    """The cleaning stage: save the clean lines and report what was removed. It scans the raw lines twice."""
+    lines, reports = run_together(
+        lambda: save_clean_lines(raw, folder), lambda: publish(folder, cleaning_funnel=profiling.cleaning_funnel(raw))
+    )
+    summary = summarize_cleaning(reports["cleaning_funnel"], profiling.order_rollup(lines), folder)
+    return JobResult(lines, reports | summary)

@@ -1,14 +1,15 @@
 """Jobs that run from raw lines to the end: the full batch, the dashboard's tables and the analyst's study.
 
 Only cleaning, scoring and clustering depend on each other. Reports run beside the clustering, whose short
-iterations leave executors free.
+iterations leave executors free. No job scans the raw lines more than three times, and one rollup of the clean
+lines to orders serves both the customer table and the sales figures.
 """
 
 from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -16,6 +17,7 @@ from tillroll.operators import campaigns, distributions, profiling, segments
 from tillroll.operators.cleaning import clean_lines
 from tillroll.plans import cleaning, clustering, scoring
 from tillroll.plans.outputs import JobResult, publish
+from tillroll.runtime.checkpoints import materialize
 from tillroll.runtime.concurrency import run_together
 from tillroll.settings import ClusteringSettings, ScoringSettings
 from tillroll.sources.csv_tables import write_csv
@@ -54,13 +56,14 @@ def run_full(
     clusters: ClusteringSettings = ClusteringSettings(),
 ) -> JobResult:
     """Profile, clean, score and cluster, and write the customers with the lowest ids to ``sample.csv``."""
-    lines, raw_profile = run_together(
-        lambda: cleaning.save_clean_lines(raw, folder), lambda: cleaning.profile_raw(raw, folder)
+    orders, raw_profile = run_together(
+        lambda: _orders(cleaning.save_clean_lines(raw, folder)),
+        lambda: cleaning.profile_raw(raw, folder, with_funnel=True),
     )
-    customers = scoring.save_customers(lines, folder, scores)
+    customers = scoring.save_customers(orders, folder, scores)
     clustered, *reports = run_together(
         lambda: clustering.run_clustering(customers, folder, clusters),
-        lambda: cleaning.report_cleaning(raw, lines, folder),
+        lambda: cleaning.summarize_cleaning(raw_profile["cleaning_funnel"], orders, folder),
         lambda: scoring.report_customers(customers, folder),
     )
     result = clustered.table.select(*CUSTOMERS.names, "kmeans_cluster")
@@ -69,6 +72,20 @@ def run_full(
     return JobResult(flagged, reduce(or_, [raw_profile, *reports, clustered.reports]))
 
 
+def run_from_sources(
+    spark: SparkSession,
+    sources: Mapping[str, str],
+    folder: str,
+    scores: ScoringSettings = ScoringSettings(),
+    clusters: ClusteringSettings = ClusteringSettings(),
+    force: bool = False,
+) -> JobResult:
+    """``run_full`` on the lines landed from CSV sources, with their ``origin``. Landed lines are reused."""
+    landed = cleaning.land_raw_lines(spark, sources, folder, force)
+    job = run_full(landed.drop("origin"), folder, scores, clusters)
+    return job._replace(table=job.table.withColumn("origin", landed.select("origin").limit(1).scalar()))
+
+
 def export_sample(customers: DataFrame, folder: str, rows: int = SAMPLE_ROWS) -> DataFrame:
     """Write the customers with the lowest ids to ``sample.csv``, a file small enough to look at."""
     return write_csv(customers.orderBy("customer_id").limit(rows), f"{folder}/sample.csv")
@@ -85,11 +102,11 @@ def refresh_dashboard(
 
     The raw lines are read once, so all tables agree even if more lines land meanwhile.
     """
-    lines = cleaning.save_clean_lines(raw, folder)
-    customers = scoring.save_customers(lines, folder, scores)
+    orders = _orders(cleaning.save_clean_lines(raw, folder))
+    customers = scoring.save_customers(orders, folder, scores)
     clustered, headline, views, *_ = run_together(
         lambda: clustering.run_clustering(customers, folder, clusters),
-        lambda: publish(folder, headline=profiling.headline_figures(profiling.sales_statistics(lines))),
+        lambda: publish(folder, headline=profiling.headline_figures(profiling.order_statistics(orders))),
         lambda: _report_segments(customers, catalog, folder, scores.levels),
         lambda: scoring.export_customers(customers, folder),
         lambda: write_table(campaigns.sample_segments(customers), f"{folder}/scatter_sample"),
@@ -105,20 +122,25 @@ def explore(
     clusters: ClusteringSettings = ClusteringSettings(),
 ) -> JobResult:
     """Produce every report of the analyst's study, and ``study``, which lists all their figures."""
-    lines = clean_lines(raw)
-    customers = scoring.save_customers(lines, folder, scores)
+    orders, raw_profile = run_together(
+        lambda: _orders(clean_lines(raw)), lambda: cleaning.profile_raw(raw, folder, with_funnel=True)
+    )
+    customers = scoring.save_customers(orders, folder, scores)
     parts = run_together(
         lambda: clustering.run_clustering(customers, folder, clusters).reports,
-        lambda: cleaning.profile_raw(raw, folder),
-        lambda: cleaning.report_cleaning(raw, lines, folder),
+        lambda: cleaning.summarize_cleaning(raw_profile["cleaning_funnel"], orders, folder),
         lambda: publish(folder, measure_statistics=distributions.describe(customers)),
         lambda: _report_segments(customers, catalog, folder, scores.levels),
     )
-    reports = reduce(or_, parts)
+    reports = reduce(or_, parts, raw_profile)
     sections = {name: reports[name] for name in _STUDY_SECTIONS}
     return JobResult(write_table(_list_figures(sections), f"{folder}/study"), sections)
 
 
+def _orders(lines: DataFrame) -> DataFrame:
+    return materialize(profiling.order_rollup(lines))
+
+
 def _report_segments(
     customers: DataFrame, catalog: DataFrame, folder: str, levels: int
 ) -> dict[str, DataFrame]:

@@ -53,7 +53,8 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data before and after cleaning, in one record."""
     sales = profiling.sales_statistics(purchases(spark, data_dir))
-    return as_doubles(profiling.cleaning_summary(Shop(spark, data_dir).invoice_lines, sales))
+    raw_rows = Shop(spark, data_dir).invoice_lines.selectExpr("count(*)").scalar()
+    return as_doubles(profiling.cleaning_summary(raw_rows, sales))
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
