@@ -1,12 +1,14 @@
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql.types import StructType
 
-from tests.helpers import assert_same_rows, raw_table, rows_of
+from tests.helpers import assert_same_rows, physical_plan, raw_table, rows_of
 from tests.shops import ODD_FEED, line, run_statement
 from tillroll.errors import MissingInputError
 from tillroll.operators import cleaning, history
+from tillroll.operators.joins import Lookup
 from tillroll.plans import incremental, snapshots
 from tillroll.queries.common import as_doubles, purchases
 from tillroll.sources import files
@@ -77,6 +79,20 @@ def test_the_ledger_survives_a_stop_and_ignores_a_replay(spark, odd_shop, tmp_pa
     assert_same_rows(as_doubles(ledger.totals.read()), run_statement("merge_customer_metrics", odd_shop))
 
 
+def test_a_merge_lists_each_table_once_and_pushes_its_ranges_into_their_scans(spark, odd_shop, tmp_path, monkeypatch):
+    ledger, batch = incremental.CustomerLedger(spark, str(tmp_path)), small_table(spark, ODD_FEED[2:5], LINE_FEED)
+    ledger.start(purchases(spark, odd_shop))
+    monkeypatch.setattr(files, "children", Mock(wraps=files.children))
+    ledger.merge(batch)
+    assert files.children.call_count == 3
+
+    keys = Lookup(cleaning.clean_lines(batch))
+    for table, least in ((ledger.messages, "2025-01-02T12:10"), (ledger.orders, "N10"), (ledger.totals, "10")):
+        saved = incremental.saved_rows(table, 1, keys)
+        assert f"GreaterThanOrEqual({table.sorted_by},{least})" in physical_plan(saved).split("PushedFilters")[1]
+        assert saved.where("_version = 1").count() == 3
+
+
 def test_splitting_a_feed_loses_no_message(spark):
     batches = incremental.split_by_time(small_table(spark, ODD_FEED, LINE_FEED), 3)
     times = [[row.sent_at for row in batch.collect()] for batch in batches]

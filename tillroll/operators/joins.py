@@ -1,6 +1,8 @@
 """Joining facts to a lookup table when one key may hold a large share of the facts."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ _SAMPLE_FRACTION = 0.01
 _MAX_SLICES = 100_000
 _MIN_SLICE_ROWS = 5
 
+_MAX_RANGES = 127
+
 
 class Lookup:
     """A table with few rows per key, computed once and measured so that joins can choose their method.
@@ -72,6 +76,23 @@ def join_lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how
     return Lookup(table).join_to(facts, on, how)
 
 
+def key_ranges(batch: DataFrame, column: str) -> Column:
+    """A filter that holds for every value of the batch, so that a table sorted by the column skips the rest.
+
+    Values that differ in first character or length, like two series of invoice numbers, get ranges of their
+    own. The filter has a bounded number of plain comparisons, which Parquet checks against its statistics.
+    """
+    value, text = F.col(column), F.col(column).cast("string")
+    series = F.pmod(F.hash(F.left(text, F.lit(1)), F.length(text)), F.lit(_MAX_RANGES))
+    ends = [extreme(value).cast("string") for extreme in (F.min, F.max)]
+    kind = batch.schema[column].dataType
+    ranges = [
+        value.between(F.lit(low).cast(kind), F.lit(high).cast(kind))
+        for _, low, high in sorted(batch.groupBy(series).agg(*ends).collect())
+    ]
+    return reduce(or_, ranges, value.isNull())
+
+
 def _hot_keys(facts: DataFrame, key: Column) -> DataFrame:
     """Each hot ``_key`` with its number of ``_salts``. The sample steers the layout, never the result."""
     counts = facts.select(key.alias("_key")).sample(_SAMPLE_FRACTION, seed=0).groupBy("_key").count()

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tillroll.errors import MissingInputError
 from tillroll.functions import clock
 from tillroll.operators import cleaning, rfm
-from tillroll.operators.joins import Lookup
+from tillroll.operators.joins import Lookup, key_ranges
 from tillroll.runtime.checkpoints import materialize, materialize_counting
 from tillroll.runtime.concurrency import run_together
 from tillroll.sources import files
@@ -23,6 +23,8 @@ _TOTALS = (
     "customer_id bigint, last_purchase timestamp_ntz, frequency bigint, monetary decimal(38,4), "
     "line_count bigint, change_type string"
 )
+_ORDERS = "customer_id bigint, invoice string"
+_MESSAGES = "message_id bigint, sent_at timestamp_ntz"
 
 
 class CustomerLedger:
@@ -30,17 +32,17 @@ class CustomerLedger:
 
     A batch writes its messages and invoices first and the totals last, all under one version. The other
     two tables are only read up to the version of the totals, so a batch that stopped halfway never counted.
-    Only a batch's own rows are written, and while it is within the broadcast limit the saved tables are
-    scanned but not shuffled.
+    Only a batch's own rows are written. The tables are sorted by what is narrow in a batch, its times of
+    sending and its invoice numbers, and only the batch's ranges of them are read.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        def table(name: str, schema: str, *key: str) -> KeyedTable:
-            return KeyedTable(spark, f"{folder}/{name}", StructType.fromDDL(schema), key)
+        def table(name: str, schema: str, *key: str, sorted_by: str) -> KeyedTable:
+            return KeyedTable(spark, f"{folder}/{name}", StructType.fromDDL(schema), key, sorted_by)
 
-        self.totals = table("totals", _TOTALS, "customer_id")
-        self.orders = table("orders", "customer_id bigint, invoice string", "customer_id", "invoice")
-        self.messages = table("messages", "message_id bigint", "message_id")
+        self.totals = table("totals", _TOTALS, "customer_id", sorted_by="customer_id")
+        self.orders = table("orders", _ORDERS, "customer_id", "invoice", sorted_by="invoice")
+        self.messages = table("messages", _MESSAGES, "message_id", sorted_by="sent_at")
 
     def start(self, history: DataFrame) -> None:
         """Write the starting totals from clean lines, unless that has been done."""
@@ -52,10 +54,14 @@ class CustomerLedger:
 
     def merge(self, batch: DataFrame) -> None:
         """Add a batch of raw feed messages. Those merged before are ignored, so a replay changes nothing."""
+        with self.totals.listed_once(), self.orders.listed_once(), self.messages.listed_once():
+            self._merge(batch)
+
+    def _merge(self, batch: DataFrame) -> None:
         version = self.totals.latest_version()
         if version is None:
             raise MissingInputError(f"No starting totals in {self.totals.folder}; give the history first.")
-        messages = cleaning.clean_messages(batch).select("message_id", *rfm.MEASURED_COLUMNS)
+        messages = cleaning.clean_messages(batch).select("message_id", "sent_at", *rfm.MEASURED_COLUMNS)
         fresh, count = materialize_counting(_with_is_new(messages, self.messages, version).where("is_new"))
         if not count:
             return
@@ -64,8 +70,7 @@ class CustomerLedger:
         additions = orders.withColumns(
             {"frequency": F.col("is_new").cast("bigint"), "change_type": F.lit(INSERTED)}
         )
-        buyers = Lookup(orders.select("customer_id").distinct())
-        saved = self.totals.history(version).join(buyers.hinted, "customer_id", "semi")
+        saved = saved_rows(self.totals, version, Lookup(orders.select("customer_id").distinct()))
         before = self.totals.resolve(saved).replace(UNCHANGED, UPDATED, "change_type")
         run_together(
             lambda: self.messages.upsert(fresh, version + 1),
@@ -76,6 +81,12 @@ class CustomerLedger:
             table.compact()
 
 
+def saved_rows(table: KeyedTable, version: int, batch: Lookup) -> DataFrame:
+    """A sorted table's stored rows for the keys of a batch. The keys travel to the table, which is far larger."""
+    nearby = table.history(version).where(key_ranges(batch.table, table.sorted_by))
+    return nearby.join(batch.hinted, list(table.key), "semi")
+
+
 def split_by_time(feed: DataFrame, batches: int) -> list[DataFrame]:
     """Cut a feed into equal spans of ``sent_at``, earliest first."""
     first, last = feed.agg(F.min("sent_at"), F.max("sent_at")).first()
@@ -144,7 +155,7 @@ def _add_up(parts: DataFrame) -> DataFrame:
 
 
 def _with_is_new(rows: DataFrame, seen: KeyedTable, version: int) -> DataFrame:
-    """Mark the rows whose key is not saved yet. Their keys travel to the table, which is far larger."""
+    """Mark the rows whose key is not saved yet."""
     batch, key = Lookup(rows), list(seen.key)
-    known = seen.history(version).join(batch.hinted, key, "semi")
+    known = saved_rows(seen, version, batch).select(*key, "_version")
     return batch.table.join(known, key, "left").withColumn("is_new", F.isnull("_version")).drop("_version")

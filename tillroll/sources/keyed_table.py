@@ -2,7 +2,8 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +28,15 @@ class KeyedTable:
 
     A folder counts once it is complete, so readers never see half an upsert and a stopped one is simply
     written again. Nothing is deleted: folders that a merged one covers can be left to a retention rule.
+    With ``sorted_by``, each folder is written in that order, so a filter on the column skips most of it.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
     key: Sequence[str]
+    sorted_by: str | None = None
+    _listings: list[list[_Part]] = field(default_factory=list, init=False, repr=False, compare=False)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, key: Sequence[str]) -> "KeyedTable":
@@ -43,6 +47,15 @@ class KeyedTable:
             raise MissingInputError(f"No complete version of a table in {folder}.")
         return replace(table, schema=spark.read.parquet(table._location(newest)).drop("_version").schema)
 
+    @contextmanager
+    def listed_once(self) -> Iterator[None]:
+        """Let the table's one writer handle a batch with a single listing of the ever longer folder."""
+        self._listings.append(self._parts())
+        try:
+            yield
+        finally:
+            self._listings.pop()
+
     def latest_version(self) -> int | None:
         """The newest complete version; none for a table that was never written."""
         return next((part.last for part in self._live_parts()), None)
@@ -86,15 +99,22 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, part: _Part) -> None:
         stamped = rows.select(*self.schema.names, F.lit(part.last).cast("bigint").alias("_version"))
-        stamped.write.mode("overwrite").parquet(self._location(part))
+        ordered = stamped.orderBy(self.sorted_by, *self.key) if self.sorted_by else stamped
+        ordered.write.mode("overwrite").parquet(self._location(part))
+        for listing in self._listings:
+            listing.append(part)
 
     def _location(self, part: _Part) -> str:
         return f"{self.folder}/{part.first:012d}-{part.last:012d}"
 
+    def _parts(self) -> list[_Part]:
+        for listing in self._listings[-1:]:
+            return list(listing)
+        return [_Part(*map(int, name.split("-"))) for name in files.children(self.spark, self.folder)]
+
     def _live_parts(self, as_of: float = math.inf) -> Iterator[_Part]:
         """The fewest complete parts that cover all versions up to one, newest first."""
-        parts = [_Part(*map(int, name.split("-"))) for name in files.children(self.spark, self.folder)]
-        for part in sorted(parts, key=lambda part: (-part.last, part.first)):
+        for part in sorted(self._parts(), key=lambda part: (-part.last, part.first)):
             if part.last <= as_of and files.is_complete(self.spark, self._location(part)):
                 as_of = part.first - 1
                 yield part
