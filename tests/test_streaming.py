@@ -8,13 +8,17 @@ from pyspark.errors import StreamingQueryException
 
 from tests.helpers import assert_same_rows, rows_of
 from tests.shops import ODD_FEED, ODD_LINES, message, run_statement, write_rows
+from tillroll.operators import rfm
+from tillroll.operators.clustering.model import ClusterModel
+from tillroll.operators.clustering.points import standardize
 from tillroll.queries.common import as_doubles, purchases
 from tillroll.queries.streams import SCORING_ANCHOR
+from tillroll.runtime.session import size_shuffles
 from tillroll.sources.keyed_table import KeyedTable
 from tillroll.sources.schemas import LINE_FEED, RAW_LINES
 from tillroll.streaming import customers, feed
 from tillroll.streaming.baseline import Baseline
-from tillroll.streaming.connectors import Destination, read_stream
+from tillroll.streaming.connectors import Destination, read_stream, state_partitions
 
 
 class Inbox:
@@ -80,6 +84,17 @@ def test_scoring(spark, tmp_path, odd_shop, baseline, run_with_a_crash):
     assert_same_rows(result, run_statement("stream_segment_scoring", odd_shop))
 
 
+def test_cluster_assignment(spark, tmp_path, odd_shop, baseline, run_with_a_crash):
+    model = ClusterModel.from_fixed_start(standardize(baseline.customers))
+
+    def start(stream, destination):
+        return customers.assign_buyers(stream, baseline, SCORING_ANCHOR, model, destination)
+
+    result = run_with_a_crash(Inbox(spark, tmp_path), ODD_FEED, start, redelivered=10)
+    buyers = spark.createDataFrame(run_statement("stream_segment_scoring", odd_shop))
+    assert_same_rows(result, model.assign(rfm.with_log_features(buyers)).select(result.columns))
+
+
 def test_alerts(spark, tmp_path, odd_shop, baseline, run_with_a_crash):
     def start(stream, destination):
         return customers.alert_on_comebacks(stream, baseline.customers, destination)
@@ -108,6 +123,43 @@ def test_a_message_delivered_again_after_a_restart_is_appended_once(spark, tmp_p
     assert_same_rows(as_doubles(result), run_statement("stream_clean_lines", odd_shop))
 
 
+def test_clean_lines_survive_a_crash_within_a_batch_and_need_no_python(spark, tmp_path, odd_shop, capsys):
+    inbox = Inbox(spark, tmp_path)
+    inbox.deliver(ODD_FEED[20:])
+    feed.clean_continuously(inbox.stream, inbox.destination).result()
+    inbox.deliver(ODD_FEED[:40])
+    failing = inbox.stream.where("assert_true(message_id != 15, 'simulated crash') IS NULL")
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        feed.clean_continuously(failing, inbox.destination).result()
+
+    job = feed.clean_continuously(inbox.stream, inbox.destination)
+    assert_same_rows(as_doubles(job.result()), run_statement("stream_clean_lines", odd_shop))
+    job.query.explain()
+    plan = capsys.readouterr().out
+    assert "StreamingDeduplicate" in plan and "Arrow" not in plan and "Python" not in plan
+
+
+def test_state_partitions_follow_the_input_and_not_the_cores(spark):
+    untuned = spark.newSession()
+    untuned.conf.unset("spark.sql.shuffle.partitions")
+    assert [state_partitions(untuned, size) for size in (None, 0, 2**40, 100 * 2**40)] == [200, 8, 32_768, 50_000]
+    size_shuffles(untuned, 100 * 2**40)
+    assert state_partitions(untuned, None) == 50_000
+
+
+def test_a_backlog_is_read_once_in_bounded_batches_into_state_of_the_expected_size(spark, tmp_path, odd_shop):
+    inbox = Inbox(spark, tmp_path, RAW_LINES)
+    inbox.deliver(ODD_LINES[:100])
+    inbox.deliver(ODD_LINES[100:])
+    backlog = read_stream(spark, str(inbox.folder), RAW_LINES, bytes_per_batch=1)
+    job = customers.track_metrics(backlog, inbox.destination._replace(input_bytes=96 * 2**20))
+    assert_same_rows(as_doubles(job.result()), run_statement("stream_customer_metrics", odd_shop))
+
+    batches = job.query.recentProgress
+    assert sorted(batch.numInputRows for batch in batches) == sorted([100, len(ODD_LINES) - 100])
+    assert {state.numShufflePartitions for state in batches[0].stateOperators} == {3}
+
+
 def test_a_running_job_picks_up_a_file_however_old(spark, tmp_path, odd_shop):
     inbox = Inbox(spark, tmp_path)
     inbox.deliver(ODD_FEED[:30])

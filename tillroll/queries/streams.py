@@ -9,6 +9,7 @@ from tillroll.operators.clustering.points import standardize
 from tillroll.plans.clustering import load_model, save_model
 from tillroll.queries.common import as_doubles, purchases, scored_customers
 from tillroll.runtime.checkpoints import scratch_folder
+from tillroll.sources import files
 from tillroll.sources.schemas import LINE_FEED, RAW_LINES
 from tillroll.sources.shop import Shop
 from tillroll.streaming import customers, feed
@@ -20,44 +21,43 @@ SCORING_ANCHOR = datetime(2025, 3, 1)
 
 def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid message of the feed, once."""
-    return as_doubles(feed.clean_continuously(_feed(spark, data_dir), _destination(spark)).result())
+    return as_doubles(feed.clean_continuously(_feed(spark, data_dir), _destination(spark, data_dir)).result())
 
 
 def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of the feed per invoice day."""
-    return as_doubles(feed.track_daily_figures(_feed(spark, data_dir), _destination(spark)).result())
+    return as_doubles(feed.track_daily_figures(_feed(spark, data_dir), _destination(spark, data_dir)).result())
 
 
 def stream_cleaning_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of the feed, hour by hour."""
-    return feed.monitor_quality(_feed(spark, data_dir), _destination(spark)).result()
+    return feed.monitor_quality(_feed(spark, data_dir), _destination(spark, data_dir)).result()
 
 
 def stream_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's measures, with the history read as a stream."""
     raw = read_stream(spark, Shop(spark, data_dir).location("invoice_lines"), RAW_LINES)
-    return as_doubles(customers.track_metrics(raw, _destination(spark)).result())
+    return as_doubles(customers.track_metrics(raw, _destination(spark, data_dir, "invoice_lines")).result())
 
 
 def stream_segment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores and segments of the feed's buyers, against the history's thresholds."""
-    baseline = _baseline(spark, data_dir)
-    job = customers.score_buyers(_feed(spark, data_dir), baseline, SCORING_ANCHOR, _destination(spark))
-    return as_doubles(job.result())
+    baseline, destination = _baseline(spark, data_dir), _destination(spark, data_dir, "invoice_lines")
+    return as_doubles(customers.score_buyers(_feed(spark, data_dir), baseline, SCORING_ANCHOR, destination).result())
 
 
 def stream_winback_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lapsed customers who buy again in the feed."""
     history = scored_customers(spark, data_dir)
-    return customers.alert_on_comebacks(_feed(spark, data_dir), history, _destination(spark)).result()
+    return customers.alert_on_comebacks(_feed(spark, data_dir), history, _destination(spark, data_dir)).result()
 
 
 def stream_cluster_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's buyers in the K-Means clusters of the history."""
-    baseline = _baseline(spark, data_dir)
+    baseline, destination = _baseline(spark, data_dir), _destination(spark, data_dir, "invoice_lines")
     saved = save_model(spark, ClusterModel.from_fixed_start(standardize(baseline.customers)), baseline.folder)
     messages, model = _feed(spark, data_dir), load_model(spark, saved)
-    return customers.assign_buyers(messages, baseline, SCORING_ANCHOR, model, _destination(spark)).result()
+    return customers.assign_buyers(messages, baseline, SCORING_ANCHOR, model, destination).result()
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,5 +68,7 @@ def _baseline(spark: SparkSession, data_dir: str) -> Baseline:
     return Baseline.freeze(purchases(spark, data_dir), scratch_folder(spark, "baseline"))
 
 
-def _destination(spark: SparkSession) -> Destination:
-    return Destination(scratch_folder(spark, "stream"))
+def _destination(spark: SparkSession, data_dir: str, *also_in_state: str) -> Destination:
+    """A new folder for a job whose state follows the feed and any other named tables."""
+    sizes = (files.total_bytes(spark, Shop(spark, data_dir).location(name)) for name in ("line_feed", *also_in_state))
+    return Destination(scratch_folder(spark, "stream"), input_bytes=sum(sizes))

@@ -1,4 +1,7 @@
-"""The Spark session that the command line uses. The library itself runs on any session."""
+"""The Spark session that the command line uses. The library runs on any classic session, not on Connect."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,3 +38,25 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     is_unset = spark.conf.get(_INITIAL_PARTITIONS, None) is None
     if is_unset and needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
         spark.conf.set(_INITIAL_PARTITIONS, needed)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with in this session."""
+    return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply some settings for a while, and then leave the session as it was."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    changed = [key for key, value in settings.items() if str(value) != before[key]]
+    try:
+        for key in changed:
+            spark.conf.set(key, str(settings[key]))
+        yield
+    finally:
+        for key in changed:
+            if before[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before[key])

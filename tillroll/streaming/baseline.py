@@ -40,6 +40,6 @@ class Baseline:
         """The orders and the customers as streams that deliver everything in a job's first batch."""
         spark = self.orders.sparkSession
         return (
-            read_stream(spark, f"{self.folder}/orders", self.orders.schema),
-            read_stream(spark, f"{self.folder}/customers", self.customers.schema),
+            read_stream(spark, f"{self.folder}/orders", self.orders.schema, bytes_per_batch=None),
+            read_stream(spark, f"{self.folder}/customers", self.customers.schema, bytes_per_batch=None),
         )

@@ -1,5 +1,6 @@
 """Where streams come from and go to."""
 
+import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillroll.errors import SettingsError
+from tillroll.runtime.session import configured, shuffle_partitions
 from tillroll.sources import files
 from tillroll.sources.keyed_table import KeyedTable
 
@@ -20,12 +22,24 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# About a million messages. A state store copes with a hundred times that, so the input may grow a long way.
+_INPUT_BYTES_PER_STATE_PARTITION = 32 * 1024 * 1024
+_STATE_PARTITION_RANGE = (8, 50_000)
+
+_BYTES_PER_BATCH = 64 * 1024**3
+
 
 class Destination(NamedTuple):
-    """A job's folder, and how often to look for input. Without an interval it stops once it has caught up."""
+    """A job's folder, and how often to look for input. Without an interval it stops once it has caught up.
+
+    ``input_bytes`` is how much input the job is expected to see. It sizes the state at the first start.
+    """
 
     folder: str
     interval: str | None = None
+    input_bytes: int | None = None
 
     @property
     def table(self) -> str:
@@ -55,13 +69,22 @@ def await_all(jobs: Sequence[RunningJob]) -> None:
 
 
 def read_stream(
-    spark: SparkSession, location: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession,
+    location: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = _BYTES_PER_BATCH,
 ) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, or a single file."""
+    """Stream the Parquet files that arrive in a folder, or a single file.
+
+    A backlog is worked off in batches of a bounded number of files, or else of bytes.
+    """
     # By default the source passes over a file that is a week older than the newest it has seen.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     if files.is_file(spark, location):
         # The file source refuses the name of a file, but takes a pattern that matches only that file.
         folder, separator, name = location.rpartition("/")
@@ -90,6 +113,7 @@ def upsert_batches(
 ) -> RunningJob:
     """Upsert ``to_changes(batch)`` with the batch's number as version, so that a replay is recognised."""
 
+    @table.listed_once()
     def write(batch: DataFrame, number: int) -> None:
         saved = table.latest_version()
         if saved is not None and saved > number:
@@ -105,15 +129,23 @@ def upsert_batches(
     return RunningJob(_start(stream.sparkSession, writer, destination), table.read)
 
 
+def state_partitions(spark: SparkSession, input_bytes: int | None) -> int:
+    """How many partitions a job's state gets; its checkpoint then fixes that number for good.
+
+    It follows the expected input, and is never below a number that the session has set. If the input is
+    unknown it is that of the session's shuffles.
+    """
+    if input_bytes is None:
+        return shuffle_partitions(spark)
+    fewest, most = _STATE_PARTITION_RANGE
+    needed = min(most, math.ceil(input_bytes / _INPUT_BYTES_PER_STATE_PARTITION))
+    return max(needed, int(spark.conf.get(_PARTITIONS, None) or fewest))
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, destination: Destination) -> StreamingQuery:
-    """A query copies the session's settings as it starts, so the defaults are set only for that moment."""
+    """A query copies the session's settings as it starts, so its own are set only for that moment."""
     trigger = {"processingTime": destination.interval} if destination.interval else {"availableNow": True}
-    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, defaults[key])
+    settings = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+    settings[_PARTITIONS] = state_partitions(spark, destination.input_bytes)
+    with configured(spark, settings):
         return writer.trigger(**trigger).start(checkpointLocation=f"{destination.folder}/checkpoint")
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

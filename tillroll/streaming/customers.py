@@ -9,12 +9,14 @@ from pyspark.sql.types import StructType
 from tillroll.functions import clock, scoring
 from tillroll.operators import buckets, cleaning, rfm
 from tillroll.operators.clustering.model import ClusterModel
-from tillroll.operators.joins import Lookup
+from tillroll.operators.joins import Lookup, join_lookup, key_ranges
+from tillroll.runtime.checkpoints import materialize, scratch_folder
 from tillroll.sources.keyed_table import KeyedTable
 from tillroll.sources.schemas import MEASURES
+from tillroll.sources.tables import write_table
 from tillroll.streaming.baseline import Baseline
 from tillroll.streaming.connectors import Destination, RunningJob, upsert_batches, upsert_rows
-from tillroll.streaming.state import first_sightings, once_per_message, stack
+from tillroll.streaming.state import combined_in_tasks, first_sightings, once_per_message, stack
 
 _KEY = ["customer_id"]
 _ORDER = ["customer_id", "invoice"]
@@ -31,7 +33,11 @@ def track_metrics(raw: DataFrame, destination: Destination) -> RunningJob:
     Recency changes for everyone with each new purchase, so it is not stored but added on reading.
     """
     lines = cleaning.clean_lines(raw)
-    job = upsert_rows(_running_totals(_amounts(lines), lines.select(_ORDER)), _KEY, destination)
+    if "message_id" in lines.columns:
+        facts = stack(_amounts(lines), _marked_new(first_sightings(lines.select(_ORDER))))
+    else:
+        facts = _amounts_and_new_orders(lines)
+    job = upsert_rows(_running_totals(facts), _KEY, destination)
 
     def read() -> DataFrame:
         saved = job.read()
@@ -64,26 +70,31 @@ def alert_on_comebacks(feed: DataFrame, customers: DataFrame, destination: Desti
     ``customers`` are those of the history, with ``segment`` and ``last_purchase``.
 
     The earliest of some messages is the same however often each is delivered, so this job needs no state
-    beyond its own table, and it writes only alerts that are new or have moved to an earlier date.
+    beyond its own table, and it writes only alerts that are new or have moved to an earlier date. A batch
+    fetches just its own buyers from the lapsed customers and the saved alerts, so neither is ever shuffled.
     """
     is_lapsed = F.col("segment").isin(*scoring.LAPSED_SEGMENTS)
-    lapsed = Lookup(customers.where(is_lapsed).select(*_KEY, "segment", "last_purchase"))
+    lapsed = customers.where(is_lapsed).select(*_KEY, "segment", "last_purchase")
+    lapsed = write_table(lapsed.orderBy(_KEY), scratch_folder(feed.sparkSession, "lapsed"))
     table = KeyedTable(feed.sparkSession, destination.table, StructType.fromDDL(_ALERTS), _KEY)
 
     def earliest(alerts: DataFrame) -> DataFrame:
         first = F.min_by(F.struct(alerts.columns), F.struct("returned_at", "message_id", "is_new"))
         return alerts.groupBy(_KEY).agg(first.alias("alert")).select("alert.*")
 
-    def changed_alerts(lines: DataFrame) -> DataFrame:
+    def changed_alerts(batch: DataFrame) -> DataFrame:
+        lines = materialize(batch.withColumnRenamed("invoice_date", "returned_at"))
+        buyers = Lookup(lines.select(_KEY).distinct())
+        is_near = key_ranges(buyers.table, *_KEY)
         comebacks = (
-            lapsed.join_to(lines.withColumnRenamed("invoice_date", "returned_at"), _KEY)
+            join_lookup(lines, lapsed.where(is_near).join(buyers.hinted, _KEY, "semi"), _KEY)
             .where(F.col("returned_at") > F.col("last_purchase"))
             .withColumn("days_away", rfm.recency(F.col("returned_at")))
         )
-        arrived = Lookup(earliest(comebacks.select(*table.schema.names, F.lit(True).alias("is_new"))))
-        saved = table.history().join(arrived.hinted, _KEY, "semi")
+        saved = table.history().where(is_near).join(buyers.hinted, _KEY, "semi")
+        arrived = comebacks.select(*table.schema.names, F.lit(True).alias("is_new"))
         known = saved.select(*table.schema.names, F.lit(False).alias("is_new"))
-        return earliest(arrived.table.unionByName(known)).where("is_new")
+        return earliest(arrived.unionByName(known)).where("is_new")
 
     lines = cleaning.clean_lines(feed).select("message_id", *_ORDER, "invoice_date")
     return upsert_batches(lines, changed_alerts, table, destination)
@@ -94,16 +105,25 @@ def _amounts(lines: DataFrame) -> DataFrame:
     return amounts.toDF("customer_id", "last_purchase", "monetary")
 
 
-def _running_totals(amounts: DataFrame, orders: DataFrame, *more: Column) -> DataFrame:
-    return (
-        stack(amounts, first_sightings(orders, _ORDER))
-        .groupBy(_KEY)
-        .agg(
-            F.max("last_purchase").alias("last_purchase"),
-            F.count("invoice").alias("frequency"),
-            F.sum("monetary").alias("monetary"),
-            *more,
-        )
+def _amounts_and_new_orders(lines: DataFrame) -> DataFrame:
+    """Both kinds of fact from one read: they take the same columns of one shuffle, which Spark reuses."""
+    named = lines.withColumnsRenamed({"invoice_date": "last_purchase", "total_price": "monetary"})
+    orders = combined_in_tasks(named, _ORDER, last_purchase="max", monetary="sum").repartition(*_ORDER)
+    return stack(orders, _marked_new(orders.dropDuplicates(_ORDER)))
+
+
+def _marked_new(orders: DataFrame) -> DataFrame:
+    return orders.withColumn("is_new_order", F.lit(True))
+
+
+def _running_totals(facts: DataFrame, *more: Column) -> DataFrame:
+    """Totals from amounts, and from one more row for each order, marked as new."""
+    is_amount = F.isnull("is_new_order")
+    return facts.groupBy(_KEY).agg(
+        F.max("last_purchase").alias("last_purchase"),
+        F.count(F.when(~is_amount, F.col("invoice"))).alias("frequency"),
+        F.sum(F.when(is_amount, F.col("monetary"))).alias("monetary"),
+        *more,
     )
 
 
@@ -116,9 +136,9 @@ def _buyer_metrics(feed: DataFrame, baseline: Baseline, anchor: datetime) -> Dat
     earlier_orders, earlier_customers = baseline.as_streams()
     balances = earlier_customers.select(*_KEY, "last_purchase", "monetary", "r_score", "fm_score")
     earlier_segment = scoring.segment_name(F.max("r_score"), F.max("fm_score"))
+    new_orders = first_sightings(stack(lines.select(_ORDER), earlier_orders.select(_ORDER)))
     totals = _running_totals(
-        stack(_amounts(lines).withColumn("in_feed", F.lit(True)), balances),
-        stack(lines.select(_ORDER), earlier_orders.select(_ORDER)),
+        stack(_amounts(lines).withColumn("in_feed", F.lit(True)), balances, _marked_new(new_orders)),
         F.when(F.max("fm_score").isNotNull(), earlier_segment).alias("previous_segment"),
         F.bool_or("in_feed").alias("in_feed"),
     )

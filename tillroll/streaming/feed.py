@@ -15,7 +15,7 @@ _OUTCOMES = ("anonymous", "cancelled", "not_positive", "kept")
 
 def clean_continuously(feed: DataFrame, destination: Destination) -> RunningJob:
     """Append each valid message to the clean table exactly once."""
-    return append_rows(first_sightings(cleaning.clean_lines(feed), ["message_id"]), destination)
+    return append_rows(cleaning.clean_messages(feed), destination)
 
 
 def track_daily_figures(feed: DataFrame, destination: Destination) -> RunningJob:
@@ -26,7 +26,7 @@ def track_daily_figures(feed: DataFrame, destination: Destination) -> RunningJob
     sightings = dated.unpivot("invoice_day", values, "kind", "value").dropna()
     amounts = once_per_message(dated, "invoice_day", "total_price")
     days = (
-        stack(amounts, first_sightings(sightings, sightings.columns))
+        stack(amounts, first_sightings(sightings))
         .groupBy("invoice_day")
         .agg(
             F.count("total_price").alias("line_count"),

@@ -7,30 +7,33 @@ is instead passed on the first time it is seen and then counted, so its state is
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def first_sightings(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key's row once, in the batch where it first appears."""
-    names = list(key)
+def first_sightings(values: DataFrame) -> DataFrame:
+    """Each distinct row of a few narrow, much repeated columns once, in the batch where it first appears."""
+    return combined_in_tasks(values, values.columns).dropDuplicates()
 
-    # Streaming deduplication shuffles every row. Thinning in each task first keeps a hot key off one task.
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def combined_in_tasks(stream: DataFrame, key: Sequence[str], **aggregates: str) -> DataFrame:
+    """Merge the rows of a key that pass through a task together, by the Arrow aggregate named for each column.
+
+    Streaming deduplication has no partial step and shuffles every row, so a hot key would land on one task.
+    """
+    rows = stream.select(*key, *aggregates)
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbered = pa.table(batch).select(names).append_column("_row", pa.array(np.arange(len(batch))))
-            first = numbered.group_by(names, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(first["_row_min"].to_numpy())
+            merged = pa.table(batch).group_by(key, use_threads=False).aggregate(list(aggregates.items()))
+            yield from merged.rename_columns(batch.schema.names).cast(batch.schema).to_batches()
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(names)
+    return rows.mapInArrow(combine, rows.schema)
 
 
 def once_per_message(lines: DataFrame, *columns: str) -> DataFrame:
-    """Some columns of a stream of lines, without redeliveries. Lines that carry no message id all count."""
-    if "message_id" not in lines.columns:
-        return lines.select(*columns)
-    return first_sightings(lines.select("message_id", *columns), ["message_id"]).select(*columns)
+    """Some columns of a stream of lines, without redeliveries."""
+    return lines.select("message_id", *columns).dropDuplicates(["message_id"]).select(*columns)
 
 
 def stack(*streams: DataFrame) -> DataFrame:
