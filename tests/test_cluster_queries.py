@@ -1,6 +1,7 @@
 """The clustering queries against brute force, on points that DuckDB derives from the same tables."""
 
 import itertools
+from datetime import datetime, timedelta
 from functools import cached_property
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 
 from tests import brute_force
 from tests.helpers import assert_same_rows
-from tests.shops import run_statement
+from tests.shops import line, run_statement, write_shop
 from tillroll.queries import clusters
 from tillroll.settings import ClusteringSettings
 
@@ -34,7 +35,7 @@ class Truth:
 
     def scale(self, customers):
         fitted, given = (np.log1p(frame[MEASURES].to_numpy(float)) for frame in (self.dated, customers))
-        return (given - fitted.mean(axis=0)) / fitted.std(axis=0)
+        return (given - fitted.mean(axis=0)) / np.where(np.ptp(fitted, axis=0), fitted.std(axis=0), 1)
 
     def fixed_start(self, k):
         return brute_force.lloyd(
@@ -83,6 +84,33 @@ def odd(odd_shop):
     return Truth(odd_shop)
 
 
+@pytest.fixture(scope="module")
+def tiered_shop(tmp_path_factory):
+    """Three tight tiers of 1,200 customers, who differ only by fractions of a cent."""
+    lines = [
+        line(
+            1200 * tier + member,
+            f"{order}",
+            str(datetime(2024, 12, 1) - timedelta(days)),
+            price=price + 0.001 * member * (order == 0),
+        )
+        for tier, (days, orders, price) in enumerate([(0, 12, 500), (60, 2, 100), (300, 1, 50)])
+        for member in range(1200)
+        for order in range(orders)
+    ]
+    return write_shop(tmp_path_factory.mktemp("tiered"), invoice_lines=lines)
+
+
+@pytest.fixture(scope="module")
+def outlier_shop(tmp_path_factory):
+    """2,400 customers, most with equal spend and five with a vast one."""
+    random = np.random.default_rng(1)
+    prices = np.where(random.random(2400) < 0.8, 100.0, np.round(100 + random.normal(0, 1, 2400), 2))
+    prices[::480] = 1e9
+    lines = [line(customer, price=price) for customer, price in enumerate(prices.tolist(), 1)]
+    return write_shop(tmp_path_factory.mktemp("outliers"), invoice_lines=lines)
+
+
 def rows(*columns):
     return zip(*(np.asarray(values).tolist() for values in columns), strict=True)
 
@@ -131,6 +159,108 @@ def test_kmeans_sweep(answer, larger):
         assert tuple(fit[["inertia", "silhouette", "calinski_harabasz"]].iloc[0]) == pytest.approx(expected)
 
 
+@pytest.mark.query("kmeans_clusters", "tiered_shop")
+def test_kmeans_clusters_finds_tight_tiers(answer):
+    assert [row["count"] for row in answer.groupBy("cluster_id").count().collect()] == [1200] * 3
+
+
+@pytest.mark.query("kmeans_sweep", "tiered_shop")
+def test_kmeans_sweep_is_sound_on_tight_tiers(answer, tiered_shop):
+    truth, sweep = Truth(tiered_shop), answer.orderBy("k", "cluster_id").toPandas()
+    assert sweep.customers[sweep.is_best].tolist() == [1200] * 3
+    for k, fit in sweep.groupby("k"):
+        labels = brute_force.distances(truth.points, fit[AXES].to_numpy()).argmin(axis=1)
+        truth.assert_sound(labels, k)
+        assert fit.silhouette.iloc[0] == pytest.approx(truth.silhouette(labels))
+
+
+@pytest.mark.query("dbscan_grid", "outlier_shop")
+def test_dbscan_grid_with_far_outliers(answer, outlier_shop):
+    assert_same_rows(answer.drop("is_best"), Truth(outlier_shop).grid)
+
+
+@pytest.mark.query("silhouette_estimate", "outlier_shop")
+def test_silhouette_estimate_with_far_outliers(answer, outlier_shop):
+    truth = Truth(outlier_shop)
+    expected = {name: truth.silhouette(getattr(truth, name)) for name in ("segments", "kmeans", "dbscan")}
+    assert {row.labelling: row.silhouette for row in answer.collect()} == pytest.approx(expected)
+
+
+@pytest.mark.query("cluster_stability", "sample_shop")
+def test_cluster_stability(spark, answer, sample):
+    found = answer.orderBy("run_name", "k", "cluster_id").toPandas()
+    sweep = clusters.kmeans_sweep(spark, sample.folder).drop("calinski_harabasz")
+    assert_same_rows(answer.where("run_name = 'seed_42'").select(sweep.columns), sweep)
+    lines = run_statement("clean_transactions", sample.folder).to_pandas().dropna(subset="invoice_date")
+    months = set(lines.invoice_date.dt.strftime("%Y-%m"))
+    assert set(found.run_name) == months | {f"seed_{seed}" for seed in range(42, 47)}
+
+    def points_of(name):
+        if name not in months:
+            return pd.DataFrame(sample.points, sample.ids)
+        cutoff = pd.Timestamp(name) + pd.offsets.MonthBegin()
+        bought = lines[lines.invoice_date < cutoff].groupby("customer_id")
+        measures = [(cutoff - bought.invoice_date.max()).dt.days, bought.invoice.nunique(), bought.total_price.sum()]
+        logs = np.log1p(pd.concat(measures, axis=1))
+        return (logs - logs.mean()) / logs.std(ddof=0)
+
+    def labels_of(name, k):
+        centres = found[(found.run_name == name) & (found.k == k)][AXES].to_numpy()
+        return pd.Series(brute_force.distances(points[name].to_numpy(), centres).argmin(axis=1), points[name].index)
+
+    points = {name: points_of(name) for name in set(found.run_name)}
+    best = found[found.is_best & (found.cluster_id == 0)]
+    assert sorted(best.run_name) == sorted(points)
+    for (name, kind, k), fit in found.groupby(["run_name", "run_kind", "k"]):
+        labels, positions = labels_of(name, k), points[name].to_numpy()
+        assert fit.customers.tolist() == np.bincount(labels).tolist() and fit.customers.all()
+        expected = (
+            len(labels),
+            brute_force.silhouettes(positions, labels.to_numpy()).mean(),
+            brute_force.adjusted_rand(labels.to_numpy(), labels_of("seed_42", k)[labels.index].to_numpy()),
+            (best.k[best.run_kind == kind] == k).mean(),
+        )
+        figures = fit[["n_points", "silhouette", "adjusted_rand", "best_share"]]
+        assert tuple(figures.iloc[0]) == pytest.approx(expected, abs=1e-8)
+
+
+@pytest.mark.parametrize(
+    "shop",
+    [pytest.param(shop, marks=pytest.mark.query("dbscan_assignment", f"{shop}_shop")) for shop in ("larger", "odd")],
+)
+def test_dbscan_assignment(answer, request, shop):
+    truth = request.getfixturevalue(shop)
+    latest = truth.table("measures_with_feed")
+    buyers = latest[latest.customer_id.isin(truth.table("stream_clean_lines").customer_id)]
+    is_core, before = truth.neighbours >= 5, dict(rows(truth.ids, truth.dbscan))
+    cores, to_cores = truth.dbscan[is_core], brute_force.distances(truth.scale(buyers), truth.points[is_core])
+    expected = [
+        (customer, before.get(customer), None, None)
+        if np.isnan(distances).any()
+        else (customer, before.get(customer), min(cores[distances <= 0.7].tolist(), default=-1), distances.min())
+        for customer, distances in zip(buyers.customer_id, to_cores)
+    ]
+    assert_same_rows(answer, expected)
+
+
+@pytest.mark.query("group_report", "odd_shop")
+def test_group_report(answer, odd):
+    customers = odd.everyone.merge(odd.table("segments_within_country")[["customer_id", "country"]])
+    for name, labels in (("kmeans_cluster", odd.kmeans), ("dbscan_cluster", odd.dbscan)):
+        customers[name] = customers.customer_id.map(dict(rows(odd.ids, labels.astype(str))))
+    scores = (customers[MEASURES] - customers[MEASURES].mean()) / customers[MEASURES].std()
+    expected = []
+    for column in ("kmeans_cluster", "dbscan_cluster", "country"):
+        grouped = customers.dropna(subset=column)
+        for name, members in grouped.groupby(column):
+            size, revenue = len(members), members.monetary.sum()
+            shares = (size, 100 * size / len(grouped), revenue, 100 * revenue / grouped.monetary.sum())
+            expected.append((column, name, *shares, *members[MEASURES].mean(), *scores.loc[members.index].mean()))
+    assert_same_rows(answer.where("grouped_by != 'cluster_label'").drop("recommendation"), expected)
+    advised = answer.where("recommendation != 'No recommendation'")
+    assert_same_rows(advised["grouped_by", "group_name"], [("cluster_label", "Champions")])
+
+
 @pytest.mark.query("kmeans_warm_refresh", "odd_shop")
 def test_kmeans_warm_refresh(answer, odd):
     latest = odd.table("measures_with_feed").dropna(subset="recency")
@@ -302,6 +432,9 @@ def test_rfm_points_and_profile_axes(spark, answer, odd):
         for name, expected in {
             "cluster_validity_indices": [("segments", 0, None, None), ("kmeans", 0, None, None)],
             "silhouette_estimate": [(name, 0, 0, None) for name in ("segments", "kmeans", "dbscan")],
+            "cluster_stability": [],
+            "dbscan_assignment": [],
+            "group_report": [],
             "kmeans_clusters": [],
             "kmeans_warm_refresh": [],
             "neighbour_distances": [],

@@ -8,10 +8,12 @@ from hypothesis import strategies as st
 from tests import brute_force
 from tests.helpers import as_points, column, uneven_points
 from tillroll.errors import SettingsError
-from tillroll.operators.clustering import dbscan, kernels
+from tillroll.operators.clustering import cells, dbscan, kernels
 from tillroll.operators.clustering.components import connected_components
 from tillroll.operators.clustering.dbscan import Setting
 from tillroll.operators.clustering.neighbours import core_distances
+from tillroll.operators.clustering.placement import CoreModel
+from tillroll.operators.clustering.points import Scaler
 from tillroll.runtime import limits
 from tillroll.sources.tables import small_table
 
@@ -116,3 +118,32 @@ def test_the_search_within_a_region_copes_with_ties(seed, size, decimals):
     positions = np.random.default_rng(seed).standard_cauchy((size, 3)).round(decimals)
     expected = np.sort(brute_force.distances(positions, positions))[:, :15]
     np.testing.assert_allclose(kernels.nearest_distances(positions, positions, 15, np.inf), expected)
+
+
+def test_placing_takes_the_lowest_cluster_in_reach_and_the_nearest_core_however_far(spark, as_if_huge):
+    random = np.random.default_rng(4)
+    cores, clusters = random.normal(0, 1, (200, 2)), random.integers(0, 30, 200)
+    arrivals = np.vstack([random.normal(0, 2, (60, 2)), random.normal(1, 0.01, (120, 2)), cores[:5], [[90.0, 90.0]]])
+    saved = as_points(spark, cores, cluster_id=clusters).table.toDF("customer_id", "x0_z", "x1_z", "cluster_id")
+    model = CoreModel(Scaler(("x0", "x1"), (0.0, 0.0), (1.0, 1.0)), 0.4, saved.drop("customer_id"))
+    customers = as_points(spark, arrivals).table
+
+    placed = sorted(model.place(customers).collect(), key=lambda row: row.customer_id)
+    distances = brute_force.distances(arrivals, cores)
+    assert [row.cluster_id for row in placed] == [min(clusters[row <= 0.4], default=-1) for row in distances]
+    assert [row.core_distance for row in placed] == pytest.approx(distances.min(axis=1))
+
+    without_cores = CoreModel(model.scaler, 0.4, model.cores.limit(0)).place(customers)
+    assert set(without_cores["cluster_id", "core_distance"].collect()) == {(-1, None)}
+
+
+def test_cells_left_open_by_every_halving_are_compared_point_by_point(spark, monkeypatch):
+    monkeypatch.setattr(cells, "_MAX_HALVINGS", 1)
+    # Two short parallel segments, 1.018 apart, whose bounding boxes come within 0.9 of each other.
+    segment = np.linspace([0.1, 0.2], [0.2, 0.1], 20)
+    points = as_points(spark, np.vstack([segment, segment + 0.72]))
+    for eps, touching in ((1.0, 0), (1.0183, 1)):
+        grid = cells.CellGrid.covering(points, [eps], witnesses=1)
+        placed = grid.with_cell(points.table.selectExpr("*", f"{eps}D AS eps"))
+        doubtful = placed.selectExpr("min(eps) AS eps", "min(cell) AS cell", "max(cell) AS other_cell")
+        assert cells.settle_pairs(grid, placed, doubtful).count() == touching

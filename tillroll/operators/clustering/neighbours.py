@@ -52,6 +52,40 @@ def core_distances(points: Points, counts: Sequence[int] = (3, 5, 10, 15)) -> Da
     return join_lookup(customers, merged.withColumns(answers).drop("nearest"), axes).drop(*axes)
 
 
+def nearest_sites(queries: DataFrame, sites: DataFrame, axes: list[str]) -> DataFrame:
+    """The distinct rows of ``queries``, each with its ``distance`` to the nearest site; none without sites."""
+    sites, site_count = materialize_counting(sites.select(axes).distinct())
+    if not site_count:
+        return queries.limit(0).withColumn("distance", F.lit(0.0))
+    tree, _ = _draw_regions(sites, site_count, axes)
+    hosts = materialize(_spread(sites.withColumns({"radius": F.lit(0.0), "copies": F.lit(1)}), axes, tree))
+
+    # Every region holds a sampled site, so the search at home always gives a finite bound.
+    located = _spread(queries.withColumn("radius", F.lit(0.0)), axes, tree)
+    at_home = materialize(_visit(located.withColumn("radius", F.lit(math.inf)), hosts, axes))
+    bounded = at_home.select(*queries.columns, F.col("region").alias("home"), F.col("distance").alias("radius"))
+    abroad = _visit(_spread(bounded, axes, tree).where("region != home").drop("home"), hosts, axes)
+    return at_home.unionByName(abroad).groupBy(queries.columns).agg(F.min("distance").alias("distance"))
+
+
+def _visit(visitors: DataFrame, hosts: DataFrame, axes: list[str]) -> DataFrame:
+    """Add the ``distance`` to the nearest host of each visitor's region. A crowd visits in several parties."""
+
+    def search(guests: pa.Table, sites: pa.Table) -> pa.Table:
+        found = nearest_lists(guests, sites, axes, 1, guests["radius"].to_numpy())
+        return guests.drop_columns("party").append_column("distance", found.flatten())
+
+    visitors = materialize(visitors)
+    needed = F.ceil(F.count("*") / limits.REGION_POINTS.of(visitors.sparkSession))
+    parties = F.broadcast(visitors.groupBy("region").agg(needed.alias("parties")))
+    own_party = F.pmod(F.xxhash64(*axes), F.col("parties")).alias("party")
+    guests = visitors.join(parties, "region").select(*visitors.columns, own_party)
+    every_party = F.explode(F.sequence(F.lit(0), F.col("parties") - 1)).alias("party")
+    sites = hosts.join(parties, "region").select("region", "copies", *axes, every_party)
+    meetings = guests.groupBy("region", "party").cogroup(sites.groupBy("region", "party"))
+    return meetings.applyInArrow(search, f"{visitors.schema.toDDL()}, distance double")
+
+
 def _draw_regions(sites: DataFrame, site_count: int, axes: list[str]) -> tuple[Split | int, int]:
     """A tree of borders, and about how many regions it has. Both it and its sample are of bounded size."""
     spark = sites.sparkSession

@@ -1,8 +1,10 @@
-"""Reports per segment.
+"""Reports per segment, or per any other ``group`` column of the customer table, such as a cluster.
 
-Each aggregates first; the windows for shares and places then see one row per segment.
+Each aggregates first; the windows for shares and places then see one row per group.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tillroll.functions import clock
 from tillroll.functions.arithmetic import mean, percent_of_total, ratio, rounded_ratio
 from tillroll.operators import rfm
 from tillroll.operators.joins import Lookup, join_lookup
-from tillroll.sources.schemas import MEASURES
+from tillroll.sources.schemas import MEASURES, require_columns
 
 # What a segment without a catalog entry is shown with.
 CATALOG_DEFAULTS = {"recommendation": "No recommendation", "color": "#6C63FF", "icon": "👤"}
@@ -41,50 +43,81 @@ def profile_axes(profiles: DataFrame, *keys: str) -> DataFrame:
     return profiles.unpivot(list(keys), means, "metric", "metric_value")
 
 
-def segment_distribution(customers: DataFrame) -> DataFrame:
-    """Each segment's size, share to one decimal, and place by size."""
+def segment_distribution(customers: DataFrame, group: str = "segment") -> DataFrame:
+    """Each group's size, share to one decimal, and place by size."""
     everyone = F.sum("customers").over(Window.partitionBy())
-    sizes = customers.groupBy("segment").agg(F.count("*").alias("customers"))
+    sizes = customers.groupBy(group).agg(F.count("*").alias("customers"))
     return sizes.withColumns(
         {
             "pct": rounded_ratio(100 * F.col("customers"), everyone, 1),
-            "place": F.row_number().over(Window.orderBy(F.desc("customers"), "segment")),
+            "place": F.row_number().over(Window.orderBy(F.desc("customers"), group)),
         }
     )
 
 
-def segment_summary(customers: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each segment's profile with the recommendation for it."""
-    profiles = group_profiles(customers, "segment")
-    described = profiles.join(catalog, "segment", "left").fillna(CATALOG_DEFAULTS)
-    return described.select(*profiles.columns, "recommendation")
+def segment_summary(customers: DataFrame, catalog: DataFrame, group: str = "segment") -> DataFrame:
+    """Each group's profile with the recommendation for the segment of its name."""
+    return _with_recommendation(group_profiles(customers, group), catalog, group, CATALOG_DEFAULTS["recommendation"])
 
 
-def marketing_actions(customers: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The action for each segment that has customers, placed by the size of its audience."""
-    described = segment_distribution(customers).join(catalog, "segment", "left")
-    return described.select(
-        F.col("segment").alias("segment_name"),
+def marketing_actions(customers: DataFrame, catalog: DataFrame, group: str = "segment") -> DataFrame:
+    """The action for each group that has customers, placed by the size of its audience."""
+    return _with_recommendation(segment_distribution(customers, group), catalog, group, NO_ACTION).select(
+        F.col(group).alias("segment_name"),
         F.col("customers").alias("customer_count"),
-        F.coalesce("recommendation", F.lit(NO_ACTION)).alias("recommended_action"),
+        F.col("recommendation").alias("recommended_action"),
         "place",
     )
 
 
-def segment_revenue(customers: DataFrame) -> DataFrame:
-    """Each segment's revenue and its share of the total."""
-    revenue = customers.groupBy("segment").agg(F.sum("monetary").alias("revenue"))
+def segment_revenue(customers: DataFrame, group: str = "segment") -> DataFrame:
+    """Each group's revenue and its share of the total."""
+    revenue = customers.groupBy(group).agg(F.sum("monetary").alias("revenue"))
     return revenue.withColumn("revenue_pct", percent_of_total("revenue"))
 
 
-def segment_zscores(customers: DataFrame) -> DataFrame:
-    """How many sample deviations each segment's mean lies from the overall mean, per measure.
+def group_report(customers: DataFrame, catalog: DataFrame, groupings: Sequence[str]) -> DataFrame:
+    """Size, revenue, mean measures, mean z-scores and recommendation by each of several grouping columns.
+
+    Customers with a null value are left out of that grouping and its shares, but all count in the z-scores'
+    mean and deviation. A grouping may have any number of values: only one row of totals is collected.
+    """
+    require_columns(customers, [*groupings, *MEASURES], "the customer table")
+    labels = {name: F.col(f"`{name}`").cast("string") for name in groupings}
+    spreads = [F.array(mean(name), F.when(F.min(name) != F.max(name), F.stddev_samp(name))) for name in MEASURES]
+    totals = [
+        F.array(F.count(label), F.sum(F.when(label.isNotNull(), F.col("monetary"))).cast("double"))
+        for label in labels.values()
+    ]
+    spreads, totals = customers.agg(F.array(*spreads), F.array(*totals)).first()
+
+    def membership(name: str, total: Sequence[float]) -> Column:
+        everyone = F.lit(total).cast("array<double>").alias("totals")
+        return F.struct(F.lit(name).alias("grouped_by"), labels[name].alias("group_name"), everyone)
+
+    def mean_z(measure: str, centre: float | None, deviation: float | None) -> Column:
+        return (mean(measure) - centre) / deviation if deviation else mean(measure) * 0
+
+    members = customers.select(F.inline(F.array(*map(membership, labels, totals))), *MEASURES)
+    groups = members.where(F.col("group_name").isNotNull()).groupBy("grouped_by", "group_name").agg(
+        F.count("*").alias("customers"),
+        (100 * ratio(F.count("*"), F.max(F.col("totals")[0]))).alias("pct"),
+        F.sum("monetary").alias("revenue"),
+        (100 * ratio(F.sum("monetary"), F.max(F.col("totals")[1]))).alias("revenue_pct"),
+        *(mean(measure).alias(f"avg_{measure}") for measure in MEASURES),
+        *(mean_z(measure, *spread).alias(f"mean_{measure}_z") for measure, spread in zip(MEASURES, spreads)),
+    )
+    return _with_recommendation(groups, catalog, "group_name", CATALOG_DEFAULTS["recommendation"])
+
+
+def segment_zscores(customers: DataFrame, group: str = "segment") -> DataFrame:
+    """How many sample deviations each group's mean lies from the overall mean, per measure.
 
-    The overall mean and deviation are pooled from the segments' own, so one pass suffices.
+    The overall mean and deviation are pooled from the groups' own, so one pass suffices.
     """
     moments = (
-        customers.unpivot("segment", list(MEASURES), "metric", "value")
-        .groupBy("segment", "metric")
+        customers.unpivot(group, list(MEASURES), "metric", "value")
+        .groupBy(group, "metric")
         .agg(
             F.count("value").alias("n"),
             mean("value").alias("mean"),
@@ -103,7 +136,7 @@ def segment_zscores(customers: DataFrame) -> DataFrame:
     deviation = F.sqrt(ratio(pooled(F.col("variance") + offset * offset), pooled(F.lit(1)) - 1))
     is_constant = F.min("low").over(metric) == F.max("high").over(metric)
     mean_z = F.when(offset.isNotNull() & is_constant, 0.0).otherwise(ratio(offset, deviation))
-    return centred.select("segment", "metric", mean_z.alias("mean_z"))
+    return centred.select(group, "metric", mean_z.alias("mean_z"))
 
 
 def monthly_orders(lines: DataFrame) -> DataFrame:
@@ -154,5 +187,11 @@ def segment_top_products(lines: DataFrame, customers: DataFrame, count: int = 10
     return placed.select("segment", "place", "stock_code", "buyers", "units", "revenue")
 
 
+def _with_recommendation(report: DataFrame, catalog: DataFrame, group: str, default: str) -> DataFrame:
+    entries = catalog.select(F.col("segment").alias("_name"), "recommendation")
+    described = report.join(entries, F.col(group).cast("string") == F.col("_name"), "left")
+    return described.drop("_name").fillna({"recommendation": default})
+
+
 def _segment_lookup(customers: DataFrame) -> Lookup:
     return Lookup(customers.select("customer_id", "segment"))

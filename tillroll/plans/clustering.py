@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.clustering import kmeans, profiles, selection, validity
+from tillroll.operators.clustering import dbscan, kmeans, profiles, selection, validity
 from tillroll.operators.clustering.model import ClusterModel
+from tillroll.operators.clustering.placement import CoreModel
 from tillroll.operators.clustering.points import Points, Scaler, Standardized, standardize
 from tillroll.plans.outputs import JobResult, publish
 from tillroll.runtime.concurrency import run_together
 from tillroll.settings import ClusteringSettings
 from tillroll.sources.customer_table import feature_columns
-from tillroll.sources.tables import read_table, write_table
+from tillroll.sources.schemas import require_columns
+from tillroll.sources.tables import read_table, small_table, write_table
+
+_DBSCAN_SCALING = "eps double, features array<string>, means array<double>, scales array<double>"
 
 
 def save_model(spark: SparkSession, model: ClusterModel, folder: str) -> str:
@@ -63,6 +67,32 @@ def run_dbscan_grid(
     return JobResult(labels, publish(folder, dbscan_grid=grid.to_table()))
 
 
+def save_dbscan_model(standardized: Standardized, folder: str, setting: dbscan.Setting = dbscan.Setting()) -> str:
+    """Fit DBSCAN, write ``dbscan_model`` (its labels, core points and scaling), and return its location."""
+    location, spark = f"{folder}/dbscan_model", standardized.points.table.sparkSession
+    fitted = dbscan.fit(standardized.points, [setting]).labels()
+    kept = fitted.select("customer_id", *standardized.points.axes, "cluster_id", "is_core")
+    model = CoreModel.of(standardized, write_table(kept, f"{location}/labels"), setting.eps)
+    write_table(model.cores, f"{location}/cores")
+    scaling = [(model.eps, model.scaler.features, model.scaler.means, model.scaler.scales)]
+    write_table(small_table(spark, scaling, _DBSCAN_SCALING).coalesce(1), f"{location}/scaling")
+    return location
+
+
+def place_in_dbscan_clusters(customers: DataFrame, model_location: str) -> DataFrame:
+    """Each customer's label in a saved DBSCAN model, and where their present measures place them in it."""
+    scaling, cores, labels = (
+        read_table(customers.sparkSession, f"{model_location}/{part}", "DBSCAN model")
+        for part in ("scaling", "cores", "labels")
+    )
+    eps, *fitted = scaling.first()
+    model = CoreModel(Scaler(*map(tuple, fitted)), eps, cores)
+    require_columns(customers, model.scaler.features, "the customers to place")
+    placed = model.place(customers.select("customer_id", *model.scaler.features))
+    before = labels.select("customer_id", F.col("cluster_id").alias("previous_cluster_id"))
+    return placed.join(before, "customer_id", "left").select(*before.columns, "cluster_id", "core_distance")
+
+
 def run_clustering(
     customers: DataFrame, folder: str, settings: ClusteringSettings = ClusteringSettings()
 ) -> JobResult:

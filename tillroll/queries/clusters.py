@@ -6,7 +6,7 @@ Reports on K-Means use four clusters from the fixed start; reports on DBSCAN use
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import rfm, segments
+from tillroll.operators import cleaning, history, rfm, segments, variants
 from tillroll.operators.clustering import (
     dbscan,
     kmeans,
@@ -14,15 +14,18 @@ from tillroll.operators.clustering import (
     profiles,
     selection,
     silhouette,
+    stability,
     validity,
 )
+from tillroll.operators.clustering.mean_silhouette import mean_silhouettes
 from tillroll.operators.clustering.model import ClusterModel
 from tillroll.operators.clustering.points import Standardized, standardize
 from tillroll.plans import clustering
-from tillroll.queries.common import as_doubles, metrics, metrics_before_and_after_feed, scored_customers
-from tillroll.runtime.checkpoints import scratch_folder
+from tillroll.queries.common import as_doubles, metrics, metrics_before_and_after_feed, purchases, scored_customers
+from tillroll.runtime.checkpoints import materialize, scratch_folder
 from tillroll.runtime.concurrency import run_together
 from tillroll.sources.schemas import MEASURES
+from tillroll.sources.shop import Shop
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +63,16 @@ def kmeans_warm_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.refresh_clusters(customers, labels, saved, scratch_folder(spark, "refresh"))
 
 
+def cluster_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The K-Means sweep under five seeds and at every month's end, and how far the runs agree."""
+    orders = materialize(segments.monthly_orders(purchases(spark, data_dir)))
+    today, timeline = run_together(
+        lambda: standardize(rfm.with_log_features(rfm.measure_customers(orders).table)),
+        lambda: history.monthly_timeline(orders),
+    )
+    return stability.cluster_stability(today.points, timeline)
+
+
 def dbscan_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense groups of customers; the rest are noise, cluster -1."""
     return (
@@ -73,6 +86,16 @@ def dbscan_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.reports["dbscan_grid"]
 
 
+def dbscan_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's buyers, measured anew and placed in the saved DBSCAN clusters of the history."""
+    before, latest = metrics_before_and_after_feed(spark, data_dir)
+    fitted = standardize(rfm.with_log_features(before.table))
+    saved = clustering.save_dbscan_model(fitted, scratch_folder(spark, "dbscan"))
+    buyers = cleaning.clean_lines(Shop(spark, data_dir).line_feed).select("customer_id").distinct()
+    changed = rfm.with_log_features(latest.table.join(buyers, "customer_id", "semi"))
+    return clustering.place_in_dbscan_clusters(materialize(changed), saved)
+
+
 def neighbour_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least eps at which each customer is a core point, for each min_samples of the grid."""
     return neighbours.core_distances(_unscored(spark, data_dir).points)
@@ -95,6 +118,17 @@ def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.cluster_profiles(labelled, kmeans="cluster_id", dbscan="dbscan_cluster")
 
 
+def group_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, revenue, means, z-scores and recommendation per cluster, per cluster name and per country."""
+    standardized = _scored(spark, data_dir)
+    named = profiles.with_cluster_names(_with_both_labels(standardized))
+    everyone = named.unionByName(standardized.set_aside, allowMissingColumns=True)
+    located = everyone.join(variants.home_countries(purchases(spark, data_dir)), "customer_id", "left")
+    groupings = ["kmeans_cluster", "dbscan_cluster", "cluster_label", "country"]
+    customers = materialize(located.withColumnRenamed("cluster_id", "kmeans_cluster").select(*groupings, *MEASURES))
+    return as_doubles(segments.group_report(customers, Shop(spark, data_dir).segment_catalog, groupings))
+
+
 def name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's K-Means cluster with a business name."""
     named = profiles.with_cluster_names(_with_kmeans_labels(_scored(spark, data_dir)))
@@ -130,7 +164,7 @@ def silhouette_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = {"segments": "segment", "kmeans": "cluster_id", "dbscan": "dbscan_cluster"}
     labellings = validity.Labellings.of(standardized.points, _with_both_labels(standardized), **labels)
     scores = labellings.report(
-        validity.calinski_harabasz(labellings), silhouette.mean_silhouettes(labellings)
+        validity.calinski_harabasz(labellings), mean_silhouettes(labellings)
     )
     return scores.select("labelling", "n_points", F.col("n_clusters").alias("n_groups"), "silhouette")
 
