@@ -1,8 +1,8 @@
-"""Jobs that hand something to the marketing team: audiences, test splits and forecasts."""
+"""Jobs that hand something to the marketing team: audiences, offers, test splits and forecasts."""
 
 from pyspark.sql import DataFrame
 
-from tillroll.operators import campaigns
+from tillroll.operators import campaigns, products
 from tillroll.operators.forecasting import Forecast
 from tillroll.plans.outputs import JobResult, publish
 from tillroll.runtime.concurrency import run_together
@@ -21,6 +21,15 @@ def export_winback_audience(
     return audience
 
 
+def offer_related_products(lines: DataFrame, customers: DataFrame, folder: str) -> DataFrame:
+    """Write each product's ``related_products``, and ``product_offers``: three for each customer."""
+    items = products.basket_items(lines)
+    related = write_table(products.related_products(items), f"{folder}/related_products")
+    offers = products.product_offers(items, related).join(customers.select("customer_id", "segment"), "customer_id")
+    listed = offers.select("customer_id", "place", "segment", "stock_code", "because_of", "similarity")
+    return write_table(listed, f"{folder}/product_offers")
+
+
 def save_test_split(customers: DataFrame, folder: str, seed: int = 42, rows: int | None = None) -> DataFrame:
     """Write ``test_arms``. Use another seed for each campaign, or the same people are always held back."""
     return write_table(campaigns.split_arms(customers, seed, rows), f"{folder}/test_arms")

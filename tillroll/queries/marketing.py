@@ -18,6 +18,12 @@ def winback_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def related_product_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each customer, three products that are often bought together with theirs."""
+    customers, folder = scored_customers(spark, data_dir), scratch_folder(spark, "offers")
+    return marketing.offer_related_products(purchases(spark, data_dir), customers, folder)
+
+
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weighted sample of 200 customers per segment, for the scatter view."""
     return as_doubles(campaigns.sample_segments(scored_customers(spark, data_dir)))
