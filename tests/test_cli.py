@@ -1,6 +1,7 @@
 """The jobs, run the way a scheduler would run them."""
 
 import csv
+from collections import Counter
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -8,7 +9,7 @@ from pyspark.ml import PipelineModel
 from tests.helpers import assert_same_rows
 from tests.shops import ODD_RECORDS, run_statement
 from tillroll.cli.main import main
-from tillroll.queries import jobs
+from tillroll.queries import clusters, jobs
 from tillroll.queries.common import as_doubles
 from tillroll.queries.registry import all_queries
 from tillroll.sources.schemas import CUSTOMERS
@@ -116,6 +117,8 @@ def test_the_full_run_query_flags_the_sample(spark, sample_shop):
     result = sorted(jobs.full_segmentation_run(spark, sample_shop).collect())
     assert_same_rows([row[:13] for row in result], run_statement("segment_customers", sample_shop))
     assert [row.in_sample for row in result] == [True] * 50 + [False] * (len(result) - 50)
+    best = clusters.kmeans_sweep(spark, sample_shop).where("is_best")["cluster_id", "customers"]
+    assert Counter(row.kmeans_cluster for row in result if row.recency is not None) == dict(best.collect())
 
 
 def test_the_study_lists_each_figure_once(spark, odd_shop):
@@ -135,6 +138,35 @@ def test_landing_then_profiling(command, tmp_path):
     assert "Norland" in command(f"profile --raw {tmp_path}/out/raw_lines --output {tmp_path}/out")
 
 
+def test_one_command_runs_from_sources_and_later_needs_none(spark, command, tmp_path):
+    (tmp_path / "a.csv").write_text("\n".join(ODD_RECORDS))
+    rest = f"--output {tmp_path}/out {SMALL_SEARCH}"
+    assert "no CSV source" in command(f"run --sources mirror={tmp_path}/none {rest}", status=1)
+    command(f"run --sources mirror={tmp_path}/a.csv {rest}")
+    command(f"run --sources mirror={tmp_path}/none {rest}")
+    assert "no CSV source" in command(f"run --sources mirror={tmp_path}/none --force {rest}", status=1)
+    assert spark.read.parquet(f"{tmp_path}/out/customers")["customer_id", "monetary"].collect() == [(17, 5)]
+
+
+def test_the_stages_hand_over_csv_and_name_a_file_with_a_bad_value(spark, command, tmp_path):
+    header = "Invoice,StockCode,Description,Quantity,InvoiceDate,Customer ID,Price,Country"
+    (tmp_path / "raw.csv").write_text(f'{header}\n1,A,"two\nlines",2,2024-01-01 10:00:00,12346.0,2.5,X\n')
+    command(f"clean --raw {tmp_path}/raw.csv --output {tmp_path}")
+    command(f"score --clean {tmp_path}/clean_lines.csv --output {tmp_path}")
+    assert spark.read.parquet(f"{tmp_path}/customers")["customer_id", "monetary"].collect() == [(12346, 5)]
+
+    (tmp_path / "bad.csv").write_text(f"{header}\n1,A,MUG,12 pcs,,12346.0,2.5,X\n")
+    assert "bad.csv" in command(f"clean --raw {tmp_path}/bad.csv --output {tmp_path}/other", status=1)
+
+
+def test_long_reports_are_printed_whole(odd_shop, staged, command, tmp_path):
+    ids = " ".join(map(str, range(10, 50)))
+    printed = command(f"lookup --ids {ids} --customers {staged}/customers --clean {staged}/clean_lines")
+    assert printed.count("|MUG") == 100
+    trend = run_statement("monthly_segment_snapshots", odd_shop)
+    assert command(f"backfill --clean {staged}/clean_lines --output {tmp_path}").count("\n|202") == len(trend) > 60
+
+
 def test_looking_customers_up(staged, command):
     printed = command(
         f"lookup --ids 11.0 999 abc --customers {staged}/customers --clean {staged}/clean_lines"
@@ -154,6 +186,8 @@ def test_forecast_models_can_be_loaded_again(staged, command, tmp_path):
         ("merge --clean {staged}/clean_lines --feed {shop}/line_feed.parquet", "updated"),
         ("send-changes --clean {staged}/clean_lines", "inserted"),
         ("campaign --clean {staged}/clean_lines --customers {staged}/customers.csv", "control"),
+        ("offers --clean {staged}/clean_lines --customers {staged}/customers", "Champions"),
+        ("group-report --customers {staged}/customers --by r_score segment", "|r_score"),
         ("stream-feed --feed {shop}/line_feed.parquet", "Quality"),
         ("stream-metrics --raw {shop}/invoice_lines.parquet", "|49"),
         ("query --name top_countries --tables {shop}", "Sudland"),

@@ -1,4 +1,4 @@
-"""The commands. Each runs a job and returns the reports to print; its docstring is its help text."""
+"""The commands. Each runs a job and returns small reports, printed whole; its docstring is its help text."""
 
 from collections import defaultdict
 from collections.abc import Callable, Mapping
@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.cli.options import Invocation
-from tillroll.operators import forecasting, history, rfm, search
+from tillroll.operators import forecasting, history, rfm, search, segments
 from tillroll.plans import cleaning, clustering, incremental, marketing, scoring, segmentation, snapshots
 from tillroll.queries.registry import all_queries
-from tillroll.sources.landing import load_or_land
+from tillroll.runtime.checkpoints import materialize, scratch_folder
+from tillroll.sources import files
 from tillroll.sources.tables import small_table, write_table
 from tillroll.streaming import customers, feed
 from tillroll.streaming.baseline import Baseline
@@ -21,7 +22,9 @@ Reports = Mapping[str, DataFrame]
 
 _SCORING = "analysis-date levels"
 _CLUSTERING = "k-range seed eps min-samples"
-_STREAMING = "interval files-per-batch"
+_STREAMING = "interval files-per-batch expected-gb"
+
+_PREVIEW_ROWS = 60
 
 
 class Command(NamedTuple):
@@ -36,7 +39,7 @@ COMMANDS: dict[str, Command] = {}
 
 
 def _command(required: str, optional: str = "") -> Callable:
-    """Offer a function as the command of its name, with the listed options."""
+    """Offer a function as the command of its name, with the listed options; ``a|b`` asks for one of two."""
 
     def register(run: Callable[[Invocation], Reports]) -> Callable:
         COMMANDS[run.__name__.replace("_", "-")] = Command(run, required.split(), optional.split())
@@ -48,9 +51,7 @@ def _command(required: str, optional: str = "") -> Callable:
 @_command("sources output", "force")
 def land(call: Invocation) -> Reports:
     """Land the first available CSV source as raw_lines, unless that has been done."""
-    target, quarantine = f"{call.output}/raw_lines", f"{call.output}/quarantine"
-    landed = load_or_land(call.spark, dict(call.options.sources), target, quarantine, call.options.force)
-    return {"landed_lines": landed.groupBy("origin").count()}
+    return {"landed_lines": call.landed.groupBy("origin").count()}
 
 
 @_command("raw output", "date-format")
@@ -66,7 +67,7 @@ def clean(call: Invocation) -> Reports:
     job = cleaning.run_cleaning(raw, call.output)
     if call.options.keep_rejected:
         cleaning.save_rejected_lines(raw, call.output)
-    if call.options.export_csv:
+    if call.options.export_csv or not files.holds_parquet(call.spark, call.options.raw):
         cleaning.export_clean_lines(job.table, call.output)
     return job.reports
 
@@ -85,20 +86,20 @@ def cluster(call: Invocation) -> Reports:
     return clustering.run_clustering(call.customers, call.output, call.clustering).reports
 
 
-@_command("raw output", f"date-format {_SCORING} {_CLUSTERING}")
+@_command("raw|sources output", f"force date-format {_SCORING} {_CLUSTERING}")
 def run(call: Invocation) -> Reports:
-    """Profile, clean, score and cluster in one go."""
+    """Profile, clean, score and cluster in one go; with --sources, land the raw lines first."""
     return segmentation.run_full(call.raw, call.output, call.scoring, call.clustering).reports
 
 
-@_command("raw output", f"date-format catalog {_SCORING} {_CLUSTERING}")
+@_command("raw|sources output", f"force date-format catalog {_SCORING} {_CLUSTERING}")
 def dashboard(call: Invocation) -> Reports:
     """Publish all tables behind the dashboard."""
     job = segmentation.refresh_dashboard(call.raw, call.catalog, call.output, call.scoring, call.clustering)
     return {"headline": job.table}
 
 
-@_command("raw output", f"date-format catalog {_SCORING} {_CLUSTERING}")
+@_command("raw|sources output", f"force date-format catalog {_SCORING} {_CLUSTERING}")
 def explore(call: Invocation) -> Reports:
     """Produce the full study, from data quality to marketing actions."""
     return segmentation.explore(call.raw, call.catalog, call.output, call.scoring, call.clustering).reports
@@ -109,11 +110,17 @@ def lookup(call: Invocation) -> Reports:
     """Show some customers' scores and latest lines."""
     requests = small_table(call.spark, enumerate(call.options.ids, 1), "request_id bigint, typed_id string")
     return {
-        "customers": search.look_up_customers(requests, call.customers).orderBy("request_id"),
-        "latest_lines": search.recent_lines(requests, call.lines).orderBy("customer_id", "place"),
+        "customers": materialize(search.look_up_customers(requests, call.customers)).orderBy("request_id"),
+        "latest_lines": materialize(search.recent_lines(requests, call.lines)).orderBy("customer_id", "place"),
     }
 
 
+@_command("by customers output", "catalog")
+def group_report(call: Invocation) -> Reports:
+    """Report size, revenue, means, z-scores and recommendation by any columns of the customer table."""
+    return _save_and_preview(segments.group_report(call.customers, call.catalog, call.options.by), "group_report", call)
+
+
 @_command("clean output", "months resume")
 def backfill(call: Invocation) -> Reports:
     """Write month-end snapshots of the customer table, and each customer's segment history."""
@@ -148,6 +155,13 @@ def campaign(call: Invocation) -> Reports:
     return {"audience": audience.groupBy("segment").count(), "test_arms": arms.groupBy("arm").count()}
 
 
+@_command("clean customers output")
+def offers(call: Invocation) -> Reports:
+    """Write the products that are bought together, and three offers for each customer."""
+    saved = marketing.offer_related_products(call.lines, call.customers, call.output)
+    return {"offers": saved.groupBy("segment").count()}
+
+
 @_command("clean output", "horizon-days")
 def forecast(call: Invocation) -> Reports:
     """Train, test and save the spend and churn models."""
@@ -202,10 +216,16 @@ def list_queries(call: Invocation) -> Reports:
 
 @_command("name tables", "output")
 def query(call: Invocation) -> Reports:
-    """Run one of the ready-made queries; with --output, save its result as Parquet."""
-    name = call.options.name
-    result = all_queries()[name](call.spark, call.options.tables)
-    return {name: write_table(result, f"{call.output}/{name}") if call.output else result}
+    """Run one of the ready-made queries and save its result as Parquet, by default in a scratch folder."""
+    return _save_and_preview(all_queries()[call.options.name](call.spark, call.options.tables), call.options.name, call)
+
+
+def _save_and_preview(result: DataFrame, name: str, call: Invocation) -> Reports:
+    """Save a result of any size whole, and show where it is and how it starts."""
+    location = f"{call.output}/{name}" if call.output else scratch_folder(call.spark, name)
+    saved = write_table(result, location)
+    summary = saved.agg(F.count("*").alias("rows")).withColumn("location", F.lit(location))
+    return {"saved": summary, "first_rows": saved.limit(_PREVIEW_ROWS)}
 
 
 def _table_sizes(**jobs: RunningJob) -> Reports:

@@ -1,15 +1,20 @@
 """Parsing the command line, running the command and printing its reports."""
 
 import argparse
+import re
 import sys
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
 from tillroll.cli.commands import COMMANDS
 from tillroll.cli.options import OPTIONS, Invocation
 from tillroll.errors import TillrollError
 from tillroll.runtime.session import build_session, size_shuffles
 
-_PRINTED_ROWS = 60
+# How Spark reports a file that turns out to be damaged, or to hold a value of the wrong type, during a job.
+_FAILED_READ = re.compile(r"\[FAILED_READ_FILE[^]]*\] (.*?) +SQLSTATE")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -17,8 +22,12 @@ def build_parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
         subparser = subparsers.add_parser(name, help=command.run.__doc__, description=command.run.__doc__)
-        for option in (*command.required, *command.optional):
-            subparser.add_argument(f"--{option}", required=option in command.required, **OPTIONS[option])
+        for choice in command.required:
+            alternatives = subparser.add_mutually_exclusive_group(required=True)
+            for option in choice.split("|"):
+                alternatives.add_argument(f"--{option}", **OPTIONS[option])
+        for option in command.optional:
+            subparser.add_argument(f"--{option}", **OPTIONS[option])
     return parser
 
 
@@ -30,8 +39,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         for title, report in COMMANDS[options.command].run(call).items():
             print(title.replace("_", " ").capitalize())
-            report.show(_PRINTED_ROWS, truncate=False)
+            report.show(report.count(), truncate=False)
+        return 0
     except TillrollError as error:
-        print(f"tillroll {options.command}: {error}", file=sys.stderr)
-        return 1
-    return 0
+        problem = str(error)
+    except (Py4JJavaError, PySparkException) as error:
+        if not (failed_read := _FAILED_READ.search(str(error))):
+            raise
+        problem = failed_read[1]
+    print(f"tillroll {options.command}: {problem}", file=sys.stderr)
+    return 1

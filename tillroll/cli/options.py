@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.cleaning import parse_dates
-from tillroll.plans.cleaning import load_clean_lines
+from tillroll.plans.cleaning import land_raw_lines, load_clean_lines, load_raw_lines
 from tillroll.queries.registry import all_queries
 from tillroll.settings import ClusteringSettings, ScoringSettings
 from tillroll.sources import files, schemas
@@ -16,6 +16,8 @@ from tillroll.sources.customer_table import read_customer_table
 from tillroll.sources.tables import read_table
 from tillroll.streaming.connectors import Destination, read_stream
 
+_STREAM_GROWTH = 10
+
 
 def _named_location(text: str) -> tuple[str, str]:
     name, _, location = text.partition("=")
@@ -25,9 +27,9 @@ def _named_location(text: str) -> tuple[str, str]:
 
 
 OPTIONS = {
-    "raw": dict(help="Parquet table of raw invoice lines"),
+    "raw": dict(help="raw invoice lines, as Parquet or headed CSV"),
     "date-format": dict(help="Spark pattern of the raw dates, if not yyyy-MM-dd HH:mm:ss"),
-    "clean": dict(help="Parquet table of clean lines, as the clean command writes it"),
+    "clean": dict(help="clean lines as the clean command writes them, in Parquet or headed CSV"),
     "customers": dict(nargs="+", help="the customer table, then any alternate locations"),
     "catalog": dict(help="Parquet segment catalog; by default a built-in one"),
     "feed": dict(help="Parquet table or folder of feed messages"),
@@ -37,7 +39,7 @@ OPTIONS = {
     "sources": dict(nargs="+", type=_named_location, help="CSV exports as NAME=LOCATION, preferred first"),
     "force": dict(action="store_true", help="land again even if a complete table exists"),
     "keep-rejected": dict(action="store_true", help="also write the removed lines, with reasons"),
-    "export-csv": dict(action="store_true", help="also write the clean lines as CSV"),
+    "export-csv": dict(action="store_true", help="also write the clean lines as CSV, as is done for CSV input"),
     "analysis-date": dict(type=datetime.fromisoformat, help="the moment that recency is measured from"),
     "levels": dict(type=int, default=ScoringSettings.levels, help="the highest score"),
     "k-range": dict(type=int, nargs=2, metavar=("LOW", "HIGH"), help="K-Means sizes to try"),
@@ -49,9 +51,11 @@ OPTIONS = {
     "months": dict(nargs="+", type=date.fromisoformat, help="first days of the months to rebuild"),
     "resume": dict(action="store_true", help="skip months that are complete"),
     "horizon-days": dict(type=int, default=90, help="how far ahead to predict"),
+    "by": dict(nargs="+", help="columns of the customer table to group by"),
     "ids": dict(nargs="+", help="customer ids"),
     "interval": dict(help="keep running, with a batch this often, e.g. '1 minute'; else stop when caught up"),
     "files-per-batch": dict(type=int, default=1000, help="the most input files in one batch"),
+    "expected-gb": dict(type=float, help="the input that a stream will ever see, which sizes its state"),
     "name": dict(choices=sorted(all_queries()), metavar="QUERY", help="a name from list-queries"),
 }
 
@@ -72,13 +76,18 @@ class Invocation:
         """The size of the largest input that the command was given."""
         given = vars(self.options)
         locations = [*map(given.get, ("raw", "clean", "feed", "tables")), *given.get("customers", ())]
+        locations += dict(given.get("sources") or ()).values()
         return max((files.total_bytes(self.spark, location) for location in locations if location), default=0)
 
     @property
     def raw(self) -> DataFrame:
-        lines = read_table(self.spark, self.options.raw, "raw invoice lines")
+        lines = load_raw_lines(self.spark, self.options.raw) if self.options.raw else self.landed.drop("origin")
         return parse_dates(lines, self.options.date_format) if self.options.date_format else lines
 
+    @property
+    def landed(self) -> DataFrame:
+        return land_raw_lines(self.spark, dict(self.options.sources), self.output, self.options.force)
+
     @property
     def lines(self) -> DataFrame:
         return load_clean_lines(self.spark, self.options.clean)
@@ -117,4 +126,7 @@ class Invocation:
         return ClusteringSettings(k_values, options.seed, tuple(options.eps), tuple(options.min_samples))
 
     def destination(self, job: str) -> Destination:
-        return Destination(f"{self.output}/{job}", self.options.interval)
+        """Unless told what to expect, size a catch-up for ten times today's input, and else like a shuffle."""
+        expected = (self.options.expected_gb or 0) * 1e9 or _STREAM_GROWTH * self.input_bytes
+        is_open_ended = self.options.interval and not self.options.expected_gb
+        return Destination(f"{self.output}/{job}", self.options.interval, None if is_open_ended else int(expected))
