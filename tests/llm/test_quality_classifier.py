@@ -1,6 +1,5 @@
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from tests.llm.texts import documents, keeps_extra_columns, prose
 from tillroll.llm import quality_classifier as classifier
@@ -18,8 +17,8 @@ def spam(seed):
 
 
 def test_held_out_accuracy_on_both_classes(spark, larger_shop):
-    rated = queries.quality_scores(spark, larger_shop).join(spark.read.parquet(f"{larger_shop}/labels.parquet"), "doc_id")
-    rows = rated.where("held_out").collect()
+    ratings = spark.read.parquet(f"{larger_shop}/labels.parquet")
+    rows = queries.quality_scores(spark, larger_shop).join(ratings, "doc_id").where("held_out").collect()
     for quality in (0, 1):
         assert np.mean([row.predicted == quality for row in rows if row.quality == quality]) > 0.9
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
@@ -52,7 +51,8 @@ def test_odd_rows_and_a_sample_that_ignores_partitioning(spark):
     rows = [(number, prose(30, number) if number % 2 else spam(number)) for number in range(60)]
     rows += [(60, None), (61, ""), (None, prose(60_000, 99)), (62, spam(62)), (62, spam(62))]
     docs = documents(spark, rows).selectExpr("*", "'x' AS label", "'x' AS score")
-    known = labels(spark, [*((number, number % 2) for number in range(61)), (1, 1), (61, None), (62, 7), (None, 0), (99, 1)])
+    odd_labels = [(1, 1), (61, None), (62, 7), (None, 0), (99, 1)]
+    known = labels(spark, [(number, number % 2) for number in range(61)] + odd_labels)
     model = classifier.train_quality_model(docs, known, sample_rows=20)
     again = classifier.train_quality_model(docs.repartition(5), known, sample_rows=20)
     assert np.array_equal(model.weights, again.weights)

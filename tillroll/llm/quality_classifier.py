@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.core.documents import whole_text, with_fields
 from tillroll.llm.core.sequences import Sequences, ngrams, row_hashes, run_bounds, slices, spelled_words
+from tillroll.operators.joins import Lookup
 
 _FEATURE_BITS = 18
 FEATURES = 2**_FEATURE_BITS
@@ -104,19 +105,25 @@ def fit_hinge(
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, cost: float = 0.1, epochs: int = 30
+    docs: DataFrame,
+    labels: DataFrame,
+    sample_rows: int = 10_000,
+    sample_features: int = 30_000_000,
+    cost: float = 0.1,
+    epochs: int = 30,
 ) -> QualityModel:
     """Fit the model to ``labels``, which gives some ``doc_id`` a ``label`` of 0 or 1.
 
-    The log-count ratios come from all labelled documents. The hinge loss is fitted in one task to at most
-    ``sample_rows`` of them, drawn by a hash of the id, so the model does not depend on partitioning.
+    The log-count ratios come from all labelled documents. The hinge loss is fitted in one task to a bounded
+    sample of whole documents: ``sample_rows`` of them, or fewer if they have ``sample_features`` n-grams
+    between them. It is drawn by a hash of the id, so the model does not depend on partitioning.
 
-    Labels that are null, have another value or match no document are ignored, and a repeated row counts each
-    time. Without any example every document scores 0.5.
+    Labels that are null, have another value or match no document are ignored. A repeated row counts each
+    time in the ratios and once in the sample. Without any example every document scores 0.5.
     """
     known = labels.select("doc_id", F.col("label").cast("int")).where("doc_id IS NOT NULL AND label IN (0, 1)")
     texts = docs.select("doc_id", whole_text().alias("text"))
-    ratios = log_count_ratios(texts.join(known, "doc_id"))
+    ratios = log_count_ratios(texts.join(Lookup(known).hinted, "doc_id"))
 
     @F.arrow_udf("array<int>")
     def indicators(texts: pa.Array) -> pa.Array:
@@ -126,10 +133,12 @@ def train_quality_model(
         )
 
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, signs = [], []
-        for batch in batches:
-            rows += [features.values.to_numpy() for features in batch["features"]]
-            signs += [2 * label - 1 for label in batch["label"].to_pylist()]
+        rows, signs, room = [], [], sample_features
+        for features, label in (row for batch in batches for row in zip(batch["features"], batch["label"])):
+            if room > 0:
+                rows.append(features.values.to_numpy().copy())
+                signs.append(2 * label.as_py() - 1)
+                room -= len(features)
         weights, bias = fit_hinge(rows, np.array(signs), ratios, cost, epochs)
         yield pa.record_batch({"weights": [(weights * ratios).tobytes()], "bias": [bias]})
 
@@ -137,7 +146,7 @@ def train_quality_model(
     drawn = present.orderBy(F.xxhash64("doc_id"), "label").limit(sample_rows)
     sample = texts.join(F.broadcast(drawn), "doc_id").select("doc_id", "label", indicators("text").alias("features"))
     examples = sample.groupBy("doc_id", "label").agg(F.max("features").alias("features"))
-    ordered = examples.repartition(1).sortWithinPartitions("doc_id", "label")
+    ordered = examples.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "label")
     fitted = ordered.mapInArrow(fit, "weights binary, bias double").first()
     if fitted is None:
         return QualityModel(np.zeros(FEATURES), 0.0)
