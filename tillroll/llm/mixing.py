@@ -14,7 +14,7 @@ from tillroll.sources.tables import small_table
 Weights = Mapping[str | None, float] | Sequence[float]
 
 # Sums in fixed point are exact, so they do not depend on how rows are partitioned.
-_COPIES = "decimal(24, 12)"
+_COPIES = "decimal(30, 12)"
 
 
 def plan_mix(
@@ -57,7 +57,9 @@ def running_totals(rows: DataFrame, value: str, group: str, order: Sequence[str]
     earlier = Window.partitionBy(group).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(group, "range", F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("offset"))
     so_far = Window.partitionBy(group, "range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    total = F.col("offset") + F.sum(value).over(so_far)
+    # Sums are cast back, because Spark gives up decimal places once a type would outgrow 38 digits.
+    kind = rows.schema[value].dataType
+    total = F.col("offset").cast(kind) + F.sum(value).over(so_far).cast(kind)
     return ranged.join(offsets, [group, "range"]).select(*rows.columns, total.alias("total"))
 
 
@@ -91,7 +93,7 @@ def _weighted(pools: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
         given = small_table(pools.sparkSession, weights.items(), "source string, weight double")
         return pools.join(given.select(_pool().alias("pool"), "weight"), "pool", "left").fillna({"weight": 0})
-    ranked = running_totals(pools.withColumn("one", F.lit(1)), "one", "one", ["pool"])
+    ranked = running_totals(pools.withColumn("one", F.lit(1).cast("bigint")), "one", "one", ["pool"])
     weight = F.lit([float(weight) for weight in weights])[(F.col("total") - 1) % len(weights)]
     return ranked.select(*pools.columns, weight.alias("weight"))
 
