@@ -42,6 +42,7 @@ def test_windows_short_items_and_odd_rows(spark, request, joins):
         (6, "É secret answer", 3, [0, 1, 2], [7]),
         (7, prose(50_000, 1) + " who wrote it", 50_003, [50_000, 50_001, 50_002], [9]),
         (8, None, 0, [], []),
+        (8, "who wrote ıt, ſecret anſwer, ß", 6, [], []),
         (9, "", 0, [], []),
         (None, "secret answer", 2, [0, 1], []),
     ]

@@ -16,6 +16,7 @@ from tillroll.operators.joins import Lookup
 
 # ASCII characters other than letters and digits separate words.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_UPPER_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x7F]+"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -33,7 +34,9 @@ def find_contamination(
     """
     checked, hits = _search(docs, benchmark, window_words, shingle_words)
     return checked.join(hits, IDENTITY, "left").select(
-        "doc_id", "n_words", *(F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids"))
+        "doc_id",
+        F.col("n_words").cast("bigint"),
+        *(F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids")),
     )
 
 
@@ -52,21 +55,17 @@ def _search(
     if min(window_words, shingle_words) < 1:
         raise SettingsError("Windows and shingles need at least one word.")
     windows = Lookup(_item_windows(benchmark, window_words))
-    candidates = settle(_candidates(docs, windows.table, shingle_words))
+    elements = _window_shingles(windows.table, shingle_words)
+    scanned = settle(_scan(docs, elements, shingle_words))
+    candidates = settle(_candidates(scanned.where("is_wanted"), elements))
 
     def with_words(span: Column) -> Column:
         return span.withField("window", F.array_join(F.slice("words", span["start"] + 1, span["length"]), " "))
 
-    texts = docs.select(*identity(), "doc_id", "text").join(candidates, IDENTITY, "left")
-    checked = settle(
-        texts.withColumn("words", _words()).select(
-            *IDENTITY,
-            "doc_id",
-            F.size("words").cast("bigint").alias("n_words"),
-            F.transform("spans", with_words).alias("spans"),
-        )
-    )
-    contained = windows.join_to(checked.select(*IDENTITY, F.inline("spans")), "window")
+    # Counting the words too keeps Spark from moving the split into the loop over a document's spans.
+    texts = docs.select(*identity(), "text").join(candidates, IDENTITY).withColumn("words", _words())
+    spelled = settle(texts.select(*IDENTITY, F.transform("spans", with_words).alias("spans"), F.size("words")))
+    contained = windows.join_to(spelled.select(*IDENTITY, F.inline("spans")), "window")
 
     def union(lists: Column) -> Column:
         return F.array_sort(F.array_distinct(F.flatten(F.collect_set(lists))))
@@ -75,7 +74,7 @@ def _search(
     hits = contained.groupBy(IDENTITY).agg(
         union(covered).alias("hit_words"), union(F.col("item_ids")).alias("item_ids")
     )
-    return checked.drop("spans"), hits
+    return scanned.where("is_first"), hits
 
 
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -87,15 +86,33 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return each.groupBy("window").agg(F.collect_set("item_id").alias("item_ids"))
 
 
-def _candidates(docs: DataFrame, windows: DataFrame, shingle_words: int) -> DataFrame:
-    """Per document identity, the ``spans`` of words that pass the prefix, position and length filters."""
-    sets = windows.select("window", F.split("window", " ").alias("words")).withColumn("length", F.size("words"))
-    sizes = [row[0] for row in sets.select(F.least("length", F.lit(shingle_words))).distinct().collect()]
-    shingles = F.slice(_shingles(shingle_words), 1, F.greatest(F.col("length") - shingle_words + 1, F.lit(1)))
-    elements = sets.select("window", "length", F.posexplode(shingles).alias("offset", "shingle"))
-    wanted = Lookup(elements.select("shingle").distinct())
-    matches = settle(wanted.join_to(_document_shingles(docs, sizes or [shingle_words]), "shingle", "semi"))
+def _window_shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
+    """Each ``window`` of ``length`` words with each ``shingle`` of it, at its ``offset``."""
+    sets = windows.select("window", _folded_words(F.col("window")).alias("words"))
+    shingles = F.slice(_shingles(shingle_words), 1, F.greatest(F.size("words") - shingle_words + 1, F.lit(1)))
+    return sets.select("window", F.size("words").alias("length"), F.posexplode(shingles).alias("offset", "shingle"))
+
+
+def _scan(docs: DataFrame, elements: DataFrame, shingle_words: int) -> DataFrame:
+    """The shingles of the documents that some window has, and the first of each row, which stands for it.
+
+    An item shorter than a shingle is one shingle of its own size, so documents are hashed at those sizes too.
+    """
+    sizes = [row[0] for row in elements.select(F.least("length", F.lit(shingle_words))).distinct().collect()]
+    keys = [*IDENTITY, "doc_id"]
+    hashed = docs.select(*identity(), "doc_id", _folded_words(whole_text()).alias("words")).select(
+        *keys, F.size("words").alias("n_words"), F.concat(*map(_shingles, sizes or [1])).alias("shingles")
+    )
+    each = hashed.select(*keys, "n_words", F.posexplode_outer("shingles").alias("number", "shingle"))
+    wanted = Lookup(elements.select("shingle", F.lit(True).alias("is_wanted")).distinct())
+    marked = wanted.join_to(each, "shingle", "left").withColumns(
+        {"position": F.try_mod("number", "n_words"), "is_first": F.coalesce("number", F.lit(0)) == 0}
+    )
+    return marked.where("is_wanted OR is_first").drop("number")
 
+
+def _candidates(matches: DataFrame, elements: DataFrame) -> DataFrame:
+    """Per document identity, the ``spans`` of words that pass the prefix, position and length filters."""
     rated = elements.join(matches.groupBy("shingle").count(), "shingle", "left").fillna({"count": 0})
     rarest = rated.groupBy("window", "length").agg(F.min(F.struct("count", "shingle", "offset")).alias("rarest"))
     prefixes = rarest.where("rarest.count > 0").select("rarest.shingle", "rarest.offset", "length").distinct()
@@ -106,20 +123,15 @@ def _candidates(docs: DataFrame, windows: DataFrame, shingle_words: int) -> Data
     return fitting.groupBy(IDENTITY).agg(F.collect_set(F.struct(start.alias("start"), "length")).alias("spans"))
 
 
-def _document_shingles(docs: DataFrame, sizes: list[int]) -> DataFrame:
-    """A row per word ``position`` and shingle size. Sizes below the usual one serve very short items."""
-    hashed = docs.select(*identity(), _words().alias("words")).select(
-        *IDENTITY, F.size("words").alias("n_words"), F.concat(*map(_shingles, sizes)).alias("shingles")
-    )
-    # An inner explode would infer a filter that splits and hashes every text a second time.
-    each = hashed.select(*IDENTITY, "n_words", F.posexplode_outer("shingles").alias("number", "shingle"))
-    return each.select(*IDENTITY, "n_words", F.try_mod("number", "n_words").alias("position"), "shingle")
-
-
 def _words() -> Column:
     return F.regexp_extract_all(F.translate(whole_text(), _UPPER_CASE, _UPPER_CASE.lower()), F.lit(_WORD), 0)
 
 
+def _folded_words(text: Column) -> Column:
+    """The same words with all their letters in upper case: coarser, which suits a filter, and far cheaper."""
+    return F.regexp_extract_all(F.upper(text), F.lit(_UPPER_CASE_WORD), 0)
+
+
 def _shingles(size: int) -> Column:
     """The hash of the ``size`` words from each position of ``words`` on, or of those that are left."""
 
