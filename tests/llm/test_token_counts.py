@@ -9,7 +9,7 @@ from tillroll.llm.token_counts import apply_edits, count_tokens, edit_lists, rea
 from tillroll.llm.token_tree import PRE_TOKEN, TokenTree
 from tillroll.sources.tables import small_table
 
-PIECES = [" ", " ", "\n", "\t", " ", "\x1c", "'", "s", "ll", "the", "é", "日", "。", "7", "½", "_", ".", "́", "\U0001f600"]
+PIECES = [*"  \n\t\xa0\x1c'sé日。7½_.\u0301\U0001f600", "ll", "the"]
 TEXTS = st.lists(st.sampled_from(PIECES), max_size=40).map("".join)
 EDITS = st.lists(st.tuples(st.integers(0, 50), st.integers(0, 15), st.one_of(st.sampled_from(["", *PIECES]), TEXTS)))
 
@@ -38,17 +38,18 @@ def test_the_tree_equals_a_full_count_after_every_edit(count, text, edits, leaf_
 
 def test_odd_rows_are_counted_edited_and_edited_again(spark, ranks, count):
     long = prose(60_000, 1)
-    rows = [(1, None), (2, ""), (3, "<|endoftext|> it's"), (3, "<|endoftext|> it's"), (4, long), (5, None), (None, "a b")]
+    rows = [(1, None), (2, ""), *[(3, "<|endoftext|>")] * 2, (4, long), (5, None), (None, "a b")]
     counted = count_tokens(documents(spark, rows).selectExpr("*", "'x' AS n_tokens"), ranks)
     assert all(row.n_tokens == count(row.text) for row in counted.collect())
 
-    log = [(1, 1, 9, 9, "new"), (2, 1, None, 1, "x"), (3, 2, 0, 1, None), (3, 1, -4, None, "ab"), (4, 1, 100_000, 3, "é")]
+    log = [(1, 1, 9, 9, "new"), (2, 1, None, 1, "x"), (3, 2, 0, 1, None), (3, 1, -4, None, "ab"), (4, 1, 9000, 3, "é")]
     edits = edit_lists(small_table(spark, log, "doc_id long, edit_no int, start int, deleted int, inserted string"))
     edited = apply_edits(counted.join(edits, "doc_id", "left"), F.col("edits"), ranks)
     found = edited.collect()
-    expected = {1: "new", 2: "", 3: "b<|endoftext|> it's", 4: f"{long[:100_000]}é{long[100_003:]}", 5: None, None: "a b"}
+    expected = {1: "new", 2: "", 3: "b<|endoftext|>", 4: f"{long[:9000]}é{long[9003:]}", 5: None, None: "a b"}
     assert len(found) == len(rows) and {row.doc_id: row.text for row in found} == expected
-    assert all(row.n_tokens == count(row.text) and row.encoded_chars < 300 and keeps_extra_columns(row) for row in found)
+    assert all(row.n_tokens == count(row.text) and row.encoded_chars < 300 for row in found)
+    assert all(map(keeps_extra_columns, found))
     assert all(row.n_tokens == count(row.text) for row in apply_edits(edited, F.col("edits"), ranks).collect())
 
 

@@ -21,8 +21,8 @@ def record(kind, block):
 
 
 def round_trip(spark, rows, folder):
-    pages = small_table(spark, rows, "page_id bigint, url string, html string").selectExpr("*", "1 AS digest", "2 AS size")
-    write_pages(pages, f"{folder}/written")
+    pages = small_table(spark, rows, "page_id bigint, url string, html string")
+    write_pages(pages.selectExpr("*", "1 AS digest", "2 AS size"), f"{folder}/written")
     return parse_pages(read_records(normalise_archives(spark, f"{folder}/written", f"{folder}/out"), f"{folder}/out"))
 
 

@@ -3,14 +3,14 @@
 The sizes are Spark settings. They decide how work is spread over tasks and never change a result.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.runtime.checkpoints import materialize, materialize_observing
 from tillroll.runtime.limits import Limit
+from tillroll.runtime.session import configured
 
 # Hash keys that one task sorts at a time when it looks for collisions.
 SHARD_KEYS = Limit("spark.tillroll.llm.shardKeys", 500_000)
@@ -46,14 +46,6 @@ def settle_counting(frame: DataFrame) -> tuple[DataFrame, int]:
     return saved, seen.rows
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """A chain of corpus-sized shuffles would otherwise keep them all on disk. A session's own choice wins."""
-    if spark.conf.get(_RELEASE_SHUFFLES, None) is not None:
-        yield
-        return
-    spark.conf.set(_RELEASE_SHUFFLES, True)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_RELEASE_SHUFFLES)
+    return configured(spark, {_RELEASE_SHUFFLES: spark.conf.get(_RELEASE_SHUFFLES, "true")})
