@@ -43,7 +43,7 @@ def within_one(compared=None):
     return verifier
 
 
-@given(st.lists(st.text("ab é\n\x00 ", max_size=12), min_size=1, max_size=6))
+@given(st.lists(st.text("ab é\n\x00\xa0", max_size=12), min_size=1, max_size=6))
 def test_word_ngrams_are_equal_exactly_when_their_words_are(texts):
     hashed = sequences.ngrams(sequences.words(pa.array(texts)), 2)
     pairs = [list(zip(words, words[1:])) for words in (text.encode().split() for text in texts)]
@@ -52,6 +52,13 @@ def test_word_ngrams_are_equal_exactly_when_their_words_are(texts):
     assert len(set(flat)) == len(set(hashed.values)) == len(set(zip(flat, hashed.values)))
 
 
+@given(st.lists(st.text("aé日旦\U0001f600\x00", max_size=14), min_size=1, max_size=6), st.sampled_from([1, 3, 8, 11]))
+def test_character_shingles_are_equal_exactly_when_their_characters_are(texts, size):
+    hashed = sequences.character_shingles(pa.array(texts), size)
+    plain = [text[start : start + size] for text in texts for start in range(max(1, len(text) - size + 1))]
+    assert len(set(plain)) == len(set(hashed.values)) == len(set(zip(plain, hashed.values, strict=True)))
+
+
 def test_bands_are_tuned_to_the_recall():
     banding = minhash.tune_bands(0.8, 0.999)
     assert banding.recall(0.8) >= 0.999 and banding.recall(0.2) < 0.002
@@ -64,7 +71,8 @@ def test_bands_are_tuned_to_the_recall():
 def test_sets_at_the_threshold_collide_as_often_as_promised(union):
     pairs, size = 3000, union * 9 // 10
     elements = sequences.scramble(np.arange(pairs * union)).reshape(pairs, union)
-    left, right = (Sequences(part.ravel(), np.arange(pairs + 1) * size) for part in (elements[:, :size], elements[:, -size:]))
+    overlapping = elements[:, :size], elements[:, -size:]
+    left, right = (Sequences(part.ravel(), np.arange(pairs + 1) * size) for part in overlapping)
     assert (minhash.signatures(left, 138) == minhash.signatures(right, 138)).mean() == pytest.approx(0.8, abs=0.005)
     banding = minhash.tune_bands(0.8, 0.999)
     assert (minhash.band_keys(left, banding) == minhash.band_keys(right, banding)).any(axis=1).mean() >= 0.997

@@ -5,10 +5,14 @@ from tillroll.llm import queries
 from tillroll.llm.line_dedup import dedup_lines
 
 
+def is_near(left, right):
+    return len(left) < 2 * len(right) < 4 * len(left) and jaccard(left, right) >= 0.8
+
+
 def plain_dedup(rows):
     lines = [(doc_id, line) for doc_id, text in sorted(rows) for line in text.split("\n")]
     sets = [shingle_set(line.strip().lower(), 8) for _, line in lines]
-    firsts = first_reachable(sets, lambda a, b: min(len(a), len(b)) >= 0.8 * max(len(a), len(b)) and jaccard(a, b) >= 0.8)
+    firsts = first_reachable(sets, is_near)
     kept = [entry for position, entry in enumerate(lines) if firsts[position] == position]
     return {doc_id: "\n".join(line for owner, line in kept if owner == doc_id) for doc_id, _ in rows}
 

@@ -126,11 +126,16 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _spanning_links(
     labels: np.ndarray, is_probe: np.ndarray, is_near: Callable[[int, np.ndarray], np.ndarray]
 ) -> Iterator[tuple[int, int]]:
-    """Compare each probe only with members it is not yet connected to, merging labels along the way."""
-    is_waiting = np.ones(len(labels), bool)
-    for probe in is_probe.nonzero()[0]:
-        is_waiting[probe] = False
+    """Compare each probe only with members it is not yet connected to, merging labels along the way.
+
+    If all are probes, those connected to the first need no turn: all the others come to them.
+    """
+    is_waiting, all_probe = np.ones(len(labels), bool), is_probe.all()
+    for probe in is_probe.nonzero()[0].tolist():
         label = labels[probe]
+        if all_probe and probe and label == labels[0]:
+            continue
+        is_waiting[probe] = False
         others = (is_waiting & (labels != label)).nonzero()[0]
         if len(others):
             for merged in sorted(set(labels[others[is_near(probe, others)]].tolist())):

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.core.sequences import run_bounds, scramble
 from tillroll.llm.core.stages import SHARD_KEYS
+from tillroll.runtime.session import shuffle_partitions
 
 # The ``state`` of an entry: the only holder of its key so far, the least of several, or one of the rest.
 ALONE, FIRST, LATER = 0, 1, 2
 
+_BITMAP_BITS = 2**21
+
 
 def entries(keys: np.ndarray, **holder: np.ndarray) -> np.ndarray:
     """A record per key, with the integer columns that name and order its holder."""
@@ -43,7 +46,7 @@ def collisions(
     """
     spark = rows.sparkSession
     shard_keys = SHARD_KEYS.of(spark)
-    shards = max(math.ceil(expected_entries / shard_keys), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    shards = max(math.ceil(expected_entries / shard_keys), shuffle_partitions(spark))
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(itertools.chain.from_iterable(map(entries_of, batches)), shard_keys):
@@ -77,6 +80,15 @@ def _blocks(pieces: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
 
 def _ranked(block: np.ndarray) -> np.ndarray:
     """The entries with their states brought up to date, and each key's least holder only once."""
+    # Sorting bare keys is cheap, and a bitmap of those that repeat lets the great rest pass untouched.
+    keys = np.sort(block["key"]).view(np.int64)
+    may_repeat = np.zeros(_BITMAP_BITS, bool)
+    may_repeat[keys[1:][keys[1:] == keys[:-1]] & _BITMAP_BITS - 1] = True
+    is_suspect = may_repeat.take(block["key"].view(np.int64) & _BITMAP_BITS - 1)
+    return np.frombuffer(b"".join([block.compress(~is_suspect), _resolved(block.compress(is_suspect))]), block.dtype)
+
+
+def _resolved(block: np.ndarray) -> np.ndarray:
     block = block.take(np.ascontiguousarray(block["key"]).argsort())
     bounds = run_bounds(block["key"])
     starts, lengths = bounds[:-1], np.diff(bounds)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+SPACE = r"[\x20\x09-\x0D]+"
 
 # The columns that tell documents apart in intermediate tables; see ``identity``.
 IDENTITY = ["doc", "version"]
@@ -28,13 +29,6 @@ def word_count() -> Column:
     return F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint")
 
 
-def numbered_lines(docs: DataFrame) -> DataFrame:
-    """One row per line: the document's identity, the line's ``place`` from 0, and its ``text``."""
-    return docs.select(F.posexplode(_keyed_lines()).alias("place", "line")).select(
-        "line.doc", "line.version", "place", "line.text"
-    )
-
-
 def with_fields(docs: DataFrame, result: Column, names: Iterable[str]) -> DataFrame:
     """Add the named fields of a struct as columns, in place of any of the same name."""
     packed = docs.select(F.struct("*").alias("row"), result.alias("result"))
@@ -50,11 +44,3 @@ def unpack(packed: DataFrame, columns: Mapping[str, Column] | None = None) -> Da
     """The columns packed in ``row``, with ``columns`` added or put in place of those of the same name."""
     row = reduce(lambda row, column: row.withField(*column), (columns or {}).items(), F.col("row"))
     return packed.select(row.alias("row")).select("row.*")
-
-
-def _keyed_lines() -> Column:
-    # A column carried past an explode is computed anew for each of its rows, here by hashing the whole text.
-    lines = F.split(whole_text(), "\n")
-    count = F.regexp_count(whole_text(), F.lit("\n")) + 1
-    keys = (F.array_repeat(key, count).alias(name) for key, name in zip(identity(), IDENTITY))
-    return F.arrays_zip(*keys, lines.alias("text"))

@@ -1,5 +1,6 @@
 """MinHash signatures, their bands, and the exact Jaccard test that follows a band collision."""
 
+import itertools
 import math
 from collections.abc import Callable
 from typing import NamedTuple
@@ -7,9 +8,9 @@ from typing import NamedTuple
 import numpy as np
 
 from tillroll.errors import SettingsError
-from tillroll.llm.core.sequences import Sequences, run_bounds, scramble
+from tillroll.llm.core.sequences import Sequences, scramble
 
-_EMPTY = np.uint64(2**64 - 1)
+_EMPTY = np.uint32(2**32 - 1)
 _SCATTER_PASSES = 8
 
 
@@ -42,15 +43,17 @@ def signatures(shingles: Sequences, size: int) -> np.ndarray:
     over the bins, and each bin keeps its least. Rows with empty bins are scattered again by further hashes,
     which rank after the earlier ones, and a bin that is still empty takes a MinHash of its own.
     """
-    factors = scramble(np.arange(_SCATTER_PASSES + size) + 1) | 1
+    factors = scramble(np.arange(_SCATTER_PASSES + size) + 1).astype(np.uint32) | 1
     minima = np.full((len(shingles.lengths), size), _EMPTY)
-    cells, rows, scattered = minima.ravel(), np.arange(len(minima)), shingles
+    shingles = Sequences(shingles.values.astype(np.uint32), shingles.bounds)
+    cells, rows, values, lengths = minima.ravel(), np.arange(len(minima)), shingles.values, shingles.lengths
     for number in range(_SCATTER_PASSES):
-        hashes = scattered.values * factors[number] >> 16
-        bins = (hashes * size >> 48).view(np.int64)
-        np.minimum.at(cells, (rows * size).repeat(scattered.lengths) + bins, hashes | number << 48)
-        rows = rows[minima[rows].max(axis=1) == _EMPTY]
-        scattered = shingles.take(rows)
+        hashes = values * factors[number]
+        targets = (rows * size).repeat(lengths)
+        targets += (hashes >> 16) * size >> 16
+        np.minimum.at(cells, targets, hashes >> 4 | number << 28)
+        is_open = minima.max(axis=1)[rows] == _EMPTY
+        rows, values, lengths = rows[is_open], values[is_open.repeat(lengths)], lengths[is_open]
 
     empty = np.flatnonzero(cells == _EMPTY)
     wanted = shingles.take(empty // size)
@@ -68,19 +71,21 @@ def band_keys(shingles: Sequences, banding: Banding) -> np.ndarray:
 
 def jaccard_tests(shingles: Sequences, threshold: float) -> Callable[[slice], Callable]:
     """For a tile of these rows, the test of which have a Jaccard similarity of at least ``threshold``."""
-    vocabulary, numbers = np.unique(shingles.values, return_inverse=True)
-    cells = np.sort(shingles.rows << 32 | numbers)
-    cells = cells[run_bounds(cells)[:-1]]
-    sets = Sequences(cells & 0xFFFFFFFF, np.searchsorted(cells, np.arange(len(shingles.bounds)) << 32))
-    sizes, holder = sets.lengths, np.full(len(vocabulary), -1, np.int32)
+    ordered = shingles.values.copy()
+    for start, end in itertools.pairwise(shingles.bounds.tolist()):
+        ordered[start:end].sort()
+    is_new = ordered != np.roll(ordered, 1)
+    is_new[shingles.bounds[:-1]] = True
+    sizes = np.add.reduceat(is_new, shingles.bounds[:-1], dtype=np.int64)
+    sets = np.split(ordered[is_new], sizes.cumsum()[:-1])
 
     def test_for(tile: slice) -> Callable[[int, np.ndarray], np.ndarray]:
         def is_near(probe: int, others: np.ndarray) -> np.ndarray:
-            probe, others = probe + tile.start, others + tile.start
-            holder[sets.values[sets.bounds[probe] : sets.bounds[probe + 1]]] = probe
-            compared = sets.take(others)
-            common = np.add.reduceat(holder[compared.values] == probe, compared.bounds[:-1], dtype=np.int64)
-            return common / (sizes[probe] + sizes[others] - common) >= threshold
+            own, others = sets[probe + tile.start], others + tile.start
+            compared, lengths = np.concatenate([sets[other] for other in others.tolist()]), sizes[others]
+            is_common = own.take(own.searchsorted(compared), mode="clip") == compared
+            common = np.add.reduceat(is_common, lengths.cumsum() - lengths, dtype=np.int64)
+            return common / (len(own) + lengths - common) >= threshold
 
         return is_near
 

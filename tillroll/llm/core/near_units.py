@@ -1,78 +1,104 @@
 """Clustering the near-equal lines or paragraphs of a corpus by MinHash banding."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.core.buckets import linked_components
 from tillroll.llm.core.collisions import collisions, entries
-from tillroll.llm.core.documents import IDENTITY
-from tillroll.llm.core.minhash import Banding, band_keys, jaccard_tests, tune_bands
+from tillroll.llm.core.documents import IDENTITY, identity, whole_text
+from tillroll.llm.core.minhash import band_keys, jaccard_tests, tune_bands
 from tillroll.llm.core.sequences import Sequences, slices
 from tillroll.llm.core.stages import settle, settle_counting
 from tillroll.llm.core.union_find import with_keeper
 
-Shingler = Callable[[pa.Array], Sequences]
-
-# Two independent 64-bit hashes stand for a unit's text wherever only equality matters.
+# The halves of a 128-bit hash stand for a unit's text wherever only equality matters.
 _DIGEST = ["digest", "second_digest"]
+_OCCURRENCES = "doc bigint, version bigint, place int, digest bigint, second_digest bigint"
 _MEMBER_BYTES = 64
+_SPLIT_BYTES = 4 * 1024 * 1024
 
 
-def cluster_units(units: DataFrame, shingles_of: Shingler, threshold: float, recall: float) -> DataFrame:
-    """The units that have a copy or near copy, each with its cluster's ``keeper`` and ``is_removed``.
+def cluster_units(
+    docs: DataFrame, pattern: str, shingles_of: Callable[[pa.Array], Sequences], threshold: float, recall: float
+) -> DataFrame:
+    """The units that have a copy or near copy: identity, ``place``, the cluster's ``keeper``, ``is_removed``.
 
-    ``units`` has the document's identity, a ``place`` within it and a ``text``. Units link if their shingle
-    sets have a Jaccard similarity of at least ``threshold``; a link right at the threshold is found with
-    probability ``recall`` or more, and none below it is made. The keeper is the cluster's earliest unit.
+    A unit is a line in which ``pattern`` occurs, and its place is its number from 0. Units link if their
+    shingle sets have a Jaccard similarity of at least ``threshold``; a link right at the threshold is found
+    with probability ``recall`` or more, and none below it is made. The keeper is the cluster's earliest unit.
     Equal texts count as one until the end, and only texts whose bands collide are compared.
     """
     banding = tune_bands(threshold, recall)
-    placed = units.select(
-        F.struct(*IDENTITY, "place").alias("at"),
-        F.xxhash64("text").alias("digest"),
-        F.xxhash64(F.lit(1), "text").alias("second_digest"),
-        "text",
-    )
-    occurrences, count = settle_counting(placed.drop("text"))
+
+    def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (units.drop_columns("text") for batch in batches for units in _units(batch, pattern))
+
+    def bands(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for units in _units(batch, pattern):
+            names, firsts = np.unique(units["digest"].to_numpy(), return_index=True)
+            distinct = units["text"].take(firsts)
+            for part in slices(distinct):
+                keys = band_keys(shingles_of(distinct[part]), banding)
+                yield entries(keys.ravel(), digest=names[part].repeat(banding.bands))
+
+    texts = docs.select(*identity(), whole_text().alias("text"))
+    placed = texts.mapInArrow(digests, _OCCURRENCES).select(F.struct(*IDENTITY, "place").alias("at"), *_DIGEST)
+    occurrences, count = settle_counting(placed)
+    shared_bands = collisions(texts, bands, count * banding.bands, ["digest"], lambda shared: shared["key"])
     variants = settle(
         occurrences.groupBy(*_DIGEST)
         .agg(F.min("at").alias("first"), (F.min("at") != F.max("at")).alias("has_copy"))
+        .join(shared_bands, "digest", "left")
+        .where("has_copy OR found IS NOT NULL")
         .withColumn("node", F.monotonically_increasing_id())
     )
-
-    colliding = variants.join(_shared_bands(placed, shingles_of, banding, count), "digest")
-    wanted = settle(colliding.select(F.col("first").alias("at"), "node", "found"))
-    candidates = settle(wanted.join(placed.select("at", "text"), "at").dropDuplicates(["at"]).drop("at"))
-    members = candidates.select(
-        F.explode("found").alias("bucket"),
-        "node",
-        F.lit(True).alias("is_probe"),
-        (F.octet_length("text") + _MEMBER_BYTES).alias("bytes"),
-        F.col("text").alias("payload"),
-    )
-    linked = linked_components(members, lambda texts: jaccard_tests(shingles_of(texts), threshold))
+    members = _bucket_members(texts, variants.where("found IS NOT NULL"))
+    linked = linked_components(members, lambda units: jaccard_tests(shingles_of(units), threshold))
 
     clustered = variants.join(linked, "node", "left").where("has_copy OR component IS NOT NULL")
-    keepers = with_keeper(
-        clustered.select(*_DIGEST, "first", F.coalesce("component", "node").alias("component"))
-    )
+    keepers = with_keeper(clustered.select(*_DIGEST, "first", F.coalesce("component", "node").alias("component")))
     is_removed = F.col("at") != F.col("keeper")
     return occurrences.join(keepers, _DIGEST).select("at.*", "keeper", is_removed.alias("is_removed"))
 
 
-def _shared_bands(placed: DataFrame, shingles_of: Shingler, banding: Banding, count: int) -> DataFrame:
-    """Each ``digest`` with the band keys ``found`` in another text too."""
+def _units(docs: pa.RecordBatch, pattern: str) -> Iterator[pa.RecordBatch]:
+    """The units of some documents with their places and digests. Arrow splits far faster than Spark's regex."""
+    for part in slices(docs["text"], _SPLIT_BYTES):
+        lines = pc.split_pattern(docs["text"][part], "\n")
+        chosen = pc.indices_nonzero(pc.match_substring_regex(lines.values, pattern)).to_numpy().astype(np.int64)
+        texts, owners = lines.values.take(chosen), lines.value_parent_indices().to_numpy()[chosen]
+        hashes = b"".join(map(xxhash.xxh3_128_digest, texts.cast(pa.large_binary()).to_pylist()))
+        yield pa.record_batch(
+            {
+                **{name: docs[name][part].take(owners) for name in IDENTITY},
+                "place": (chosen - lines.offsets.to_numpy()[owners]).astype(np.int32),
+                **dict(zip(_DIGEST, np.frombuffer(hashes, np.int64).reshape(-1, 2).T)),
+                "text": texts,
+            }
+        )
 
-    def bands(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        digests, firsts = np.unique(batch["digest"].to_numpy(), return_index=True)
-        texts = batch["text"].take(firsts)
-        for part in slices(texts):
-            keys = band_keys(shingles_of(texts[part]), banding)
-            yield entries(keys.ravel(), digest=digests[part].repeat(banding.bands))
-
-    texts = placed.select("digest", "text")
-    return collisions(texts, bands, count * banding.bands, ["digest"], lambda shared: shared["key"])
+
+def _bucket_members(texts: DataFrame, colliding: DataFrame) -> DataFrame:
+    """Each colliding variant with its text, from its first occurrence, once for every band that it shares."""
+
+    def with_text(unit: Column) -> Column:
+        return unit.withField("payload", F.col("lines")[unit["place"]])
+
+    units = F.collect_list(F.struct("first.place", "node", "found")).alias("units")
+    wanted = colliding.groupBy("first.doc", "first.version").agg(units)
+    split = texts.join(wanted, IDENTITY).dropDuplicates(IDENTITY).withColumn("lines", F.split("text", "\n"))
+    # Counting the lines too keeps Spark from moving the split into the loop over a document's units.
+    candidates = settle(split.select(F.transform("units", with_text).alias("units"), F.size("lines")))
+    return candidates.select(F.inline("units")).select(
+        F.explode("found").alias("bucket"),
+        "node",
+        F.lit(True).alias("is_probe"),
+        (F.octet_length("payload") + _MEMBER_BYTES).alias("bytes"),
+        "payload",
+    )

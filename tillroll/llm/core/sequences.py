@@ -70,22 +70,22 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive slices of whole texts, each of bounded size unless one text alone is larger."""
+def slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive slices of whole texts, each of about ``size`` bytes unless one text alone is larger."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + _ROW_BYTES, dtype=np.int64)
-    cuts = run_bounds(ends // _SLICE_BYTES).tolist()
+    cuts = run_bounds(ends // size).tolist()
     return map(slice, cuts, cuts[1:])
 
 
 def characters(texts: pa.Array) -> Sequences:
     """The code points of each text."""
-    joined = "".join(texts.to_pylist()).encode("utf-32-le")
+    joined = _joined(texts, "").as_py().decode().encode("utf-32-le")
     return Sequences(np.frombuffer(joined, np.uint32), bounds_of(pc.utf8_length(texts).to_numpy()))
 
 
 def spelled_words(texts: pa.Array) -> tuple[Sequences, np.ndarray]:
     """The UTF-8 bytes of every word of the texts, and the bounds of each text among those words."""
-    data = np.frombuffer(b" ".join([b"", *texts.cast(pa.large_binary()).to_pylist(), b""]), np.uint8)
+    data = np.frombuffer(b" %b " % _joined(texts, " ").as_py(), np.uint8)
     in_word = (data != 32) & (data - 9 > 4)
     edges = np.flatnonzero(in_word[1:] != in_word[:-1])
     starts, ends = edges[::2], edges[1::2]
@@ -112,6 +112,32 @@ def ngrams(rows: Sequences, size: int, keep_short: bool = False) -> Sequences:
     return Sequences(_span_hashes(rows.values, starts, ends), bounds_of(counts))
 
 
+def character_shingles(texts: pa.Array, size: int) -> Sequences:
+    """A 64-bit hash of each ``size`` consecutive characters. A shorter text is one shingle.
+
+    One load covers a byte of eight characters, and Latin text has only one such byte plane that is not zero.
+    """
+    padded = characters(pc.utf8_rpad(texts, size, "\n"))
+    count, hashes = len(padded.values), np.zeros(len(padded.values), np.uint64)
+    for byte in range(-(-int(padded.values.max(initial=0)).bit_length() // 8)):
+        plane = np.concatenate([padded.values.view(np.uint8)[byte::4], np.zeros(size + 8, np.uint8)])
+        for start in range(0, size, 8):
+            unused_bits = 8 * max(0, start + 8 - size)
+            part = np.ndarray(count, np.uint64, plane, start, (1,)) << unused_bits
+            part ^= part >> 29
+            part *= pow(_BASE, start + byte + 1, 2**64)
+            hashes += part
+    hashes ^= hashes >> 32
+    is_whole = np.ones(count, bool)
+    is_whole[padded.bounds[1:, None] - np.arange(1, size)] = False
+    return Sequences(hashes[is_whole], bounds_of(padded.lengths - size + 1))
+
+
+def _joined(texts: pa.Array, separator: str) -> pa.BinaryScalar:
+    whole = pa.ListArray.from_arrays([0, len(texts)], texts.cast(pa.binary()))
+    return pc.binary_join(whole, separator.encode())[0]
+
+
 def _span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial hashes from prefix sums, so that a long span costs no more than a short one."""
     sums = np.full(len(values) + 1, _BASE, np.uint64).cumprod()

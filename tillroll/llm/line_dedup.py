@@ -5,9 +5,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.core.documents import IDENTITY, WORD, beside, numbered_lines, unpack
+from tillroll.llm.core.documents import IDENTITY, WORD, beside, unpack
 from tillroll.llm.core.near_units import cluster_units
-from tillroll.llm.core.sequences import Sequences, characters, ngrams
+from tillroll.llm.core.sequences import Sequences, character_shingles
 from tillroll.llm.core.stages import settle
 
 
@@ -22,10 +22,9 @@ def line_clusters(
     """
 
     def shingles(lines: pa.Array) -> Sequences:
-        folded = pc.utf8_lower(pc.ascii_trim_whitespace(lines))
-        return ngrams(characters(folded), shingle_chars, keep_short=True)
+        return character_shingles(pc.utf8_lower(pc.ascii_trim_whitespace(lines)), shingle_chars)
 
-    return cluster_units(numbered_lines(docs).where(F.col("text").rlike(WORD)), shingles, threshold, recall)
+    return cluster_units(docs, WORD, shingles, threshold, recall)
 
 
 def dedup_lines(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.errors import SettingsError
-from tillroll.llm.core.documents import IDENTITY, beside, numbered_lines, unpack
+from tillroll.llm.core.documents import IDENTITY, SPACE, WORD, beside, unpack
 from tillroll.llm.core.near_units import cluster_units
 from tillroll.llm.core.sequences import Sequences, ngrams, slices, words
 from tillroll.llm.core.stages import settle
@@ -35,8 +35,7 @@ def paragraph_clusters(
     def shingles(paragraphs: pa.Array) -> Sequences:
         return ngrams(words(pc.utf8_lower(paragraphs)), shingle_words, keep_short=True)
 
-    is_long = F.col("text").rlike(rf"^\s*+(?:\S++\s++){{{min_words - 1}}}+\S")
-    return cluster_units(numbered_lines(docs).where(is_long), shingles, threshold, recall)
+    return cluster_units(docs, rf"(?:{WORD}{SPACE}){{{min_words - 1}}}{WORD}", shingles, threshold, recall)
 
 
 def dedup_substrings(
