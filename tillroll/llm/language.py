@@ -65,7 +65,7 @@ def learn_languages(
     bounds the filter, and at least ``dominance`` times its share in any other, which keeps out quotations.
     Repeated rows count each time. Without a labelled row the filters know no language.
     """
-    labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
+    labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).where("lang IS NOT NULL")
     commonest = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
     languages = [row.lang for row in commonest.take(MAX_LANGUAGES + 1)]
     if len(languages) > MAX_LANGUAGES:
