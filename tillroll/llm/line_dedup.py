@@ -2,7 +2,7 @@
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.core.documents import IDENTITY, WORD, beside, unpack
@@ -40,16 +40,25 @@ def dedup_lines(
     """
     removals = line_clusters(docs, shingle_chars, threshold, recall).where("is_removed")
     per_document = removals.groupBy(*IDENTITY).agg(F.array_sort(F.collect_set("place")).alias("removed"))
-    split = beside(docs, settle(per_document)).withColumn("lines", F.split("row.text", "\n"))
+    flagged = beside(docs, settle(per_document.withColumn("flags", _flags(F.col("removed")))))
 
-    text, lines, removed = F.col("row.text"), F.col("lines"), F.col("removed")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-    rewritten = F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+    text, lines = F.col("row.text"), F.split("row.text", "\n")
+    kept = F.filter(lines, lambda _, number: ~F.get("flags", number).eqNullSafe(True))
     return unpack(
-        split,
+        flagged,
         {
-            "text": F.when(removed.isNull(), text).otherwise(rewritten),
+            "text": F.when(F.isnull("removed"), text).otherwise(F.array_join(kept, "\n")),
             "n_lines": F.when(text != "", F.size(lines)).otherwise(0).cast("bigint"),
-            "removed_lines": F.coalesce(removed, F.array()),
+            "removed_lines": F.coalesce("removed", F.array()),
         },
     )
+
+
+def _flags(numbers: Column) -> Column:
+    """A flag for each line up to the last of some ascending numbers, set for those, so a lookup needs no search."""
+
+    def up_to(number: Column, position: Column) -> Column:
+        skipped = number - F.coalesce(F.get(numbers, position - 1) + 1, F.lit(0))
+        return F.array_append(F.array_repeat(F.lit(False), skipped), True)
+
+    return F.flatten(F.transform(numbers, up_to))
