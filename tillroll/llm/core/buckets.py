@@ -61,12 +61,20 @@ def _distinct_buckets(members: DataFrame, block_bytes: int) -> DataFrame:
 
 
 def _stray_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Pair each block of the members outside a bucket's main component with each block of the bucket."""
-    parts = members.groupBy("bucket", "label").agg(F.count("*").alias("size"), F.sum("bytes").alias("bytes"))
+    """Pair each block of a bucket's strays, those outside its main component, with each block of the bucket.
+
+    Every open pair also has a probe in it, so the probes take the strays' place where they are fewer.
+    """
+    parts = members.groupBy("bucket", "label").agg(
+        F.count("*").alias("size"),
+        F.sum("bytes").alias("bytes"),
+        F.sum(F.col("bytes") * F.col("is_probe").cast("int")).alias("probe_bytes"),
+    )
     main = F.max(F.struct("size", "bytes", "label"))
-    strays, stray_bytes = F.sum("size") - main["size"], F.sum("bytes") - main["bytes"]
+    stray_bytes, probe_bytes = F.sum("bytes") - main["bytes"], F.sum("probe_bytes")
     buckets = parts.groupBy("bucket").agg(
-        main["label"].alias("main"), _blocks(strays, stray_bytes, block_bytes).alias("stray_blocks")
+        F.when(stray_bytes <= probe_bytes, main["label"]).alias("main"),
+        _blocks(F.sum("size") - main["size"], F.least(stray_bytes, probe_bytes), block_bytes).alias("stray_blocks"),
     )
     members = members.join(settle(buckets.where("stray_blocks > 0")), "bucket")
 
@@ -78,7 +86,8 @@ def _stray_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
 
     compared = seats("stray_blocks", lambda row: F.xxhash64("bucket", row, _block("blocks")), False)
     probing = seats("blocks", lambda column: F.xxhash64("bucket", _block("stray_blocks"), column), True)
-    taken = F.when(F.col("label") == F.col("main"), compared).otherwise(F.concat(compared, probing))
+    travels = F.coalesce(F.col("label") != F.col("main"), "is_probe")
+    taken = F.when(travels, F.concat(compared, probing)).otherwise(compared)
     return members.select("label", "payload", "bytes", F.inline(taken))
 
 

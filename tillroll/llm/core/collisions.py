@@ -115,11 +115,12 @@ def _parcels(block: np.ndarray, shards: int) -> pa.RecordBatch:
     order = shard.argsort(kind="stable")
     bounds = run_bounds(shard[order])
     layout = " ".join(map(":".join, block.dtype.descr))
+    buffers = map(pa.py_buffer, [(bounds * block.itemsize).astype(np.int32), block.take(order).view(np.uint8)])
     return pa.record_batch(
         {
             "shard": shard[order[bounds[:-1]]].astype(np.int64),
             "layout": pa.repeat(layout, len(bounds) - 1),
-            "entries": [parcel.tobytes() for parcel in np.split(block.take(order), bounds[1:-1])],
+            "entries": pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *buffers]),
         }
     )
 
