@@ -21,7 +21,7 @@ def repeated_windows(docs: DataFrame, window_words: int) -> DataFrame:
 
     Hashing every window would shuffle more than the corpus. Instead, half-length anchors are picked by
     their content alone, so that every window holds one (closed syncmers, Edgar 2021). Only windows around
-    an anchor that repeats are then hashed, which loses none.
+    an anchor that repeats are then hashed, which loses none. Windows count as equal if their 64-bit hashes are.
     """
     anchor_words = window_words // 2 + 1
     texts = docs.select(*identity(), whole_text().alias("text"))
