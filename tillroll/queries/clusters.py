@@ -159,7 +159,7 @@ def silhouette_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silhouette_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean silhouette of segments, K-Means and DBSCAN, in linear time."""
+    """The mean silhouette of segments, K-Means and DBSCAN, to within 0.01."""
     standardized = _scored(spark, data_dir)
     labels = {"segments": "segment", "kmeans": "cluster_id", "dbscan": "dbscan_cluster"}
     labellings = validity.Labellings.of(standardized.points, _with_both_labels(standardized), **labels)
