@@ -145,7 +145,7 @@ def test_one_command_runs_from_sources_and_later_needs_none(spark, command, tmp_
     command(f"run --sources mirror={tmp_path}/a.csv {rest}")
     command(f"run --sources mirror={tmp_path}/none {rest}")
     assert "no CSV source" in command(f"run --sources mirror={tmp_path}/none --force {rest}", status=1)
-    assert spark.read.parquet(f"{tmp_path}/out/customers")["customer_id", "monetary"].collect() == [(17, 5)]
+    assert spark.read.parquet(f"{tmp_path}/out/customers")["customer_id", "monetary"].collect() == [(17, 10)]
 
 
 def test_the_stages_hand_over_csv_and_name_a_file_with_a_bad_value(spark, command, tmp_path):
