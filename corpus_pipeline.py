@@ -3,6 +3,10 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and returns what it keeps.
 """
 
+import argparse
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,8 @@ from tillroll.llm.quality_rules import DEFAULT_RULES, INSULTS, blocklist_rule, d
 from tillroll.llm.queries import SOURCE_WEIGHTS
 from tillroll.llm.simhash import drop_near_duplicates
 from tillroll.runtime.checkpoints import scratch_folder
+from tillroll.runtime.session import build_session, size_shuffles
+from tillroll.sources import files
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,16 +61,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
     """Apply the stages to the corpus's documents, each to the Parquet table that the one before wrote.
 
+    Given the ``work_folder`` of a run that stopped, it goes on after the last stage that was written whole.
     Extra columns pass through every stage, nulls in them included, and no documents give an empty mix.
     """
-    folder = scratch_folder(spark, "corpus")
+    folder = work_folder or scratch_folder(spark, "corpus")
     docs = Corpus(spark, sf_dir).documents
     for name, stage in STAGES:
-        kept = stage(spark, docs, sf_dir)
-        with releasing_shuffles(spark):
-            kept.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(kept.schema).parquet(f"{folder}/{name}")
+        finished = files.complete_children(spark, f"{folder}/{name}")
+        location = f"{folder}/{name}/{finished[0] if finished else uuid.uuid4().hex}"
+        if not finished:
+            with releasing_shuffles(spark):
+                stage(spark, docs, sf_dir).write.parquet(location)
+        docs = spark.read.parquet(location)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for every stage's table; give the same one to resume")
+    options = parser.parse_args(arguments)
+    spark = build_session("corpus pipeline")
+    size_shuffles(spark, files.total_bytes(spark, options.corpus))
+    mix = run(spark, options.corpus, options.output)
+    print(f"Wrote a mix of {mix.count()} documents under {options.output}/{STAGES[-1][0]}.")
+
+
+if __name__ == "__main__":
+    main()
