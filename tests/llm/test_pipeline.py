@@ -38,6 +38,10 @@ def test_each_stage_removes_its_own_cases_and_clean_documents_stay(spark, tmp_pa
     assert all(row.n_chars == len(row.text) and keeps_extra_columns(row) for row in rows)
 
 
-def test_no_documents(spark, tmp_path):
+def test_no_documents_and_a_rerun_that_finds_every_stage_done(spark, tmp_path, capsys, monkeypatch):
     write_corpus(spark, tmp_path, [])
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/work"])
+    assert "a mix of 0 documents" in capsys.readouterr().out
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work").columns[-1] == "copy_no"
