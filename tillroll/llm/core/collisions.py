@@ -1,17 +1,16 @@
 """Finding the hash keys that several holders share, among far more keys than there are documents.
 
-Most keys have one holder, so they travel packed, some twenty bytes each, to the shard that sorts them. Only
-those that collide become rows.
+Keys travel in packed parcels, some twenty bytes each, to the shard that sorts them. Those that collide travel
+back to their owners in the same way, and only there become rows.
 """
 
 import itertools
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillroll.llm.core.sequences import run_bounds, scramble
 from tillroll.llm.core.stages import SHARD_KEYS
@@ -21,15 +20,12 @@ from tillroll.runtime.session import shuffle_partitions
 ALONE, FIRST, LATER = 0, 1, 2
 
 _BITMAP_BITS = 2**21
+_PARCELS = "shard bigint, layout string, records binary"
 
 
 def entries(keys: np.ndarray, **holder: np.ndarray) -> np.ndarray:
     """A record per key, with the integer columns that name and order its holder."""
-    fields = [("key", np.uint64), *((name, values.dtype) for name, values in holder.items()), ("state", "u1")]
-    records = np.zeros(len(keys), fields)
-    for name, values in {"key": keys, **holder}.items():
-        records[name] = values
-    return records
+    return _records({"key": keys.astype(np.uint64), **holder, "state": np.full(len(keys), ALONE, np.uint8)})
 
 
 def collisions(
@@ -50,20 +46,30 @@ def collisions(
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(itertools.chain.from_iterable(map(entries_of, batches)), shard_keys):
-            yield _parcels(_ranked(block), shards)
+            ranked = _ranked(block)
+            addresses, is_later = ranked["key"].copy(), ranked["state"] == LATER
+            addresses[is_later] ^= _addresses(ranked.compress(is_later), owner)
+            yield _parcels(ranked, addresses, shards)
 
     def resolve(parcels: pa.Table) -> pa.Table:
-        layout = [tuple(field.split(":")) for field in parcels["layout"][0].as_py().split()]
-        ranked = _ranked(np.frombuffer(b"".join(parcels["entries"].to_pylist()), layout))
+        ranked = _ranked(_unpacked(parcels))
         shared = ranked.compress(ranked["state"] != ALONE)
         found = pa.table({**{name: shared[name] for name in owner}, "found": report(shared).astype(np.int64)})
-        listed = found.group_by(owner, use_threads=False).aggregate([("found", "distinct")])
-        return listed.rename_columns({"found_distinct": "found"})
-
-    parcels = rows.mapInArrow(deal, "shard bigint, layout string, entries binary")
+        distinct = found.group_by(found.column_names, use_threads=False).aggregate([])
+        answers = _records({name: distinct[name].to_numpy() for name in found.column_names})
+        # With an owner's answers side by side, the shuffle compresses them to a fraction.
+        addresses = _addresses(answers, owner)
+        order = addresses.argsort()
+        return pa.table(_parcels(answers.take(order), addresses[order], shards))
+
+    def deliver(parcels: pa.Table) -> pa.Table:
+        answers = _unpacked(parcels)
+        grouped = pa.table({name: answers[name] for name in answers.dtype.names}).group_by(owner, use_threads=False)
+        return grouped.aggregate([("found", "distinct")]).rename_columns({"found_distinct": "found"})
+
+    resolved = rows.mapInArrow(deal, _PARCELS).groupBy("shard").applyInArrow(resolve, _PARCELS)
     schema = ", ".join([*(f"{name} bigint" for name in owner), "found array<bigint>"])
-    by_shard = parcels.groupBy("shard").applyInArrow(resolve, schema)
-    return by_shard.groupBy(*owner).agg(F.array_distinct(F.flatten(F.collect_list("found"))).alias("found"))
+    return resolved.groupBy("shard").applyInArrow(deliver, schema)
 
 
 def _blocks(pieces: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
@@ -93,7 +99,7 @@ def _resolved(block: np.ndarray) -> np.ndarray:
     bounds = run_bounds(block["key"])
     starts, lengths = bounds[:-1], np.diff(bounds)
     is_least = block["state"] != LATER
-    for name in _holder(block):
+    for name in block.dtype.names[1:-1]:
         values = np.where(is_least, block[name], np.iinfo(block[name].dtype).max)
         is_least &= values == np.minimum.reduceat(values, starts).repeat(lengths)
 
@@ -105,25 +111,35 @@ def _resolved(block: np.ndarray) -> np.ndarray:
     return block.compress(is_kept)
 
 
-def _parcels(block: np.ndarray, shards: int) -> pa.RecordBatch:
-    """One row per shard with the bytes of its entries."""
-    address = block["key"].copy()
-    later = np.flatnonzero(block["state"] == LATER)
-    for name in _holder(block):
-        address[later] = scramble(address[later] + block[name][later].astype(np.uint64))
-    shard = (address % shards).astype(np.min_scalar_type(shards))
+def _records(columns: Mapping[str, np.ndarray]) -> np.ndarray:
+    records = np.empty(len(next(iter(columns.values()))), [(name, values.dtype) for name, values in columns.items()])
+    for name, values in columns.items():
+        records[name] = values
+    return records
+
+
+def _addresses(records: np.ndarray, owner: Sequence[str]) -> np.ndarray:
+    addresses = np.zeros(len(records), np.uint64)
+    for name in owner:
+        addresses = scramble(addresses + records[name].astype(np.uint64))
+    return addresses
+
+
+def _parcels(records: np.ndarray, addresses: np.ndarray, shards: int) -> pa.RecordBatch:
+    """One row per shard with the bytes of the records addressed to it."""
+    shard = (addresses % shards).astype(np.min_scalar_type(shards))
     order = shard.argsort(kind="stable")
     bounds = run_bounds(shard[order])
-    layout = " ".join(map(":".join, block.dtype.descr))
-    buffers = map(pa.py_buffer, [(bounds * block.itemsize).astype(np.int32), block.take(order).view(np.uint8)])
+    buffers = map(pa.py_buffer, [(bounds * records.itemsize).astype(np.int32), records.take(order).view(np.uint8)])
     return pa.record_batch(
         {
             "shard": shard[order[bounds[:-1]]].astype(np.int64),
-            "layout": pa.repeat(layout, len(bounds) - 1),
-            "entries": pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *buffers]),
+            "layout": pa.repeat(" ".join(map(":".join, records.dtype.descr)), len(bounds) - 1),
+            "records": pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *buffers]),
         }
     )
 
 
-def _holder(block: np.ndarray) -> tuple[str, ...]:
-    return block.dtype.names[1:-1]
+def _unpacked(parcels: pa.Table) -> np.ndarray:
+    layout = [tuple(field.split(":")) for field in parcels["layout"][0].as_py().split()]
+    return np.frombuffer(b"".join(parcels["records"].to_pylist()), layout)
