@@ -67,7 +67,9 @@ def collisions(
         grouped = pa.table({name: answers[name] for name in answers.dtype.names}).group_by(owner, use_threads=False)
         return grouped.aggregate([("found", "distinct")]).rename_columns({"found_distinct": "found"})
 
-    resolved = rows.mapInArrow(deal, _PARCELS).groupBy("shard").applyInArrow(resolve, _PARCELS)
+    # Where an entry goes depends on its block, so a task that is run again must see its rows in the same order.
+    dealt = rows.sortWithinPartitions(rows.columns).mapInArrow(deal, _PARCELS)
+    resolved = dealt.groupBy("shard").applyInArrow(resolve, _PARCELS)
     schema = ", ".join([*(f"{name} bigint" for name in owner), "found array<bigint>"])
     return resolved.groupBy("shard").applyInArrow(deliver, schema)
 
