@@ -25,6 +25,7 @@ TileTest = Callable[[slice], Callable[[int, np.ndarray], np.ndarray]]
 Verifier = Callable[[pa.Array], TileTest]
 
 _PREPARED_BYTES = 256 * 1024
+_BROADCAST_BUCKETS = 1_000_000
 
 
 def linked_components(members: DataFrame, verifier: Verifier) -> DataFrame:
@@ -34,14 +35,16 @@ def linked_components(members: DataFrame, verifier: Verifier) -> DataFrame:
     and ``is_probe``. Two members of which neither is a probe need not be compared.
     """
     block_bytes = BLOCK_BYTES.of(members.sparkSession)
-    buckets, seen = settle_observing(_distinct_buckets(members, block_bytes), blocks=F.max("blocks"))
+    is_split = F.col("blocks") > 1
+    buckets, seen = settle_observing(_distinct_buckets(members, block_bytes), split=F.count_if(is_split))
     own_tile = {"tile": F.xxhash64("bucket", _block("blocks")), "label": F.col("node")}
     found = components(_links(members.join(buckets, "bucket").withColumns(own_tile), verifier))
-    if (seen.blocks or 1) == 1:
+    if not seen.split:
         return found
 
-    crowded = members.join(buckets.where("blocks > 1"), "bucket").join(found, "node", "left")
-    labelled = settle(crowded.withColumn("label", F.coalesce("component", "node")))
+    split = buckets.where(is_split)
+    crowded = members.join(F.broadcast(split) if seen.split <= _BROADCAST_BUCKETS else split, "bucket")
+    labelled = settle(crowded.join(found, "node", "left").withColumn("label", F.coalesce("component", "node")))
     late_links, count = settle_counting(_links(_stray_tiles(labelled, block_bytes), verifier))
     return components(found.toDF("source", "target").union(late_links)) if count else found
 
