@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.texts import first_reachable
+from tests.llm.texts import first_reachable, jaccard
 from tillroll.errors import SettingsError
 from tillroll.llm.core import minhash, sequences
 from tillroll.llm.core.buckets import linked_components
@@ -78,6 +78,16 @@ def test_sets_at_the_threshold_collide_as_often_as_promised(union):
     assert (minhash.band_keys(left, banding) == minhash.band_keys(right, banding)).any(axis=1).mean() >= 0.997
 
 
+def test_the_bitmap_filter_changes_no_verdict():
+    draw = random.Random(1)
+    sets = [set(range(90)) ^ set(draw.sample(range(200), draw.randrange(20))) for _ in range(60)]
+    values = sequences.scramble(np.array([element for each in sets for element in each]))
+    rows = Sequences(values, sequences.bounds_of(np.array(list(map(len, sets)))))
+    is_near = minhash.jaccard_tests(rows, 0.8)(slice(10, 60))
+    for probe, own in enumerate(sets[10:]):
+        assert is_near(probe, np.arange(50)).tolist() == [jaccard(own, other) >= 0.8 for other in sets[10:]]
+
+
 def test_union_find_joins_a_sorted_chain_a_star_and_pairs_over_many_tasks(spark, tiny_tasks):
     chain = [(node, node + 1) for node in range(300)]
     star = [(-1, node) for node in range(1000, 1300)]

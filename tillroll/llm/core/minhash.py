@@ -8,10 +8,11 @@ from typing import NamedTuple
 import numpy as np
 
 from tillroll.errors import SettingsError
-from tillroll.llm.core.sequences import Sequences, scramble
+from tillroll.llm.core.sequences import Sequences, bounds_of, scramble
 
 _EMPTY = np.uint32(2**32 - 1)
 _SCATTER_PASSES = 8
+_BITMAP_ROWS = 24
 
 
 class Banding(NamedTuple):
@@ -79,14 +80,37 @@ def jaccard_tests(shingles: Sequences, threshold: float) -> Callable[[slice], Ca
     sizes = np.add.reduceat(is_new, shingles.bounds[:-1], dtype=np.int64)
     sets = np.split(ordered[is_new], sizes.cumsum()[:-1])
 
+    def similarities(own: int, others: np.ndarray) -> np.ndarray:
+        compared, lengths = np.concatenate([sets[other] for other in others.tolist()]), sizes[others]
+        is_common = sets[own].take(sets[own].searchsorted(compared), mode="clip") == compared
+        common = np.add.reduceat(is_common, lengths.cumsum() - lengths, dtype=np.int64)
+        return common / (sizes[own] + lengths - common)
+
     def test_for(tile: slice) -> Callable[[int, np.ndarray], np.ndarray]:
+        bitmaps = _parity_bitmaps(sets[tile]) if tile.stop - tile.start >= _BITMAP_ROWS else None
+
         def is_near(probe: int, others: np.ndarray) -> np.ndarray:
-            own, others = sets[probe + tile.start], others + tile.start
-            compared, lengths = np.concatenate([sets[other] for other in others.tolist()]), sizes[others]
-            is_common = own.take(own.searchsorted(compared), mode="clip") == compared
-            common = np.add.reduceat(is_common, lengths.cumsum() - lengths, dtype=np.int64)
-            return common / (len(own) + lengths - common) >= threshold
+            near = np.ones(len(others), bool)
+            if bitmaps is not None:
+                apart = np.bitwise_count(bitmaps[others] ^ bitmaps[probe]).sum(axis=1, dtype=np.int64)
+                both = sizes[tile][others] + sizes[tile][probe]
+                near = (both - apart) / (both + apart) >= threshold
+            if near.any():
+                near[near.copy()] = similarities(probe + tile.start, others[near] + tile.start) >= threshold
+            return near
 
         return is_near
 
     return test_for
+
+
+def _parity_bitmaps(sets: list[np.ndarray]) -> np.ndarray:
+    """A bitmap per set in which each element flips one bit (Sandes et al. 2020).
+
+    Two sets differ in at least as many elements as their bitmaps do in bits, which rules out most near misses
+    in a crowded tile at a hundredth of the cost.
+    """
+    elements = Sequences(np.concatenate(sets), bounds_of(np.array([len(each) for each in sets])))
+    bits = 64 * (len(elements.values) // (16 * len(sets)) + 1)
+    flips = np.bincount(elements.rows * bits + (elements.values % bits).view(np.int64), minlength=len(sets) * bits)
+    return np.packbits(flips.astype(np.uint8) & 1).view(np.uint64).reshape(len(sets), -1)
