@@ -54,6 +54,7 @@ def as_if_huge(configure):
     configure(limits.BROADCAST_BYTES.key, 0)
     configure(limits.WINDOW_ROWS.key, 0)
     configure(limits.TILE_POINTS.key, 40)
+    configure(limits.DISTANCE_SUMS.key, 0)
     configure(limits.REGION_POINTS.key, 40)
     configure(limits.ITERATION_POINTS.key, 40)
     configure("spark.sql.shuffle.partitions", 3)

@@ -4,6 +4,8 @@ import pytest
 from tests import brute_force
 from tests.helpers import as_points, column, uneven_points
 from tillroll.operators.clustering import profiles, selection, silhouette, validity
+from tillroll.operators.clustering.mean_silhouette import mean_silhouettes
+from tillroll.runtime import limits
 from tillroll.sources.tables import small_table
 
 
@@ -72,6 +74,23 @@ def test_the_mean_silhouette_adds_up_split_bundled_and_single_point_clusters(spa
         assert mean == pytest.approx(brute_force.silhouettes(positions, labels[name]).mean(), abs=1e-8), name
 
 
+@pytest.mark.parametrize("distance_sums", [0, limits.DISTANCE_SUMS.default])
+def test_sharing_distances_between_labellings_leaves_the_means_exact(spark, configure, distance_sums):
+    configure(limits.DISTANCE_SUMS.key, distance_sums)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 97)
+    random = np.random.default_rng(3)
+    positions = np.vstack([random.normal(0, 1, (1500, 3)), np.full((300, 3), 0.5)])
+    labels = {
+        "halves": (positions[:, 0] > 0).astype(int),
+        "chance": random.integers(0, 7, len(positions)),
+        "loners": np.minimum(np.arange(len(positions)), 3),
+    }
+    points = as_points(spark, positions, **labels)
+    found = mean_silhouettes(validity.Labellings.of(points, points.table, **{name: name for name in labels}))
+    expected = {name: brute_force.silhouettes(positions, each).mean() for name, each in labels.items()}
+    assert dict(found.collect()) == pytest.approx(expected, abs=1e-8)
+
+
 def line_silhouette(values, labels):
     """The exact mean for two clusters on a line, from sorted sums instead of a distance matrix."""
 

@@ -88,6 +88,31 @@ def own_and_rival_means(
     return own, rival
 
 
+def by_position(points: pa.Table, axes: Sequence[str]) -> pa.Table:
+    """Each distinct position, with the ``cluster`` of every row there in a ``cluster_list``."""
+    return points.group_by(list(axes), use_threads=False).aggregate([("cluster", "list")])
+
+
+def memberships(places: pa.Table, clusters: np.ndarray) -> np.ndarray:
+    """For each row of ``by_position``, how many of its points are in each of the ascending ``clusters``."""
+    lists = places["cluster_list"].combine_chunks()
+    counts = np.zeros((len(lists), len(clusters)), np.int32)
+    np.add.at(counts, (lists.value_parent_indices().to_numpy(), clusters.searchsorted(lists.flatten())), 1)
+    return counts
+
+
+def add_distance_sums(sums: np.ndarray, probes: np.ndarray, positions: np.ndarray, members: np.ndarray) -> None:
+    """Add each probe's distances to the ``members`` of every cluster, measuring a position only once."""
+    order = np.lexsort(members.T)
+    targets, members = np.asfortranarray(positions[order]), members[order]
+    starts = np.flatnonzero(np.diff(members, axis=0, prepend=-1).any(axis=1))
+    weights = members[starts].astype(float)
+    step = max(1, _CACHED_DISTANCES // len(targets))
+    for rows in (slice(first, first + step) for first in range(0, len(probes), step)):
+        distances = squared_distances(probes[rows], targets)
+        sums[rows] += np.add.reduceat(np.sqrt(distances, out=distances), starts, axis=1) @ weights
+
+
 class Split(NamedTuple):
     """A node of a k-d tree. A child is another split or the number of a leaf."""
 

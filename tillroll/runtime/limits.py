@@ -32,6 +32,9 @@ GRAPH_EDGES = Limit("spark.tillroll.graphEdges", 2_000_000)
 # The most points per side of one distance tile in the silhouette.
 TILE_POINTS = Limit("spark.tillroll.tilePoints", 32_768)
 
+# Labellings share their distances while a sum per drawn point and cluster makes no more numbers than this.
+DISTANCE_SUMS = Limit("spark.tillroll.distanceSums", 8_000_000)
+
 # Points that one task of the nearest-neighbour search aims to hold.
 REGION_POINTS = Limit("spark.tillroll.regionPoints", 50_000)
 
