@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.texts import documents, keeps_extra_columns, prose
-from tillroll.llm.token_counts import apply_edits, count_tokens, edit_lists, read_ranks
+from tillroll.llm.token_counts import apply_edit_log, apply_edits, count_tokens, edit_lists, read_ranks
 from tillroll.llm.token_tree import PRE_TOKEN, TokenTree
 from tillroll.sources.tables import small_table
 
@@ -53,5 +53,15 @@ def test_odd_rows_are_counted_edited_and_edited_again(spark, ranks, count):
     assert all(row.n_tokens == count(row.text) for row in apply_edits(edited, F.col("edits"), ranks).collect())
 
 
+def test_a_log_changes_only_the_documents_that_it_names(spark, ranks, count):
+    docs = documents(spark, [(1, "a cat"), (2, "a dog"), (3, None), (None, "a hen")]).selectExpr("*", "7 AS edits")
+    log = [(1, 1, 2, 3, "caterpillar's"), (1, 1, 2, 3, "caterpillar's"), (None, 1, 0, 1, "x"), (9, 1, 0, 1, "x")]
+    table = small_table(spark, log, "doc_id long, edit_no int, start int, deleted int, inserted string")
+    found = apply_edit_log(count_tokens(docs, ranks), table, ranks).collect()
+    assert {row.doc_id: row.text for row in found} == {1: "a caterpillar's", 2: "a dog", 3: None, None: "a hen"}
+    assert all(row.n_tokens == count(row.text) and (row.encoded_chars > 0) == (row.doc_id == 1) for row in found)
+    assert len(found) == 4 and all(row.edits == 7 and keeps_extra_columns(row) for row in found)
+
+
 def test_no_documents(spark, ranks):
     assert apply_edits(count_tokens(documents(spark, []), ranks), F.lit(None), ranks).isEmpty()

@@ -2,6 +2,7 @@
 
 import base64
 import os
+import uuid
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from tillroll.errors import SettingsError
 from tillroll.llm.core.documents import whole_text, with_fields
 from tillroll.llm.core.sequences import slices
 from tillroll.llm.token_tree import PRE_TOKEN, TokenTree
+from tillroll.operators.joins import Lookup
 
 Ranks = dict[bytes, int]
 
@@ -84,6 +86,19 @@ def apply_edits(counted: DataFrame, edits: Column, ranks: Ranks, leaf_chars: int
     return with_fields(counted, update(state), _EDITED)
 
 
+def apply_edit_log(counted: DataFrame, log: DataFrame, ranks: Ranks, leaf_chars: int = 128) -> DataFrame:
+    """``apply_edits`` from the log that ``edit_lists`` takes. Only documents with edits are sent to Python.
+
+    Every row comes back. An edit that is logged twice applies once, and one with a null or unknown ``doc_id``
+    is ignored. A log within the broadcast limit is applied without shuffling the corpus.
+    """
+    edits = f"edits_{uuid.uuid4().hex}"
+    lists = Lookup(edit_lists(log.where("doc_id IS NOT NULL")).toDF("doc_id", edits)).hinted
+    untouched = counted.join(lists, "doc_id", "anti").withColumn("encoded_chars", F.lit(0).cast("bigint"))
+    edited = apply_edits(counted.join(lists, "doc_id"), F.col(edits), ranks, leaf_chars)
+    return untouched.unionByName(edited.drop(edits))
+
+
 def edit_lists(log: DataFrame) -> DataFrame:
     """From a log of ``(doc_id, edit_no, start, deleted, inserted)`` to each ``doc_id`` with its ``edits``."""
     ordered = F.array_sort(F.collect_set(F.struct("edit_no", "start", "deleted", "inserted")))
