@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tests.llm.texts import documents, keeps_extra_columns, prose
-from tillroll.llm import queries
+from tillroll.llm import models, queries
 from tillroll.llm.core.sequences import Sequences, scramble
 from tillroll.llm.language import identify_languages, learn_languages
 
@@ -45,6 +45,12 @@ def test_a_nearly_full_filter_does_not_win_by_chance(spark, filters):
     assert (found.lang_pred, found.score) == ("l5", pytest.approx(0.5, abs=0.07))
 
 
+def test_saved_filters_load_bit_for_bit(spark, filters, tmp_path):
+    models.save_language_filters(spark, filters, f"{tmp_path}/model")
+    loaded = models.load_language_filters(spark, f"{tmp_path}/model")
+    assert loaded[:2] == filters[:2] and np.array_equal(loaded.planes, filters.planes)
+
+
 def test_odd_rows(spark, filters):
     rows = [(1, None), (2, ""), (3, "12 ½ _ \U0001f600"), (4, "Ж"), (None, in_alphabet(1, 60_000, 1))] * 2
     found = identify_languages(documents(spark, rows).selectExpr("*", "'x' AS score"), filters).collect()
