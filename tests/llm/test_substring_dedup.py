@@ -1,3 +1,4 @@
+import itertools
 import random
 from collections import defaultdict
 
@@ -5,6 +6,7 @@ import pytest
 
 from tests.llm.texts import documents, first_reachable, jaccard, keeps_extra_columns, prose, shingle_set, with_typos
 from tillroll.llm import queries
+from tillroll.llm.line_runs import near_runs
 from tillroll.llm.passages import repeated_windows
 from tillroll.llm.substring_dedup import dedup_substrings, paragraph_clusters
 
@@ -19,6 +21,75 @@ def plain_windows(rows, size):
     return [each for each in places.values() if len(each) > 1]
 
 
+def wrapped(text, width, changed=(), word="changed"):
+    """The text in lines of ``width`` words, with edits that are made up for the test."""
+    words = [word if at in changed else each for at, each in enumerate(text.split())]
+    return "\n".join(map(" ".join, itertools.batched(words, width)))
+
+
+def plain_runs(rows):
+    """The first occurrence of each run of lines: document, the line of each word, and the shingles in order."""
+    runs = {}
+    for doc_id, text in sorted(rows):
+        lines = text.split("\n")
+        for first, end in itertools.combinations(range(len(lines) + 1), 2):
+            placed = [(at, word) for at in range(first, end) for word in lines[at].split()]
+            if len(placed) >= 50 and placed[49][0] >= placed[-50][0]:
+                numbers, words = zip(*placed)
+                shingles = [words[at : at + 5] for at in range(len(words) - 4)]
+                runs.setdefault(tuple(lines[first : numbers[-1] + 1]), (doc_id, numbers, shingles))
+    return list(runs.values())
+
+
+def test_near_copies_over_short_paragraphs_are_cut(spark):
+    first, second, third, verse, notice = prose(72, 1), prose(72, 2), prose(72, 3), prose(300, 4), prose(20, 5)
+
+    def uneven(changed):
+        words = wrapped(prose(96, 13), 96, changed).split()
+        return "\n".join(" ".join(words[start:end]) for start, end in itertools.pairwise([0, 25, 73, 75, 96]))
+
+    cases = [
+        (1, wrapped(first, 24), None),
+        (2, f"top\n{wrapped(first, 24, [36])}\nend", "top\n\nend"),
+        (3, wrapped(first, 72, [30]), ""),
+        (4, second, None),
+        (5, wrapped(second.upper(), 36, [40]).replace("\n", "\n\n"), ""),
+        (6, f"{prose(30, 6)}\n{third}", None),
+        (7, f"mine\n{wrapped(prose(30, 6), 30, [20])}\n{wrapped(third, 72, [36])}", "mine\n"),
+        (8, wrapped(verse, 3), None),
+        (9, wrapped(verse, 3, range(49, 300, 50)), ""),
+        (10, f"{notice}\n{prose(40, 10)}", None),
+        (11, f"{notice}\n{prose(40, 11)}", None),
+        (12, f"{wrapped(prose(72, 12), 24)}\n{wrapped(prose(72, 12), 24, [36])}", f"{wrapped(prose(72, 12), 24)}\n"),
+        (13, uneven([]), None),
+        (14, uneven([25, 46]), ""),
+        (15, f"{prose(200, 15)}\nthe {prose(9, 16)}", None),
+        (16, f"{prose(200, 15)}\nThe {prose(9, 17)}", f"\nThe {prose(9, 17)}"),
+    ]
+    found = {row.doc_id: row for row in dedup_substrings(documents(spark, [case[:2] for case in cases])).collect()}
+    expected = {doc_id: text if left is None else left for doc_id, text, left in cases}
+    assert {doc_id: row.text for doc_id, row in found.items()} == expected
+    assert found[1].repeated_spans == [(0, len(first))] and found[10].repeated_spans == []
+
+
+def test_near_runs_equal_brute_force(spark, tiny_tasks):
+    draw, rows, shared = random.Random(5), [], defaultdict(set)
+    for number in range(30):
+        changed = draw.sample(range(84), draw.randint(0, 2))
+        text = wrapped(prose(84, draw.randrange(2)), draw.choice([4, 14, 28, 84]), changed, f"edit{number}")
+        rows.append((number, f"{prose(3, 100 + number)}\n{text}"))
+    for (doc, lines, own), (other_doc, other_lines, theirs) in itertools.permutations(plain_runs(rows), 2):
+        if (doc != other_doc or not set(lines) & set(other_lines)) and jaccard(set(own), set(theirs)) >= 0.8:
+            common = [lines[at : at + 5] for at, shingle in enumerate(own) if shingle in theirs]
+            held = {line for each in common for line in each if 2 * each.count(line) >= min(5, lines.count(line))}
+            shared[doc, lines, (other_doc, other_lines) < (doc, lines)] |= held
+    expected = sorted((doc, min(lines), max(lines), is_later) for (doc, _, is_later), lines in shared.items())
+    found = near_runs(documents(spark, rows), 50, 5, 0.8, 0.999).drop("version").collect()
+    assert sorted(row for row in found if row.is_removed) == [span for span in expected if span[3]]
+    marked = {(row.doc, line) for row in found for line in range(row.place, row.last + 1)}
+    assert marked == {(doc, line) for doc, place, last, _ in expected for line in range(place, last + 1)}
+
+
 def test_paragraph_clusters_equal_brute_force(spark, tiny_tasks):
     draw = random.Random(2)
     texts = [with_typos(prose(120, draw.randrange(3)), draw.randint(0, 4), number) for number in range(45)]

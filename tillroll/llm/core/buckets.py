@@ -49,6 +49,32 @@ def linked_components(members: DataFrame, verifier: Verifier) -> DataFrame:
     return components(found.toDF("source", "target").union(late_links)) if count else found
 
 
+def direct_findings(
+    members: DataFrame, payloads: DataFrame, examine: Callable[[pa.Table], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """What ``examine`` finds for each node among those it shares a bucket with, where links must not chain.
+
+    ``members`` is as for ``linked_components``, with each node's ``payload`` apart in ``payloads``. ``examine``
+    gets whole tiles, with the node as ``label``, and reports on their probes. Its rows have the ``node`` and
+    ``is_final``, set if no further comparison could add anything. Every other node meets all of its buckets.
+    """
+    block_bytes = BLOCK_BYTES.of(members.sparkSession)
+    is_split = F.col("blocks") > 1
+    buckets, seen = settle_observing(_distinct_buckets(members, block_bytes), split=F.count_if(is_split))
+    seated = settle(members.join(buckets, "bucket").withColumn("label", F.col("node")))
+    own_tile = {"tile": F.xxhash64("bucket", _block("blocks")), "is_probe": F.lit(True)}
+    found = settle(_examined(seated.join(payloads, "node").withColumns(own_tile), examine, schema))
+    if not seen.split:
+        return found
+
+    final = found.where("is_final").select("node", "is_final").distinct()
+    crowded = settle(seated.where(is_split).join(final, "node", "left").withColumn("is_probe", F.isnull("is_final")))
+    stray_blocks = _blocks(F.count("*"), F.sum("bytes"), block_bytes).alias("stray_blocks")
+    unfinished = crowded.join(settle(crowded.where("is_probe").groupBy("bucket").agg(stray_blocks)), "bucket")
+    crossed = _crossed_tiles(unfinished.join(payloads, "node"), F.col("is_probe"))
+    return found.union(settle(_examined(crossed, examine, schema).distinct()))
+
+
 def _distinct_buckets(members: DataFrame, block_bytes: int) -> DataFrame:
     """``(bucket, blocks)`` of the buckets worth comparing. Of those with the same members, one is enough."""
     buckets = members.groupBy("bucket").agg(
@@ -79,7 +105,12 @@ def _stray_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
         F.when(stray_bytes <= probe_bytes, main["label"]).alias("main"),
         _blocks(F.sum("size") - main["size"], F.least(stray_bytes, probe_bytes), block_bytes).alias("stray_blocks"),
     )
-    members = members.join(settle(buckets.where("stray_blocks > 0")), "bucket")
+    travels = F.coalesce(F.col("label") != F.col("main"), "is_probe")
+    return _crossed_tiles(members.join(settle(buckets.where("stray_blocks > 0")), "bucket"), travels)
+
+
+def _crossed_tiles(members: DataFrame, travels: Column) -> DataFrame:
+    """Seat the members that travel, in ``stray_blocks``, as probes beside each of their bucket's ``blocks``."""
 
     def seats(count: str, tile: Callable[[Column], Column], is_probe: bool) -> Column:
         def seat(number: Column) -> Column:
@@ -89,7 +120,6 @@ def _stray_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
 
     compared = seats("stray_blocks", lambda row: F.xxhash64("bucket", row, _block("blocks")), False)
     probing = seats("blocks", lambda column: F.xxhash64("bucket", _block("stray_blocks"), column), True)
-    travels = F.coalesce(F.col("label") != F.col("main"), "is_probe")
     taken = F.when(travels, F.concat(compared, probing)).otherwise(compared)
     return members.select("label", "payload", "bytes", F.inline(taken))
 
@@ -105,21 +135,25 @@ def _block(count: str) -> Column:
 def _links(seated: DataFrame, verifier: Verifier) -> DataFrame:
     """Just enough verified links between labels to connect whatever is connected within each tile."""
 
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tiles in _whole_tiles(batches):
-            test_for = verifier(tiles["payload"].combine_chunks())
-            labels, is_probe = tiles["label"].to_numpy(), tiles["is_probe"].to_numpy()
-            links = [
-                link
-                for tile in itertools.starmap(slice, itertools.pairwise(run_bounds(tiles["tile"].to_numpy())))
-                for link in _spanning_links(labels[tile].copy(), is_probe[tile], test_for(tile))
-            ]
-            ends = np.sort(np.array(links, np.int64).reshape(-1, 2))
-            yield pa.record_batch({"source": ends[:, 0], "target": ends[:, 1]})
+    def compare(tiles: pa.Table) -> pa.RecordBatch:
+        test_for = verifier(tiles["payload"].combine_chunks())
+        labels, is_probe = tiles["label"].to_numpy(), tiles["is_probe"].to_numpy()
+        links = [
+            link
+            for tile in itertools.starmap(slice, itertools.pairwise(run_bounds(tiles["tile"].to_numpy())))
+            for link in _spanning_links(labels[tile].copy(), is_probe[tile], test_for(tile))
+        ]
+        ends = np.sort(np.array(links, np.int64).reshape(-1, 2))
+        return pa.record_batch({"source": ends[:, 0], "target": ends[:, 1]})
+
+    return _examined(seated, compare, "source bigint, target bigint")
+
 
+def _examined(seated: DataFrame, examine: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
+    """Bring each tile's rows together, and apply ``examine`` to a few whole tiles at a time."""
     rows = seated.select("tile", "label", "is_probe", "bytes", "payload")
     ordered = rows.repartition("tile").sortWithinPartitions("tile", "label", "is_probe", "payload")
-    return ordered.mapInArrow(compare, "source bigint, target bigint")
+    return ordered.mapInArrow(lambda batches: map(examine, _whole_tiles(batches)), schema)
 
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -1,7 +1,8 @@
 """Removing long passages that repeat across a corpus, word for word or nearly.
 
-Paragraphs are clustered by MinHash banding with an exact Jaccard test. That cannot see a passage pasted into
-the middle of a longer paragraph or spread over short ones, so an exact search for repeated word windows follows.
+Long paragraphs are clustered by MinHash banding with an exact Jaccard test, and runs of short ones are matched
+in the same way. That cannot see a passage pasted into the middle of a longer paragraph, so an exact search for
+repeated word windows follows.
 """
 
 import numpy as np
@@ -15,6 +16,7 @@ from tillroll.llm.core.documents import IDENTITY, SPACE, WORD, beside, unpack
 from tillroll.llm.core.near_units import cluster_units
 from tillroll.llm.core.sequences import Sequences, ngrams, slices, words
 from tillroll.llm.core.stages import settle
+from tillroll.llm.line_runs import near_runs
 from tillroll.llm.passages import repeated_windows
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
@@ -43,6 +45,9 @@ def dedup_substrings(
 ) -> DataFrame:
     """Cut all but the first paragraph of each cluster, and every run of ``min_words`` words seen before.
 
+    Short paragraphs are cut where consecutive ones reach ``min_words`` words and nearly repeat an earlier
+    passage; see ``near_runs``. A short line that only repeats by itself stays.
+
     First means in the document of the lowest id, then earliest in it. Every row comes back, with what is
     left as ``text``. ``repeated_spans`` are the characters of the original that occur elsewhere too, first
     occurrences included, and ``removed_spans`` are those cut; both count from 0 and exclude their end.
@@ -51,11 +56,14 @@ def dedup_substrings(
     are one document and get the same result; different texts under one id are ordered by their hash. The
     package's rules cover null ids, other columns and empty tables.
     """
-    paragraphs = paragraph_clusters(docs, min_words, shingle_words, threshold, recall).groupBy(*IDENTITY).agg(
-        F.collect_set("place").alias("clustered"),
-        F.collect_set(F.when(F.col("is_removed"), F.col("place"))).alias("removed"),
+    settings, lines = (min_words, shingle_words, threshold, recall), F.struct("place", "last")
+    long = paragraph_clusters(docs, *settings).select(*IDENTITY, "place", F.col("place").alias("last"), "is_removed")
+    windows = settle(repeated_windows(docs, min_words))
+    paragraphs = long.unionByName(near_runs(docs, *settings)).groupBy(*IDENTITY).agg(
+        F.collect_set(lines).alias("clustered"),
+        F.collect_set(F.when(F.col("is_removed"), lines)).alias("removed"),
     )
-    repeats = settle(settle(paragraphs).join(repeated_windows(docs, min_words), IDENTITY, "full"))
+    repeats = settle(settle(paragraphs).join(windows, IDENTITY, "full"))
 
     @F.arrow_udf(f"text string, repeated_spans {_SPANS_DDL}, removed_spans {_SPANS_DDL}")
     def cut(texts: pa.Array, marks: pa.Array) -> pa.Array:
@@ -73,16 +81,17 @@ def dedup_substrings(
 
 
 def _cut(text: str, marks: pa.StructScalar, window_words: int) -> dict:
-    """Turn line numbers and first words of windows into merged spans of characters, and cut the text."""
+    """Turn ranges of lines and first words of windows into merged spans of characters, and cut the text."""
     padded = np.frombuffer(f"\n{text}\n".encode("utf-32-le"), np.uint32)
     line_starts = np.flatnonzero(padded == 10)
     in_word = (padded != 32) & (padded - 9 > 4)
     word_starts, word_ends = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
 
     def spans(paragraphs: str, windows: str) -> list[tuple[int, int]]:
-        lines, firsts = (marks[name].values.to_numpy() for name in (paragraphs, windows))
-        starts = np.sort(np.concatenate([line_starts[lines], word_starts[firsts]]))
-        ends = np.sort(np.concatenate([line_starts[lines + 1] - 1, word_ends[firsts + window_words - 1]]))
+        places, lasts = (numbers.to_numpy() for numbers in marks[paragraphs].values.flatten())
+        firsts = marks[windows].values.to_numpy()
+        starts = np.sort(np.concatenate([line_starts[places], word_starts[firsts]]))
+        ends = np.sort(np.concatenate([line_starts[lasts + 1] - 1, word_ends[firsts + window_words - 1]]))
         is_gap = np.ones(len(starts) + 1, bool)
         is_gap[1:-1] = starts[1:] > ends[:-1]
         return list(zip(starts[is_gap[:-1]].tolist(), ends[is_gap[1:]].tolist()))
