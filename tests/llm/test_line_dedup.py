@@ -11,7 +11,7 @@ def is_near(left, right):
 
 def plain_dedup(rows):
     lines = [(doc_id, line) for doc_id, text in sorted(rows) for line in text.split("\n")]
-    sets = [shingle_set(line.strip().lower(), 8) for _, line in lines]
+    sets = [shingle_set(line.strip().lower(), 5) for _, line in lines]
     firsts = first_reachable(sets, is_near)
     kept = [entry for position, entry in enumerate(lines) if firsts[position] == position]
     return {doc_id: "\n".join(line for owner, line in kept if owner == doc_id) for doc_id, _ in rows}
@@ -31,6 +31,13 @@ def test_crowds_of_copies_near_copies_and_near_misses_equal_brute_force(spark, t
     assert dict(dedup_lines(documents(spark, rows))["doc_id", "text"].collect()) == plain_dedup(rows)
 
 
+def test_short_lines_that_differ_in_one_character_are_near(spark):
+    # The footer is made up for the test.
+    first, second = (f"This page was last revised in {year} by our shop's editors" for year in (2023, 2024))
+    found = dedup_lines(documents(spark, [(1, first), (2, f"mine\n{second}")]))
+    assert dict(found["doc_id", "text"].collect()) == {1: first, 2: "mine"}
+
+
 def test_odd_rows(spark):
     long = prose(60_000, 1)
     cases = [

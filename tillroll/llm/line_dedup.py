@@ -12,13 +12,13 @@ from tillroll.llm.core.stages import settle
 
 
 def line_clusters(
-    docs: DataFrame, shingle_chars: int = 8, threshold: float = 0.8, recall: float = 0.999
+    docs: DataFrame, shingle_chars: int = 5, threshold: float = 0.8, recall: float = 0.999
 ) -> DataFrame:
     """Every line that has a copy or near copy, with the line that is kept for it; see ``cluster_units``.
 
     Lines are compared by their character shingles, in lower case and without outer white space. A line
-    shorter than a shingle is one shingle. Blank lines take no part. Shingles should be longer than the
-    commonest words, or unrelated lines collide on those.
+    shorter than a shingle is one shingle. Blank lines take no part. A changed character spoils as many shingles
+    as one is long, so longer shingles give fewer false candidates but miss near copies among short lines.
     """
 
     def shingles(lines: pa.Array) -> Sequences:
@@ -28,7 +28,7 @@ def line_clusters(
 
 
 def dedup_lines(
-    docs: DataFrame, shingle_chars: int = 8, threshold: float = 0.8, recall: float = 0.999
+    docs: DataFrame, shingle_chars: int = 5, threshold: float = 0.8, recall: float = 0.999
 ) -> DataFrame:
     """Keep one line of each cluster of near-equal lines: the first one in the document with the lowest id.
 
