@@ -1,6 +1,7 @@
 """Building inputs and comparing results."""
 
 import math
+import uuid
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,21 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(spark, action):
+    """What ``action`` returns, and the most rows that any of its stages wrote to a shuffle."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    attempts = map(store.lastStageAttempt, filter(tracker.getStageInfo, stages))
+    return result, max(attempt.shuffleWriteRecords() for attempt in attempts)
+
+
 def _sort_key(row):
     return [f"{value:.5e}" if isinstance(value, float) else repr(value) for value in row]
 

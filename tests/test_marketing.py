@@ -1,13 +1,16 @@
+import itertools
 import math
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from tests.helpers import assert_same_rows, physical_plan, raw_table
+from tests.helpers import assert_same_rows, physical_plan, raw_table, shuffled_rows
 from tests.shops import ODD_LINES, line, run_sql, run_statement
-from tillroll.operators import campaigns, cleaning, forecasting
+from tillroll.operators import campaigns, cleaning, forecasting, products
 from tillroll.queries import customers, marketing, statements
 from tillroll.sources.schemas import MEASURES
+from tillroll.sources.tables import small_table
 
 
 @pytest.fixture(scope="module")
@@ -139,3 +142,55 @@ class TestForecastEdges:
             spark, forecast, [line(date="2024-01-01 10:00:00"), line(date="2024-12-01 10:00:00")]
         )
         assert found == [expected]
+
+
+ITEMS = "customer_id bigint, invoice string, stock_code string"
+RELATED = "stock_code string, place int, related_code string, similarity double"
+
+
+def random_items(buyers, codes, size):
+    random = np.random.default_rng(4)
+    baskets = itertools.product(range(buyers), "ab")
+    return [(*basket, f"p{code}") for basket in baskets for code in set(random.integers(codes, size=size).tolist())]
+
+
+def plain_related(items):
+    baskets, rated, sizes = defaultdict(list), defaultdict(list), Counter(code for *_, code in items)
+    for customer, invoice, code in items:
+        if invoice is not None:
+            baskets[customer, invoice].append(code)
+    pairs = Counter(pair for codes in baskets.values() for pair in itertools.permutations(codes, 2))
+    for (code, other), both in pairs.items():
+        rated[code].append((-both / (sizes[code] + sizes[other] - both), other))
+    return [
+        (code, place, other, -negated)
+        for code, others in rated.items()
+        for place, (negated, other) in enumerate(sorted(others)[:10], 1)
+    ]
+
+
+def plain_offers(items, related):
+    for customer in {customer for customer, *_ in items}:
+        bought, best = {code for buyer, _, code in items if buyer == customer}, {}
+        for negated, other, code in sorted((-rate, other, code) for code, _, other, rate in related if code in bought):
+            if other not in bought:
+                best.setdefault(other, (customer, other, code, -negated))
+        yield from ((*offer, place) for place, offer in zip((1, 2, 3), best.values()))
+
+
+def test_candidate_offers_are_not_shuffled(spark):
+    items = random_items(600, 300, 4)
+    related = plain_related(items)
+    tables = small_table(spark, items, ITEMS), small_table(spark, related, RELATED)
+    offers, most_shuffled = shuffled_rows(spark, lambda: products.product_offers(*tables).collect())
+    assert_same_rows(offers, plain_offers(items, related))
+    assert most_shuffled <= len(items)
+
+
+def test_offers_from_whole_and_split_baskets_without_broadcasts(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(products, "_PIECE_PRODUCTS", 5)
+    items = [*random_items(30, 25, 6), (1, None, "p1"), (1, None, "p2")]
+    table = small_table(spark, items, ITEMS)
+    related = products.related_products(table).collect()
+    assert_same_rows(related, plain_related(items))
+    assert_same_rows(products.product_offers(table, small_table(spark, related, RELATED)), plain_offers(items, related))

@@ -1,9 +1,11 @@
 """Products that are bought together, and the offers that follow from them."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import Lookup, join_lookup
+from tillroll.operators.joins import Lookup
 from tillroll.operators.ranking import with_rank
 from tillroll.runtime.checkpoints import materialize
 from tillroll.runtime.session import shuffle_partitions
@@ -11,6 +13,9 @@ from tillroll.runtime.session import shuffle_partitions
 # A basket is held in pieces of at most this many products, so no row or task grows with the largest basket.
 _PIECE_PRODUCTS = 1024
 
+# A task weighs the candidates from about this many purchases, few enough to do so in memory.
+_TASK_ITEMS = 100_000
+
 _BASKET = ["customer_id", "invoice"]
 
 
@@ -46,30 +51,38 @@ def product_offers(items: DataFrame, related: DataFrame, count: int = 3) -> Data
 
     Products that they have bought are not offered. Ties go to the first product in code point order.
     """
-    bought = materialize(items.select("customer_id", "stock_code").distinct())
-    suggested = join_lookup(bought, related.drop("place"), "stock_code").select(
-        "customer_id",
-        F.col("related_code").alias("stock_code"),
-        F.struct((-F.col("similarity")).alias("negated"), F.col("stock_code").alias("because_of")).alias("reason"),
-    )
-    candidates = (
-        suggested.join(bought, bought.columns, "anti")
-        .groupBy(bought.columns)
-        .agg(F.min("reason")["because_of"].alias("because_of"), (-F.min("reason")["negated"]).alias("similarity"))
+    # One ``rank`` orders all links as offers are ordered. A product's link to itself beats them and marks it bought.
+    ranked = with_rank(related.withColumn("negated", -F.col("similarity")), ["negated", "related_code", "stock_code"])
+    reasons = Lookup(ranked.select("rank", "stock_code", "related_code", "similarity"))
+    to_itself = related.select(F.lit(0).alias("rank"), F.col("related_code").alias("stock_code"), "related_code")
+    links = Lookup(reasons.table.drop("similarity").unionByName(to_itself.distinct()))
+
+    # Dealt by customer beforehand, the many candidates are weighed where they arise and only the offers move on.
+    tasks = max(items.sparkSession.sparkContext.defaultParallelism, math.ceil(items.count() / _TASK_ITEMS))
+    bought = items.select("customer_id", "stock_code").distinct().repartition(tasks, "customer_id")
+    suggested = links.join_to(bought, "stock_code", skewed_like=items)
+    candidates = suggested.groupBy("customer_id", "related_code").agg(F.min("rank").alias("rank")).where("rank > 0")
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy("rank"))
+    best = materialize(candidates.select("customer_id", "rank", place.alias("place")).where(F.col("place") <= count))
+    return reasons.join_to(best, "rank").selectExpr(
+        "customer_id", "related_code AS stock_code", "stock_code AS because_of", "similarity", "place"
     )
-    return _most_similar(candidates, "customer_id", "stock_code", count)
 
 
 def _shared_baskets(items: DataFrame) -> DataFrame:
     """For each ``product`` and higher-numbered ``other``, the baskets with ``both``.
 
-    Only pieces of baskets are shuffled. Their pairs are counted where they arise, and only counts move on.
+    A basket stays whole unless it is too large for one piece, and only then do its pieces meet in a join. Pairs are
+    counted where they arise, and only counts move on.
     """
-    piece = F.floor(F.col("product") / _PIECE_PRODUCTS).alias("piece")
-    pieces = materialize(items.groupBy(*_BASKET, piece).agg(F.collect_list("product").alias("products")))
+    is_large = F.count("*").over(Window.partitionBy(*_BASKET)) > _PIECE_PRODUCTS
+    cut = items.dropna(subset=_BASKET).withColumn("piece", F.when(is_large, F.expr(f"product DIV {_PIECE_PRODUCTS}")))
+    held = materialize(cut.groupBy(*_BASKET, "piece").agg(F.collect_list("product").alias("products")))
+    pieces = held.where("piece IS NOT NULL")
     met = pieces.join(pieces.toDF(*_BASKET, "other_piece", "others"), _BASKET).where("piece <= other_piece")
     spread = met.repartition(shuffle_partitions(items.sparkSession), *_BASKET, "piece", "other_piece")
-    pairs = spread.select(F.explode("products").alias("product"), "others").withColumn("other", F.explode("others"))
+    sides = spread.select("products", "others").union(held.where("piece IS NULL").select("products", "products"))
+    pairs = sides.select(F.explode("products").alias("product"), "others").withColumn("other", F.explode("others"))
     return pairs.where("product < other").groupBy("product", "other").agg(F.count("*").alias("both"))
 
 
