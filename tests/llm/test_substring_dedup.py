@@ -1,11 +1,15 @@
 import itertools
 import random
+import tracemalloc
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.texts import documents, first_reachable, jaccard, keeps_extra_columns, prose, shingle_set, with_typos
-from tillroll.llm import queries
+from tillroll.llm import line_runs, queries
+from tillroll.llm.core import minhash, sequences
 from tillroll.llm.line_runs import near_runs
 from tillroll.llm.passages import repeated_windows
 from tillroll.llm.substring_dedup import dedup_substrings, paragraph_clusters
@@ -90,6 +94,34 @@ def test_near_runs_equal_brute_force(spark, tiny_tasks):
     assert marked == {(doc, line) for doc, place, last, _ in expected for line in range(place, last + 1)}
 
 
+@pytest.mark.parametrize("shape", ["refrain", "long line among short ones"])
+def test_banding_runs_takes_little_memory(shape):
+    # Both texts are made up for the test.
+    texts = {
+        "refrain": "buy it now\n" * 300,
+        "long line among short ones": "\n".join([*prose(40, 1).split(), prose(5000, 2), *prose(40, 3).split()]),
+    }
+    banding = minhash.tune_bands(0.8, 0.999)
+    tracemalloc.start()
+    try:
+        count = sum(len(runs.keys) for runs in line_runs._runs(pa.array([texts[shape]]), 50, 5, banding))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert count > 1500 and peak < 32 * 2**20
+
+
+@pytest.mark.parametrize("min_words", [3, 50])
+def test_overlapping_runs_get_the_keys_of_their_own_texts(min_words):
+    texts = [wrapped(prose(400, 1), 2), "", "la la\n" * 60, f"{prose(900, 2)}\n\n{wrapped(prose(200, 3), 17)}"]
+    banding = minhash.tune_bands(0.8, 0.999)
+    portions = list(line_runs._runs(pa.array(texts), min_words, 5, banding))
+    spans = [span for runs in portions for span in zip(runs.rows, runs.places, runs.lasts)]
+    own = pa.array([" ".join(texts[row].lower().split("\n")[place : last + 1]) for row, place, last in spans])
+    expected = minhash.band_keys(sequences.ngrams(sequences.words(own), 5, keep_short=True), banding)
+    assert np.array_equal(np.vstack([runs.keys for runs in portions]), expected.view(np.int64))
+
+
 def test_paragraph_clusters_equal_brute_force(spark, tiny_tasks):
     draw = random.Random(2)
     texts = [with_typos(prose(120, draw.randrange(3)), draw.randint(0, 4), number) for number in range(45)]

@@ -8,12 +8,15 @@ from typing import NamedTuple
 import numpy as np
 
 from tillroll.errors import SettingsError
-from tillroll.llm.core.sequences import Sequences, bounds_of, scramble
+from tillroll.llm.core.sequences import Sequences, bounds_of, ranges, run_bounds, scramble
 
 _EMPTY = np.uint32(2**32 - 1)
 _SCATTER_PASSES = 8
 _BITMAP_ROWS = 24
 
+# Repetitive text leaves most bins empty, and each of them hashes the whole row again, so many at a time.
+_REHASHED_SHINGLES = 65_536
+
 
 class Banding(NamedTuple):
     """Two texts are candidates if their signatures agree in all ``rows`` of any of the ``bands``."""
@@ -44,29 +47,64 @@ def signatures(shingles: Sequences, size: int) -> np.ndarray:
     over the bins, and each bin keeps its least. Rows with empty bins are scattered again by further hashes,
     which rank after the earlier ones, and a bin that is still empty takes a MinHash of its own.
     """
-    factors = scramble(np.arange(_SCATTER_PASSES + size) + 1).astype(np.uint32) | 1
-    minima = np.full((len(shingles.lengths), size), _EMPTY)
-    shingles = Sequences(shingles.values.astype(np.uint32), shingles.bounds)
-    cells, rows, values, lengths = minima.ravel(), np.arange(len(minima)), shingles.values, shingles.lengths
-    for number in range(_SCATTER_PASSES):
-        hashes = values * factors[number]
+    values = shingles.values.astype(np.uint32)
+    return _filled(_scattered(values, shingles.lengths, size), values, shingles.bounds[:-1], shingles.lengths)
+
+
+def band_keys(shingles: Sequences, banding: Banding) -> np.ndarray:
+    """One 64-bit key per row and band."""
+    return _banded(signatures(shingles, banding.bands * banding.rows), banding)
+
+
+def span_band_keys(shingles: np.ndarray, starts: np.ndarray, lengths: np.ndarray, banding: Banding) -> np.ndarray:
+    """The ``band_keys`` of non-empty spans of one sequence, scattering a shingle once however many spans hold it.
+
+    The sequence is cut wherever a span starts or ends, and a span takes the minima of its pieces, by doubling.
+    """
+    values, size = shingles.astype(np.uint32), banding.bands * banding.rows
+    cuts, pieces = np.unique(np.concatenate([starts, starts + lengths]), return_inverse=True)
+    firsts, ends = pieces.reshape(2, -1)
+    covering, width = _scattered(values[cuts[0] : cuts[-1]], np.diff(cuts), size), 1
+    minima = np.empty((len(starts), size), np.uint32)
+    while width <= (ends - firsts).max():
+        spans = np.flatnonzero((ends - firsts) // width == 1)
+        minima[spans] = np.minimum(covering[firsts[spans]], covering[ends[spans] - width])
+        covering, width = np.minimum(covering[:-width], covering[width:]), 2 * width
+    return _banded(_filled(minima, values, starts, lengths), banding)
+
+
+def _factors(count: int) -> np.ndarray:
+    return scramble(np.arange(count) + 1).astype(np.uint32) | 1
+
+
+def _scattered(values: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
+    """The least hash that falls into each of a row's bins, some of which may stay empty."""
+    minima = np.full((len(lengths), size), _EMPTY)
+    cells, rows = minima.ravel(), np.arange(len(minima))
+    for number, factor in enumerate(_factors(_SCATTER_PASSES)):
+        hashes = values * factor
         targets = (rows * size).repeat(lengths)
         targets += (hashes >> 16) * size >> 16
         np.minimum.at(cells, targets, hashes >> 4 | number << 28)
-        is_open = minima.max(axis=1)[rows] == _EMPTY
+        is_open = lengths * (number + 1) < size
+        is_open[~is_open] = minima[rows[~is_open]].max(axis=1) == _EMPTY
         rows, values, lengths = rows[is_open], values[is_open.repeat(lengths)], lengths[is_open]
+    return minima
 
-    empty = np.flatnonzero(cells == _EMPTY)
-    wanted = shingles.take(empty // size)
-    hashes = wanted.values * factors[_SCATTER_PASSES + empty % size].repeat(wanted.lengths)
-    cells[empty] = np.minimum.reduceat(hashes, wanted.bounds[:-1])
+
+def _filled(minima: np.ndarray, values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Give each empty bin a MinHash of its own over its row's span of the values."""
+    cells, size = minima.ravel(), minima.shape[1]
+    empty, factors = np.flatnonzero(cells == _EMPTY), _factors(_SCATTER_PASSES + size)[_SCATTER_PASSES:]
+    for first, end in itertools.pairwise(run_bounds(lengths[empty // size].cumsum() // _REHASHED_SHINGLES)):
+        rows, bins = np.divmod(empty[first:end], size)
+        hashes = values[ranges(starts[rows], lengths[rows])] * factors[bins].repeat(lengths[rows])
+        cells[empty[first:end]] = np.minimum.reduceat(hashes, bounds_of(lengths[rows])[:-1])
     return minima
 
 
-def band_keys(shingles: Sequences, banding: Banding) -> np.ndarray:
-    """One 64-bit key per row and band."""
-    size = banding.bands * banding.rows
-    weighted = signatures(shingles, size) * (scramble(~np.arange(size)) | 1)
+def _banded(minima: np.ndarray, banding: Banding) -> np.ndarray:
+    weighted = minima * (scramble(~np.arange(minima.shape[1])) | 1)
     return scramble(weighted.reshape(-1, banding.rows, banding.bands).sum(axis=1))
 
 

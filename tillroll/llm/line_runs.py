@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.core.buckets import direct_findings
 from tillroll.llm.core.collisions import collisions, entries
 from tillroll.llm.core.documents import IDENTITY, identity, whole_text
-from tillroll.llm.core.minhash import Banding, band_keys, jaccard_tests, tune_bands
+from tillroll.llm.core.minhash import Banding, jaccard_tests, span_band_keys, tune_bands
 from tillroll.llm.core.sequences import Sequences, bounds_of, ngrams, ranges, run_bounds, slices, words
 from tillroll.llm.core.stages import settle
 
@@ -69,9 +69,11 @@ def near_runs(docs: DataFrame, min_words: int, shingle_words: int, threshold: fl
                 yield from (_candidates(batch[part], runs) for runs in runs_of(batch["text"][part]))
 
     texts = docs.select(*identity(), whole_text().alias("text"))
-    lines = (F.regexp_count("text", F.lit("\n")) + 1).cast("double")
-    runs_per_line = F.least(lines * min_words * _WORD_BYTES / (F.octet_length("text") + 1) + 1, lines, F.lit(min_words))
-    run_count = texts.agg(F.sum(lines * runs_per_line)).first()[0] or 0
+    breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
+    sized = docs.select((breaks + 1.0).alias("lines"), F.octet_length("text").alias("bytes"))
+    lines = F.col("lines")
+    runs_per_line = F.least(lines * min_words * _WORD_BYTES / (F.col("bytes") + 1) + 1, lines, F.lit(min_words))
+    run_count = sized.agg(F.sum(lines * runs_per_line)).first()[0] or 0
     shared = settle(collisions(texts, bands, run_count * banding.bands, ["version"], lambda shared: shared["key"]))
     candidates = texts.join(shared, "version").mapInArrow(colliding, _CANDIDATES)
     firsts = candidates.groupBy("text").agg(F.min(F.struct(*IDENTITY, "place", "last", "buckets")).alias("first"))
@@ -105,12 +107,21 @@ def _runs(texts: pa.Array, min_words: int, shingle_words: int, banding: Banding)
         portion = np.arange(start, min(start + _BANDED_RUNS, numbers[-1]))
         firsts = numbers.searchsorted(portion, "right") - 1
         ends = reach[firsts] + portion - numbers[firsts]
-        lengths = bounds[ends] - bounds[firsts]
-        spelled = Sequences(hashed.values[ranges(bounds[firsts], lengths)], bounds_of(lengths))
-        keys = band_keys(ngrams(spelled, shingle_words, keep_short=True), banding)
+        keys = span_band_keys(*_shingled(hashed.values, bounds[firsts], bounds[ends], shingle_words), banding)
         yield _Runs(owners[firsts], places[firsts], places[ends - 1], keys.view(np.int64), lines)
 
 
+def _shingled(hashed: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """The shingles that some runs of words share, with each run's first and their number. A short run is one."""
+    covered, lengths = hashed[starts.min() : ends.max()], ends - starts
+    shared = ngrams(Sequences(covered, np.array([0, len(covered)])), size).values
+    is_short = lengths < size
+    short = Sequences(hashed[ranges(starts[is_short], lengths[is_short])], bounds_of(lengths[is_short]))
+    shingles = np.concatenate([shared, ngrams(short, size, keep_short=True).values])
+    firsts = np.where(is_short, len(shared) + is_short.cumsum() - 1, starts - starts.min())
+    return shingles, firsts, np.maximum(lengths - size + 1, 1)
+
+
 def _band_entries(docs: pa.RecordBatch, runs: _Runs, portion: int) -> np.ndarray:
     """A text holds a key twice only if two runs with it lie apart, or nearly every text would collide with itself."""
     own_keys = (runs.keys + runs.rows[:, None]).ravel()

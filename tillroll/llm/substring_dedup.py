@@ -15,7 +15,7 @@ from tillroll.errors import SettingsError
 from tillroll.llm.core.documents import IDENTITY, SPACE, WORD, beside, unpack
 from tillroll.llm.core.near_units import cluster_units
 from tillroll.llm.core.sequences import Sequences, ngrams, slices, words
-from tillroll.llm.core.stages import settle
+from tillroll.llm.core.stages import settle, small_batches
 from tillroll.llm.line_runs import near_runs
 from tillroll.llm.passages import repeated_windows
 
@@ -57,13 +57,15 @@ def dedup_substrings(
     package's rules cover null ids, other columns and empty tables.
     """
     settings, lines = (min_words, shingle_words, threshold, recall), F.struct("place", "last")
-    long = paragraph_clusters(docs, *settings).select(*IDENTITY, "place", F.col("place").alias("last"), "is_removed")
-    windows = settle(repeated_windows(docs, min_words))
-    paragraphs = long.unionByName(near_runs(docs, *settings)).groupBy(*IDENTITY).agg(
-        F.collect_set(lines).alias("clustered"),
-        F.collect_set(F.when(F.col("is_removed"), lines)).alias("removed"),
-    )
-    repeats = settle(settle(paragraphs).join(windows, IDENTITY, "full"))
+    with small_batches(docs.sparkSession):
+        clustered = paragraph_clusters(docs, *settings)
+        long = clustered.select(*IDENTITY, "place", F.col("place").alias("last"), "is_removed")
+        windows = settle(repeated_windows(docs, min_words))
+        paragraphs = long.unionByName(near_runs(docs, *settings)).groupBy(*IDENTITY).agg(
+            F.collect_set(lines).alias("clustered"),
+            F.collect_set(F.when(F.col("is_removed"), lines)).alias("removed"),
+        )
+        repeats = settle(settle(paragraphs).join(windows, IDENTITY, "full"))
 
     @F.arrow_udf(f"text string, repeated_spans {_SPANS_DDL}, removed_spans {_SPANS_DDL}")
     def cut(texts: pa.Array, marks: pa.Array) -> pa.Array:
