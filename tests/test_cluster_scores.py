@@ -3,7 +3,7 @@ import pytest
 
 from tests import brute_force
 from tests.helpers import as_points, column, uneven_points
-from tillroll.operators.clustering import profiles, selection, silhouette, validity
+from tillroll.operators.clustering import kernels, profiles, selection, silhouette, validity
 from tillroll.operators.clustering.mean_silhouette import mean_silhouettes
 from tillroll.runtime import limits
 from tillroll.sources.tables import small_table
@@ -44,6 +44,23 @@ def test_exact_silhouettes_across_many_tiles(spark, as_if_huge):
     assert found.first().mean_silhouette == pytest.approx(expected.mean())
 
 
+def test_distance_sums_take_few_differences_and_lose_no_precision(monkeypatch):
+    random, by_differences, plain = np.random.default_rng(8), [], kernels.squared_distances
+    groups = [random.normal(size=(3000, 3)), random.normal(900, 1e-7, (300, 3)), np.full((300, 3), 0.1)]
+    block = kernels.Block(np.vstack(groups), np.array([0, 3000, 3300]))
+    apart = (np.linalg.norm(block.positions - point, axis=1) for point in block.positions)
+    expected = [np.add.reduceat(distances, block.starts) for distances in apart]
+
+    def counted(left, right):
+        by_differences.append(len(left) * len(right))
+        return plain(left, right)
+
+    monkeypatch.setattr(kernels, "squared_distances", counted)
+    for sums in kernels.distance_sums(block, block):
+        np.testing.assert_allclose(sums, expected, rtol=1e-13, atol=0)
+    assert sum(by_differences) < len(block.positions) ** 2 / 2
+
+
 def test_the_mean_silhouette_suits_any_shape_of_cluster(spark):
     random = np.random.default_rng(2)
     positions = np.vstack(
